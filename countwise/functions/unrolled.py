@@ -1,0 +1,88 @@
+"""Per-class arithmetic for the steps that run once per record or per cell, written as SQL text.
+
+Spark interprets the lambdas of ``transform`` and ``aggregate``, but compiles plain arithmetic. So
+while the classes are few, these expressions name each element, which is several times faster.
+With many classes they turn into lambdas, to keep the plan small. The numbers are the same.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MOST_UNROLLED = 48
+
+# Logarithms this close are a tie, so rounding noise never picks a winner.
+TIE_TOLERANCE = 1e-9
+
+
+def each(size: int, element: str, once: str = "NULL") -> str:
+    """An array of ``size`` elements.
+
+    In ``element``, ``{k}`` stands for the place and ``{once}`` for a value that all of them share.
+    """
+    if 0 < size <= MOST_UNROLLED:
+        return f"array({', '.join(element.format(k=k, once=once) for k in range(size))})"
+    body = element.format(k="_k", once="_once")
+    return f"transform(array_repeat({once}, {size}), (_once, _k) -> {body})"
+
+
+def total(size: int, element: str) -> str:
+    """The sum of ``element`` over all places ``{k}``."""
+    if 0 < size <= MOST_UNROLLED:
+        return f"({' + '.join(element.format(k=k) for k in range(size))})"
+    return f"aggregate({each(size, element)}, 0D, (_sum, _term) -> _sum + _term)"
+
+
+def best_place(log_scores: str, size: int, tolerance: float = TIE_TOLERANCE) -> Column:
+    """The first place, from 0, within ``tolerance`` of the highest element. Nulls never win."""
+    floor = f"array_max({log_scores}) - {tolerance!r}D"
+    near_top = each(size, log_scores + "[{k}] >= {once}", floor)
+    return F.expr(f"int(nullif(array_position({near_top}, true), 0) - 1)")
+
+
+def compiled_apart(expression: str) -> Column:
+    """The expression, compiled on its own rather than fused with the operators around it.
+
+    Spark fuses a run of joins and projections into one Java method, and the JVM never compiles a
+    method of over 8 KB, which then runs four times slower. A lambda anywhere in a projection keeps
+    it out of the run, and Spark then splits its code into small methods.
+    """
+    return F.expr(f"if(exists(array(true), _yes -> _yes), {expression}, NULL)")
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How ``size`` running scores take in one array after another, strictly in order.
+
+    ``term`` makes an operand of ``{x}``, the element at place ``{k}`` of array number ``{i}``.
+    Null operands are skipped.
+    """
+
+    size: int
+    operator: str
+    neutral: str
+    term: str
+
+    @classmethod
+    def product(cls, size: int, term: str = "{x}") -> "Fold":
+        return cls(size, "*", "1D", term)
+
+    @classmethod
+    def sum(cls, size: int, term: str = "{x}") -> "Fold":
+        return cls(size, "+", "0D", term)
+
+    def over(self, start: str, parts: Mapping[int | str, str]) -> str:
+        """``start`` after taking in the arrays ``parts``, which are keyed by their number."""
+        terms = (self.term.format(x=part + "[{k}]", k="{k}", i=i) for i, part in parts.items())
+        operands = [start + "[{k}]", *(f"coalesce({term}, {self.neutral})" for term in terms)]
+        return each(self.size, f" {self.operator} ".join(operands))
+
+    def over_array(self, start: str, parts: str, length: int) -> str:
+        """``start`` after taking in the first ``length`` of an array of arrays."""
+        if length <= MOST_UNROLLED:
+            return self.over(start, {i: f"get({parts}, {i})" for i in range(length)})
+        numbers = f"transform(slice({parts}, 1, {length}), (_part, _i) -> _i)"
+        step = self.over("_so_far", {"_i": f"{parts}[_i]"})
+        return f"aggregate({numbers}, {start}, (_so_far, _i) -> {step})"

@@ -1,7 +1,7 @@
-"""Arithmetic on arrays that hold one number per class, in the order of the sorted labels.
+"""Arrays that hold one number per class, in the order of the sorted labels.
 
 Keeping the classes side by side in one row is what lets a record be scored for all of them
-without being paired with each.
+without being paired with each. For the hottest loops, see :mod:`countwise.functions.unrolled`.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -9,9 +9,6 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Logarithms this close are a tie, so rounding noise never picks a winner.
-TIE_TOLERANCE = 1e-9
-
 
 def doubles(numbers: Iterable[float]) -> Column:
     """A constant array that holds exactly these numbers."""
@@ -34,62 +31,20 @@ def strings(texts: Sequence[str]) -> Column:
 
 
 def build(size: int, element: Callable[[int], Column]) -> Column:
-    """An array spelled out element by element, for aggregates and window functions."""
+    """An array spelled out element by element, for window functions."""
     return F.array(*[element(i) for i in range(size)]).cast("array<double>")
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a loop."""
-    return F.transform(F.array(value), body)[0]
-
-
 def add(left: Column, right: Column) -> Column:
     """The sum of two arrays, element by element."""
     return F.zip_with(left, right, lambda a, b: a + b)
 
 
-def multiply(left: Column, right: Column) -> Column:
-    """The product of two arrays, element by element. A null on the right changes nothing."""
-    return F.zip_with(left, right, lambda a, b: F.coalesce(a * b, a))
-
-
-def scale(vector: Column, factor: Column) -> Column:
-    """Every element times ``factor``."""
-    return bind(factor, lambda by: F.transform(vector, lambda x: x * by))
-
-
 def total(vector: Column) -> Column:
     """The sum of the elements."""
     return F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x)
 
 
-def dot(vector: Column, weights: Sequence[float]) -> Column:
-    """The sum of the elements, each times its weight."""
-    return total(F.zip_with(vector, doubles(weights), lambda x, weight: x * weight))
-
-
-def normalize(vector: Column) -> Column:
-    """Each element's share of the total; nulls if the total is zero."""
-    return bind(total(vector), lambda whole: F.transform(vector, lambda x: F.try_divide(x, whole)))
-
-
-def fold(vectors: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Combine ``start`` with each of an array of arrays, in order, passing over null ones."""
-    return F.aggregate(
-        vectors, start, lambda so_far, vector: F.coalesce(step(so_far, vector), so_far)
-    )
-
-
-def block(vector: Column, index: Column, size: int) -> Column:
-    """One of several arrays of ``size`` elements that were laid end to end."""
-    return F.slice(vector, index * size + 1, size)
-
-
-def one_hot(label: Column, labels: Sequence[str], weight: Column) -> Column:
-    """``weight`` at the place of ``label`` and zero elsewhere."""
-    return F.transform(strings(labels), lambda name: F.when(name == label, weight).otherwise(0.0))
-
-
 def index_of(label: Column, labels: Sequence[str]) -> Column:
     """The place of ``label`` from 0, or null if it is not among ``labels``."""
     return (F.nullif(F.array_position(strings(labels), label), F.lit(0)) - 1).cast("int")
@@ -100,44 +55,12 @@ def label_at(index: Column, labels: Sequence[str]) -> Column:
     return F.get(strings(labels), index)
 
 
-def best_positive(scores: Column) -> Column:
-    """The first place of the highest score, or null unless that score is above zero."""
-    top = F.array_max(scores)
-    return F.when(top > 0, F.array_position(scores, top) - 1).cast("int")
-
-
-def best_within(log_scores: Column, tolerance: float = TIE_TOLERANCE) -> Column:
-    """The first place within ``tolerance`` of the highest element. Null elements never win."""
-    near_top = bind(
-        F.array_max(log_scores) - tolerance,
-        lambda floor: F.transform(log_scores, lambda x: x >= floor),
-    )
-    place = F.array_position(near_top, True)
-    return bind(place, lambda found: F.when(found > 0, found - 1)).cast("int")
-
-
-def below_top(log_scores: Column) -> Column:
-    """Every element minus the highest, which makes it safe to take exponentials."""
-    return bind(F.array_max(log_scores), lambda top: F.transform(log_scores, lambda x: x - top))
-
-
-def log_sum_exp(log_scores: Column) -> Column:
-    """The logarithm of the summed exponentials, without underflow."""
-    scaled = F.transform(below_top(log_scores), lambda x: F.exp(x))
-    return F.array_max(log_scores) + F.log(total(scaled))
-
-
-def softmax(log_scores: Column) -> Column:
-    """Probabilities proportional to the exponentials, without underflow."""
-    return bind(F.transform(below_top(log_scores), lambda x: F.exp(x)), normalize)
-
-
-def sum_rows(column: str, size: int) -> Column:
-    """Aggregate: add up the arrays of a group, counting null ones as zeros.
+def sum_rows(size: int, element: str) -> Column:
+    """Aggregate: for each place ``{k}``, a group's sum of the SQL ``element``; zero if all null.
 
-    It is one plain ``sum`` per element, so Spark combines partial sums before it shuffles.
+    It is one plain ``sum`` per place, so Spark combines partial sums before it shuffles.
     """
-    sums = ", ".join(f"coalesce(sum(`{column}`[{i}]), 0)" for i in range(size))
+    sums = ", ".join(f"coalesce(sum({element.format(k=k)}), 0)" for k in range(size))
     return F.expr(f"CAST(array({sums}) AS array<double>)")
 
 

@@ -1,5 +1,7 @@
 """How attributes relate to the class, and to each other."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,17 +18,17 @@ NEGLIGIBLE_BITS = 1e-12
 
 def attribute_relevance(model: CountModel) -> DataFrame:
     """Per position, the mutual ``information`` of value and label in bits, and ``chi_square``."""
-    totals = model.totals_at(F.col("pos"))
-    expected = vectors.scale(totals, vectors.total(F.col("counts")) / vectors.total(totals))
+    totals = model.position_totals[F.col("pos")]
+    shares = model.values.withColumn("share", model.value_total / vectors.total(totals))
 
-    def over_classes(term) -> Column:
+    def over_classes(term: Callable[[Column, Column], Column]) -> Column:
         return F.sum(vectors.total(F.zip_with("counts", "expected", term)))
 
     sums = (
-        model.values.withColumn("expected", expected)
+        shares.withColumn("expected", F.transform(totals, lambda total: total * F.col("share")))
         .groupBy("pos")
         .agg(
-            F.sum(vectors.total(F.col("counts"))).cast("long").alias("n"),
+            F.sum(model.value_total).cast("long").alias("n"),
             F.count("*").alias("n_values"),
             over_classes(lambda n, e: F.when(n > 0, n * F.log2(n / e)).otherwise(0)).alias("bits"),
             over_classes(lambda n, e: F.when(e > 0, (n - e) ** 2 / e).otherwise(0)).alias("chi"),
@@ -50,7 +52,7 @@ def top_evidence(model: CountModel, per_class: int) -> DataFrame:
     inside = (n + 1) / (records + n_values)
     outside = (n_other + 1) / (sum(model.records) - records + n_values)
     per_value = model.values.withColumns(
-        {"n_all": vectors.total(F.col("counts")), "n_values": model.n_values_at(F.col("pos"))}
+        {"n_all": model.value_total, "n_values": model.n_values[F.col("pos")]}
     )
     candidates = (
         per_value.select("*", F.posexplode_outer("counts").alias("k", "n"))

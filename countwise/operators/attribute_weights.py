@@ -5,16 +5,17 @@ Newton's method finds the best ones in a few passes. Spark adds up the derivativ
 itself, a problem with one unknown per position, is solved in Python.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import unrolled, vectors
+from countwise.functions.unrolled import Fold
 from countwise.operators.counting import distinct_records, labeled
-from countwise.operators.smoothed_rule import SmoothedClassifier, decide
+from countwise.operators.smoothed_rule import SmoothedClassifier, decide, with_posteriors
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import collect_few
 
@@ -66,45 +67,39 @@ def predict_weighted(
 ) -> DataFrame:
     """Add ``prediction`` and its ``posterior`` under the given weights."""
     in_order = [weights.get(pos, 1.0) for pos in range(classifier.model.width)]
-    scored = classifier.evidence(records).withColumn("log_scores", _log_scores(classifier, in_order))
+    scored = _weigh(classifier, classifier.evidence(records), in_order)
     return decide(scored.drop("entries"), classifier.labels)
 
 
-def _log_scores(classifier: SmoothedClassifier, weights) -> Column:
-    def weigh(logs: Column, weight: Column) -> Column:
-        return F.transform(logs, lambda log: log * weight)
-
-    return classifier.sum_evidence(F.zip_with("entries", vectors.doubles(weights), weigh))
+def _weigh(
+    classifier: SmoothedClassifier, evidence: DataFrame, weights: Iterable[float]
+) -> DataFrame:
+    """Add ``log_scores``, in which each of the ``entries`` counts as much as its weight says."""
+    model = classifier.model
+    constants = {"_priors": vectors.doubles(model.log_priors), "_weights": vectors.doubles(weights)}
+    fold = Fold.sum(model.n_classes, "{x} * _weights[{i}]")
+    log_scores = unrolled.compiled_apart(fold.over_array("_priors", "entries", model.width))
+    return evidence.withColumns(constants).withColumn("log_scores", log_scores).drop(*constants)
 
 
 def _measure(classifier: SmoothedClassifier, evidence: DataFrame, weights: np.ndarray) -> _Point:
     """One pass. The derivatives are means and covariances of log factors under the posteriors."""
-    weights = weights.clip(LEAST_WEIGHT, MOST_WEIGHT)
-    scores = F.col("scores")
-
-    def expected(*columns: str) -> Column:
-        terms = (
-            " * ".join(f"{name}[{k}]" for name in ("posteriors", *columns))
-            for k in range(classifier.model.n_classes)
-        )
-        return F.expr(" + ".join(["0D", *terms]))
-
-    loss = vectors.log_sum_exp(scores) - F.get(scores, "own")
-    per_record = evidence.withColumn("scores", _log_scores(classifier, weights)).withColumns(
-        {
-            "posteriors": vectors.softmax(scores),
-            "loss_per_cell": F.try_divide(loss, F.array_size(F.array_compact("entries"))),
-        }
-    )
+    weights, size = weights.clip(LEAST_WEIGHT, MOST_WEIGHT), classifier.model.n_classes
+    loss = "weight * (log_total - log_scores[own])"
     sums = (
-        per_record.select("*", F.posexplode_outer("entries").alias("i", "a"))
+        with_posteriors(_weigh(classifier, evidence, weights), size)
+        .withColumn("loss_per_cell", F.expr(f"try_divide({loss}, size(array_compact(entries)))"))
+        .select("*", F.posexplode_outer("entries").alias("i", "a"))
+        .where("a IS NOT NULL")
+        .withColumn("mean", F.expr(unrolled.total(size, "posteriors[{k}] * a[{k}]")))
+        .withColumn("pull", F.expr(unrolled.each(size, "posteriors[{k}] * (a[{k}] - mean)")))
         .select("*", F.posexplode_outer("entries").alias("j", "b"))
-        .where((F.col("i") <= F.col("j")) & F.col("a").isNotNull() & F.col("b").isNotNull())
+        .where("i <= j AND b IS NOT NULL")
         .groupBy("i", "j")
         .agg(
-            F.sum(F.col("weight") * F.col("loss_per_cell")),
-            F.sum(F.col("weight") * (expected("a") - F.get("a", "own"))),
-            F.sum(F.col("weight") * (expected("a", "b") - expected("a") * expected("b"))),
+            F.sum("loss_per_cell"),
+            F.expr("sum(weight * (mean - a[own]))"),
+            F.expr(f"sum(weight * {unrolled.total(size, 'pull[{k}] * b[{k}]')})"),
         )
     )
     total, gradient, hessian = 0.0, np.zeros(len(weights)), np.zeros((len(weights), len(weights)))

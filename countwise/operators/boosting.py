@@ -2,17 +2,17 @@
 
 import math
 from dataclasses import dataclass, replace
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import unrolled
 from countwise.operators import smoothed_rule
-from countwise.operators.count_model import CountModel, class_labels
+from countwise.operators.count_model import CountModel, class_labels, with_class_counts
 from countwise.operators.counting import distinct_records, labeled
 from countwise.operators.evaluation import is_right
 from countwise.operators.smoothed_rule import SmoothedClassifier
+from countwise.operators.sweeps import score_variants
 from countwise.sources.scratch import materialize
 
 
@@ -32,45 +32,45 @@ class BoostedClassifier:
         """
         rows = materialize(distinct_records(labeled(records), "features", "label"))
         labels = class_labels(rows)
-        own_class = vectors.one_hot(F.col("label"), labels, F.col("weight"))
+        verdict = is_right(smoothed_rule.winner("log_scores", labels)).alias("correct")
         members, votes = [], []
         for _ in range(n_models):
-            member = SmoothedClassifier(CountModel.fit_weighted(rows, labels, own_class))
-            judged = materialize(member.predict(rows).select(*rows.columns, is_right().alias("right")))
-            weights = dict(judged.groupBy("right").sum("weight").collect())
+            weighted = with_class_counts(rows, labels, "weight")
+            member = SmoothedClassifier(CountModel.fit_weighted(weighted, labels))
+            judged = materialize(member.log_scores(rows).select(*rows.columns, verdict))
+            weights = dict(judged.groupBy("correct").sum("weight").collect())
             right, wrong = weights.get(True, 0.0), weights.get(False, 0.0)
             boost = (len(labels) - 1) * right / wrong if wrong else 0.0
-            if boost <= 1:
+            if boost <= 1 + unrolled.TIE_TOLERANCE:
                 return cls(members or [member], votes or [1.0])
             members.append(member)
             votes.append(math.log(boost))
             rescale = (right + wrong) / (right + wrong * boost)
-            change = F.when(F.col("right"), rescale).otherwise(boost * rescale)
-            rows = judged.withColumn("weight", F.col("weight") * change).drop("right")
+            change = F.when(F.col("correct"), rescale).otherwise(boost * rescale)
+            rows = judged.withColumn("weight", F.col("weight") * change).drop("correct")
         return cls(members, votes)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction``, the class with the most votes. All members share one lookup."""
         first = self.members[0].model
-        names = [f"member_{i}" for i in range(len(self.members))]
-        tables = [
-            member.model.values.select("pos", "value", member.log_factors.alias(name))
-            for member, name in zip(self.members, names)
-        ]
-        rows = reduce(lambda left, right: left.join(right, ["pos", "value"]), tables, first.rows)
-        gathered = replace(first, rows=rows).gather(records, F.concat(*names), len(names))
-        log_priors = [prior for member in self.members for prior in member.model.log_priors]
-        log_scores = vectors.fold(F.col("entries"), vectors.doubles(log_priors), vectors.add)
-
-        def count_votes(scores: Column) -> Column:
-            def ballot(votes: Column, i: Column) -> Column:
-                own_scores = vectors.block(scores, i, first.n_classes)
-                choice = smoothed_rule.winner(own_scores, first.labels)
-                return vectors.bind(choice, lambda name: vectors.one_hot(name, first.labels, votes))
-
-            ballots = F.transform(vectors.doubles(self.votes), ballot)
-            return vectors.fold(ballots, vectors.doubles([0.0] * first.n_classes), vectors.add)
-
-        log_votes = F.transform(vectors.bind(log_scores, count_votes), lambda votes: F.log(votes))
-        prediction = smoothed_rule.winner(log_votes, first.labels)
-        return gathered.select(*records.columns, prediction.alias("prediction"))
+        names = [f"_member_{i}" for i in range(len(self.members))]
+        rows = first.values
+        for name, member in zip(names, self.members):
+            factors = member.model.values.select("pos", "value", member.log_factors.alias(name))
+            rows = rows.join(factors, ["pos", "value"])
+        scored = score_variants(
+            replace(first, rows=materialize(rows)),
+            records,
+            factors=[F.col(name) for name in names],
+            starts=[member.model.log_priors for member in self.members],
+            in_logs=True,
+        )
+        choices = {
+            name: unrolled.best_place(f"variants[{i}]", first.n_classes)
+            for i, name in enumerate(names)
+        }
+        ballots = [f"if({name} = {{k}}, {votes!r}D, 0D)" for name, votes in zip(names, self.votes)]
+        log_votes = F.expr(unrolled.each(first.n_classes, f"ln({' + '.join(ballots)})"))
+        counted = scored.withColumns(choices).withColumn("_log_votes", log_votes)
+        prediction = smoothed_rule.winner("_log_votes", first.labels)
+        return counted.select(*records.columns, prediction.alias("prediction"))

@@ -1,14 +1,16 @@
 """How far the smoothed model's posteriors can be trusted, and two ways to correct them."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import unrolled, vectors
 from countwise.operators.counting import labeled
 from countwise.operators.evaluation import is_right
-from countwise.operators.smoothed_rule import SmoothedClassifier
+from countwise.operators.smoothed_rule import SmoothedClassifier, with_posteriors
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import constant_table
 
@@ -27,9 +29,11 @@ def roc_auc(classifier: SmoothedClassifier, test: DataFrame) -> DataFrame:
     The result is exact, with ties counting half, yet no task ranks a whole class. Wins are counted
     within buckets of nearby posteriors, and then between buckets.
     """
-    scored = classifier.log_scores(labeled(test)).select(
-        vectors.index_of(F.col("label"), classifier.labels).alias("own"),
-        F.posexplode(vectors.bind(F.col("log_scores"), vectors.softmax)).alias("k", "posterior"),
+    scored = (
+        with_posteriors(classifier.log_scores(labeled(test)), len(classifier.labels))
+        .withColumn("own", vectors.index_of(F.col("label"), classifier.labels))
+        .select("own", F.posexplode_outer("posteriors").alias("k", "posterior"))
+        .where(F.col("k").isNotNull())
     )
     is_positive = F.col("own").eqNullSafe(F.col("k"))
     levels = scored.groupBy("k", F.round("posterior", POSTERIOR_DECIMALS).alias("level")).agg(
@@ -99,17 +103,18 @@ def estimate_class_shift(
     posteriors as the next shares (Saerens, Latinne and Decaestecker, 2002). Only the priors
     change, so the attributes are looked up once and an iteration is a single aggregation.
     """
-    model = classifier.model
-    no_prior = vectors.doubles([0.0] * model.n_classes)
-    evidence = vectors.fold(F.col("entries"), no_prior, vectors.add)
-    fits = materialize(
-        classifier.evidence(records).select(vectors.bind(evidence, vectors.softmax).alias("fit"))
-    )
+    model, size = classifier.model, classifier.model.n_classes
+    trained = materialize(with_posteriors(classifier.log_scores(records), size).select("posteriors"))
+    overall = F.expr(unrolled.total(size, "posteriors[{k}] * shift[{k}]"))
+    shifted = vectors.sum_rows(size, "posteriors[{k}] * shift[{k}] / overall")
     shares = model.priors
-    for _ in range(iterations if shares else 0):
-        weighed = fits.withColumn("overall", vectors.dot(F.col("fit"), shares))
-        means = weighed.agg(*[F.avg(F.col("fit")[k] / F.col("overall")) for k in range(len(shares))])
-        shares = [share * (1.0 if by is None else by) for share, by in zip(shares, means.first())]
+    for _ in range(iterations):
+        shift = vectors.doubles(share / prior for share, prior in zip(shares, model.priors))
+        rescored = trained.withColumn("shift", shift).withColumn("overall", overall)
+        (sums,) = rescored.agg(shifted).first()
+        if not any(sums):
+            break
+        shares = [part / sum(sums) for part in sums]
     return constant_table(
         records.sparkSession,
         zip(model.labels, model.priors, shares),
@@ -133,13 +138,14 @@ def fit_temperature(classifier: SmoothedClassifier, held_out: DataFrame) -> Data
     The loss is convex in the inverse temperature, so Newton steps inside a shrinking bracket find
     it in a few passes. Records whose label is no class are left out.
     """
-    own = vectors.index_of(F.col("label"), classifier.labels)
-    scored = classifier.log_scores(held_out.where(own.isNotNull()))
-    gaps = materialize(
-        scored.select(own.alias("own"), vectors.below_top(F.col("log_scores")).alias("gaps"))
-    )
+    size = len(classifier.labels)
+    known = held_out.withColumn("own", vectors.index_of(F.col("label"), classifier.labels))
+    scored = classifier.log_scores(known.where(F.col("own").isNotNull()))
+    leads = unrolled.each(size, "log_scores[{k}] - log_scores[own]")
+    rivals = materialize(scored.select(F.expr(leads).alias("leads")))
+    losses = partial(_losses, rivals, size)
     schema = "n bigint, temperature double, loss_before double, loss_after double"
-    probes = _losses(gaps, [1 / HOTTEST, 1.0, 1 / COLDEST])
+    probes = losses([1 / HOTTEST, 1.0, 1 / COLDEST])
     if not probes:
         return constant_table(held_out.sparkSession, [(0, None, None, None)], schema)
     softest, unchanged, sharpest = probes
@@ -148,12 +154,14 @@ def fit_temperature(classifier: SmoothedClassifier, held_out: DataFrame) -> Data
     elif softest.slope >= 0:
         best = softest
     else:
-        best = _descend(gaps, unchanged, softest.sharpness, sharpest.sharpness)
+        best = _descend(losses, unchanged, softest.sharpness, sharpest.sharpness)
     result = (best.n, 1 / best.sharpness, unchanged.loss, best.loss)
     return constant_table(held_out.sparkSession, [result], schema)
 
 
-def _descend(gaps: DataFrame, point: _Loss, low: float, high: float) -> _Loss:
+def _descend(
+    losses: Callable[[list[float]], list[_Loss]], point: _Loss, low: float, high: float
+) -> _Loss:
     """Follow the slope to its zero, which lies between ``low`` and ``high``."""
     while True:
         low, high = (point.sharpness, high) if point.slope <= 0 else (low, point.sharpness)
@@ -161,28 +169,20 @@ def _descend(gaps: DataFrame, point: _Loss, low: float, high: float) -> _Loss:
         if min(abs(step), high - low) <= TEMPERATURE_PRECISION * point.sharpness:
             return point
         target = point.sharpness + step
-        (point,) = _losses(gaps, [target if low < target < high else (low + high) / 2])
-
+        (point,) = losses([target if low < target < high else (low + high) / 2])
 
-def _losses(gaps: DataFrame, sharpnesses: list[float]) -> list[_Loss]:
-    """The loss at each sharpness, in ascending order, from one pass."""
-    sharpness, true_gap = F.col("sharpness"), F.get("gaps", "own")
 
-    def moment(power: int) -> Column:
-        return vectors.total(F.zip_with("odds", "gaps", lambda odds, gap: odds * gap**power))
-
-    mean = F.col("first") / F.col("all_odds")
+def _losses(rivals: DataFrame, size: int, sharpnesses: list[float]) -> list[_Loss]:
+    """The loss at each sharpness, in ascending order, from each class's lead over the true one."""
+    sharpened = rivals.select(
+        "leads", F.explode(vectors.doubles(sharpnesses)).alias("sharpness")
+    ).withColumn("log_scores", F.expr(unrolled.each(size, "leads[{k}] * sharpness")))
+    variance = unrolled.total(size, "posteriors[{k}] * (leads[{k}] - mean) * (leads[{k}] - mean)")
     results = (
-        gaps.select("*", F.explode(vectors.doubles(sharpnesses)).alias("sharpness"))
-        .withColumn("odds", F.transform("gaps", lambda gap: F.exp(gap * sharpness)))
-        .withColumns({"all_odds": moment(0), "first": moment(1), "second": moment(2)})
+        with_posteriors(sharpened, size)
+        .withColumn("mean", F.expr(unrolled.total(size, "posteriors[{k}] * leads[{k}]")))
         .groupBy("sharpness")
-        .agg(
-            F.count("*"),
-            F.avg(F.log("all_odds") - sharpness * true_gap),
-            F.avg(mean - true_gap),
-            F.avg(F.col("second") / F.col("all_odds") - mean * mean),
-        )
+        .agg(F.count("*"), F.avg("log_total"), F.avg("mean"), F.avg(F.expr(variance)))
     )
     return sorted(_Loss(*row) for row in results.collect())
 

@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import unrolled, vectors
 from countwise.layout import CLASS_POS, is_class_row
+from countwise.operators.cell_lookup import CellLookup, cell_key
 from countwise.operators.counting import cells_and_classes, count_table
 from countwise.operators.lookup import ROW_OVERHEAD_BYTES, LookupTable
 from countwise.sources.scratch import materialize
@@ -55,12 +56,9 @@ class CountModel:
         return cls.from_counts(materialize(count_table(records)))
 
     @classmethod
-    def fit_weighted(
-        cls, records: DataFrame, labels: Sequence[str], weights: Column
-    ) -> "CountModel":
-        """Count records that belong to each class with the weight given in an array."""
-        counted = cells_and_classes(records.withColumn("counts", weights), "counts")
-        return cls._sum(counted, list(labels), ())
+    def fit_weighted(cls, records: DataFrame, labels: Sequence[str]) -> "CountModel":
+        """Count records that belong to each class with the weight in their array ``counts``."""
+        return cls._sum(cells_and_classes(records, "counts"), list(labels), ())
 
     @classmethod
     def from_counts(cls, counts: DataFrame, by: Sequence[str] = ()) -> "CountModel":
@@ -69,12 +67,11 @@ class CountModel:
         With ``by``, the rows of each such group stay apart.
         """
         labels = class_labels(counts.where(is_class_row()))
-        in_place = vectors.one_hot(F.col("label"), labels, F.col("n").cast("double"))
-        return cls._sum(counts.withColumn("counts", in_place), labels, by)
+        return cls._sum(with_class_counts(counts, labels, "n"), labels, by)
 
     @classmethod
     def _sum(cls, parts: DataFrame, labels: list[str], by: Sequence[str]) -> "CountModel":
-        total = vectors.sum_rows("counts", len(labels))
+        total = vectors.sum_rows(len(labels), "counts[{k}]")
         rows = materialize(parts.groupBy(*by, "pos", "value").agg(total.alias("counts")))
         summary = rows.groupBy("pos").agg(F.count("*"), F.sum(F.octet_length("value")), total)
         fetched = collect_few(summary, MOST_POSITIONS, "attribute positions")
@@ -91,6 +88,11 @@ class CountModel:
         """The rows without the one that counts records."""
         return self.rows.where(~is_class_row())
 
+    @property
+    def value_total(self) -> Column:
+        """A row's count over all classes."""
+        return F.expr(unrolled.total(self.n_classes, "counts[{k}]"))
+
     @property
     def cells(self) -> list[float]:
         """Each class's cells at all positions."""
@@ -122,41 +124,41 @@ class CountModel:
         usual_width = max(pos for pos, size in sizes.items() if size >= floor) + 1
         return usual_width if usual_width <= MOST_JOINS else 0
 
-    def n_values_at(self, pos: Column) -> Column:
-        """The number of distinct values at a position; null at one that the model lacks."""
+    @property
+    def n_values(self) -> Column:
+        """A constant map from each position to its number of distinct values."""
         sizes = vectors.doubles(position.n_values for position in self.positions.values())
-        return F.map_from_arrays(vectors.integers(self.positions), sizes)[pos]
+        return F.map_from_arrays(vectors.integers(self.positions), sizes)
 
-    def totals_at(self, pos: Column) -> Column:
-        """Each class's cells at a position; null at one that the model lacks."""
+    @property
+    def position_totals(self) -> Column:
+        """A constant map from each position to each class's cells there."""
         totals = vectors.matrix(position.totals for position in self.positions.values())
-        return F.map_from_arrays(vectors.integers(self.positions), totals)[pos]
+        return F.map_from_arrays(vectors.integers(self.positions), totals)
 
-    def lookup(self, entry: Column, per_class: int = 1) -> LookupTable:
+    def lookup(self, entry: Column, per_class: int = 1) -> CellLookup:
         """A table from cells to ``entry``, an expression over the rows.
 
         The entry holds ``per_class`` numbers for each class, so its size is known without a job.
         """
-        row_bytes = ROW_OVERHEAD_BYTES + 8 + 8 * per_class * self.n_classes
+        row_bytes = ROW_OVERHEAD_BYTES + len(f"{self.width}:") + 8 * per_class * self.n_classes
         n_bytes = sum(at.text_bytes + at.n_values * row_bytes for at in self.positions.values())
         rows = self.values.select(
-            cell_key(F.col("pos"), F.col("value")).alias("key"),
+            F.expr(cell_key("pos", "value")).alias("key"),
             entry.alias("entry"),
-            vectors.total(F.col("counts")).alias("weight"),
+            self.value_total.alias("weight"),
         )
-        return LookupTable(rows, n_bytes, sum(self.cells))
-
-    def gather(self, records: DataFrame, entry: Column, per_class: int = 1) -> DataFrame:
-        """Add ``entries``: per attribute, ``entry`` of its value, or null if that is unknown."""
-        return self.lookup(entry, per_class).gather(records, cell_key, self.span, self.width)
-
-
-def cell_key(pos: Column, value: Column) -> Column:
-    """The lookup key of a value at a position."""
-    return F.struct(pos.alias("pos"), value.alias("value"))
+        return CellLookup(LookupTable(rows, n_bytes, sum(self.cells)), self.span, self.width)
 
 
 def class_labels(rows: DataFrame) -> list[str]:
     """The distinct non-null labels, in the order of their UTF-8 bytes."""
     distinct = rows.select("label").dropna().distinct()
     return sorted(row.label for row in collect_few(distinct, MOST_CLASSES, "distinct labels"))
+
+
+def with_class_counts(rows: DataFrame, labels: Sequence[str], amount: str) -> DataFrame:
+    """Add ``counts``: the SQL value ``amount`` at the place of the row's label, zero elsewhere."""
+    counts = unrolled.each(len(labels), f"if(_own = {{k}}, double({amount}), 0D)")
+    placed = rows.withColumn("_own", vectors.index_of(F.col("label"), labels))
+    return placed.withColumn("counts", F.expr(counts)).drop("_own")

@@ -6,14 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import unrolled, vectors
+from countwise.functions.unrolled import Fold
 from countwise.operators.association import (
     PAIR_KEY,
     cell_pairs,
     conditional_information,
     pair_counts,
 )
-from countwise.operators.count_model import CountModel
+from countwise.operators.cell_lookup import CellLookup, cell_key
+from countwise.operators.count_model import CountModel, with_class_counts
 from countwise.operators.counting import labeled
 from countwise.operators.lookup import LookupTable
 from countwise.operators.smoothed_rule import decide
@@ -34,69 +36,66 @@ class OneDependenceClassifier:
     def fit(cls, records: DataFrame) -> "OneDependenceClassifier":
         """Count the cells, and the pairs of cells, of labeled records."""
         model = CountModel.fit(records)
-        own_class = vectors.one_hot(F.col("label"), model.labels, F.lit(1.0))
+        together = vectors.sum_rows(model.n_classes, "counts[{k}]")
         counts = (
-            cell_pairs(labeled(records).withColumn("counts", own_class), "counts")
+            cell_pairs(with_class_counts(labeled(records), model.labels, "1"), "counts")
             .groupBy(*PAIR_KEY)
-            .agg(vectors.sum_rows("counts", model.n_classes).alias("counts"), F.count("*").alias("n"))
+            .agg(together.alias("counts"), F.count("*").alias("n"))
         )
-        return cls(model, LookupTable.measure(counts, F.struct(*PAIR_KEY), F.col("counts"), F.col("n")))
+        key = F.expr(_pair_key(*PAIR_KEY))
+        return cls(model, LookupTable.measure(counts, key, F.col("counts"), F.col("n")))
 
     def predict(self, records: DataFrame, record_id: str) -> DataFrame:
         """The ``prediction`` and its ``posterior`` for each value of the unique ``record_id``."""
-        n_classes = self.model.n_classes
-
-        def log_product(k: int) -> Column:
-            return F.sum(F.log((F.col("above")[k] + 1) / (F.col("below")[k] + F.col("extra"))))
-
-        per_parent = (
+        size = self.model.n_classes
+        estimate = vectors.sum_rows(size, "ln((coalesce(above[{k}], 0) + 1) / (below[{k}] + extra))")
+        of_parents = F.collect_list(F.when(F.col("parent").isNotNull(), F.col("estimate")))
+        largest = "array_max(transform(estimates, logs -> logs[{k}]))"
+        scaled = "aggregate(estimates, 0D, (so_far, logs) -> so_far + exp(logs[{k}] - largest[{k}]))"
+        log_score = f"coalesce(largest[{{k}}] + ln({scaled}), priors[{{k}}])"
+        scored = (
             self._factors(records, record_id)
             .groupBy(record_id, "parent")
-            .agg(vectors.build(n_classes, log_product).alias("estimate"))
+            .agg(estimate.alias("estimate"))
+            .groupBy(record_id)
+            .agg(of_parents.alias("estimates"))
+            .withColumn("priors", vectors.doubles(self.model.log_priors))
+            .withColumn("largest", F.expr(unrolled.each(size, largest)))
+            .select(record_id, F.expr(unrolled.each(size, log_score)).alias("log_scores"))
         )
-        estimates = F.collect_list(F.when(F.col("parent").isNotNull(), F.col("estimate")))
-        per_record = per_parent.groupBy(record_id).agg(estimates.alias("estimates"))
-
-        def log_score(log_prior: Column, k: Column) -> Column:
-            of_class = F.transform("estimates", lambda estimate: estimate[k])
-            return F.coalesce(vectors.bind(of_class, vectors.log_sum_exp), log_prior)
-
-        log_scores = F.transform(vectors.doubles(self.model.log_priors), log_score)
-        return decide(per_record.select(record_id, log_scores.alias("log_scores")), self.model.labels)
+        return decide(scored, self.model.labels)
 
     def _factors(self, records: DataFrame, record_id: str) -> DataFrame:
         """Each ``parent``'s factors, ``(above + 1) / (below + extra)``, with one row for its own."""
         model = self.model
 
         def cell(counts: Column, pos: Column) -> Column:
-            value, n_values = F.get("features", pos), model.n_values_at(pos)
-            parts = {"pos": pos, "value": value, "counts": counts, "n_values": n_values}
-            named = F.struct(*[part.alias(name) for name, part in parts.items()])
+            value, n_values = F.get("features", pos), model.n_values[pos]
+            named = _struct(pos=pos, value=value, counts=counts, n_values=n_values)
             return F.when(counts.isNotNull(), named)
 
-        def factor(parent: str, above: Column, below: Column, extra: Column) -> Column:
-            parts = {"parent": F.col(parent), "above": above, "below": below, "extra": extra}
-            return F.struct(*[part.alias(name) for name, part in parts.items()])
+        def given(parent: Column, child: Column) -> Column:
+            together, alone = F.col("entry"), parent["counts"]
+            return _struct(parent=parent["pos"], above=together, below=alone, extra=child["n_values"])
 
-        later = F.slice("cells", F.col("i") + 1, F.array_size("cells"))
+        a, b = F.col("a"), F.col("b")
+        from_a_on = F.slice("cells", F.col("i") + 1, F.array_size("cells"))
         two_cells = (
-            model.gather(records.select(record_id, "features"), F.col("counts"))
+            model.lookup(F.col("counts"))
+            .gather(records.select(record_id, "features"))
             .select(record_id, F.array_compact(F.transform("entries", cell)).alias("cells"))
             .select("*", F.posexplode_outer("cells").alias("i", "a"))
-            .select(record_id, "a", F.explode_outer(later).alias("b"))
+            .select(record_id, "a", F.explode_outer(from_a_on).alias("b"))
         )
-        parts = ("a.pos", "a.value", "b.pos", "b.value")
-        key = F.struct(*[F.col(part).alias(name) for part, name in zip(parts, PAIR_KEY)])
-        together = F.coalesce("entry", vectors.doubles([0.0] * model.n_classes))
-        all_records = vectors.doubles([sum(model.records)] * model.n_classes)
-        alone = F.array(
-            factor("a.pos", F.col("a.counts"), all_records, F.col("a.n_values") * model.n_classes)
+        own = _struct(
+            parent=a["pos"],
+            above=a["counts"],
+            below=vectors.doubles([sum(model.records)] * model.n_classes),
+            extra=a["n_values"] * model.n_classes,
         )
-        both_ways = F.array(
-            factor("a.pos", together, F.col("a.counts"), F.col("b.n_values")),
-            factor("b.pos", together, F.col("b.counts"), F.col("a.n_values")),
-        )
-        factors = F.when(F.col("a.pos") < F.col("b.pos"), both_ways).otherwise(alone)
+        both_ways = F.array(given(a, b), given(b, a))
+        factors = F.when(a["pos"] < b["pos"], both_ways).otherwise(F.array(own))
+        key = F.expr(_pair_key("a.pos", "a.value", "b.pos", "b.value"))
         return self.pairs.attach(two_cells, key).select(record_id, F.inline(factors))
 
 
@@ -122,60 +121,52 @@ class TreeClassifier:
         model = CountModel.fit(records)
         pairs = materialize(pair_counts(records))
         tree = spanning_tree(list(model.positions), conditional_information(pairs))
-        parents = _parents(tree)
-
-        def link(child: str, parent: str) -> Column:
-            is_link = parents[F.col(f"pos_{child}")] == F.col(f"pos_{parent}")
-            parts = (f"pos_{child}", f"value_{child}", f"value_{parent}")
-            return F.when(is_link, _link_key(*map(F.col, parts)))
-
-        links = pairs.select(
-            F.coalesce(link("a", "b"), link("b", "a")).alias("link"),
-            vectors.one_hot(F.col("label"), model.labels, F.col("n").cast("double")).alias("counts"),
-        )
+        child_first = f"""CASE
+            WHEN {_parent_of("pos_a", tree)} = pos_b THEN {_pair_key(*PAIR_KEY)}
+            WHEN {_parent_of("pos_b", tree)} = pos_a THEN {_pair_key(*PAIR_KEY[2:], *PAIR_KEY[:2])}
+        END"""
+        links = pairs.withColumn("link", F.expr(child_first)).where("link IS NOT NULL")
+        together = vectors.sum_rows(model.n_classes, "counts[{k}]")
         counts = (
-            links.where(F.col("link").isNotNull())
+            with_class_counts(links, model.labels, "n")
             .groupBy("link")
-            .agg(vectors.sum_rows("counts", model.n_classes).alias("counts"))
+            .agg(together.alias("counts"), F.sum("n").alias("n"))
         )
-        weight = vectors.total(F.col("counts"))
-        return cls(model, tree, LookupTable.measure(counts, F.col("link"), F.col("counts"), weight))
+        return cls(model, tree, LookupTable.measure(counts, *map(F.col, ("link", "counts", "n"))))
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``posterior``.
 
         An attribute whose parent is absent or unknown is scored as if it had none.
         """
-        model, parents = self.model, _parents(self.tree)
-
-        def key(pos: Column, value: Column) -> Column:
-            return _link_key(pos, value, F.get("features", parents[pos]))
-
-        def log_factors(alone: Column, pos: Column) -> Column:
-            of_parent = F.get("entries", parents[pos])
-            together = F.coalesce(F.get("_together", pos), vectors.doubles([0.0] * model.n_classes))
-            above = F.when(of_parent.isNull(), alone).otherwise(together)
-            below = F.coalesce(of_parent, vectors.doubles(model.records))
-            logs = vectors.bind(
-                model.n_values_at(pos),
-                lambda extra: F.zip_with(above, below, lambda n, m: F.log((n + 1) / (m + extra))),
-            )
-            return F.when(alone.isNotNull(), logs)
-
-        gathered = self.with_parent.gather(
-            model.gather(records, F.col("counts")), key, model.span, model.width, "_together"
-        )
-        log_scores = vectors.fold(
-            F.transform("entries", log_factors), vectors.doubles(model.log_priors), vectors.add
-        )
-        return decide(gathered.select(*records.columns, log_scores.alias("log_scores")), model.labels)
+        model = self.model
+
+        def link_key(pos: str, value: str) -> str:
+            parent = _parent_of(pos, self.tree)
+            return _pair_key(pos, value, parent, f"get(features, {parent})")
+
+        of_parent = f"get(entries, {_parent_of('{i}', self.tree)})[{{k}}]"
+        together = "coalesce(get(_together, {i})[{k}], 0)"
+        above = f"if({{x}} IS NULL OR {of_parent} IS NULL, {{x}}, {together})"
+        below = f"coalesce({of_parent}, _records[{{k}}])"
+        fold = Fold.sum(model.n_classes, f"ln(({above} + 1) / ({below} + _n_values[{{i}}]))")
+        constants = {
+            "_priors": vectors.doubles(model.log_priors),
+            "_records": vectors.doubles(model.records),
+            "_n_values": model.n_values,
+        }
+        links = CellLookup(self.with_parent, model.span, model.width, link_key)
+        gathered = model.lookup(F.col("counts")).gather(links.gather(records, "_together"))
+        log_scores = unrolled.compiled_apart(fold.over_array("_priors", "entries", model.width))
+        scored = gathered.withColumns(constants).withColumn("log_scores", log_scores)
+        return decide(scored.select(*records.columns, "log_scores"), model.labels)
 
 
 def spanning_tree(positions: list[int], information: DataFrame) -> list[Link]:
     """The tree over the positions whose links carry the most information, by Kruskal's method.
 
     Spark sorts the candidate links. They are read only until the tree is whole, and only the tree
-    is kept. Positions that never share a record with the root's get a root of their own.
+    is kept. Its root is the lowest position; positions that share no record with it get their own.
     """
     ranked = information.select("pos_a", "pos_b", F.round("information", 9).alias("weight"))
     component = {pos: {pos} for pos in positions}
@@ -187,18 +178,26 @@ def spanning_tree(positions: list[int], information: DataFrame) -> list[Link]:
             component.update(dict.fromkeys(merged, merged))
             if len(merged) == len(positions):
                 break
-    links = [Link(root, None, None) for root in sorted({min(group) for group in component.values()})]
+    roots = {min(group) for group in component.values()}
+    links = [Link(root, None, None) for root in roots]
     for link in links:
         children = neighbours[link.pos].items()
         links.extend(Link(pos, link.pos, weight) for pos, weight in children if pos != link.parent)
     return sorted(links)
 
 
-def _parents(tree: list[Link]) -> Column:
-    """A map from each position that has a parent to that parent."""
-    linked = {link.pos: link.parent for link in tree if link.parent is not None}
-    return F.map_from_arrays(vectors.integers(linked), vectors.integers(linked.values()))
+def _parent_of(pos: str, tree: list[Link]) -> str:
+    """SQL for the parent of a position, null if it has none."""
+    parents = {link.pos: str(link.parent) for link in tree if link.parent is not None}
+    in_order = ", ".join(parents.get(i, "NULL") for i in range(max(parents, default=0) + 1))
+    return f"get(CAST(array({in_order}) AS array<int>), {pos})"
+
+
+def _pair_key(pos_a: str, value_a: str, pos_b: str, value_b: str) -> str:
+    """SQL for the key of two cells. The length tells where the first value ends."""
+    first, second = cell_key(pos_a, value_a), cell_key(pos_b, value_b)
+    return f"concat(string(octet_length({value_a})), ':', {first}, {second})"
 
 
-def _link_key(pos: Column, value: Column, parent_value: Column) -> Column:
-    return F.struct(pos.alias("pos"), value.alias("value"), parent_value.alias("parent_value"))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*[field.alias(name) for name, field in fields.items()])

@@ -7,11 +7,10 @@ stores only the new counts, so neither the work nor the lineage grows from one t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
-from countwise.operators import smoothed_rule
-from countwise.operators.count_model import CountModel, class_labels
+from countwise.functions import unrolled, vectors
+from countwise.operators.count_model import CountModel, class_labels, with_class_counts
 from countwise.operators.counting import distinct_records
-from countwise.operators.smoothed_rule import SmoothedClassifier
+from countwise.operators.smoothed_rule import SmoothedClassifier, with_posteriors
 from countwise.sources.scratch import materialize
 
 # A vector with this share of all records starts as a cluster of its own.
@@ -26,13 +25,13 @@ def fit_semi_supervised(records: DataFrame, iterations: int) -> SmoothedClassifi
     """
     rows = materialize(distinct_records(records, "features", "label"))
     labels = class_labels(rows)
-    known = vectors.one_hot(F.col("label"), labels, F.col("weight"))
-    guessed = vectors.scale(vectors.bind(F.col("log_scores"), vectors.softmax), F.col("weight"))
-    weights = F.when(F.col("label").isNull(), guessed).otherwise(known)
-    classifier = SmoothedClassifier(CountModel.fit_weighted(rows, labels, known))
+    known = with_class_counts(rows, labels, "weight")
+    guessed = unrolled.each(len(labels), "if(label IS NULL, posteriors[{k}] * weight, counts[{k}])")
+    classifier = SmoothedClassifier(CountModel.fit_weighted(known, labels))
     for _ in range(iterations):
-        scored = classifier.log_scores(rows)
-        classifier = SmoothedClassifier(CountModel.fit_weighted(scored, labels, weights))
+        scored = with_posteriors(classifier.log_scores(known), len(labels))
+        weighted = scored.withColumn("counts", unrolled.compiled_apart(guessed))
+        classifier = SmoothedClassifier(CountModel.fit_weighted(weighted, labels))
     return classifier
 
 
@@ -47,17 +46,16 @@ def fit_latent_classes(
     rows = materialize(distinct_records(records, "features"))
     labels = [str(k).zfill(len(str(n_clusters - 1))) for k in range(n_clusters)]
 
-    def refit(scored: DataFrame, scores: Column) -> SmoothedClassifier:
-        weights = vectors.bind(
-            smoothed_rule.winner(scores, labels),
-            lambda cluster: vectors.one_hot(cluster, labels, F.col("weight")),
-        )
-        return SmoothedClassifier(CountModel.fit_weighted(scored, labels, weights))
+    def refit(scored: DataFrame) -> SmoothedClassifier:
+        counts = unrolled.each(n_clusters, "if(cluster = {k}, weight, 0D)")
+        assigned = scored.withColumn("cluster", unrolled.best_place("log_scores", n_clusters))
+        weighted = assigned.withColumn("counts", F.expr(counts))
+        return SmoothedClassifier(CountModel.fit_weighted(weighted, labels))
 
-    clusters = refit(rows, _likeness_to_seeds(rows, n_clusters))
+    clusters = refit(rows.withColumn("log_scores", _likeness_to_seeds(rows, n_clusters)))
     fit = _log_likelihood(clusters)
     for _ in range(most_iterations):
-        clusters = refit(clusters.log_scores(rows), F.col("log_scores"))
+        clusters = refit(clusters.log_scores(rows))
         earlier, fit = fit, _log_likelihood(clusters)
         if fit - earlier <= tolerance * abs(fit):
             break
@@ -66,7 +64,7 @@ def fit_latent_classes(
 
 def assign_clusters(clusters: SmoothedClassifier, records: DataFrame) -> DataFrame:
     """Add each record's ``cluster_id``."""
-    cluster = smoothed_rule.winner(F.col("log_scores"), clusters.labels).cast("int")
+    cluster = unrolled.best_place("log_scores", len(clusters.labels))
     return clusters.log_scores(records).select(*records.columns, cluster.alias("cluster_id"))
 
 
@@ -93,6 +91,6 @@ def _likeness_to_seeds(rows: DataFrame, n_clusters: int) -> Column:
 def _log_likelihood(clusters: SmoothedClassifier) -> float:
     """The log likelihood of the counted records and their clusters, from the counts alone."""
     model = clusters.model
-    of_values = vectors.total(vectors.multiply(F.col("counts"), clusters.log_factors))
+    of_values = vectors.total(F.zip_with("counts", clusters.log_factors, lambda n, log: n * log))
     of_clusters = sum(n * log_prior for n, log_prior in zip(model.records, model.log_priors) if n)
     return of_clusters + (model.values.agg(F.sum(of_values)).first()[0] or 0.0)

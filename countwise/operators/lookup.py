@@ -10,14 +10,12 @@ broadcast fails once the vocabulary outgrows memory. So the table's size is meas
 Both ways give the same rows.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from countwise.functions import vectors
 from countwise.sources.scratch import materialize
 
 BROADCAST_BUDGET_SETTING = "spark.countwise.broadcastBytes"
@@ -26,12 +24,6 @@ DEFAULT_BROADCAST_BUDGET = 64 * 1024 * 1024
 # What Spark spends on a row besides its text and numbers: offsets, null flags and a hash slot.
 ROW_OVERHEAD_BYTES = 96
 
-# The JVM never compiles a method of over 8 KB, and Spark puts a run of joins into one method.
-# Joins on this many key fields in all stay below that size; more run four times slower.
-KEY_FIELDS_PER_STAGE = 14
-
-KeyOfCell = Callable[[Column, Column], Column]
-
 
 @dataclass(frozen=True)
 class LookupTable:
@@ -67,10 +59,16 @@ class LookupTable:
         """Whether the whole table may be broadcast."""
         return self.n_bytes <= self.budget
 
+    @property
+    def head(self) -> DataFrame:
+        """``key`` and ``entry`` of as much of the table as may be broadcast, marked for it."""
+        rows = self.rows if self.fits else self.rows.where(self._is_heavy())
+        return F.broadcast(rows.select("key", "entry"))
+
     def attach(self, probe: DataFrame, key: Column, name: str = "entry") -> DataFrame:
         """Add to every row of ``probe`` the entry of its ``key``, or null if there is none."""
         keyed = probe.withColumn("_key", key)
-        head = F.broadcast(self._head().toDF("_key", name))
+        head = self.head.toDF("_key", name)
         found = keyed.join(head, "_key", "left")
         if not self.fits:
             missed = keyed.join(head, "_key", "left_anti")
@@ -79,39 +77,6 @@ class LookupTable:
             )
         return found.drop("_key")
 
-    def gather(
-        self, records: DataFrame, key: KeyOfCell, span: int, width: int, name: str = "entries"
-    ) -> DataFrame:
-        """Add an array with the entry of each of a record's ``features``, in position order.
-
-        ``key(pos, value)`` makes a cell's key, a struct, and may use the record's other columns.
-        The table holds positions below ``width`` only. The array has null for a cell without an
-        entry, and may have more or fewer nulls at its end than the record has such cells.
-
-        Records of up to ``span`` attributes stay where they are, passing one broadcast join per
-        position. Only wider ones, and those that need a row that was not broadcast, are taken
-        apart and shuffled.
-        """
-        if span == 0:
-            return self._gather_by_shuffle(records, key, name)
-        in_place = self._gather_in_place(records, key, span, name)
-        if self.fits and span >= width:
-            return in_place
-        n_cells = F.least(F.coalesce(F.array_size("features"), F.lit(0)), F.lit(width))
-        complete = n_cells <= span
-        if not self.fits:
-            asked = F.array_size(F.array_compact(F.slice("features", 1, span)))
-            complete &= asked.eqNullSafe(F.array_size(F.array_compact(name)))
-        others = self._gather_by_shuffle(in_place.where(~complete).drop(name), key, name)
-        return in_place.where(complete).unionByName(others)
-
-    def sum_entries(
-        self, requests: DataFrame, key: Column, by: Sequence[str], size: int
-    ) -> DataFrame:
-        """Per group ``by``, the ``sums`` of the entries requested, arrays of ``size`` numbers."""
-        found = self.attach(requests, key)
-        return found.groupBy(*by).agg(vectors.sum_rows("entry", size).alias("sums"))
-
     def _is_heavy(self) -> Column:
         """Rows whose share of all weight exceeds their share of the budget.
 
@@ -119,41 +84,9 @@ class LookupTable:
         """
         return F.col("weight") * self.budget > _row_bytes(self.rows) * self.total_weight
 
-    def _head(self) -> DataFrame:
-        rows = self.rows if self.fits else self.rows.where(self._is_heavy())
-        return rows.select("key", "entry")
-
     def _tail(self) -> DataFrame:
         return self.rows.where(~self._is_heavy()).select("key", "entry")
 
-    def _gather_in_place(
-        self, records: DataFrame, key: KeyOfCell, span: int, name: str
-    ) -> DataFrame:
-        """One join per position. All use the same table, so Spark broadcasts it once."""
-        head = F.broadcast(self._head())
-        per_stage = max(1, KEY_FIELDS_PER_STAGE // len(self.rows.schema["key"].dataType))
-        found = [f"_entry_{pos}" for pos in range(span)]
-        joined = records
-        for pos, entry in enumerate(found):
-            if pos and pos % per_stage == 0:
-                joined = _end_generated_code(joined, found[pos - 1])
-            wanted = key(F.lit(pos), F.get("features", pos)) == F.col(f"_key_{pos}")
-            joined = joined.join(head.toDF(f"_key_{pos}", entry), wanted, "left")
-        helpers = [*found, *(f"_key_{pos}" for pos in range(span))]
-        return joined.withColumn(name, F.array(*found)).drop(*helpers)
-
-    def _gather_by_shuffle(self, records: DataFrame, key: KeyOfCell, name: str) -> DataFrame:
-        """One row per cell, looked up and put together again."""
-        # Stored, because a task that is run again could number its rows differently.
-        numbered = materialize(records.withColumn("_row", F.monotonically_increasing_id()))
-        cells = numbered.select("*", F.posexplode_outer("features").alias("_pos", "_value"))
-        requests = cells.select("_row", "_pos", key(F.col("_pos"), F.col("_value")).alias("_cell"))
-        in_order = F.sort_array(F.collect_list(F.struct("_pos", "entry")))
-        gathered = (
-            self.attach(requests, F.col("_cell")).groupBy("_row").agg(in_order["entry"].alias(name))
-        )
-        return numbered.join(gathered.hint("merge"), "_row").drop("_row")
-
 
 def _salted_join(probe: DataFrame, table: DataFrame) -> DataFrame:
     """Left join on ``_key`` that gives no task more of one key than one input partition held.
@@ -166,11 +99,6 @@ def _salted_join(probe: DataFrame, table: DataFrame) -> DataFrame:
     return salted.join(answers.hint("merge"), ["_key", "_salt"], "left").drop("_salt")
 
 
-def _end_generated_code(rows: DataFrame, column: str) -> DataFrame:
-    """The same rows, passed through a lambda, which is where Spark starts a new method."""
-    return rows.withColumn(column, vectors.bind(F.col(column), lambda same: same))
-
-
 def _row_bytes(rows: DataFrame) -> Column:
     sizes = [_value_bytes(F.col(name), rows.schema[name].dataType) for name in ("key", "entry")]
     return sum(sizes, F.lit(ROW_OVERHEAD_BYTES).cast("long"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.functions import vectors
+from countwise.functions.unrolled import Fold
 from countwise.operators.counting import labeled
 from countwise.operators.evaluation import tally
 from countwise.operators.lookup import LookupTable
@@ -53,10 +54,11 @@ class MixedClassifier:
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``posterior``."""
-        densities = F.array(*map(self._log_densities, self.means)).cast("array<array<double>>")
-        log_scores = vectors.fold(densities, F.col("log_scores"), vectors.add)
-        scored = self.categories.log_scores(records).withColumn("log_scores", log_scores)
-        return decide(scored, self.categories.labels)
+        labels = self.categories.labels
+        densities = {f"_density_{i}": self._log_densities(name) for i, name in enumerate(self.means)}
+        log_scores = F.expr(Fold.sum(len(labels)).over("log_scores", dict(enumerate(densities))))
+        scored = self.categories.log_scores(records).withColumns(densities)
+        return decide(scored.withColumn("log_scores", log_scores).drop(*densities), labels)
 
     def _log_densities(self, name: str) -> Column:
         x = measurement(name)
@@ -65,7 +67,7 @@ class MixedClassifier:
             return -(F.log(2 * math.pi * variance) + (x - mean) * (x - mean) / variance) / 2
 
         means, variances = vectors.doubles(self.means[name]), vectors.doubles(self.variances[name])
-        return F.when(x.isNotNull(), F.zip_with(means, variances, log_density))
+        return F.zip_with(means, variances, log_density)
 
 
 def measurement_counts(table: DataFrame, measurements: Sequence[str]) -> DataFrame:

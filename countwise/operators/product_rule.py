@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import unrolled, vectors
+from countwise.functions.unrolled import Fold
 from countwise.layout import ENTRY_KEY
 from countwise.operators.count_model import CountModel
 from countwise.operators.records import count_cells
@@ -25,14 +26,11 @@ def likelihoods(counts: Column, cells: Column) -> Column:
     return F.zip_with(counts, cells, lambda n, total: F.when(n > 0, n / total))
 
 
-def products(priors: Column, factors: Column) -> Column:
-    """The score of each class, given one array of likelihoods per attribute."""
-    return vectors.fold(factors, priors, vectors.multiply)
-
-
-def winner(scores: Column, labels: Sequence[str]) -> Column:
+def winner(scores: str, labels: Sequence[str]) -> Column:
     """The label with the highest score above zero; the smallest of several; otherwise null."""
-    return vectors.label_at(vectors.bind(scores, vectors.best_positive), labels)
+    top = f"array_max({scores})"
+    place = F.expr(f"if({top} > 0, int(array_position({scores}, {top})) - 1, NULL)")
+    return vectors.label_at(place, labels)
 
 
 @dataclass(frozen=True)
@@ -63,49 +61,58 @@ class ProductClassifier:
     def labels(self) -> list[str]:
         return self.model.labels
 
+    def scores(self, records: DataFrame) -> DataFrame:
+        """Add ``scores``, one for each class."""
+        start, fold = vectors.doubles(self.priors), Fold.product(self.model.n_classes)
+        return self.model.lookup(self.factors).fold(records, start, fold, "scores")
+
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``score``; both are null if every class scores zero."""
-        scored = self._scored(records)
-        top = F.array_max("scores")
-        added = {"prediction": winner(F.col("scores"), self.labels), "score": F.when(top > 0, top)}
-        return scored.withColumns(added).drop("entries", "scores")
+        added = {
+            "prediction": winner("scores", self.labels),
+            "score": F.expr("nullif(array_max(scores), 0D)"),
+        }
+        return self.scores(records).withColumns(added).drop("scores")
 
     def class_scores(self, records: DataFrame) -> DataFrame:
         """One row per record and ``candidate`` class, with its ``score`` and ``n_skipped``.
 
         ``n_skipped`` counts the record's attributes for which the class has no likelihood.
         """
-        scored = self._scored(records).withColumn("n_cells", count_cells())
-
-        def outcome(score: Column, k: Column) -> Column:
-            n_used = F.array_size(F.filter("entries", lambda entry: entry[k].isNotNull()))
-            return F.struct(
-                vectors.label_at(k, self.labels).alias("candidate"),
-                score.alias("score"),
-                (F.col("n_cells") - n_used).alias("n_skipped"),
-            )
-
-        return scored.select(*records.columns, F.inline(F.transform("scores", outcome)))
+        scored = self._scores_and_sums(records, "sign({x})").withColumn("_cells", count_cells())
+        each = scored.select("*", F.posexplode_outer("scores").alias("_k", "score"))
+        return each.where(F.col("_k").isNotNull()).select(
+            *records.columns,
+            vectors.label_at(F.col("_k"), self.labels).alias("candidate"),
+            "score",
+            F.expr("_cells + 1 - int(_sums[_k]) AS n_skipped"),
+        )
 
     def predict_wide(self, records: DataFrame) -> DataFrame:
         """Add ``prediction``, and beside it the answer of the same products without underflow.
 
         That answer is ``stable_prediction``; ``log_score`` is the logarithm of the best product.
         """
-        logs = F.transform("entries", lambda entry: F.transform(entry, _log_or_zero))
-        log_priors = F.transform(vectors.doubles(self.priors), _log_or_zero)
-        scored = self._scored(records).withColumn("logs", vectors.fold(logs, log_priors, vectors.add))
+        best = unrolled.best_place("_sums", self.model.n_classes)
+        return self._scores_and_sums(records, "ln({x})").select(
+            *records.columns,
+            winner("scores", self.labels).alias("prediction"),
+            vectors.label_at(best, self.labels).alias("stable_prediction"),
+            F.array_max("_sums").alias("log_score"),
+        )
+
+    def _scores_and_sums(self, records: DataFrame, term: str) -> DataFrame:
+        """Add ``scores``, and as ``_sums`` the total of ``term`` over the prior and the factors."""
+        size, length = self.model.n_classes, self.model.width
+        of_priors = unrolled.each(size, term.format(x="_priors[{k}]"))
         added = {
-            "prediction": winner(F.col("scores"), self.labels),
-            "stable_prediction": vectors.label_at(vectors.best_within(F.col("logs")), self.labels),
-            "log_score": F.array_max("logs"),
+            "scores": Fold.product(size).over_array("_priors", "entries", length),
+            "_sums": Fold.sum(size, term).over_array("_first", "entries", length),
         }
-        return scored.withColumns(added).drop("entries", "scores", "logs")
-
-    def _scored(self, records: DataFrame) -> DataFrame:
-        gathered = self.model.gather(records, self.factors)
-        return gathered.withColumn("scores", products(vectors.doubles(self.priors), F.col("entries")))
-
-
-def _log_or_zero(factor: Column) -> Column:
-    return F.coalesce(F.log(factor), F.lit(0.0))
+        return (
+            self.model.lookup(self.factors)
+            .gather(records)
+            .withColumn("_priors", vectors.doubles(self.priors))
+            .withColumn("_first", F.expr(of_priors))
+            .withColumns({name: unrolled.compiled_apart(sql) for name, sql in added.items()})
+        )

@@ -11,15 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import unrolled, vectors
+from countwise.functions.unrolled import Fold
 from countwise.layout import is_class_row
 from countwise.operators import product_rule
+from countwise.operators.cell_lookup import CellLookup, cell_key
 from countwise.operators.count_model import CountModel
 from countwise.operators.lookup import LookupTable
 
 # Makes a scope's training count from its own count and the window over all scopes.
 Pooling = Callable[[Column, WindowSpec], Column]
 
+# A scope as text that no other scope's text begins with, so that it can lead a longer key.
+SCOPE_KEY = "coalesce(concat(string(octet_length(string(scope))), ':', string(scope)), '-')"
+
 
 def own_scope(count: Column, scopes: WindowSpec) -> Column:
     """Train each scope on its own records."""
@@ -48,7 +53,7 @@ class ScopedClassifier:
 
     model: CountModel
     sizes: LookupTable
-    factors: LookupTable
+    factors: CellLookup
 
     @classmethod
     def from_counts(cls, counts: DataFrame, pooling: Pooling = own_scope) -> "ScopedClassifier":
@@ -65,7 +70,7 @@ class ScopedClassifier:
             return rows.withColumn("pooled", pooled)
 
         totals = model.rows.groupBy("scope", is_class_row().alias("of_records")).agg(
-            vectors.sum_rows("counts", model.n_classes).alias("counts")
+            vectors.sum_rows(model.n_classes, "counts[{k}]").alias("counts")
         )
         per_scope = (
             pool(totals, ["of_records"])
@@ -77,30 +82,30 @@ class ScopedClassifier:
         )
         sizes = LookupTable.measure(
             per_scope,
-            key=F.struct("scope"),
+            key=F.expr(SCOPE_KEY),
             entry=F.struct("records", "cells"),
             weight=vectors.total(F.col("records")),
         )
+        values = pool(model.values, ["pos", "value"]).withColumn("_scope", F.expr(SCOPE_KEY))
         factors = LookupTable.measure(
-            sizes.attach(pool(model.values, ["pos", "value"]), F.struct("scope"), "size"),
-            key=_scoped_key(F.col("pos"), F.col("value")),
+            sizes.attach(values, F.col("_scope"), "size"),
+            key=F.expr(_scoped_key("pos", "value")),
             entry=product_rule.likelihoods(F.col("pooled"), F.col("size.cells")),
-            weight=vectors.total(F.col("counts")),
+            weight=model.value_total,
         )
-        return cls(model, sizes, factors)
+        return cls(model, sizes, CellLookup(factors, model.span, model.width, _scoped_key))
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction``, and ``n_train``, the number of records that its model was made of."""
-        gathered = self.factors.gather(records, _scoped_key, self.model.span, self.model.width)
-        sized = self.sizes.attach(gathered, F.struct("scope"), "_size")
-        trained_on = F.col("_size.records")
-        scores = product_rule.products(vectors.normalize(trained_on), F.col("entries"))
-        added = {
-            "prediction": product_rule.winner(scores, self.model.labels),
-            "n_train": F.coalesce(vectors.total(trained_on), F.lit(0)).cast("long"),
-        }
-        return sized.withColumns(added).drop("entries", "_size")
-
-
-def _scoped_key(pos: Column, value: Column) -> Column:
-    return F.struct("scope", pos.alias("pos"), value.alias("value"))
+        size = self.model.n_classes
+        keyed = records.withColumn("_scope", F.expr(SCOPE_KEY))
+        n_train = F.expr(f"bigint(coalesce({unrolled.total(size, '_size.records[{k}]')}, 0))")
+        sized = self.sizes.attach(keyed, F.col("_scope"), "_size").withColumn("n_train", n_train)
+        priors = F.expr(unrolled.each(size, "try_divide(_size.records[{k}], n_train)"))
+        scored = self.factors.fold(sized, priors, Fold.product(size), "scores")
+        prediction = product_rule.winner("scores", self.model.labels)
+        return scored.withColumn("prediction", prediction).drop("scores", "_size", "_scope")
+
+
+def _scoped_key(pos: str, value: str) -> str:
+    return f"concat(_scope, {cell_key(pos, value)})"

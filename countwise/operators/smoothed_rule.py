@@ -10,24 +10,45 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import unrolled, vectors
+from countwise.functions.unrolled import Fold
 from countwise.layout import is_class_row
 from countwise.operators.count_model import CountModel
 
 
-def winner(log_scores: Column, labels: Sequence[str]) -> Column:
+def winner(log_scores: str, labels: Sequence[str]) -> Column:
     """The label with the highest score; among scores that differ by rounding only, the smallest."""
-    return vectors.label_at(vectors.bind(log_scores, vectors.best_within), labels)
+    return vectors.label_at(unrolled.best_place(log_scores, len(labels)), labels)
 
 
-def decide(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Replace ``log_scores`` by the ``prediction`` and its ``posterior`` probability."""
-    chosen = scored.withColumn("_best", vectors.best_within(F.col("log_scores")))
+def with_posteriors(scored: DataFrame, size: int) -> DataFrame:
+    """Add ``posteriors`` in proportion to the scores, and ``log_total``, the log of their sum.
+
+    The ``log_scores`` are shifted so that the highest is zero, which rules out underflow.
+    """
+    odds = unrolled.each(size, "exp(log_scores[{k}] - {once})", once="array_max(log_scores)")
     added = {
-        "prediction": vectors.label_at(F.col("_best"), labels),
-        "posterior": F.get(vectors.softmax(F.col("log_scores")), "_best"),
+        "posteriors": F.expr(unrolled.each(size, "_odds[{k}] / _all_odds")),
+        "log_total": F.expr("array_max(log_scores) + ln(_all_odds)"),
     }
-    return chosen.withColumns(added).drop("_best", "log_scores")
+    return (
+        scored.withColumn("_odds", F.expr(odds))
+        .withColumn("_all_odds", F.expr(unrolled.total(size, "_odds[{k}]")))
+        .withColumns(added)
+        .drop("_odds", "_all_odds")
+    )
+
+
+def decide(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Replace ``log_scores`` by the ``prediction`` and its ``posterior`` probability."""
+    best = F.col("_best")
+    added = {"prediction": vectors.label_at(best, labels), "posterior": F.get("posteriors", best)}
+    return (
+        with_posteriors(scored, len(labels))
+        .withColumn("_best", unrolled.best_place("log_scores", len(labels)))
+        .withColumns(added)
+        .drop("_best", "log_scores", "posteriors", "log_total")
+    )
 
 
 @dataclass(frozen=True)
@@ -53,28 +74,22 @@ class SmoothedClassifier:
     @property
     def factors(self) -> Column:
         """Each class's likelihood, as an expression over the model's rows."""
-        records = vectors.doubles(self.model.records)
-        return vectors.bind(
-            self.model.n_values_at(F.col("pos")) * self.alpha,
-            lambda extra: F.zip_with("counts", records, lambda n, r: (n + self.alpha) / (r + extra)),
-        )
+        extra = F.array_repeat(self.model.n_values[F.col("pos")] * self.alpha, len(self.labels))
+        divisors = vectors.add(vectors.doubles(self.model.records), extra)
+        return F.zip_with("counts", divisors, lambda n, divisor: (n + self.alpha) / divisor)
 
     @property
     def log_factors(self) -> Column:
         return F.transform(self.factors, lambda factor: F.log(factor))
 
-    def sum_evidence(self, entries: Column) -> Column:
-        """The log score of each class, given one array of log factors per attribute."""
-        return vectors.fold(entries, vectors.doubles(self.model.log_priors), vectors.add)
-
     def evidence(self, records: DataFrame) -> DataFrame:
         """Add ``entries``: each attribute's log factor for each class, null if it is skipped."""
-        return self.model.gather(records, self.log_factors)
+        return self.model.lookup(self.log_factors).gather(records)
 
     def log_scores(self, records: DataFrame) -> DataFrame:
         """Add ``log_scores``, one for each class."""
-        scored = self.evidence(records).withColumn("log_scores", self.sum_evidence(F.col("entries")))
-        return scored.drop("entries")
+        start, fold = vectors.doubles(self.model.log_priors), Fold.sum(len(self.labels))
+        return self.model.lookup(self.log_factors).fold(records, start, fold, "log_scores")
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``posterior``."""
@@ -82,14 +97,18 @@ class SmoothedClassifier:
 
     def posteriors(self, records: DataFrame) -> DataFrame:
         """One row per record and ``candidate``, with its ``posterior`` and if it is ``chosen``."""
-        scores = F.col("log_scores")
-        scored = self.log_scores(records).withColumn("_best", vectors.best_within(scores))
-        each = scored.select("*", F.posexplode(vectors.softmax(scores)).alias("_k", "posterior"))
-        return each.select(
-            *records.columns,
-            vectors.label_at(F.col("_k"), self.labels).alias("candidate"),
-            "posterior",
-            (F.col("_k") == F.col("_best")).alias("chosen"),
+        size = len(self.labels)
+        return (
+            with_posteriors(self.log_scores(records), size)
+            .withColumn("_best", unrolled.best_place("log_scores", size))
+            .select("*", F.posexplode_outer("posteriors").alias("_k", "posterior"))
+            .where(F.col("_k").isNotNull())
+            .select(
+                *records.columns,
+                vectors.label_at(F.col("_k"), self.labels).alias("candidate"),
+                "posterior",
+                (F.col("_k") == F.col("_best")).alias("chosen"),
+            )
         )
 
     def probability_table(self) -> DataFrame:
@@ -97,7 +116,7 @@ class SmoothedClassifier:
         priors = vectors.doubles(self.model.priors)
         by_class = F.arrays_zip(
             vectors.strings(self.labels).alias("label"),
-            F.transform("counts", lambda n: F.round(n).cast("long")).alias("n"),
+            F.col("counts").cast("array<bigint>").alias("n"),
             F.when(is_class_row(), priors).otherwise(self.factors).alias("p"),
         )
         return self.model.rows.select("pos", "value", F.inline(by_class))
@@ -108,26 +127,28 @@ class SmoothedClassifier:
         ``odds`` is the ratio of their scores. ``top_pos`` and ``top_value`` name the attribute
         whose factors favour the prediction most, and ``top_ratio`` is the ratio of those factors.
         """
-        scores, first, second = F.col("_scores"), F.col("_first"), F.col("_second")
-        others = F.transform(scores, lambda score, k: F.when(k != first, score))
-
-        def lead(logs: Column) -> Column:
-            return F.get(logs, first) - F.get(logs, second)
-
-        compared = (
+        size = len(self.labels)
+        scores = Fold.sum(size).over_array("_priors", "entries", self.model.width)
+        others = unrolled.each(size, "if(_first = {k}, NULL, _scores[{k}])")
+        leads = "transform(entries, logs -> logs[_first] - logs[_second])"
+        near_top = f"transform(_leads, lead -> lead >= _top_lead - {unrolled.TIE_TOLERANCE}D)"
+        return (
             self.evidence(records)
-            .withColumn("_scores", self.sum_evidence(F.col("entries")))
-            .withColumn("_first", vectors.best_within(scores))
-            .withColumn("_second", vectors.bind(others, vectors.best_within))
-            .withColumn("_leads", F.transform("entries", lead))
-            .withColumn("top_pos", vectors.best_within(F.col("_leads")))
-        )
-        return compared.select(
-            *records.columns,
-            vectors.label_at(first, self.labels).alias("prediction"),
-            vectors.label_at(second, self.labels).alias("runner_up"),
-            F.exp(lead(scores)).alias("odds"),
-            "top_pos",
-            F.get("features", "top_pos").alias("top_value"),
-            F.exp(F.array_max("_leads")).alias("top_ratio"),
+            .withColumn("_priors", vectors.doubles(self.model.log_priors))
+            .withColumn("_scores", unrolled.compiled_apart(scores))
+            .withColumn("_first", unrolled.best_place("_scores", size))
+            .withColumn("_others", F.expr(others))
+            .withColumn("_second", unrolled.best_place("_others", size))
+            .withColumn("_leads", F.expr(leads))
+            .withColumn("_top_lead", F.array_max("_leads"))
+            .withColumn("top_pos", F.expr(f"int(nullif(array_position({near_top}, true), 0) - 1)"))
+            .select(
+                *records.columns,
+                vectors.label_at(F.col("_first"), self.labels).alias("prediction"),
+                vectors.label_at(F.col("_second"), self.labels).alias("runner_up"),
+                F.expr("exp(_scores[_first] - _scores[_second]) AS odds"),
+                "top_pos",
+                F.get("features", "top_pos").alias("top_value"),
+                F.exp("_top_lead").alias("top_ratio"),
+            )
         )

@@ -1,7 +1,7 @@
 """Trying variants of a model on the same test records.
 
 No variant is trained on its own. All derive from one set of counts, and all are scored in the same
-pass over the test records.
+pass over the test records. A variant has a row in the result even if there is no test record.
 """
 
 from collections.abc import Sequence
@@ -9,27 +9,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import unrolled, vectors
+from countwise.functions.unrolled import Fold
 from countwise.operators import product_rule, smoothed_rule
 from countwise.operators.count_model import CountModel
 from countwise.operators.counting import labeled
 from countwise.operators.evaluation import is_right, tally
 from countwise.operators.product_rule import ProductClassifier
-from countwise.operators.smoothed_rule import SmoothedClassifier
+from countwise.operators.smoothed_rule import SmoothedClassifier, with_posteriors
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import constant_table
 
 
+def score_variants(
+    model: CountModel,
+    records: DataFrame,
+    factors: Sequence[Column],
+    starts: Sequence[Sequence[float]],
+    in_logs: bool,
+) -> DataFrame:
+    """Add ``variants``, an array with the scores of each variant of a model, from one lookup.
+
+    A variant has its ``factors``, an expression over the model's rows, and its starting scores.
+    """
+    size = model.n_classes
+    fold = (Fold.sum if in_logs else Fold.product)(size * len(factors))
+    start = vectors.doubles(number for numbers in starts for number in numbers)
+    scored = model.lookup(F.concat(*factors), len(factors)).fold(records, start, fold, "variants")
+    blocks = unrolled.each(len(factors), f"slice(variants, {{k}} * {size} + 1, {size})")
+    return scored.withColumn("variants", F.expr(blocks))
+
+
 def compare_rules(model: CountModel, test: DataFrame) -> DataFrame:
     """Test records per label and per outcome under the plain and under the smoothed rule."""
-    plain, smoothed = ProductClassifier.from_model(model), SmoothedClassifier(model)
-    both = F.struct(plain.factors.alias("plain"), smoothed.log_factors.alias("smoothed"))
-    products = product_rule.products(vectors.doubles(model.priors), F.col("entries.plain"))
-    log_scores = smoothed.sum_evidence(F.col("entries.smoothed"))
-    verdicts = model.gather(labeled(test), both, per_class=2).select(
+    plain = ProductClassifier.from_model(model).scores(labeled(test))
+    both = SmoothedClassifier(model).log_scores(plain)
+    verdicts = both.select(
         "label",
-        is_right(product_rule.winner(products, model.labels)).alias("plain_correct"),
-        is_right(smoothed_rule.winner(log_scores, model.labels)).alias("smoothed_correct"),
+        is_right(product_rule.winner("scores", model.labels)).alias("plain_correct"),
+        is_right(smoothed_rule.winner("log_scores", model.labels)).alias("smoothed_correct"),
     )
     return tally(verdicts, *verdicts.columns)
 
@@ -39,20 +57,16 @@ def smoothing_sweep(model: CountModel, test: DataFrame, alphas: Sequence[float])
 
     Records whose label is no class count as wrong and have no loss.
     """
-    variants = F.concat(*[SmoothedClassifier(model, alpha).log_factors for alpha in alphas])
-    start = vectors.doubles(model.log_priors * len(alphas))
-    scores = F.col("scores")
-    per_variant = _split_variants(
-        model.gather(labeled(test), variants, per_class=len(alphas)),
-        vectors.fold(F.col("entries"), start, vectors.add),
-        vectors.doubles(alphas).alias("alpha"),
-        model.n_classes,
+    factors = [SmoothedClassifier(model, alpha).log_factors for alpha in alphas]
+    starts = [model.log_priors] * len(alphas)
+    scored = score_variants(model, labeled(test), factors, starts, in_logs=True).select(
+        "label", F.posexplode_outer("variants").alias("i", "log_scores")
     )
-    true_score = F.get(scores, vectors.index_of(F.col("label"), model.labels))
-    outcomes = per_variant.select(
-        "alpha",
-        is_right(smoothed_rule.winner(scores, model.labels)).alias("correct"),
-        (vectors.log_sum_exp(scores) - true_score).alias("loss"),
+    true_score = F.get("log_scores", vectors.index_of(F.col("label"), model.labels))
+    outcomes = with_posteriors(scored, model.n_classes).select(
+        vectors.doubles(alphas)[F.col("i")].alias("alpha"),
+        is_right(smoothed_rule.winner("log_scores", model.labels)).alias("correct"),
+        (F.col("log_total") - true_score).alias("loss"),
     )
     grid = constant_table(test.sparkSession, [[float(alpha)] for alpha in alphas], "alpha double")
     return (
@@ -67,21 +81,24 @@ def pruning_sweep(model: CountModel, test: DataFrame, min_counts: Sequence[int])
 
     Priors and divisors stay those of the whole model.
     """
-    n_cells = vectors.total(F.col("counts"))
-    factors = ProductClassifier.from_model(model).factors
-    entry = F.struct(factors.alias("factors"), n_cells.alias("n_cells"))
-    threshold = F.explode(vectors.integers(min_counts)).alias("min_count")
-    kept = F.filter("entries", lambda found: found["n_cells"] >= F.col("min_count"))
-    scores = product_rule.products(vectors.doubles(model.priors), kept["factors"])
+    likelihoods = ProductClassifier.from_model(model).factors
+    skipped = vectors.doubles([1.0] * model.n_classes)
+    factors = [F.when(model.value_total >= n, likelihoods).otherwise(skipped) for n in min_counts]
+    starts = [model.priors] * len(min_counts)
     outcomes = (
-        model.gather(labeled(test), entry, per_class=2)
-        .select("label", "entries", threshold)
-        .select("min_count", is_right(product_rule.winner(scores, model.labels)).alias("correct"))
+        score_variants(model, labeled(test), factors, starts, in_logs=False)
+        .select("label", F.posexplode_outer("variants").alias("i", "scores"))
+        .select(
+            vectors.integers(min_counts)[F.col("i")].alias("min_count"),
+            is_right(product_rule.winner("scores", model.labels)).alias("correct"),
+        )
+    )
+    sizes = (
+        model.values.select("counts", F.explode(vectors.integers(min_counts)).alias("min_count"))
+        .where(model.value_total >= F.col("min_count"))
+        .select("min_count", F.array_size(F.array_remove("counts", 0.0)).alias("size"))
     )
-    n_classes_seen = F.array_size(F.array_remove("counts", 0.0))
-    sizes = model.values.select(n_cells.alias("n_cells"), n_classes_seen.alias("size"), threshold)
-    sizes = sizes.where(F.col("n_cells") >= F.col("min_count")).select("min_count", "size")
-    grid = constant_table(test.sparkSession, [(n, 0) for n in min_counts], "min_count int, size int")
+    grid = constant_table(test.sparkSession, [(n, 0) for n in min_counts], sizes.schema.toDDL())
     return (
         outcomes.unionByName(sizes.unionByName(grid), allowMissingColumns=True)
         .groupBy("min_count")
@@ -92,40 +109,32 @@ def pruning_sweep(model: CountModel, test: DataFrame, min_counts: Sequence[int])
 def attribute_ablation(model: CountModel, test: DataFrame) -> DataFrame:
     """Per position, the records predicted right by the plain rule without it, and the ``gain``.
 
-    Leaving a position out also takes its cells out of every divisor.
+    Leaving a position out also takes its cells out of every divisor. So the lookup is of counts,
+    and each variant does its own dividing.
     """
-    all_cells = vectors.doubles(model.cells)
-
-    def right_without(dropped: Column, cells: Column) -> Column:
-        def score(prior: Column, k: Column) -> Column:
-            def times_likelihood(so_far: Column, counts: Column) -> Column:
-                return F.when(counts[k] > 0, so_far * (counts[k] / cells[k])).otherwise(so_far)
 
-            kept = F.filter("entries", lambda counts, pos: pos != dropped)
-            return F.aggregate(kept, prior, times_likelihood)
-
-        scores = F.transform(vectors.doubles(model.priors), score)
-        return is_right(product_rule.winner(scores, model.labels)).cast("int")
+    def with_hit(rows: DataFrame, name: str, term: str) -> DataFrame:
+        scores = Fold.product(model.n_classes, term).over_array("priors", "entries", model.width)
+        hit = is_right(product_rule.winner("scores", model.labels)).cast("int")
+        return rows.withColumn("scores", unrolled.compiled_apart(scores)).withColumn(name, hit)
 
+    all_cells = model.cells
     divisors = vectors.matrix(
-        [whole - part for whole, part in zip(model.cells, position.totals)]
+        [whole - part for whole, part in zip(all_cells, position.totals)]
         for position in model.positions.values()
     )
-    variants = F.arrays_zip(vectors.integers(model.positions).alias("pos"), divisors.alias("cells"))
-    outcomes = (
-        model.gather(labeled(test), F.col("counts"))
-        .select("label", "entries", right_without(F.lit(-1), all_cells).alias("with_all"))
-        .select("*", F.inline(variants))
-        .select("pos", "with_all", right_without(F.col("pos"), F.col("cells")).alias("without"))
-    )
-    grid = constant_table(
-        test.sparkSession,
-        [(pos, 0, 0) for pos in model.positions],
-        "pos int, with_all int, without int",
-    )
+    variants = F.arrays_zip(vectors.integers(model.positions).alias("pos"), divisors.alias("rest"))
+    constants = {"priors": vectors.doubles(model.priors), "cells": vectors.doubles(all_cells)}
+    seen = F.transform("counts", lambda n: F.when(n > 0, n))
+    gathered = model.lookup(seen).gather(labeled(test)).withColumns(constants)
+    whole = with_hit(gathered, "with_all", "{x} / cells[{k}]")
+    outcomes = with_hit(
+        whole.select("*", F.inline(variants)), "without", "if(pos = {i}, NULL, {x} / rest[{k}])"
+    ).select("pos", "with_all", "without")
+    none = [(pos, 0, 0) for pos in model.positions]
     n_right = F.sum("without")
     return (
-        outcomes.unionByName(grid)
+        outcomes.unionByName(constant_table(test.sparkSession, none, outcomes.schema.toDDL()))
         .groupBy("pos")
         .agg(n_right.alias("n_right"), (n_right - F.sum("with_all")).alias("gain"))
     )
@@ -137,39 +146,37 @@ def forward_selection(classifier: SmoothedClassifier, test: DataFrame) -> DataFr
     The records' factors are looked up once. A step is then a single pass that tries every position
     not yet chosen. The search ends when none of them helps.
     """
-    evidence = materialize(classifier.evidence(labeled(test)).select("label", "entries"))
+    model, size = classifier.model, classifier.model.n_classes
+    own = vectors.index_of(F.col("label"), model.labels).alias("own")
+    evidence = materialize(classifier.evidence(test.select("features", own)).drop("features"))
+    evidence = evidence.withColumn("priors", vectors.doubles(model.log_priors))
 
-    def hit(scores: Column) -> Column:
-        return is_right(smoothed_rule.winner(scores, classifier.labels)).cast("int")
+    def hit(scores: str) -> Column:
+        return (unrolled.best_place(scores, size) == F.col("own")).cast("int")
 
-    n_right = evidence.agg(F.sum(hit(vectors.doubles(classifier.model.log_priors)))).first()[0]
-    chosen: list[int] = []
+    (n_right,) = evidence.agg(F.sum(hit("priors"))).first()
+    so_far = Fold.sum(size, "{x} * chosen[{i}]").over_array("priors", "entries", model.width)
+    chosen = [0.0] * model.width
     steps = []
     while True:
-        picked = F.transform(vectors.integers(chosen), lambda pos: F.get("entries", pos))
-        current = evidence.withColumn("scores", classifier.sum_evidence(picked))
-        trials = (
-            current.withColumn("before", hit(F.col("scores")))
+        best = (
+            evidence.withColumn("chosen", vectors.doubles(chosen))
+            .withColumn("scores", unrolled.compiled_apart(so_far))
+            .withColumn("before", hit("scores"))
             .select("*", F.posexplode_outer("entries").alias("pos", "entry"))
-            .where(F.col("entry").isNotNull())
-            .where(~F.array_contains(vectors.integers(chosen), F.col("pos")))
+            .where("entry IS NOT NULL AND get(chosen, pos) = 0")
+            .withColumn("tried", F.expr(unrolled.each(size, "scores[{k}] + entry[{k}]")))
+            .groupBy("pos")
+            .agg(F.sum(hit("tried") - F.col("before")).alias("gain"))
+            .where("gain > 0")
+            .orderBy(F.desc("gain"), "pos")
+            .first()
         )
-        change = hit(vectors.add(F.col("scores"), F.col("entry"))) - F.col("before")
-        gains = trials.groupBy("pos").agg(F.sum(change).alias("gain"))
-        best = gains.orderBy(F.desc("gain"), "pos").first()
-        if best is None or best.gain <= 0:
+        if best is None:
             return constant_table(test.sparkSession, steps, "step int, pos int, n_right bigint")
         n_right += best.gain
-        chosen.append(best.pos)
-        steps.append((len(chosen), best.pos, n_right))
-
-
-def _split_variants(records: DataFrame, scores: Column, names: Column, size: int) -> DataFrame:
-    """One row per record and variant, from the variants' ``scores`` laid end to end."""
-    blocks = vectors.bind(
-        scores, lambda whole: F.transform(names, lambda _, i: vectors.block(whole, i, size))
-    )
-    return records.select("label", F.inline(F.arrays_zip(names, blocks.alias("scores"))))
+        chosen[best.pos] = 1.0
+        steps.append((len(steps) + 1, best.pos, n_right))
 
 
 def _hit_counts() -> list[Column]:

@@ -6,7 +6,8 @@ However many models that takes, the records are read twice: once to count and on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import unrolled, vectors
+from countwise.functions.unrolled import Fold
 from countwise.operators import product_rule
 from countwise.operators.count_model import CountModel
 from countwise.operators.counting import count_table, labeled
@@ -42,28 +43,17 @@ def leave_one_out(records: DataFrame) -> DataFrame:
     """
     records = labeled(records)
     model = CountModel.fit(records)
-    n_others = F.lit(sum(model.records) - 1)
-
-    def without_record(label: Column, k: Column) -> Column:
-        is_own = label == F.col("label")
-        own_cells = F.when(is_own, count_cells()).otherwise(0)
-        return F.struct(
-            k.alias("k"),
-            is_own.cast("double").alias("removed"),
-            (vectors.doubles(model.records)[k] - is_own.cast("double")).alias("records"),
-            (vectors.doubles(model.cells)[k] - own_cells).alias("cells"),
-        )
-
-    def score(rest: Column) -> Column:
-        def times_likelihood(so_far: Column, counts: Column) -> Column:
-            n = counts[rest["k"]] - rest["removed"]
-            return F.when(n > 0, so_far * (n / rest["cells"])).otherwise(so_far)
-
-        return F.aggregate("entries", F.try_divide(rest["records"], n_others), times_likelihood)
-
-    scores = F.transform(F.transform(vectors.strings(model.labels), without_record), score)
-    prediction = product_rule.winner(scores, model.labels).alias("prediction")
-    return model.gather(records, F.col("counts")).select(*records.columns, prediction)
+    size, n_others = model.n_classes, sum(model.records) - 1
+    totals = {"_records": vectors.doubles(model.records), "_cells": vectors.doubles(model.cells)}
+    own = {"_own": vectors.index_of(F.col("label"), model.labels), "_own_cells": count_cells()}
+    priors = unrolled.each(size, f"try_divide(_records[{{k}}] - int(_own = {{k}}), {n_others}D)")
+    cells = unrolled.each(size, "_cells[{k}] - if(_own = {k}, _own_cells, 0)")
+    without = {"_priors": F.expr(priors), "_cells": F.expr(cells)}
+    prepared = records.withColumns(totals | own).withColumns(without).drop("_records")
+    fold = Fold.product(size, "nullif({x} - int(_own = {k}), 0D) / nullif(_cells[{k}], 0D)")
+    scored = model.lookup(F.col("counts")).fold(prepared, F.col("_priors"), fold, "scores")
+    prediction = product_rule.winner("scores", model.labels)
+    return scored.select(*records.columns, prediction.alias("prediction"))
 
 
 def compare_group_models(train: DataFrame, test: DataFrame, group: str) -> DataFrame:
