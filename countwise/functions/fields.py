@@ -15,7 +15,8 @@ def strip_empty_tail(line: Column, separator: str = TAB) -> Column:
     """The line without the separators at its end."""
     if len(separator) != 1:
         raise ValueError(f"the separator must be one character, not {separator!r}")
-    return F.rtrim(line, F.lit(separator))
+    # Trimming walks the whole line, and few lines need it.
+    return F.when(line.endswith(separator), F.rtrim(line, F.lit(separator))).otherwise(line)
 
 
 def split(text: Column, separator: str = TAB) -> Column:
@@ -45,10 +46,9 @@ def join(*parts: Column) -> Column:
     rather than shift the fields after it.
     """
     fields = F.concat(*parts)
-    has_null = F.array_contains(fields, TAB).isNull()
-    has_break = F.array_join(fields, "").rlike(r"[\t\r\n]")
+    is_writable = ~F.array_join(fields, "", null_replacement=TAB).rlike(r"[\t\r\n]")
     problem = F.lit("a field that is null or holds a tab or line break cannot be written as text")
-    return F.when(has_null | has_break, F.raise_error(problem)).otherwise(F.array_join(fields, TAB))
+    return F.when(is_writable, F.array_join(fields, TAB)).otherwise(F.raise_error(problem))
 
 
 def texts(*values: Column | str) -> Column:

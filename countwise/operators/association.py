@@ -1,11 +1,9 @@
 """How attributes relate to the class, and to each other."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import constants
 from countwise.operators.count_model import CountModel
 from countwise.operators.counting import labeled
 from countwise.operators.records import cells
@@ -14,24 +12,25 @@ PAIR_KEY = ("pos_a", "value_a", "pos_b", "value_b")
 
 # Information below this many bits is rounding noise and is reported as zero.
 NEGLIGIBLE_BITS = 1e-12
+# Ratios are compared at this many decimals, so that rounding noise splits no tie.
+RATIO_DECIMALS = 9
 
 
 def attribute_relevance(model: CountModel) -> DataFrame:
     """Per position, the mutual ``information`` of value and label in bits, and ``chi_square``."""
-    totals = model.position_totals[F.col("pos")]
-    shares = model.values.withColumn("share", model.value_total / vectors.total(totals))
-
-    def over_classes(term: Callable[[Column, Column], Column]) -> Column:
-        return F.sum(vectors.total(F.zip_with("counts", "expected", term)))
-
+    classes = model.classes
+    bits = "if(counts[k] > 0, counts[k] * log2(counts[k] / expected[k]), 0)"
+    chi = "if(expected[k] > 0, pow(counts[k] - expected[k], 2) / expected[k], 0)"
     sums = (
-        shares.withColumn("expected", F.transform(totals, lambda total: total * F.col("share")))
+        model.values.withColumn("totals", model.position_totals[F.col("pos")])
+        .withColumn("share", model.value_total / classes.total("totals[k]"))
+        .withColumn("expected", classes.each("totals[k] * share"))
         .groupBy("pos")
         .agg(
             F.sum(model.value_total).cast("long").alias("n"),
             F.count("*").alias("n_values"),
-            over_classes(lambda n, e: F.when(n > 0, n * F.log2(n / e)).otherwise(0)).alias("bits"),
-            over_classes(lambda n, e: F.when(e > 0, (n - e) ** 2 / e).otherwise(0)).alias("chi"),
+            F.sum(classes.total(bits)).alias("bits"),
+            F.sum(classes.total(chi)).alias("chi"),
         )
     )
     information = F.col("bits") / F.col("n")
@@ -46,41 +45,47 @@ def attribute_relevance(model: CountModel) -> DataFrame:
 
 
 def top_evidence(model: CountModel, per_class: int) -> DataFrame:
-    """The values with the highest ``ratio`` of smoothed likelihood in a class to that outside it."""
-    n, n_other = F.col("n"), F.col("n_all") - F.col("n")
-    records, n_values = vectors.doubles(model.records)[F.col("k")], F.col("n_values")
-    inside = (n + 1) / (records + n_values)
-    outside = (n_other + 1) / (sum(model.records) - records + n_values)
-    per_value = model.values.withColumns(
-        {"n_all": model.value_total, "n_values": model.n_values[F.col("pos")]}
-    )
+    """Each class's values with the highest ``ratio`` of smoothed likelihood inside to outside."""
+    inside = "(n + 1) / (records[_place] + n_values)"
+    outside = f"(n_all - n + 1) / ({sum(model.records)}D - records[_place] + n_values)"
+    sizes = {
+        "n_all": model.value_total,
+        "n_values": model.n_values[F.col("pos")],
+        "records": constants.doubles(model.records),
+    }
     candidates = (
-        per_value.select("*", F.posexplode_outer("counts").alias("k", "n"))
-        .where(n > 0)
-        .select(
-            vectors.label_at(F.col("k"), model.labels).alias("label"),
-            "pos",
-            "value",
-            n.cast("long").alias("n"),
-            n_other.cast("long").alias("n_other"),
-            (inside / outside).alias("ratio"),
-        )
+        model.classes.unpack(model.values.withColumns(sizes), "counts", "n")
+        .where("n > 0")
+        .withColumn("ratio", F.expr(f"({inside}) / ({outside})"))
     )
     # Spark keeps only each partition's first rows per class before it shuffles for this window.
-    strongest = Window.partitionBy("label").orderBy(F.round("ratio", 9).desc(), "pos", "value")
-    ranked = candidates.withColumn("place", F.row_number().over(strongest))
-    return ranked.where(F.col("place") <= per_class).select("label", "place", *candidates.columns[1:])
+    strongest_first = Window.partitionBy("candidate").orderBy(
+        F.round("ratio", RATIO_DECIMALS).desc(), "pos", "value"
+    )
+    ranked = candidates.withColumn("place", F.row_number().over(strongest_first))
+    return ranked.where(F.col("place") <= per_class).selectExpr(
+        "candidate AS label",
+        "place",
+        "pos",
+        "value",
+        "bigint(n) AS n",
+        "bigint(n_all - n) AS n_other",
+        "ratio",
+    )
 
 
 def cell_pairs(records: DataFrame, *keep: str) -> DataFrame:
-    """One row for every two cells of the same record, the lower position first."""
-    first = cells(records, *keep, "features").withColumnsRenamed({"pos": "pos_a", "value": "value_a"})
-    second = cells(first, *keep, "pos_a", "value_a").where(F.col("pos") > F.col("pos_a"))
-    return second.withColumnsRenamed({"pos": "pos_b", "value": "value_b"})
+    """One row for every two cells of the same record, the lower position first.
+
+    Pairs never span records: their number follows a record's width, not the size of the data.
+    """
+    first = cells(records, *keep, "features").toDF(*keep, "features", "pos_a", "value_a")
+    both = cells(first, *keep, "pos_a", "value_a").toDF(*keep, *PAIR_KEY)
+    return both.where(F.col("pos_a") < F.col("pos_b"))
 
 
 def pair_counts(records: DataFrame) -> DataFrame:
-    """Records per class and pair of cells. The work per record is the square of its width."""
+    """Records per class and pair of cells."""
     pairs = cell_pairs(labeled(records), "label")
     return pairs.groupBy(*PAIR_KEY, "label").agg(F.count("*").alias("n"))
 

@@ -12,11 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import unrolled, vectors
-from countwise.functions.unrolled import Fold
-from countwise.operators.counting import distinct_records, labeled
+from countwise.functions import constants
+from countwise.operators.count_model import CountModel
 from countwise.operators.smoothed_rule import SmoothedClassifier, decide, with_posteriors
-from countwise.sources.scratch import materialize
+from countwise.sources.scratch import cached
 from countwise.sources.tables import collect_few
 
 LEAST_WEIGHT, MOST_WEIGHT = 0.0, 2.0
@@ -49,65 +48,61 @@ def learn_weights(
 
     The search starts from all ones and only ever moves to a lower loss.
     """
-    own = vectors.index_of(F.col("label"), classifier.labels).alias("own")
-    rows = distinct_records(labeled(records).select("features", own).dropna(), "features", "own")
-    evidence = materialize(classifier.evidence(rows).select("own", "weight", "entries"))
-    best = _measure(classifier, evidence, np.ones(classifier.model.width))
-    stride = 1.0
-    for _ in range(most_passes):
-        if best.room <= tolerance * best.loss:
-            break
-        trial = _measure(classifier, evidence, best.weights + stride * _newton_step(best))
-        best, stride = (trial, 1.0) if trial.loss < best.loss else (best, stride / 2)
-    return {pos: float(best.weights[pos]) for pos in classifier.model.positions}
+    model = classifier.model
+    known = records.select("features", model.classes.place_of().alias("own")).dropna(subset="own")
+    with cached(classifier.evidence(known).drop("features")) as evidence:
+        best, stride = _measure(model, evidence, np.ones(model.width)), 1.0
+        for _ in range(most_passes):
+            if best.room <= tolerance * best.loss:
+                break
+            trial = _measure(model, evidence, best.weights + stride * _newton_step(best))
+            best, stride = (trial, 1.0) if trial.loss < best.loss else (best, stride / 2)
+    return {pos: float(best.weights[pos]) for pos in model.positions}
 
 
 def predict_weighted(
     classifier: SmoothedClassifier, weights: Mapping[int, float], records: DataFrame
 ) -> DataFrame:
     """Add ``prediction`` and its ``posterior`` under the given weights."""
-    in_order = [weights.get(pos, 1.0) for pos in range(classifier.model.width)]
-    scored = _weigh(classifier, classifier.evidence(records), in_order)
-    return decide(scored.drop("entries"), classifier.labels)
+    model = classifier.model
+    in_order = [weights.get(pos, 1.0) for pos in range(model.width)]
+    scored = _weigh(model, classifier.evidence(records), in_order)
+    return decide(scored.drop("_entries", "_priors"), model.classes)
 
 
-def _weigh(
-    classifier: SmoothedClassifier, evidence: DataFrame, weights: Iterable[float]
-) -> DataFrame:
-    """Add ``log_scores``, in which each of the ``entries`` counts as much as its weight says."""
-    model = classifier.model
-    constants = {"_priors": vectors.doubles(model.log_priors), "_weights": vectors.doubles(weights)}
-    fold = Fold.sum(model.n_classes, "{x} * _weights[{i}]")
-    log_scores = unrolled.compiled_apart(fold.over_array("_priors", "entries", model.width))
-    return evidence.withColumns(constants).withColumn("log_scores", log_scores).drop(*constants)
+def _weigh(model: CountModel, evidence: DataFrame, weights: Iterable[float]) -> DataFrame:
+    """Add ``log_scores``, in which each attribute counts as much as its weight says."""
+    log_scores = model.add_up("_priors[k]", "entry[k] * get(_weights, i)")
+    weighted = evidence.withColumn("_weights", constants.doubles(weights))
+    return weighted.withColumn("log_scores", log_scores).drop("_weights")
 
 
-def _measure(classifier: SmoothedClassifier, evidence: DataFrame, weights: np.ndarray) -> _Point:
+def _measure(model: CountModel, evidence: DataFrame, weights: np.ndarray) -> _Point:
     """One pass. The derivatives are means and covariances of log factors under the posteriors."""
-    weights, size = weights.clip(LEAST_WEIGHT, MOST_WEIGHT), classifier.model.n_classes
-    loss = "weight * (log_total - log_scores[own])"
+    classes, weights = model.classes, weights.clip(LEAST_WEIGHT, MOST_WEIGHT)
+    loss_per_cell = "try_divide(log_total - log_scores[own], size(array_compact(_entries)))"
     sums = (
-        with_posteriors(_weigh(classifier, evidence, weights), size)
-        .withColumn("loss_per_cell", F.expr(f"try_divide({loss}, size(array_compact(entries)))"))
-        .select("*", F.posexplode_outer("entries").alias("i", "a"))
+        with_posteriors(_weigh(model, evidence, weights), classes)
+        .withColumn("loss_per_cell", F.expr(loss_per_cell))
+        .select("*", F.posexplode_outer("_entries").alias("i", "a"))
         .where("a IS NOT NULL")
-        .withColumn("mean", F.expr(unrolled.total(size, "posteriors[{k}] * a[{k}]")))
-        .withColumn("pull", F.expr(unrolled.each(size, "posteriors[{k}] * (a[{k}] - mean)")))
-        .select("*", F.posexplode_outer("entries").alias("j", "b"))
+        .withColumn("mean", classes.total("posteriors[k] * a[k]"))
+        .withColumn("pull", classes.each("posteriors[k] * (a[k] - mean)"))
+        .select("*", F.posexplode_outer("_entries").alias("j", "b"))
         .where("i <= j AND b IS NOT NULL")
         .groupBy("i", "j")
         .agg(
             F.sum("loss_per_cell"),
-            F.expr("sum(weight * (mean - a[own]))"),
-            F.expr(f"sum(weight * {unrolled.total(size, 'pull[{k}] * b[{k}]')})"),
+            F.expr("sum(mean - a[own])"),
+            F.sum(classes.total("pull[k] * b[k]")),
         )
     )
-    total, gradient, hessian = 0.0, np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
+    loss, gradient, hessian = 0.0, np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
     for i, j, part, slope, curvature in collect_few(sums, MOST_POSITION_PAIRS, "position pairs"):
         hessian[i, j] = hessian[j, i] = curvature
         if i == j:
-            total, gradient[i] = total + part, slope
-    return _Point(weights, total, gradient, hessian)
+            loss, gradient[i] = loss + part, slope
+    return _Point(weights, loss, gradient, hessian)
 
 
 def _newton_step(point: _Point) -> np.ndarray:

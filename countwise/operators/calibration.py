@@ -1,16 +1,18 @@
 """How far the smoothed model's posteriors can be trusted, and two ways to correct them."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countwise.functions import unrolled, vectors
+from countwise.functions import constants
+from countwise.functions.classes import Classes
 from countwise.operators.counting import labeled
 from countwise.operators.evaluation import is_right
-from countwise.operators.smoothed_rule import SmoothedClassifier, with_posteriors
+from countwise.operators.smoothed_rule import SmoothedClassifier, decide, with_posteriors
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import constant_table
 
@@ -29,33 +31,42 @@ def roc_auc(classifier: SmoothedClassifier, test: DataFrame) -> DataFrame:
     The result is exact, with ties counting half, yet no task ranks a whole class. Wins are counted
     within buckets of nearby posteriors, and then between buckets.
     """
-    scored = (
-        with_posteriors(classifier.log_scores(labeled(test)), len(classifier.labels))
-        .withColumn("own", vectors.index_of(F.col("label"), classifier.labels))
-        .select("own", F.posexplode_outer("posteriors").alias("k", "posterior"))
-        .where(F.col("k").isNotNull())
-    )
-    is_positive = F.col("own").eqNullSafe(F.col("k"))
-    levels = scored.groupBy("k", F.round("posterior", POSTERIOR_DECIMALS).alias("level")).agg(
-        F.count_if(is_positive).alias("n_positive"), F.count_if(~is_positive).alias("n_negative")
+    classes = classifier.classes
+    scored = with_posteriors(classifier.log_scores(labeled(test)), classes)
+    is_positive = F.col("candidate") == F.col("label")
+    n_pairs = F.col("n_positive").cast("double") * F.col("n_negative")
+    levels = (
+        classes.unpack(scored, "posteriors", "posterior")
+        .groupBy("candidate", F.round("posterior", POSTERIOR_DECIMALS).alias("level"))
+        .agg(
+            F.count_if(is_positive).alias("n_positive"),
+            F.count_if(~is_positive).alias("n_negative"),
+        )
+        .withColumns({"wins": n_pairs / 2, "bucket": F.floor(F.col("level") * RANK_BUCKETS)})
     )
-    ties = F.col("n_positive").cast("double") * F.col("n_negative") / 2
-    levels = levels.withColumns({"wins": ties, "bucket": F.floor(F.col("level") * RANK_BUCKETS)})
     untested = constant_table(
         test.sparkSession,
-        [(k, -1, 0, 0, 0.0) for k in range(len(classifier.labels))],
-        "k int, bucket bigint, n_positive bigint, n_negative bigint, wins double",
+        [(label, -1, 0, 0, 0.0) for label in classes.labels],
+        "candidate string, bucket bigint, n_positive bigint, n_negative bigint, wins double",
     )
-    buckets = _add_wins(levels, ["k", "bucket"], "level").unionByName(untested)
-    n_pairs = F.col("n_positive").cast("double") * F.col("n_negative")
-    return _add_wins(buckets, ["k"], "bucket").select(
-        vectors.label_at(F.col("k"), classifier.labels).alias("label"),
+    buckets = _add_wins(levels, ["candidate", "bucket"], "level").unionByName(untested)
+    return _add_wins(buckets, ["candidate"], "bucket").select(
+        F.col("candidate").alias("label"),
         "n_positive",
         "n_negative",
         F.try_divide("wins", n_pairs).alias("auc"),
     )
 
 
+def _add_wins(groups: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Merge ordered groups of records, adding the wins of each over the negatives below it."""
+    lower = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.coalesce(F.sum("n_negative").over(lower), F.lit(0)).cast("double")
+    ranked = groups.withColumn("wins", F.col("wins") + F.col("n_positive") * beaten)
+    sums = [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "wins")]
+    return ranked.groupBy(*within).agg(*sums)
+
+
 def calibration_table(predicted: DataFrame, n_bins: int = 10) -> DataFrame:
     """Confidence against accuracy, in equally wide bins of the prediction's ``posterior``.
 
@@ -81,7 +92,7 @@ def calibration_table(predicted: DataFrame, n_bins: int = 10) -> DataFrame:
         return F.sum(F.when(F.col("own_bin") >= F.col("bin"), F.col(column)))
 
     table = (
-        bins.select("*", F.explode(vectors.integers(range(n_bins))).alias("bin"))
+        bins.select("*", F.explode(constants.integers(range(n_bins))).alias("bin"))
         .groupBy("bin")
         .agg(
             here("records").alias("n"),
@@ -94,34 +105,55 @@ def calibration_table(predicted: DataFrame, n_bins: int = 10) -> DataFrame:
     return table.where(F.col("mean_confidence").isNotNull())
 
 
-def estimate_class_shift(
+def estimate_shares(
     classifier: SmoothedClassifier, records: DataFrame, iterations: int
-) -> DataFrame:
+) -> list[float]:
     """Estimate the class shares of unlabeled records by expectation maximization.
 
     Each iteration rescores the records with the current shares as priors and takes the mean
     posteriors as the next shares (Saerens, Latinne and Decaestecker, 2002). Only the priors
     change, so the attributes are looked up once and an iteration is a single aggregation.
     """
-    model, size = classifier.model, classifier.model.n_classes
-    trained = materialize(with_posteriors(classifier.log_scores(records), size).select("posteriors"))
-    overall = F.expr(unrolled.total(size, "posteriors[{k}] * shift[{k}]"))
-    shifted = vectors.sum_rows(size, "posteriors[{k}] * shift[{k}] / overall")
-    shares = model.priors
+    classes, priors = classifier.classes, classifier.model.priors
+    scored = with_posteriors(classifier.log_scores(records), classes)
+    trained, shares = materialize(scored.select("posteriors")), priors
     for _ in range(iterations):
-        shift = vectors.doubles(share / prior for share, prior in zip(shares, model.priors))
-        rescored = trained.withColumn("shift", shift).withColumn("overall", overall)
-        (sums,) = rescored.agg(shifted).first()
+        shift = constants.doubles(share / prior for share, prior in zip(shares, priors))
+        (sums,) = (
+            trained.withColumn("shift", shift)
+            .withColumn("overall", classes.total("posteriors[k] * shift[k]"))
+            .agg(classes.sums("posteriors[k] * shift[k] / overall"))
+            .first()
+        )
         if not any(sums):
             break
         shares = [part / sum(sums) for part in sums]
+    return shares
+
+
+def class_shift(classifier: SmoothedClassifier, records: DataFrame, iterations: int) -> DataFrame:
+    """Each class's share in training, and its estimated share of ``records``."""
+    shares = estimate_shares(classifier, records, iterations)
     return constant_table(
         records.sparkSession,
-        zip(model.labels, model.priors, shares),
+        zip(classifier.classes.labels, classifier.model.priors, shares),
         "label string, train_share double, estimated_share double",
     )
 
 
+def predict_with_shares(
+    classifier: SmoothedClassifier, shares: Sequence[float], records: DataFrame
+) -> DataFrame:
+    """Add ``prediction`` and its ``posterior``, with ``shares`` in place of the trained priors."""
+    log_shares = constants.doubles(math.log(share) if share else -math.inf for share in shares)
+    scored = (
+        classifier.evidence(records)
+        .withColumn("_priors", log_shares)
+        .withColumn("log_scores", classifier.model.add_up("_priors[k]"))
+    )
+    return decide(scored.drop("_entries", "_priors"), classifier.classes)
+
+
 class _Loss(NamedTuple):
     """The mean log loss at one sharpness, the inverse of the temperature, and its derivatives."""
 
@@ -133,17 +165,15 @@ class _Loss(NamedTuple):
 
 
 def fit_temperature(classifier: SmoothedClassifier, held_out: DataFrame) -> DataFrame:
-    """One row with the ``temperature`` that gives the least log loss, and the loss before and after.
+    """One row with the ``temperature`` that has the least log loss, and the loss before and after.
 
     The loss is convex in the inverse temperature, so Newton steps inside a shrinking bracket find
     it in a few passes. Records whose label is no class are left out.
     """
-    size = len(classifier.labels)
-    known = held_out.withColumn("own", vectors.index_of(F.col("label"), classifier.labels))
-    scored = classifier.log_scores(known.where(F.col("own").isNotNull()))
-    leads = unrolled.each(size, "log_scores[{k}] - log_scores[own]")
-    rivals = materialize(scored.select(F.expr(leads).alias("leads")))
-    losses = partial(_losses, rivals, size)
+    classes = classifier.classes
+    known = held_out.select("features", classes.place_of().alias("own")).where("own IS NOT NULL")
+    leads = classes.each("log_scores[k] - log_scores[own]").alias("leads")
+    losses = partial(_losses, materialize(classifier.log_scores(known).select(leads)), classes)
     schema = "n bigint, temperature double, loss_before double, loss_after double"
     probes = losses([1 / HOTTEST, 1.0, 1 / COLDEST])
     if not probes:
@@ -172,25 +202,15 @@ def _descend(
         (point,) = losses([target if low < target < high else (low + high) / 2])
 
 
-def _losses(rivals: DataFrame, size: int, sharpnesses: list[float]) -> list[_Loss]:
+def _losses(rivals: DataFrame, classes: Classes, sharpnesses: list[float]) -> list[_Loss]:
     """The loss at each sharpness, in ascending order, from each class's lead over the true one."""
-    sharpened = rivals.select(
-        "leads", F.explode(vectors.doubles(sharpnesses)).alias("sharpness")
-    ).withColumn("log_scores", F.expr(unrolled.each(size, "leads[{k}] * sharpness")))
-    variance = unrolled.total(size, "posteriors[{k}] * (leads[{k}] - mean) * (leads[{k}] - mean)")
+    sharpened = rivals.select("leads", F.explode(constants.doubles(sharpnesses)).alias("sharpness"))
+    scored = sharpened.withColumn("log_scores", classes.each("leads[k] * sharpness"))
+    variance = classes.total("posteriors[k] * (leads[k] - mean) * (leads[k] - mean)")
     results = (
-        with_posteriors(sharpened, size)
-        .withColumn("mean", F.expr(unrolled.total(size, "posteriors[{k}] * leads[{k}]")))
+        with_posteriors(scored, classes)
+        .withColumn("mean", classes.total("posteriors[k] * leads[k]"))
         .groupBy("sharpness")
-        .agg(F.count("*"), F.avg("log_total"), F.avg("mean"), F.avg(F.expr(variance)))
+        .agg(F.count("*"), F.avg("log_total"), F.avg("mean"), F.avg(variance))
     )
     return sorted(_Loss(*row) for row in results.collect())
-
-
-def _add_wins(groups: DataFrame, within: list[str], order: str) -> DataFrame:
-    """Merge ordered groups of records, adding the wins of each over the negatives below it."""
-    lower = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.coalesce(F.sum("n_negative").over(lower), F.lit(0)).cast("double")
-    ranked = groups.withColumn("wins", F.col("wins") + F.col("n_positive") * beaten)
-    sums = [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "wins")]
-    return ranked.groupBy(*within).agg(*sums)

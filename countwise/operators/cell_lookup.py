@@ -1,105 +1,133 @@
-"""Looking up all the cells of a record, and combining what is found in position order.
+"""Looking up all the cells of a record, in position order.
 
 Ordinary records stay where they are and pass one broadcast join per position, so scoring shuffles
-nothing. Only a record that is unusually wide, or that needs a row which was too rare to be
-broadcast, is taken apart, looked up through a shuffle and put together again.
+nothing. When the table outgrows the broadcast budget, positions with few values are still broadcast
+whole, and the others keep their common values there. A record goes through a shuffle only if it
+needs one of the rare values or is unusually wide, and then only for the cells in question.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from countwise.functions.unrolled import Fold, compiled_apart
-from countwise.operators.lookup import LookupTable
+from countwise.functions import constants, formulas
+from countwise.operators.lookup import LookupTable, broadcast_budget, earns_place, row_bytes
 from countwise.sources.scratch import materialize
 
-# This many joins, fused into one method, stay well within what the JVM compiles.
-JOINS_PER_RUN = 7
+# Formulas for the key of a record's cell at position i. An absent cell has a null key.
+CELL_KEY = {"pos": "if(get(features, i) IS NULL, NULL, i)", "value": "get(features, i)"}
 
-# Makes the SQL for a result so far, from the columns with the next entries by position.
-Step = Callable[[Mapping[int, str]], str]
+# Spark fuses consecutive joins into one method. With many more the JVM would not compile it.
+JOINS_PER_STAGE = 8
 
 
-def cell_key(pos: str, value: str) -> str:
-    """SQL for the key of a value at a position; null for a null value."""
-    return f"concat(string({pos}), ':', {value})"
+class Load(NamedTuple):
+    """The size of a position's rows, and the sum of their weights."""
+
+    n_bytes: int
+    weight: float
 
 
 @dataclass(frozen=True)
 class CellLookup:
-    """A ``table`` of cells at positions below ``width``, of which ``span`` are looked up in place.
+    """A ``table`` of cells at positions below ``width``; the first ``span`` are looked up in place.
 
-    ``key`` makes the SQL for a cell's key from that for its position and value. It may use other
-    columns of the record.
+    ``key`` has a formula over the record for each key column. Of the ``divided`` positions, only
+    a part is broadcast.
     """
 
     table: LookupTable
+    key: Mapping[str, str]
     span: int
     width: int
-    key: Callable[[str, str], str] = cell_key
-
-    def fold(self, records: DataFrame, start: Column, fold: Fold, name: str) -> DataFrame:
-        """Add the array ``start`` after it took in the entry of each of the ``features``."""
-        at_once = fold.over_array(name, "_entries", self.width)
-        return self._combine(records, name, start, lambda found: fold.over(name, found), at_once)
-
-    def gather(self, records: DataFrame, name: str = "entries") -> DataFrame:
+    divided: Sequence[int] = ()
+
+    @classmethod
+    def build(
+        cls, rows: DataFrame, key: Mapping[str, str], loads: Mapping[int, Load], span: int
+    ) -> "CellLookup":
+        """Arrange ``rows`` of the key columns, an ``entry`` and a ``weight`` for lookups."""
+        columns, width = list(key), max(loads, default=-1) + 1
+        budget = broadcast_budget(rows.sparkSession)
+        if sum(load.n_bytes for load in loads.values()) <= budget:
+            return cls(LookupTable(columns, rows.select(*columns, "entry")), key, span, width)
+        half = budget / 2
+        divided = sorted(pos for pos, load in loads.items() if load.n_bytes > half / len(loads))
+        stored = materialize(rows)
+        size, weight = row_bytes(stored, [*columns, "entry"]), sum(loads[p].weight for p in divided)
+        in_head = ~F.col("pos").isin(divided) | earns_place(size, weight, half)
+        return cls(LookupTable.divide(stored, columns, in_head), key, span, width, divided)
+
+    def gather(self, records: DataFrame, name: str = "_entries") -> DataFrame:
         """Add an array with the entry of each of the ``features``, null where there is none.
 
         At its end the array may have more or fewer nulls than the record has such cells.
         """
-        nothing = F.array().cast(ArrayType(self.table.rows.schema["entry"].dataType))
+        doubtful = [pos for pos in self.divided if pos < self.span]
+        certain = [pos for pos in range(self.span) if pos not in doubtful]
+        found = {pos: _entry(pos) for pos in certain}
+        if not doubtful and self.span >= self.width:
+            entries = F.expr(f"array({', '.join(found.values())})")
+        else:
+            records = self._with_rest(records, doubtful)
+            found |= {pos: f"_rest[{place}]" for place, pos in enumerate(doubtful)}
+            leading = ", ".join(found[pos] for pos in range(self.span))
+            trailing = f"slice(_rest, {len(doubtful) + 1}, size(_rest))"
+            entries = F.expr(f"concat(array({leading}), {trailing})")
+        joined = self._join_head(records, certain)
+        return joined.withColumn(name, entries).drop("_rest", *map(_entry, certain))
+
+    def _join_head(self, rows: DataFrame, positions: Sequence[int]) -> DataFrame:
+        """Add a column per position. All joins use the same table, so it is broadcast once."""
+        head, used_keys = F.broadcast(self.table.head), []
+        for done, pos in enumerate(positions, start=1):
+            wanted = {f"_{name}_{pos}": self._key_at(name, pos) for name in self.key}
+            matches = " AND ".join(f"{column} = {value}" for column, value in wanted.items())
+            rows = rows.join(head.toDF(*wanted, _entry(pos)), F.expr(matches), "left")
+            used_keys += wanted
+            if done % JOINS_PER_STAGE == 0 and done < len(positions):
+                rows = rows.withColumn(_entry(pos), _ends_stage(_entry(pos)))
+        return rows.drop(*used_keys)
+
+    def _with_rest(self, records: DataFrame, doubtful: Sequence[int]) -> DataFrame:
+        """Add ``_rest``: the entries at the ``doubtful`` positions, then those beyond the span."""
+        if self.span == 0:
+            return self._rest_by_shuffle(records, doubtful)
+        reasons = [f"get(features, {pos}) IS NOT NULL AND {_entry(pos)} IS NULL" for pos in doubtful]
+        if self.span < self.width:
+            reasons.append(f"(array_size(features) > {self.span}) IS TRUE")
+        needs_shuffle, columns = F.expr(" OR ".join(reasons)), [_entry(pos) for pos in doubtful]
+        tried = self._join_head(records, doubtful)
+        rest = F.array(*columns).cast(ArrayType(self.table.head.schema["entry"].dataType))
+        answered = tried.where(~needs_shuffle).withColumn("_rest", rest).drop(*columns)
+        others = self._rest_by_shuffle(tried.where(needs_shuffle).drop(*columns), doubtful)
+        return answered.unionByName(others)
+
+    def _rest_by_shuffle(self, records: DataFrame, doubtful: Sequence[int]) -> DataFrame:
+        """Add ``_rest`` by looking up one row per cell, and collecting each record's answers."""
+        # Stored, because a task that is run again could number its rows differently.
+        numbered = materialize(records.withColumn("_row", F.monotonically_increasing_id()))
+        end = f"least(coalesce(array_size(features), 0), {self.width})"
+        beyond = F.expr(f"if({end} > {self.span}, sequence({self.span}, {end} - 1), array())")
+        positions = F.explode_outer(F.concat(constants.integers(doubtful), beyond))
+        key = [f"{self._key_at(name, '_pos')} AS {name}" for name in self.key]
+        requests = numbered.withColumn("_pos", positions).selectExpr("_row", "_pos", *key)
+        in_order = F.sort_array(F.collect_list(F.struct("_pos", "entry")))["entry"]
+        answers = self.table.attach(requests).groupBy("_row").agg(in_order.alias("_rest"))
+        return numbered.join(answers.hint("merge"), "_row").drop("_row")
 
-        def append(found: Mapping[int, str]) -> str:
-            return f"concat({name}, array({', '.join(found.values())}))"
+    def _key_at(self, column: str, pos: int | str) -> str:
+        return formulas.substitute(self.key[column], i=pos)
 
-        return self._combine(records, name, nothing, append, "_entries")
 
-    def _combine(
-        self, records: DataFrame, name: str, start: Column, step: Step, at_once: str
-    ) -> DataFrame:
-        """Make the column ``name``, either ``step`` by step or ``at_once`` from all entries."""
+def _entry(pos: int) -> str:
+    return f"_entry_{pos}"
 
-        def by_shuffle(rows: DataFrame) -> DataFrame:
-            gathered = self._shuffled_entries(rows).withColumn(name, start)
-            return gathered.withColumn(name, compiled_apart(at_once)).drop("_entries")
 
-        if self.span == 0:
-            return by_shuffle(records)
-        if self.span >= self.width and self.table.fits:
-            return self._in_place(records.withColumn(name, start), name, step)
-        too_wide = F.coalesce(F.array_size("features") > self.span, F.lit(False))
-        flagged = records.withColumn("_unfinished", too_wide & F.lit(self.span < self.width))
-        tried = self._in_place(flagged.withColumn(name, start), name, step)
-        others = by_shuffle(tried.where("_unfinished").drop("_unfinished", name))
-        return tried.where("NOT _unfinished").drop("_unfinished").unionByName(others)
-
-    def _in_place(self, rows: DataFrame, name: str, step: Step) -> DataFrame:
-        """One join per position. All use the same table, so Spark broadcasts it once."""
-        head, is_whole = self.table.head, self.table.fits
-        for first in range(0, self.span, JOINS_PER_RUN):
-            run = range(first, min(first + JOINS_PER_RUN, self.span))
-            wanted = [self.key(str(pos), f"get(features, {pos})") for pos in run]
-            keys, entries = [f"_key_{pos}" for pos in run], [f"_entry_{pos}" for pos in run]
-            for cell, key, entry in zip(wanted, keys, entries):
-                rows = rows.join(head.toDF(key, entry), F.expr(f"{cell} = {key}"), "left")
-            updates = {name: compiled_apart(step(dict(zip(run, entries))))}
-            if not is_whole:
-                misses = [f"{cell} IS NOT NULL AND {key} IS NULL" for cell, key in zip(wanted, keys)]
-                updates["_unfinished"] = compiled_apart(" OR ".join(["_unfinished", *misses]))
-            rows = rows.withColumns(updates).drop(*keys, *entries)
-        return rows
-
-    def _shuffled_entries(self, records: DataFrame) -> DataFrame:
-        """Add ``_entries`` by looking up one row per cell."""
-        # Stored, because a task that is run again could number its rows differently.
-        numbered = materialize(records.withColumn("_row", F.monotonically_increasing_id()))
-        cells = numbered.select("*", F.posexplode_outer("features").alias("_pos", "_value"))
-        requests = cells.selectExpr("_row", "_pos", f"{self.key('_pos', '_value')} AS _cell")
-        found = self.table.attach(requests, F.col("_cell"))
-        in_order = F.sort_array(F.collect_list(F.struct("_pos", "entry")))["entry"]
-        gathered = found.groupBy("_row").agg(in_order.alias("_entries"))
-        return numbered.join(gathered.hint("merge"), "_row").drop("_row")
+def _ends_stage(column: str) -> Column:
+    """The column as it is. Spark does not fuse a projection that holds a lambda with any join."""
+    return F.expr(f"transform(array({column}), same -> same)[0]")

@@ -27,8 +27,8 @@ def latest_fixes(fixes: DataFrame) -> DataFrame:
 
 def count_changes(records: DataFrame, fixes: DataFrame) -> DataFrame:
     """A count table of the non-zero changes that ``fixes`` make. Only fixed records are counted."""
-    latest = LookupTable.measure(latest_fixes(fixes), F.col("line_id"), F.struct("new_label"))
-    fixed = latest.attach(records, F.col("line_id"), "fix").where(F.col("fix").isNotNull())
+    latest = LookupTable.measure(latest_fixes(fixes), ["line_id"], F.struct("new_label"))
+    fixed = latest.attach(records, "fix").where(F.col("fix").isNotNull())
     moves = F.array(
         F.struct("label", F.lit(-1).alias("change")),
         F.struct(F.col("fix.new_label").alias("label"), F.lit(1).alias("change")),

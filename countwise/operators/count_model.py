@@ -2,6 +2,10 @@
 
 The rows grow with the vocabulary and stay distributed. Only the class names and one summary per
 position are held in Python, and their numbers are checked first.
+
+Every classifier scores in the same two steps: :meth:`CountModel.lookup` gives each record the
+``_entries`` of its cells, and :meth:`CountModel.multiply` or :meth:`CountModel.add_up` combines
+them into one number per class.
 """
 
 import math
@@ -12,11 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import unrolled, vectors
+from countwise.functions import constants, formulas
+from countwise.functions.classes import Classes
 from countwise.layout import CLASS_POS, is_class_row
-from countwise.operators.cell_lookup import CellLookup, cell_key
+from countwise.operators.cell_lookup import CELL_KEY, CellLookup, Load
 from countwise.operators.counting import cells_and_classes, count_table
-from countwise.operators.lookup import ROW_OVERHEAD_BYTES, LookupTable
+from countwise.operators.lookup import NUMBER_BYTES, row_bytes
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import collect_few
 
@@ -31,21 +36,18 @@ RARE_POSITION_SHARE = 0.01
 
 
 class Position(NamedTuple):
-    """What a model holds at one position."""
+    """What a model holds at one position: rows, the size of their keys, and cells per class."""
 
     n_values: int
-    text_bytes: int
+    key_bytes: int
     totals: list[float]
 
 
 @dataclass(frozen=True)
 class CountModel:
-    """``rows`` of ``pos, value, counts``, where ``counts`` has one number for each of ``labels``.
-
-    Labels are sorted, so that the first of several tied classes is the one with the smallest label.
-    """
+    """``rows`` of ``pos, value, counts``, and each class's number of ``records``."""
 
-    labels: list[str]
+    classes: Classes
     rows: DataFrame
     records: list[float]
     positions: dict[int, Position]
@@ -56,9 +58,9 @@ class CountModel:
         return cls.from_counts(materialize(count_table(records)))
 
     @classmethod
-    def fit_weighted(cls, records: DataFrame, labels: Sequence[str]) -> "CountModel":
+    def fit_weighted(cls, records: DataFrame, classes: Classes) -> "CountModel":
         """Count records that belong to each class with the weight in their array ``counts``."""
-        return cls._sum(cells_and_classes(records, "counts"), list(labels), ())
+        return cls.from_parts(cells_and_classes(records, "counts"), classes)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, by: Sequence[str] = ()) -> "CountModel":
@@ -66,22 +68,19 @@ class CountModel:
 
         With ``by``, the rows of each such group stay apart.
         """
-        labels = class_labels(counts.where(is_class_row()))
-        return cls._sum(with_class_counts(counts, labels, "n"), labels, by)
+        classes = find_classes(counts.where(is_class_row()))
+        return cls.from_parts(classes.with_counts(counts, "n"), classes, by)
 
     @classmethod
-    def _sum(cls, parts: DataFrame, labels: list[str], by: Sequence[str]) -> "CountModel":
-        total = vectors.sum_rows(len(labels), "counts[{k}]")
-        rows = materialize(parts.groupBy(*by, "pos", "value").agg(total.alias("counts")))
-        summary = rows.groupBy("pos").agg(F.count("*"), F.sum(F.octet_length("value")), total)
+    def from_parts(cls, parts: DataFrame, classes: Classes, by: Sequence[str] = ()) -> "CountModel":
+        """Add up rows of ``pos``, ``value`` and per-class ``counts``."""
+        key, total = [*by, "pos", "value"], classes.sums("counts[k]")
+        rows = materialize(parts.groupBy(*key).agg(total.alias("counts")))
+        summary = rows.groupBy("pos").agg(F.count("*"), F.sum(row_bytes(rows, key)), total)
         fetched = collect_few(summary, MOST_POSITIONS, "attribute positions")
         positions = {pos: Position(*facts) for pos, *facts in sorted(fetched)}
-        classes = positions.pop(CLASS_POS, Position(0, 0, [0.0] * len(labels)))
-        return cls(labels, rows, classes.totals, positions)
-
-    @property
-    def n_classes(self) -> int:
-        return len(self.labels)
+        of_classes = positions.pop(CLASS_POS, Position(0, 0, [0.0] * len(classes)))
+        return cls(classes, rows, of_classes.totals, positions)
 
     @property
     def values(self) -> DataFrame:
@@ -91,13 +90,13 @@ class CountModel:
     @property
     def value_total(self) -> Column:
         """A row's count over all classes."""
-        return F.expr(unrolled.total(self.n_classes, "counts[{k}]"))
+        return self.classes.total("counts[k]")
 
     @property
     def cells(self) -> list[float]:
         """Each class's cells at all positions."""
         totals = [position.totals for position in self.positions.values()]
-        return [sum(total[k] for total in totals) for k in range(self.n_classes)]
+        return [sum(total[k] for total in totals) for k in range(len(self.classes))]
 
     @property
     def priors(self) -> list[float]:
@@ -107,6 +106,7 @@ class CountModel:
 
     @property
     def log_priors(self) -> list[float]:
+        """The natural logarithms of the priors."""
         return [math.log(prior) if prior else -math.inf for prior in self.priors]
 
     @property
@@ -127,38 +127,41 @@ class CountModel:
     @property
     def n_values(self) -> Column:
         """A constant map from each position to its number of distinct values."""
-        sizes = vectors.doubles(position.n_values for position in self.positions.values())
-        return F.map_from_arrays(vectors.integers(self.positions), sizes)
+        sizes = constants.doubles(position.n_values for position in self.positions.values())
+        return F.map_from_arrays(constants.integers(self.positions), sizes)
 
     @property
     def position_totals(self) -> Column:
         """A constant map from each position to each class's cells there."""
-        totals = vectors.matrix(position.totals for position in self.positions.values())
-        return F.map_from_arrays(vectors.integers(self.positions), totals)
+        totals = constants.matrix(position.totals for position in self.positions.values())
+        return F.map_from_arrays(constants.integers(self.positions), totals)
 
-    def lookup(self, entry: Column, per_class: int = 1) -> CellLookup:
+    def lookup(self, entry: Column, variants: int = 1, **group_key: str) -> CellLookup:
         """A table from cells to ``entry``, an expression over the rows.
 
-        The entry holds ``per_class`` numbers for each class, so its size is known without a job.
+        The entry holds one number per class for each of the ``variants``, so the table's size is
+        known without a job. If the rows are kept apart by group, ``group_key`` has for each such
+        column the formula that finds its value in a record.
         """
-        row_bytes = ROW_OVERHEAD_BYTES + len(f"{self.width}:") + 8 * per_class * self.n_classes
-        n_bytes = sum(at.text_bytes + at.n_values * row_bytes for at in self.positions.values())
-        rows = self.values.select(
-            F.expr(cell_key("pos", "value")).alias("key"),
-            entry.alias("entry"),
-            self.value_total.alias("weight"),
-        )
-        return CellLookup(LookupTable(rows, n_bytes, sum(self.cells)), self.span, self.width)
+        entry_bytes = NUMBER_BYTES * variants * len(self.classes)
+        loads = {
+            pos: Load(at.key_bytes + at.n_values * entry_bytes, sum(at.totals))
+            for pos, at in self.positions.items()
+        }
+        key = group_key | CELL_KEY
+        rows = self.values.select(*key, entry.alias("entry"), self.value_total.alias("weight"))
+        return CellLookup.build(rows, key, loads, self.span)
 
+    def multiply(self, start: str, factor: str = "entry[k]", variants: int = 1) -> Column:
+        """For each class, ``start`` times one ``factor`` per entry, in position order."""
+        return F.expr(formulas.fold(len(self.classes) * variants, self.span, "*", start, factor))
 
-def class_labels(rows: DataFrame) -> list[str]:
-    """The distinct non-null labels, in the order of their UTF-8 bytes."""
-    distinct = rows.select("label").dropna().distinct()
-    return sorted(row.label for row in collect_few(distinct, MOST_CLASSES, "distinct labels"))
+    def add_up(self, start: str, term: str = "entry[k]", variants: int = 1) -> Column:
+        """For each class, ``start`` plus one ``term`` per entry, in position order."""
+        return F.expr(formulas.fold(len(self.classes) * variants, self.span, "+", start, term))
 
 
-def with_class_counts(rows: DataFrame, labels: Sequence[str], amount: str) -> DataFrame:
-    """Add ``counts``: the SQL value ``amount`` at the place of the row's label, zero elsewhere."""
-    counts = unrolled.each(len(labels), f"if(_own = {{k}}, double({amount}), 0D)")
-    placed = rows.withColumn("_own", vectors.index_of(F.col("label"), labels))
-    return placed.withColumn("counts", F.expr(counts)).drop("_own")
+def find_classes(rows: DataFrame) -> Classes:
+    """The distinct non-null labels, in the order of their UTF-8 bytes."""
+    distinct = collect_few(rows.select("label").dropna().distinct(), MOST_CLASSES, "labels")
+    return Classes(sorted(row.label for row in distinct))

@@ -30,10 +30,16 @@ def attribute_counts(records: DataFrame) -> DataFrame:
     return cells(labeled(records), "label").groupBy(*ENTRY_KEY).agg(F.count("*").alias("n"))
 
 
-def count_table(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Class and attribute counts from one pass; with ``by``, separately for each such group."""
-    counted = cells_and_classes(labeled(records), *by, "label")
-    return counted.groupBy(*by, *ENTRY_KEY).agg(F.count("*").alias("n"))
+def count_table(
+    records: DataFrame, by: Sequence[str] = (), weight: Column | None = None
+) -> DataFrame:
+    """Class and attribute counts from one pass; with ``by``, separately for each such group.
+
+    With a ``weight``, each record counts that much instead of once.
+    """
+    weighted = labeled(records).withColumn("n", F.lit(1) if weight is None else weight)
+    counted = cells_and_classes(weighted, *by, "label", "n")
+    return counted.groupBy(*by, *ENTRY_KEY).agg(F.sum("n").alias("n"))
 
 
 def word_count_table(records: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def cells_and_classes(records: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
-    """One row per distinct record with its copies as ``weight``, for jobs that make many passes."""
+    """One row per distinct record with its copies as ``weight``, for jobs of many passes."""
     return records.groupBy(*columns).agg(F.count("*").cast("double").alias("weight"))
 
 

@@ -3,30 +3,27 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countwise.functions import unrolled, vectors
-from countwise.functions.unrolled import Fold
-from countwise.operators.association import (
-    PAIR_KEY,
-    cell_pairs,
-    conditional_information,
-    pair_counts,
-)
-from countwise.operators.cell_lookup import CellLookup, cell_key
-from countwise.operators.count_model import CountModel, with_class_counts
-from countwise.operators.counting import labeled
+from countwise.functions import constants
+from countwise.operators import association
+from countwise.operators.association import PAIR_KEY
+from countwise.operators.count_model import CountModel
 from countwise.operators.lookup import LookupTable
 from countwise.operators.smoothed_rule import decide
 from countwise.sources.scratch import materialize
 
+# Links are compared at this many decimals, so that rounding noise splits no tie.
+LINK_DECIMALS = 9
+
 
 @dataclass(frozen=True)
 class OneDependenceClassifier:
     """Averaged one-dependence estimators (Webb, Boughton and Wang, 2005).
 
     Each cell of a record in turn is the parent of all its others, and the estimates are added up.
+    ``pairs`` holds ``ln(count + 1)`` per class, so a pair that training never saw needs no row.
     """
 
     model: CountModel
@@ -36,67 +33,56 @@ class OneDependenceClassifier:
     def fit(cls, records: DataFrame) -> "OneDependenceClassifier":
         """Count the cells, and the pairs of cells, of labeled records."""
         model = CountModel.fit(records)
-        together = vectors.sum_rows(model.n_classes, "counts[{k}]")
-        counts = (
-            cell_pairs(with_class_counts(labeled(records), model.labels, "1"), "counts")
+        logs = (
+            model.classes.with_counts(association.pair_counts(records), "log1p(n)")
             .groupBy(*PAIR_KEY)
-            .agg(together.alias("counts"), F.count("*").alias("n"))
+            .agg(model.classes.sums("counts[k]").alias("logs"), F.sum("n").alias("n"))
         )
-        key = F.expr(_pair_key(*PAIR_KEY))
-        return cls(model, LookupTable.measure(counts, key, F.col("counts"), F.col("n")))
+        return cls(model, LookupTable.measure(logs, PAIR_KEY, F.col("logs"), weight=F.col("n")))
 
     def predict(self, records: DataFrame, record_id: str) -> DataFrame:
         """The ``prediction`` and its ``posterior`` for each value of the unique ``record_id``."""
-        size = self.model.n_classes
-        estimate = vectors.sum_rows(size, "ln((coalesce(above[{k}], 0) + 1) / (below[{k}] + extra))")
-        of_parents = F.collect_list(F.when(F.col("parent").isNotNull(), F.col("estimate")))
-        largest = "array_max(transform(estimates, logs -> logs[{k}]))"
-        scaled = "aggregate(estimates, 0D, (so_far, logs) -> so_far + exp(logs[{k}] - largest[{k}]))"
-        log_score = f"coalesce(largest[{{k}}] + ln({scaled}), priors[{{k}}])"
+        classes = self.model.classes
+        records = records.select(F.col(record_id).alias("record"), "features")
+        terms = self._cell_terms(records).unionByName(self._pair_terms(records))
         scored = (
-            self._factors(records, record_id)
-            .groupBy(record_id, "parent")
-            .agg(estimate.alias("estimate"))
-            .groupBy(record_id)
-            .agg(of_parents.alias("estimates"))
-            .withColumn("priors", vectors.doubles(self.model.log_priors))
-            .withColumn("largest", F.expr(unrolled.each(size, largest)))
-            .select(record_id, F.expr(unrolled.each(size, log_score)).alias("log_scores"))
+            terms.groupBy("record", "parent")
+            .agg(classes.sums("term[k]").alias("estimate"))
+            .withColumn("top", F.max(F.array_max("estimate")).over(Window.partitionBy("record")))
+            .groupBy(F.col("record").alias(record_id))
+            .agg(classes.sums("exp(estimate[k] - top)").alias("scores"))
+            .withColumn("log_scores", classes.each("coalesce(ln(scores[k]), double('-inf'))"))
         )
-        return decide(scored, self.model.labels)
+        return decide(scored.drop("scores"), classes)
 
-    def _factors(self, records: DataFrame, record_id: str) -> DataFrame:
-        """Each ``parent``'s factors, ``(above + 1) / (below + extra)``, with one row for its own."""
-        model = self.model
+    def _cell_terms(self, records: DataFrame) -> DataFrame:
+        """Per known cell as ``parent``, the log of its own factor and of its children's divisors.
 
-        def cell(counts: Column, pos: Column) -> Column:
-            value, n_values = F.get("features", pos), model.n_values[pos]
-            named = _struct(pos=pos, value=value, counts=counts, n_values=n_values)
-            return F.when(counts.isNotNull(), named)
+        A record without known cells gets one row with the log priors.
+        """
+        model = self.model
 
-        def given(parent: Column, child: Column) -> Column:
-            together, alone = F.col("entry"), parent["counts"]
-            return _struct(parent=parent["pos"], above=together, below=alone, extra=child["n_values"])
+        def known(counts: Column, pos: Column) -> Column:
+            cell = F.struct(pos.alias("parent"), counts.alias("n"), model.n_values[pos].alias("v"))
+            return F.when(counts.isNotNull(), cell)
 
-        a, b = F.col("a"), F.col("b")
-        from_a_on = F.slice("cells", F.col("i") + 1, F.array_size("cells"))
-        two_cells = (
+        own = f"ln((n[k] + 1) / ({sum(model.records)}D + {len(model.classes)} * v))"
+        of_child = "if(entry.parent = parent, NULL, -ln(n[k] + entry.v))"
+        return (
             model.lookup(F.col("counts"))
-            .gather(records.select(record_id, "features"))
-            .select(record_id, F.array_compact(F.transform("entries", cell)).alias("cells"))
-            .select("*", F.posexplode_outer("cells").alias("i", "a"))
-            .select(record_id, "a", F.explode_outer(from_a_on).alias("b"))
+            .gather(records)
+            .withColumn("_entries", F.array_compact(F.transform("_entries", known)))
+            .select("record", "_entries", F.inline_outer("_entries"))
+            .withColumn("priors", constants.doubles(model.log_priors))
+            .withColumn("term", model.add_up(f"coalesce({own}, priors[k])", of_child))
+            .select("record", "parent", "term")
         )
-        own = _struct(
-            parent=a["pos"],
-            above=a["counts"],
-            below=vectors.doubles([sum(model.records)] * model.n_classes),
-            extra=a["n_values"] * model.n_classes,
-        )
-        both_ways = F.array(given(a, b), given(b, a))
-        factors = F.when(a["pos"] < b["pos"], both_ways).otherwise(F.array(own))
-        key = F.expr(_pair_key("a.pos", "a.value", "b.pos", "b.value"))
-        return self.pairs.attach(two_cells, key).select(record_id, F.inline(factors))
+
+    def _pair_terms(self, records: DataFrame) -> DataFrame:
+        """The log count of each known pair, once with either of its cells as ``parent``."""
+        found = self.pairs.attach(association.cell_pairs(records, "record"), "term")
+        either = F.explode(F.array("pos_a", "pos_b")).alias("parent")
+        return found.where(F.col("term").isNotNull()).select("record", either, "term")
 
 
 class Link(NamedTuple):
@@ -109,30 +95,29 @@ class Link(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """Tree-augmented naive Bayes (Friedman, Geiger and Goldszmidt, 1997)."""
+    """Tree-augmented naive Bayes (Friedman, Geiger and Goldszmidt, 1997).
+
+    ``with_parent`` counts each value separately for every ``parent_value``.
+    """
 
     model: CountModel
     tree: list[Link]
-    with_parent: LookupTable
+    with_parent: CountModel
 
     @classmethod
     def fit(cls, records: DataFrame) -> "TreeClassifier":
         """Learn the tree, and the counts along its links, from labeled records."""
         model = CountModel.fit(records)
-        pairs = materialize(pair_counts(records))
-        tree = spanning_tree(list(model.positions), conditional_information(pairs))
-        child_first = f"""CASE
-            WHEN {_parent_of("pos_a", tree)} = pos_b THEN {_pair_key(*PAIR_KEY)}
-            WHEN {_parent_of("pos_b", tree)} = pos_a THEN {_pair_key(*PAIR_KEY[2:], *PAIR_KEY[:2])}
-        END"""
-        links = pairs.withColumn("link", F.expr(child_first)).where("link IS NOT NULL")
-        together = vectors.sum_rows(model.n_classes, "counts[{k}]")
-        counts = (
-            with_class_counts(links, model.labels, "n")
-            .groupBy("link")
-            .agg(together.alias("counts"), F.sum("n").alias("n"))
-        )
-        return cls(model, tree, LookupTable.measure(counts, *map(F.col, ("link", "counts", "n"))))
+        pairs = materialize(association.pair_counts(records))
+        tree = spanning_tree(list(model.positions), association.conditional_information(pairs))
+
+        def along_tree(child: str, parent: str) -> DataFrame:
+            is_link = F.get(_parents(tree), f"pos_{child}") == F.col(f"pos_{parent}")
+            key = [f"pos_{child} pos", f"value_{child} value", f"value_{parent} parent_value"]
+            return pairs.where(is_link).selectExpr(*key, "label", "n")
+
+        links = model.classes.with_counts(along_tree("a", "b").union(along_tree("b", "a")), "n")
+        return cls(model, tree, CountModel.from_parts(links, model.classes, by=["parent_value"]))
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``posterior``.
@@ -140,26 +125,21 @@ class TreeClassifier:
         An attribute whose parent is absent or unknown is scored as if it had none.
         """
         model = self.model
-
-        def link_key(pos: str, value: str) -> str:
-            parent = _parent_of(pos, self.tree)
-            return _pair_key(pos, value, parent, f"get(features, {parent})")
-
-        of_parent = f"get(entries, {_parent_of('{i}', self.tree)})[{{k}}]"
-        together = "coalesce(get(_together, {i})[{k}], 0)"
-        above = f"if({{x}} IS NULL OR {of_parent} IS NULL, {{x}}, {together})"
-        below = f"coalesce({of_parent}, _records[{{k}}])"
-        fold = Fold.sum(model.n_classes, f"ln(({above} + 1) / ({below} + _n_values[{{i}}]))")
-        constants = {
-            "_priors": vectors.doubles(model.log_priors),
-            "_records": vectors.doubles(model.records),
+        fitted = {
+            "_parents": _parents(self.tree),
+            "_priors": constants.doubles(model.log_priors),
+            "_records": constants.doubles(model.records),
             "_n_values": model.n_values,
         }
-        links = CellLookup(self.with_parent, model.span, model.width, link_key)
-        gathered = model.lookup(F.col("counts")).gather(links.gather(records, "_together"))
-        log_scores = unrolled.compiled_apart(fold.over_array("_priors", "entries", model.width))
-        scored = gathered.withColumns(constants).withColumn("log_scores", log_scores)
-        return decide(scored.select(*records.columns, "log_scores"), model.labels)
+        parent_value = "get(features, get(_parents, i))"
+        links = self.with_parent.lookup(F.col("counts"), parent_value=parent_value)
+        linked = links.gather(records.withColumns(fitted), "_links")
+        n_parent = "get(_entries, get(_parents, i))[k]"
+        n_together = f"if({n_parent} IS NULL, entry[k], coalesce(get(_links, i)[k], 0))"
+        factor = f"({n_together} + 1) / (coalesce({n_parent}, _records[k]) + _n_values[i])"
+        log_scores = model.add_up("_priors[k]", f"if(entry IS NULL, NULL, ln({factor}))")
+        scored = model.lookup(F.col("counts")).gather(linked).withColumn("log_scores", log_scores)
+        return decide(scored.drop("_entries", "_links", *fitted), model.classes)
 
 
 def spanning_tree(positions: list[int], information: DataFrame) -> list[Link]:
@@ -168,36 +148,25 @@ def spanning_tree(positions: list[int], information: DataFrame) -> list[Link]:
     Spark sorts the candidate links. They are read only until the tree is whole, and only the tree
     is kept. Its root is the lowest position; positions that share no record with it get their own.
     """
-    ranked = information.select("pos_a", "pos_b", F.round("information", 9).alias("weight"))
+    weight = F.round("information", LINK_DECIMALS).alias("weight")
+    ranked = information.select("pos_a", "pos_b", weight).orderBy(F.desc("weight"), "pos_a", "pos_b")
     component = {pos: {pos} for pos in positions}
     neighbours: dict[int, dict[int, float]] = {pos: {} for pos in positions}
-    for a, b, weight in ranked.orderBy(F.desc("weight"), "pos_a", "pos_b").toLocalIterator():
+    for a, b, bits in ranked.toLocalIterator():
         if b not in component[a]:
-            neighbours[a][b] = neighbours[b][a] = weight
+            neighbours[a][b] = neighbours[b][a] = bits
             merged = component[a] | component[b]
             component.update(dict.fromkeys(merged, merged))
             if len(merged) == len(positions):
                 break
-    roots = {min(group) for group in component.values()}
-    links = [Link(root, None, None) for root in roots]
+    links = [Link(root, None, None) for root in {min(group) for group in component.values()}]
     for link in links:
         children = neighbours[link.pos].items()
-        links.extend(Link(pos, link.pos, weight) for pos, weight in children if pos != link.parent)
+        links.extend(Link(pos, link.pos, bits) for pos, bits in children if pos != link.parent)
     return sorted(links)
 
 
-def _parent_of(pos: str, tree: list[Link]) -> str:
-    """SQL for the parent of a position, null if it has none."""
-    parents = {link.pos: str(link.parent) for link in tree if link.parent is not None}
-    in_order = ", ".join(parents.get(i, "NULL") for i in range(max(parents, default=0) + 1))
-    return f"get(CAST(array({in_order}) AS array<int>), {pos})"
-
-
-def _pair_key(pos_a: str, value_a: str, pos_b: str, value_b: str) -> str:
-    """SQL for the key of two cells. The length tells where the first value ends."""
-    first, second = cell_key(pos_a, value_a), cell_key(pos_b, value_b)
-    return f"concat(string(octet_length({value_a})), ':', {first}, {second})"
-
-
-def _struct(**fields: Column) -> Column:
-    return F.struct(*[field.alias(name) for name, field in fields.items()])
+def _parents(tree: list[Link]) -> Column:
+    """A constant array with the parent of each position, null where it has none."""
+    parents = {link.pos: link.parent for link in tree}
+    return constants.integers(parents.get(pos) for pos in range(max(parents, default=0) + 1))

@@ -4,11 +4,14 @@ Equal records are merged first. An iteration then scores and recounts them in a
 stores only the new counts, so neither the work nor the lineage grows from one to the next.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import unrolled, vectors
-from countwise.operators.count_model import CountModel, class_labels, with_class_counts
+from countwise.functions import constants
+from countwise.functions.classes import Classes
+from countwise.operators.count_model import CountModel, find_classes
 from countwise.operators.counting import distinct_records
 from countwise.operators.smoothed_rule import SmoothedClassifier, with_posteriors
 from countwise.sources.scratch import materialize
@@ -24,14 +27,14 @@ def fit_semi_supervised(records: DataFrame, iterations: int) -> SmoothedClassifi
     every class, with the posterior that the fit before gave it.
     """
     rows = materialize(distinct_records(records, "features", "label"))
-    labels = class_labels(rows)
-    known = with_class_counts(rows, labels, "weight")
-    guessed = unrolled.each(len(labels), "if(label IS NULL, posteriors[{k}] * weight, counts[{k}])")
-    classifier = SmoothedClassifier(CountModel.fit_weighted(known, labels))
+    classes = find_classes(rows)
+    known = classes.with_counts(rows, "weight")
+    guessed = classes.each("if(label IS NULL, posteriors[k] * weight, counts[k])")
+    classifier = SmoothedClassifier(CountModel.fit_weighted(known, classes))
     for _ in range(iterations):
-        scored = with_posteriors(classifier.log_scores(known), len(labels))
-        weighted = scored.withColumn("counts", unrolled.compiled_apart(guessed))
-        classifier = SmoothedClassifier(CountModel.fit_weighted(weighted, labels))
+        scored = with_posteriors(classifier.log_scores(known), classes)
+        weighted = scored.withColumn("counts", guessed)
+        classifier = SmoothedClassifier(CountModel.fit_weighted(weighted, classes))
     return classifier
 
 
@@ -44,13 +47,12 @@ def fit_latent_classes(
     ``tolerance``. All counts stay whole numbers, so every run gives the same clusters.
     """
     rows = materialize(distinct_records(records, "features"))
-    labels = [str(k).zfill(len(str(n_clusters - 1))) for k in range(n_clusters)]
+    classes = Classes([str(k).zfill(len(str(n_clusters - 1))) for k in range(n_clusters)])
 
     def refit(scored: DataFrame) -> SmoothedClassifier:
-        counts = unrolled.each(n_clusters, "if(cluster = {k}, weight, 0D)")
-        assigned = scored.withColumn("cluster", unrolled.best_place("log_scores", n_clusters))
-        weighted = assigned.withColumn("counts", F.expr(counts))
-        return SmoothedClassifier(CountModel.fit_weighted(weighted, labels))
+        assigned = scored.withColumn("cluster", classes.best("log_scores"))
+        weighted = assigned.withColumn("counts", classes.each("if(cluster = k, weight, 0D)"))
+        return SmoothedClassifier(CountModel.fit_weighted(weighted, classes))
 
     clusters = refit(rows.withColumn("log_scores", _likeness_to_seeds(rows, n_clusters)))
     fit = _log_likelihood(clusters)
@@ -64,8 +66,8 @@ def fit_latent_classes(
 
 def assign_clusters(clusters: SmoothedClassifier, records: DataFrame) -> DataFrame:
     """Add each record's ``cluster_id``."""
-    cluster = unrolled.best_place("log_scores", len(clusters.labels))
-    return clusters.log_scores(records).select(*records.columns, cluster.alias("cluster_id"))
+    scored = clusters.log_scores(records)
+    return scored.withColumn("cluster_id", clusters.classes.best("log_scores")).drop("log_scores")
 
 
 def _likeness_to_seeds(rows: DataFrame, n_clusters: int) -> Column:
@@ -79,18 +81,19 @@ def _likeness_to_seeds(rows: DataFrame, n_clusters: int) -> Column:
     def likeness(k: int) -> Column:
         if k >= len(seeds):
             return F.lit(-1)
-        seed = vectors.strings(seeds[k].features or [])
+        seed = F.lit(seeds[k].features).cast("array<string>")
         if seeds[k].weight >= DOMINANT_SHARE * n_records:
-            return F.when(F.col("features") == seed, float("inf")).otherwise(-1)
+            return F.when(F.col("features").eqNullSafe(seed), math.inf).otherwise(-1)
         shared = F.filter(F.zip_with("features", seed, lambda a, b: a == b), lambda same: same)
         return F.coalesce(F.array_size(shared), F.lit(0))
 
-    return vectors.build(n_clusters, likeness)
+    return F.array(*map(likeness, range(n_clusters))).cast("array<double>")
 
 
 def _log_likelihood(clusters: SmoothedClassifier) -> float:
     """The log likelihood of the counted records and their clusters, from the counts alone."""
     model = clusters.model
-    of_values = vectors.total(F.zip_with("counts", clusters.log_factors, lambda n, log: n * log))
+    with_logs = model.values.withColumn("logs", clusters.log_factors)
+    (of_values,) = with_logs.agg(F.sum(model.classes.total("counts[k] * logs[k]"))).first()
     of_clusters = sum(n * log_prior for n, log_prior in zip(model.records, model.log_priors) if n)
-    return of_clusters + (model.values.agg(F.sum(of_values)).first()[0] or 0.0)
+    return of_clusters + (of_values or 0.0)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import constants
 from countwise.functions.fields import TAB
 from countwise.layout import CLASS_VALUE
 from countwise.operators.count_model import CountModel
@@ -33,7 +33,7 @@ def check_lines(sources: Mapping[str, DataFrame], training: str) -> DataFrame:
     trained = kinds.where((F.col("source") == training) & is_record)
     widths = trained.groupBy("width").agg(F.sum("n").alias("n"))
     commonest = widths.orderBy(F.desc("n"), "width").first()
-    classes = LookupTable.measure(trained.select("label").distinct(), F.col("label"), F.lit(True))
+    classes = LookupTable.measure(trained.select("label").distinct(), ["label"], F.lit(True))
     findings = {
         "null_line": F.col("status") == NULL_LINE,
         "too_few_fields": F.col("status").isin(BLANK, ONE_FIELD),
@@ -44,7 +44,7 @@ def check_lines(sources: Mapping[str, DataFrame], training: str) -> DataFrame:
         "unknown_label": is_record & F.col("known").isNull(),
     }
     shown = F.array_compact(F.array(*[F.when(test, name) for name, test in findings.items()]))
-    found = classes.attach(kinds, F.col("label"), "known").select(
+    found = classes.attach(kinds, "known").select(
         "source", F.explode(shown).alias("finding"), "n", "first_line_id"
     )
     none_found = constant_table(
@@ -60,9 +60,10 @@ def check_lines(sources: Mapping[str, DataFrame], training: str) -> DataFrame:
 
 
 def unseen_values(model: CountModel, records: DataFrame) -> DataFrame:
-    """Per position and class: the records' cells, those the class never saw, and those none saw."""
+    """Per position and class: all cells, those that the class never saw, and those none saw."""
     asked = tally(cells(records), "pos", "value").join(model.values, ["pos", "value"], "left")
-    by_class = asked.select("*", F.posexplode(vectors.strings(model.labels)).alias("k", "label"))
+    labels = constants.strings(model.classes.labels)
+    by_class = asked.select("*", F.posexplode(labels).alias("k", "label"))
     unseen = F.coalesce(F.get("counts", "k"), F.lit(0)) == 0
     return by_class.groupBy("pos", "label").agg(
         F.sum("n").alias("n_cells"),
@@ -91,8 +92,10 @@ def drift_by_month(train: DataFrame, incoming: DataFrame, time: str) -> DataFram
     )
     positions = trained.select("pos", F.lit(True).alias("is_trained")).distinct()
     distance = F.when(F.col("excess") < NEGLIGIBLE_DISTANCE, 0.0).otherwise(F.col("excess"))
-    return summary.join(positions, "pos", "left").select(
-        "month_start", "pos", "n", "n_unseen", F.when(F.col("is_trained"), distance).alias("distance")
+    return (
+        summary.join(positions, "pos", "left")
+        .withColumn("distance", F.when(F.col("is_trained"), distance))
+        .select("month_start", "pos", "n", "n_unseen", "distance")
     )
 
 
@@ -116,6 +119,6 @@ def _line_kinds(lines: DataFrame, source: str) -> DataFrame:
 def _with_share(counts: DataFrame, *group: str) -> DataFrame:
     """Add each count's ``share`` of its group, without bringing a group into one task."""
     sums = counts.groupBy(*group).agg(F.sum("n").alias("total"))
-    totals = LookupTable.measure(sums, F.struct(*group), F.col("total"), F.col("total"))
-    shares = totals.attach(counts, F.struct(*group), "total")
+    totals = LookupTable.measure(sums, group, F.col("total"), weight=F.col("total"))
+    shares = totals.attach(counts, "total")
     return shares.withColumn("share", F.col("n") / F.col("total")).drop("total")

@@ -11,7 +11,8 @@ from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
+from countwise.functions import constants
+from countwise.functions.classes import Classes
 from countwise.operators.count_model import MOST_CLASSES
 from countwise.operators.counting import class_counts, labeled
 from countwise.sources.tables import collect_few
@@ -38,7 +39,7 @@ class LogisticClassifier:
         class, which bounds the model that MLlib broadcasts. ``penalty`` weighs the squared
         coefficients against the summed loss, so it fades as the records grow.
         """
-        sizes = collect_few(class_counts(records), MOST_CLASSES, "distinct labels")
+        sizes = collect_few(class_counts(records), MOST_CLASSES, "labels")
         if not sizes:
             raise ValueError("there are no labeled records to train on")
         labels, n_records = sorted(row.label for row in sizes), sum(row.n for row in sizes)
@@ -60,7 +61,7 @@ class LogisticClassifier:
             ),
             IndexToString(inputCol="_predicted", outputCol="prediction", labels=labels),
         ]
-        numbered = labeled(records).withColumn("_class", vectors.index_of(F.col("label"), labels))
+        numbered = labeled(records).withColumn("_class", Classes(labels).place_of())
         return cls(Pipeline(stages=stages).fit(_with_cells(numbered)))
 
     def predict(self, records: DataFrame) -> DataFrame:
@@ -69,5 +70,5 @@ class LogisticClassifier:
 
 
 def _with_cells(records: DataFrame) -> DataFrame:
-    named = F.transform("features", lambda value, pos: F.concat(pos.cast("string"), F.lit("="), value))
-    return records.withColumn("_cells", F.coalesce(F.array_compact(named), vectors.strings([])))
+    named = F.expr("transform(features, (value, pos) -> concat(string(pos), '=', value))")
+    return records.withColumn("_cells", F.coalesce(F.array_compact(named), constants.strings([])))

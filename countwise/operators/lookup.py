@@ -10,9 +10,10 @@ broadcast fails once the vocabulary outgrows memory. So the table's size is meas
 Both ways give the same rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -21,86 +22,73 @@ from countwise.sources.scratch import materialize
 BROADCAST_BUDGET_SETTING = "spark.countwise.broadcastBytes"
 DEFAULT_BROADCAST_BUDGET = 64 * 1024 * 1024
 
+NUMBER_BYTES = 8
 # What Spark spends on a row besides its text and numbers: offsets, null flags and a hash slot.
 ROW_OVERHEAD_BYTES = 96
 
 
 @dataclass(frozen=True)
 class LookupTable:
-    """Rows of a unique ``key``, a non-null ``entry`` and a ``weight``, with their measured size.
+    """Rows of unique, non-null ``key`` columns followed by a non-null ``entry``.
 
-    The weight says how often a key is likely to be asked for. It only affects speed.
+    The ``head`` is known to fit the broadcast budget. The ``tail`` holds all other rows, if any.
     """
 
-    rows: DataFrame
-    n_bytes: int
-    total_weight: float
+    key: Sequence[str]
+    head: DataFrame
+    tail: DataFrame | None = None
 
     @classmethod
     def measure(
-        cls, source: DataFrame, key: Column, entry: Column, weight: Column | None = None
+        cls, source: DataFrame, key: Sequence[str], entry: Column, weight: Column | None = None
     ) -> "LookupTable":
-        """Compute a table from ``source`` and find out how large it is."""
-        weight = F.lit(1.0) if weight is None else weight.cast("double")
-        rows = materialize(
-            source.select(key.alias("key"), entry.alias("entry"), weight.alias("weight"))
-        )
-        n_bytes, total_weight = rows.agg(F.sum(_row_bytes(rows)), F.sum("weight")).first()
-        return cls(rows, n_bytes or 0, total_weight or 0.0)
-
-    @property
-    def budget(self) -> int:
-        """The most bytes that may be broadcast."""
-        settings = self.rows.sparkSession.conf
-        return int(settings.get(BROADCAST_BUDGET_SETTING, str(DEFAULT_BROADCAST_BUDGET)))
-
-    @property
-    def fits(self) -> bool:
-        """Whether the whole table may be broadcast."""
-        return self.n_bytes <= self.budget
-
-    @property
-    def head(self) -> DataFrame:
-        """``key`` and ``entry`` of as much of the table as may be broadcast, marked for it."""
-        rows = self.rows if self.fits else self.rows.where(self._is_heavy())
-        return F.broadcast(rows.select("key", "entry"))
-
-    def attach(self, probe: DataFrame, key: Column, name: str = "entry") -> DataFrame:
-        """Add to every row of ``probe`` the entry of its ``key``, or null if there is none."""
-        keyed = probe.withColumn("_key", key)
-        head = self.head.toDF("_key", name)
-        found = keyed.join(head, "_key", "left")
-        if not self.fits:
-            missed = keyed.join(head, "_key", "left_anti")
-            found = found.where(F.col(name).isNotNull()).unionByName(
-                _salted_join(missed, self._tail().toDF("_key", name))
-            )
-        return found.drop("_key")
-
-    def _is_heavy(self) -> Column:
-        """Rows whose share of all weight exceeds their share of the budget.
-
-        Shares of the weight sum to one, so these rows together cannot exceed the budget.
+        """Compute a table, and divide it by the size that it turns out to have.
+
+        The ``weight`` says how often a key is likely to be asked for. It only affects speed.
         """
-        return F.col("weight") * self.budget > _row_bytes(self.rows) * self.total_weight
+        weight = F.lit(1.0) if weight is None else weight.cast("double")
+        rows = materialize(source.select(*key, entry.alias("entry"), weight.alias("weight")))
+        size = row_bytes(rows, [*key, "entry"])
+        n_bytes, total_weight = rows.agg(F.sum(size), F.sum("weight")).first()
+        budget = broadcast_budget(rows.sparkSession)
+        if (n_bytes or 0) <= budget:
+            return cls(key, rows.drop("weight"))
+        return cls.divide(rows, key, earns_place(size, total_weight, budget))
+
+    @classmethod
+    def divide(cls, rows: DataFrame, key: Sequence[str], in_head: Column) -> "LookupTable":
+        """The table whose head is the rows for which ``in_head`` holds."""
+        head, tail = (rows.where(part).select(*key, "entry") for part in (in_head, ~in_head))
+        return cls(key, head, tail)
 
-    def _tail(self) -> DataFrame:
-        return self.rows.where(~self._is_heavy()).select("key", "entry")
+    def attach(self, requests: DataFrame, name: str = "entry") -> DataFrame:
+        """Add to every row the entry of its key columns, or null if there is none."""
+        key = list(self.key)
+        head = F.broadcast(self.head.toDF(*key, name))
+        found = requests.join(head, key, "left")
+        if self.tail is None:
+            return found
+        missed = requests.join(head, key, "left_anti")
+        late = _salted_join(missed, self.tail.toDF(*key, name), key)
+        return found.where(F.col(name).isNotNull()).unionByName(late)
 
 
-def _salted_join(probe: DataFrame, table: DataFrame) -> DataFrame:
-    """Left join on ``_key`` that gives no task more of one key than one input partition held.
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that one table may broadcast."""
+    return int(spark.conf.get(BROADCAST_BUDGET_SETTING, str(DEFAULT_BROADCAST_BUDGET)))
 
-    The salt is the partition that a row came from. Each partition asks once for each of its keys,
-    so a table row is copied only to the salts that need it.
+
+def earns_place(size: Column, total_weight: float, budget: float) -> Column:
+    """Whether a row's share of all ``weight`` exceeds the share of the budget that it would take.
+
+    Shares of the weight sum to one, so these rows together cannot exceed the budget.
     """
-    salted = materialize(probe.withColumn("_salt", F.spark_partition_id()))
-    answers = salted.select("_key", "_salt").distinct().join(table.hint("merge"), "_key")
-    return salted.join(answers.hint("merge"), ["_key", "_salt"], "left").drop("_salt")
+    return F.col("weight") * budget > size * total_weight
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    sizes = [_value_bytes(F.col(name), rows.schema[name].dataType) for name in ("key", "entry")]
+def row_bytes(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """What a row of these columns takes in a broadcast table."""
+    sizes = (_value_bytes(F.col(name), rows.schema[name].dataType) for name in columns)
     return sum(sizes, F.lit(ROW_OVERHEAD_BYTES).cast("long"))
 
 
@@ -109,7 +97,19 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
     if isinstance(kind, ArrayType):
-        return F.coalesce(F.array_size(value), F.lit(0)) * 8
+        return F.coalesce(F.array_size(value), F.lit(0)) * NUMBER_BYTES
     if isinstance(kind, StringType):
         return F.coalesce(F.octet_length(value), F.lit(0))
-    return F.lit(8)
+    return F.lit(NUMBER_BYTES)
+
+
+def _salted_join(requests: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """Left join that gives no task more of one key than one input partition held.
+
+    The salt is the partition that a row came from. Each partition asks once for each of its keys,
+    so a table row is copied only to the salts that need it.
+    """
+    # Stored, because both uses must see the same salts.
+    salted = materialize(requests.withColumn("_salt", F.spark_partition_id()))
+    answers = salted.select(*key, "_salt").distinct().join(table.hint("merge"), key)
+    return salted.join(answers.hint("merge"), [*key, "_salt"], "left").drop("_salt")

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countwise.functions import vectors
-from countwise.functions.unrolled import Fold
+from countwise.functions import constants
+from countwise.operators.count_model import MOST_POSITIONS
 from countwise.operators.counting import labeled
 from countwise.operators.evaluation import tally
 from countwise.operators.lookup import LookupTable
 from countwise.operators.smoothed_rule import SmoothedClassifier, decide
 from countwise.sources.scratch import materialize
+from countwise.sources.tables import collect_few
 
 # Keeps the density finite for a class whose measurements are all equal.
 LEAST_VARIANCE = 1e-9
@@ -54,11 +55,12 @@ class MixedClassifier:
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``posterior``."""
-        labels = self.categories.labels
-        densities = {f"_density_{i}": self._log_densities(name) for i, name in enumerate(self.means)}
-        log_scores = F.expr(Fold.sum(len(labels)).over("log_scores", dict(enumerate(densities))))
+        classes = self.categories.classes
+        densities = {f"_log_{i}": self._log_densities(name) for i, name in enumerate(self.means)}
+        terms = ["log_scores[k]", *(f"coalesce({name}[k], 0D)" for name in densities)]
         scored = self.categories.log_scores(records).withColumns(densities)
-        return decide(scored.withColumn("log_scores", log_scores).drop(*densities), labels)
+        summed = scored.withColumn("log_scores", classes.each(" + ".join(terms)))
+        return decide(summed.drop(*densities), classes)
 
     def _log_densities(self, name: str) -> Column:
         x = measurement(name)
@@ -66,8 +68,8 @@ class MixedClassifier:
         def log_density(mean: Column, variance: Column) -> Column:
             return -(F.log(2 * math.pi * variance) + (x - mean) * (x - mean) / variance) / 2
 
-        means, variances = vectors.doubles(self.means[name]), vectors.doubles(self.variances[name])
-        return F.zip_with(means, variances, log_density)
+        means, variances = self.means[name], self.variances[name]
+        return F.zip_with(constants.doubles(means), constants.doubles(variances), log_density)
 
 
 def measurement_counts(table: DataFrame, measurements: Sequence[str]) -> DataFrame:
@@ -84,23 +86,21 @@ def quantile_cuts(counts: DataFrame, n_bins: int) -> DataFrame:
     distinct values are split into ranges and ranked within each, so no task sorts an attribute.
     """
     distinct = counts.groupBy("attribute", "value").agg(F.sum("n").alias("n"))
+    in_ranges = distinct.repartitionByRange("attribute", "value")
     # Stored, because the ranges come from a sample and could differ if they were drawn again.
-    ranged = materialize(
-        distinct.repartitionByRange("attribute", "value").withColumn("range", F.spark_partition_id())
-    )
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
     ranges = Window.partitionBy("attribute")
     offsets = LookupTable.measure(
         ranged.groupBy("attribute", "range").agg(F.sum("n").alias("n")),
-        key=F.struct("attribute", "range"),
+        key=["attribute", "range"],
         entry=F.struct(
             (F.sum("n").over(ranges.orderBy("range")) - F.col("n")).alias("before"),
             F.sum("n").over(ranges).alias("total"),
         ),
     )
     within_range = Window.partitionBy("attribute", "range").orderBy("value")
-    ranked = offsets.attach(ranged, F.struct("attribute", "range")).withColumn(
-        "reached", F.col("entry.before") + F.sum("n").over(within_range)
-    )
+    reached = F.col("entry.before") + F.sum("n").over(within_range)
+    ranked = offsets.attach(ranged).withColumn("reached", reached)
 
     def cuts_passed(n_values: Column) -> Column:
         passed = F.call_function("div", n_values * n_bins, F.col("entry.total"))
@@ -111,15 +111,23 @@ def quantile_cuts(counts: DataFrame, n_bins: int) -> DataFrame:
     return ranked.groupBy("attribute").agg(cuts.alias("cuts"))
 
 
-def assign_bins(values: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add to each ``attribute`` and ``value`` its ``bin`` and that bin's ``upper_cut``, if any."""
-    table = LookupTable.measure(cuts, F.col("attribute"), F.col("cuts"))
-    below = F.array_size(F.filter("cuts", lambda cut: cut < F.col("value")))
-    binned = table.attach(values, F.col("attribute"), "cuts").withColumn("bin", below)
-    return binned.withColumn("upper_cut", F.get("cuts", "bin")).drop("cuts")
+def binned_counts(counts: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Measurement counts added up per ``bin``, with each bin's ``upper_cut`` if it has one."""
+    return (
+        LookupTable.measure(cuts, ["attribute"], F.col("cuts"))
+        .attach(counts, "cuts")
+        .withColumn("bin", _bin(F.col("value"), F.col("cuts")))
+        .groupBy("attribute", "bin", "label", F.get("cuts", "bin").alias("upper_cut"))
+        .agg(F.sum("n").alias("n"))
+    )
 
 
-def binned_counts(counts: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Measurement counts added up per bin."""
-    bins = assign_bins(counts, cuts).groupBy("attribute", "bin", "label", "upper_cut")
-    return bins.agg(F.sum("n").alias("n"))
+def bin_columns(measurements: Sequence[str], cuts: DataFrame) -> list[Column]:
+    """The bin of each measurement, which lets any classifier treat it as a category."""
+    known = dict(collect_few(cuts.select("attribute", "cuts"), MOST_POSITIONS, "measurements"))
+    return [_bin(measurement(name), constants.doubles(known.get(name, ()))) for name in measurements]
+
+
+def _bin(value: Column, cuts: Column) -> Column:
+    """The number of cuts strictly below a value; null for a null value."""
+    return F.when(value.isNotNull(), F.array_size(F.filter(cuts, lambda cut: cut < value)))

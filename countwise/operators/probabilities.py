@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.layout import ENTRY_KEY, is_class_row
+from countwise.operators.counting import count_table
 from countwise.operators.lookup import LookupTable
+from countwise.sources.scratch import materialize
+
+
+def fit_probabilities(records: DataFrame) -> DataFrame:
+    """The probability table of labeled records, from one pass over them."""
+    return probability_table(materialize(count_table(records)))
 
 
 def probability_table(counts: DataFrame) -> DataFrame:
@@ -28,7 +35,7 @@ def rate_table(counts: DataFrame) -> DataFrame:
 
 
 def compare_probabilities(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Both probabilities of every entry, and whether it is ``added``, ``dropped`` or in ``both``."""
+    """Both probabilities of each entry, and whether it is ``added``, ``dropped`` or in ``both``."""
     both = stored.select(*ENTRY_KEY, F.col("p").alias("stored_p")).join(
         fresh.select(*ENTRY_KEY, F.col("p").alias("fresh_p")), list(ENTRY_KEY), "full"
     )
@@ -49,6 +56,6 @@ def _divide(counts: DataFrame, parts: DataFrame) -> DataFrame:
     """Add ``p``, the count divided by the sum of the ``parts`` of its divisor."""
     total = F.sum(F.col("n").cast("decimal(38, 0)")).cast("double")
     totals = parts.groupBy("divisor").agg(total.alias("total"))
-    divisors = LookupTable.measure(totals, F.col("divisor"), F.col("total"), F.col("total"))
-    divided = divisors.attach(counts, _divisor_key(), "total")
+    divisors = LookupTable.measure(totals, ["divisor"], F.col("total"), weight=F.col("total"))
+    divided = divisors.attach(counts.withColumn("divisor", _divisor_key()), "total")
     return divided.select(*ENTRY_KEY, "n", (F.col("n") / F.col("total")).alias("p"))

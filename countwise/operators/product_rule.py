@@ -7,30 +7,29 @@ attributes can underflow to zero for every class; it then has no prediction.
 :mod:`countwise.operators.smoothed_rule` has neither quirk.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import unrolled, vectors
-from countwise.functions.unrolled import Fold
+from countwise.functions import constants
+from countwise.functions.classes import Classes
 from countwise.layout import ENTRY_KEY
 from countwise.operators.count_model import CountModel
 from countwise.operators.records import count_cells
 from countwise.sources.scratch import materialize
 
 
-def likelihoods(counts: Column, cells: Column) -> Column:
-    """Each class's count divided by its cells; null where the count is zero."""
-    return F.zip_with(counts, cells, lambda n, total: F.when(n > 0, n / total))
-
-
-def winner(scores: str, labels: Sequence[str]) -> Column:
+def winner(classes: Classes, scores: str = "scores") -> Column:
     """The label with the highest score above zero; the smallest of several; otherwise null."""
     top = f"array_max({scores})"
     place = F.expr(f"if({top} > 0, int(array_position({scores}, {top})) - 1, NULL)")
-    return vectors.label_at(place, labels)
+    return classes.label_at(place)
+
+
+def likelihoods(counts: Column, cells: Column) -> Column:
+    """Each class's count divided by its cells; null where the count is zero."""
+    return F.zip_with(counts, cells, lambda n, total: F.when(n > 0, n / total))
 
 
 @dataclass(frozen=True)
@@ -49,29 +48,28 @@ class ProductClassifier:
     @classmethod
     def from_model(cls, model: CountModel) -> "ProductClassifier":
         """Classify with counts that were already made."""
-        return cls(model, model.priors, likelihoods(F.col("counts"), vectors.doubles(model.cells)))
+        factors = likelihoods(F.col("counts"), constants.doubles(model.cells))
+        return cls(model, model.priors, factors)
 
     @classmethod
     def from_probabilities(cls, table: DataFrame) -> "ProductClassifier":
         """Classify with a probability table as it is. A label without a prior is no candidate."""
         model = CountModel.from_counts(materialize(table.select(*ENTRY_KEY, F.col("p").alias("n"))))
-        return cls(model, model.records, F.transform("counts", lambda p: F.when(p > 0, p)))
+        return cls(model, model.records, model.classes.each("nullif(counts[k], 0D)"))
 
     @property
-    def labels(self) -> list[str]:
-        return self.model.labels
+    def classes(self) -> Classes:
+        """The classes that a prediction can be."""
+        return self.model.classes
 
     def scores(self, records: DataFrame) -> DataFrame:
         """Add ``scores``, one for each class."""
-        start, fold = vectors.doubles(self.priors), Fold.product(self.model.n_classes)
-        return self.model.lookup(self.factors).fold(records, start, fold, "scores")
+        return self._scored(records).drop("_entries", "_priors")
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``score``; both are null if every class scores zero."""
-        added = {
-            "prediction": winner("scores", self.labels),
-            "score": F.expr("nullif(array_max(scores), 0D)"),
-        }
+        score = F.expr("nullif(array_max(scores), 0D)")
+        added = {"prediction": winner(self.classes), "score": score}
         return self.scores(records).withColumns(added).drop("scores")
 
     def class_scores(self, records: DataFrame) -> DataFrame:
@@ -79,13 +77,10 @@ class ProductClassifier:
 
         ``n_skipped`` counts the record's attributes for which the class has no likelihood.
         """
-        scored = self._scores_and_sums(records, "sign({x})").withColumn("_cells", count_cells())
-        each = scored.select("*", F.posexplode_outer("scores").alias("_k", "score"))
-        return each.where(F.col("_k").isNotNull()).select(
-            *records.columns,
-            vectors.label_at(F.col("_k"), self.labels).alias("candidate"),
-            "score",
-            F.expr("_cells + 1 - int(_sums[_k]) AS n_skipped"),
+        counts = {"_cells": count_cells(), "_used": self.model.add_up("0D", "sign(entry[k])")}
+        scored = self._scored(records).withColumns(counts)
+        return self.classes.unpack(scored, "scores", "score").select(
+            *records.columns, "candidate", "score", F.expr("int(_cells - _used[_place]) n_skipped")
         )
 
     def predict_wide(self, records: DataFrame) -> DataFrame:
@@ -93,26 +88,19 @@ class ProductClassifier:
 
         That answer is ``stable_prediction``; ``log_score`` is the logarithm of the best product.
         """
-        best = unrolled.best_place("_sums", self.model.n_classes)
-        return self._scores_and_sums(records, "ln({x})").select(
+        logs = self.model.add_up("ln(_priors[k])", "ln(entry[k])")
+        scored = self._scored(records).withColumn("_logs", logs)
+        return scored.select(
             *records.columns,
-            winner("scores", self.labels).alias("prediction"),
-            vectors.label_at(best, self.labels).alias("stable_prediction"),
-            F.array_max("_sums").alias("log_score"),
+            winner(self.classes).alias("prediction"),
+            self.classes.label_at(self.classes.best("_logs")).alias("stable_prediction"),
+            F.array_max("_logs").alias("log_score"),
         )
 
-    def _scores_and_sums(self, records: DataFrame, term: str) -> DataFrame:
-        """Add ``scores``, and as ``_sums`` the total of ``term`` over the prior and the factors."""
-        size, length = self.model.n_classes, self.model.width
-        of_priors = unrolled.each(size, term.format(x="_priors[{k}]"))
-        added = {
-            "scores": Fold.product(size).over_array("_priors", "entries", length),
-            "_sums": Fold.sum(size, term).over_array("_first", "entries", length),
-        }
+    def _scored(self, records: DataFrame) -> DataFrame:
         return (
             self.model.lookup(self.factors)
             .gather(records)
-            .withColumn("_priors", vectors.doubles(self.priors))
-            .withColumn("_first", F.expr(of_priors))
-            .withColumns({name: unrolled.compiled_apart(sql) for name, sql in added.items()})
+            .withColumn("_priors", constants.doubles(self.priors))
+            .withColumn("scores", self.model.multiply("_priors[k]"))
         )

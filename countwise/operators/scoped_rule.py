@@ -5,26 +5,22 @@ window sum over them, and nothing is counted twice. Each window partition holds
 for a single value, however many records there are.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from countwise.functions import unrolled, vectors
-from countwise.functions.unrolled import Fold
+from countwise.functions.classes import Classes
 from countwise.layout import is_class_row
 from countwise.operators import product_rule
-from countwise.operators.cell_lookup import CellLookup, cell_key
+from countwise.operators.cell_lookup import CellLookup
 from countwise.operators.count_model import CountModel
 from countwise.operators.lookup import LookupTable
 
 # Makes a scope's training count from its own count and the window over all scopes.
 Pooling = Callable[[Column, WindowSpec], Column]
 
-# A scope as text that no other scope's text begins with, so that it can lead a longer key.
-SCOPE_KEY = "coalesce(concat(string(octet_length(string(scope))), ':', string(scope)), '-')"
-
 
 def own_scope(count: Column, scopes: WindowSpec) -> Column:
     """Train each scope on its own records."""
@@ -49,7 +45,10 @@ def earlier_scopes(reach: int | None = None) -> Pooling:
 
 @dataclass(frozen=True)
 class ScopedClassifier:
-    """Classifies each record with the model of its ``scope``, which may be null."""
+    """Classifies each record with the model of its ``scope``, which must not be null.
+
+    ``sizes`` holds each scope's training records and cells per class.
+    """
 
     model: CountModel
     sizes: LookupTable
@@ -63,49 +62,40 @@ class ScopedClassifier:
         own records, it serves to classify just the records that were counted.
         """
         model = CountModel.from_counts(counts, by=["scope"])
-
-        def pool(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-            scopes = Window.partitionBy(*key)
-            pooled = vectors.build(model.n_classes, lambda k: pooling(F.col("counts")[k], scopes))
-            return rows.withColumn("pooled", pooled)
-
-        totals = model.rows.groupBy("scope", is_class_row().alias("of_records")).agg(
-            vectors.sum_rows(model.n_classes, "counts[{k}]").alias("counts")
-        )
-        per_scope = (
-            pool(totals, ["of_records"])
+        classes = model.classes
+        totals = (
+            model.rows.groupBy("scope", is_class_row().alias("of_records"))
+            .agg(classes.sums("counts[k]").alias("counts"))
+            .withColumn("pooled", _pooled(classes, pooling, "of_records"))
             .groupBy("scope")
             .agg(
                 F.max(F.when(F.col("of_records"), F.col("pooled"))).alias("records"),
                 F.max(F.when(~F.col("of_records"), F.col("pooled"))).alias("cells"),
             )
         )
-        sizes = LookupTable.measure(
-            per_scope,
-            key=F.expr(SCOPE_KEY),
-            entry=F.struct("records", "cells"),
-            weight=vectors.total(F.col("records")),
-        )
-        values = pool(model.values, ["pos", "value"]).withColumn("_scope", F.expr(SCOPE_KEY))
-        factors = LookupTable.measure(
-            sizes.attach(values, F.col("_scope"), "size"),
-            key=F.expr(_scoped_key("pos", "value")),
-            entry=product_rule.likelihoods(F.col("pooled"), F.col("size.cells")),
-            weight=model.value_total,
-        )
-        return cls(model, sizes, CellLookup(factors, model.span, model.width, _scoped_key))
+        size, n_records = F.struct("records", "cells"), classes.total("records[k]")
+        sizes = LookupTable.measure(totals, ["scope"], size, weight=n_records)
+        pooled = model.values.withColumn("pooled", _pooled(classes, pooling, "pos", "value"))
+        likelihoods = product_rule.likelihoods(F.col("pooled"), F.col("size.cells"))
+        factors = replace(model, rows=sizes.attach(pooled, "size")).lookup(likelihoods, scope="scope")
+        return cls(model, sizes, factors)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction``, and ``n_train``, the number of records that its model was made of."""
-        size = self.model.n_classes
-        keyed = records.withColumn("_scope", F.expr(SCOPE_KEY))
-        n_train = F.expr(f"bigint(coalesce({unrolled.total(size, '_size.records[{k}]')}, 0))")
-        sized = self.sizes.attach(keyed, F.col("_scope"), "_size").withColumn("n_train", n_train)
-        priors = F.expr(unrolled.each(size, "try_divide(_size.records[{k}], n_train)"))
-        scored = self.factors.fold(sized, priors, Fold.product(size), "scores")
-        prediction = product_rule.winner("scores", self.model.labels)
-        return scored.withColumn("prediction", prediction).drop("scores", "_size", "_scope")
-
-
-def _scoped_key(pos: str, value: str) -> str:
-    return f"concat(_scope, {cell_key(pos, value)})"
+        classes = self.model.classes
+        n_train = F.coalesce(classes.total("_size.records[k]"), F.lit(0)).cast("long")
+        sized = self.sizes.attach(records, "_size").withColumn("n_train", n_train)
+        with_priors = sized.withColumn("_priors", classes.each("try_divide(_size.records[k], n_train)"))
+        return (
+            self.factors.gather(with_priors.drop("_size"))
+            .withColumn("scores", self.model.multiply("_priors[k]"))
+            .withColumn("prediction", product_rule.winner(classes))
+            .drop("_entries", "_priors", "scores")
+        )
+
+
+def _pooled(classes: Classes, pooling: Pooling, *key: str) -> Column:
+    """A row's ``counts`` pooled with those of the other scopes' rows of the same ``key``."""
+    scopes = Window.partitionBy(*key)
+    pooled = [pooling(F.col("counts")[k], scopes) for k in range(len(classes))]
+    return F.array(*pooled).cast("array<double>")

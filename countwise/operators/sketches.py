@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from countwise.operators.counting import labeled
@@ -14,23 +14,27 @@ from countwise.operators.records import cells
 DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch of k items is off by at most this many k-ths of all occurrences.
 FREQUENT_ITEMS_ERROR = 3.5
+# Each input partition makes its own sketches. They are first merged in this many groups, so that
+# no task has to merge those of all partitions.
+MERGE_GROUPS = 512
 
 
 def estimate_model_size(records: DataFrame) -> DataFrame:
     """Per position, its cells, and estimates of its distinct values and of its likelihoods."""
 
-    def distinct(*columns: str) -> Column:
+    def sketch(*columns: str) -> Column:
         # Hashed first, since the sketch takes a single column and passes over empty text.
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), DISTINCT_SKETCH_BITS))
+        return F.hll_sketch_agg(F.xxhash64(*columns), DISTINCT_SKETCH_BITS)
 
-    return (
-        cells(labeled(records), "label")
-        .groupBy("pos")
-        .agg(
-            F.count("*").alias("n_cells"),
-            distinct("value").alias("n_values"),
-            distinct("value", "label").alias("n_likelihoods"),
-        )
+    parts = _grouped_cells(records, "pos").agg(
+        F.count("*").alias("n"),
+        sketch("value").alias("values"),
+        sketch("value", "label").alias("pairs"),
+    )
+    return parts.groupBy("pos").agg(
+        F.sum("n").alias("n_cells"),
+        F.hll_sketch_estimate(F.hll_union_agg("values")).alias("n_values"),
+        F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("n_likelihoods"),
     )
 
 
@@ -43,15 +47,22 @@ def frequent_words(records: DataFrame, share: float, error: float) -> DataFrame:
     threshold = share - error / 2
     n_tracked = math.ceil(FREQUENT_ITEMS_ERROR / (error / 2))
     n_reported = math.ceil(1 / (share - error))
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(n_reported), F.lit(n_tracked))
-    summaries = (
-        cells(labeled(records), "label")
+    sketch = F.expr(f"approx_top_k_accumulate(value, {n_tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported})")
+    return (
+        _grouped_cells(records, "label")
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
         .groupBy("label")
-        .agg(F.count("*").alias("class_cells"), top.alias("top"))
+        .agg(F.sum("n").alias("class_cells"), top.alias("top"))
+        .select("label", "class_cells", F.inline_outer("top").alias("value", "n_estimate"))
+        .where(F.col("n_estimate") >= F.col("class_cells") * threshold)
+        .select("label", "value", "class_cells", "n_estimate")
     )
-    words = summaries.select("label", "class_cells", F.inline("top").alias("value", "n_estimate"))
-    frequent = words.where(F.col("n_estimate") >= F.col("class_cells") * threshold)
-    return frequent.select("label", "value", "class_cells", "n_estimate")
+
+
+def _grouped_cells(records: DataFrame, key: str) -> GroupedData:
+    grouped = labeled(records).withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+    return cells(grouped, "label", "group").groupBy(key, "group")
 
 
 @dataclass(frozen=True)
@@ -85,11 +96,10 @@ class CountSketch:
 
     def estimate(self, words: DataFrame) -> DataFrame:
         """``n_estimate``, never too low, for each distinct ``value`` and ``label`` of ``words``."""
-        counter = F.col("layer").cast("long") * self.width + F.col("slot")
-        table = LookupTable.measure(self.counters, counter, F.col("n"), F.col("n"))
+        table = LookupTable.measure(self.counters, ["layer", "slot"], F.col("n"), weight=F.col("n"))
         asked = _slots(words.select("value", "label").distinct(), self.depth, self.width)
         smallest = F.min(F.coalesce("entry", F.lit(0))).alias("n_estimate")
-        return table.attach(asked, counter).groupBy("value", "label").agg(smallest)
+        return table.attach(asked).groupBy("value", "label").agg(smallest)
 
 
 def _slots(words: DataFrame, depth: int, width: int) -> DataFrame:

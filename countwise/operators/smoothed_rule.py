@@ -4,48 +4,46 @@ A class's factor for a value is ``(count + alpha) / (records + alpha * distinct
 having seen a value counts against it. Values that no class saw are skipped for all alike.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import unrolled, vectors
-from countwise.functions.unrolled import Fold
+from countwise.functions import constants
+from countwise.functions.classes import TIE_TOLERANCE, Classes
 from countwise.layout import is_class_row
 from countwise.operators.count_model import CountModel
 
 
-def winner(log_scores: str, labels: Sequence[str]) -> Column:
+def winner(classes: Classes, log_scores: str = "log_scores") -> Column:
     """The label with the highest score; among scores that differ by rounding only, the smallest."""
-    return vectors.label_at(unrolled.best_place(log_scores, len(labels)), labels)
+    return classes.label_at(classes.best(log_scores))
 
 
-def with_posteriors(scored: DataFrame, size: int) -> DataFrame:
+def with_posteriors(scored: DataFrame, classes: Classes) -> DataFrame:
     """Add ``posteriors`` in proportion to the scores, and ``log_total``, the log of their sum.
 
     The ``log_scores`` are shifted so that the highest is zero, which rules out underflow.
     """
-    odds = unrolled.each(size, "exp(log_scores[{k}] - {once})", once="array_max(log_scores)")
     added = {
-        "posteriors": F.expr(unrolled.each(size, "_odds[{k}] / _all_odds")),
-        "log_total": F.expr("array_max(log_scores) + ln(_all_odds)"),
+        "posteriors": classes.each("_odds[k] / _all_odds"),
+        "log_total": F.expr("_top + ln(_all_odds)"),
     }
     return (
-        scored.withColumn("_odds", F.expr(odds))
-        .withColumn("_all_odds", F.expr(unrolled.total(size, "_odds[{k}]")))
+        scored.withColumn("_top", F.array_max("log_scores"))
+        .withColumn("_odds", classes.each("exp(log_scores[k] - _top)"))
+        .withColumn("_all_odds", classes.total("_odds[k]"))
         .withColumns(added)
-        .drop("_odds", "_all_odds")
+        .drop("_top", "_odds", "_all_odds")
     )
 
 
-def decide(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
+def decide(scored: DataFrame, classes: Classes) -> DataFrame:
     """Replace ``log_scores`` by the ``prediction`` and its ``posterior`` probability."""
-    best = F.col("_best")
-    added = {"prediction": vectors.label_at(best, labels), "posterior": F.get("posteriors", best)}
+    added = {"prediction": classes.label_at("_best"), "posterior": F.get("posteriors", "_best")}
     return (
-        with_posteriors(scored, len(labels))
-        .withColumn("_best", unrolled.best_place("log_scores", len(labels)))
+        with_posteriors(scored, classes)
+        .withColumn("_best", classes.best("log_scores"))
         .withColumns(added)
         .drop("_best", "log_scores", "posteriors", "log_total")
     )
@@ -68,54 +66,49 @@ class SmoothedClassifier:
         return cls(CountModel.fit(records), alpha)
 
     @property
-    def labels(self) -> list[str]:
-        return self.model.labels
+    def classes(self) -> Classes:
+        """The classes that a prediction can be."""
+        return self.model.classes
 
     @property
     def factors(self) -> Column:
         """Each class's likelihood, as an expression over the model's rows."""
-        extra = F.array_repeat(self.model.n_values[F.col("pos")] * self.alpha, len(self.labels))
-        divisors = vectors.add(vectors.doubles(self.model.records), extra)
-        return F.zip_with("counts", divisors, lambda n, divisor: (n + self.alpha) / divisor)
+        extra = self.model.n_values[F.col("pos")] * self.alpha
+        records = constants.doubles(self.model.records)
+        return F.zip_with("counts", records, lambda n, size: (n + self.alpha) / (size + extra))
 
     @property
     def log_factors(self) -> Column:
+        """The natural logarithms of the factors."""
         return F.transform(self.factors, lambda factor: F.log(factor))
 
     def evidence(self, records: DataFrame) -> DataFrame:
-        """Add ``entries``: each attribute's log factor for each class, null if it is skipped."""
-        return self.model.lookup(self.log_factors).gather(records)
+        """Add the log ``_priors``, and as ``_entries`` the log factors of each attribute."""
+        gathered = self.model.lookup(self.log_factors).gather(records)
+        return gathered.withColumn("_priors", constants.doubles(self.model.log_priors))
 
     def log_scores(self, records: DataFrame) -> DataFrame:
         """Add ``log_scores``, one for each class."""
-        start, fold = vectors.doubles(self.model.log_priors), Fold.sum(len(self.labels))
-        return self.model.lookup(self.log_factors).fold(records, start, fold, "log_scores")
+        scored = self.evidence(records).withColumn("log_scores", self.model.add_up("_priors[k]"))
+        return scored.drop("_entries", "_priors")
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``posterior``."""
-        return decide(self.log_scores(records), self.labels)
+        return decide(self.log_scores(records), self.classes)
 
     def posteriors(self, records: DataFrame) -> DataFrame:
         """One row per record and ``candidate``, with its ``posterior`` and if it is ``chosen``."""
-        size = len(self.labels)
-        return (
-            with_posteriors(self.log_scores(records), size)
-            .withColumn("_best", unrolled.best_place("log_scores", size))
-            .select("*", F.posexplode_outer("posteriors").alias("_k", "posterior"))
-            .where(F.col("_k").isNotNull())
-            .select(
-                *records.columns,
-                vectors.label_at(F.col("_k"), self.labels).alias("candidate"),
-                "posterior",
-                (F.col("_k") == F.col("_best")).alias("chosen"),
-            )
+        scored = with_posteriors(self.log_scores(records), self.classes)
+        decided = scored.withColumn("_best", self.classes.best("log_scores"))
+        return self.classes.unpack(decided, "posteriors", "posterior").select(
+            *records.columns, "candidate", "posterior", F.expr("_place = _best AS chosen")
         )
 
     def probability_table(self) -> DataFrame:
         """Priors, and a likelihood for every class and every known value, zero counts included."""
-        priors = vectors.doubles(self.model.priors)
+        priors = constants.doubles(self.model.priors)
         by_class = F.arrays_zip(
-            vectors.strings(self.labels).alias("label"),
+            constants.strings(self.classes.labels).alias("label"),
             F.col("counts").cast("array<bigint>").alias("n"),
             F.when(is_class_row(), priors).otherwise(self.factors).alias("p"),
         )
@@ -127,25 +120,22 @@ class SmoothedClassifier:
         ``odds`` is the ratio of their scores. ``top_pos`` and ``top_value`` name the attribute
         whose factors favour the prediction most, and ``top_ratio`` is the ratio of those factors.
         """
-        size = len(self.labels)
-        scores = Fold.sum(size).over_array("_priors", "entries", self.model.width)
-        others = unrolled.each(size, "if(_first = {k}, NULL, _scores[{k}])")
-        leads = "transform(entries, logs -> logs[_first] - logs[_second])"
-        near_top = f"transform(_leads, lead -> lead >= _top_lead - {unrolled.TIE_TOLERANCE}D)"
+        classes = self.classes
+        leads = "transform(_entries, logs -> logs[_first] - logs[_second])"
+        near_top = f"transform(_leads, lead -> lead >= _top_lead - {TIE_TOLERANCE}D)"
         return (
             self.evidence(records)
-            .withColumn("_priors", vectors.doubles(self.model.log_priors))
-            .withColumn("_scores", unrolled.compiled_apart(scores))
-            .withColumn("_first", unrolled.best_place("_scores", size))
-            .withColumn("_others", F.expr(others))
-            .withColumn("_second", unrolled.best_place("_others", size))
+            .withColumn("_scores", self.model.add_up("_priors[k]"))
+            .withColumn("_first", classes.best("_scores"))
+            .withColumn("_others", classes.each("if(_first = k, NULL, _scores[k])"))
+            .withColumn("_second", classes.best("_others"))
             .withColumn("_leads", F.expr(leads))
             .withColumn("_top_lead", F.array_max("_leads"))
             .withColumn("top_pos", F.expr(f"int(nullif(array_position({near_top}, true), 0) - 1)"))
             .select(
                 *records.columns,
-                vectors.label_at(F.col("_first"), self.labels).alias("prediction"),
-                vectors.label_at(F.col("_second"), self.labels).alias("runner_up"),
+                classes.label_at("_first").alias("prediction"),
+                classes.label_at("_second").alias("runner_up"),
                 F.expr("exp(_scores[_first] - _scores[_second]) AS odds"),
                 "top_pos",
                 F.get("features", "top_pos").alias("top_value"),

@@ -4,20 +4,19 @@ No variant is trained on its own. All derive from one set of counts, and all are
 pass over the test records. A variant has a row in the result even if there is no test record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from countwise.functions import unrolled, vectors
-from countwise.functions.unrolled import Fold
+from countwise.functions import constants, formulas
 from countwise.operators import product_rule, smoothed_rule
 from countwise.operators.count_model import CountModel
 from countwise.operators.counting import labeled
 from countwise.operators.evaluation import is_right, tally
 from countwise.operators.product_rule import ProductClassifier
 from countwise.operators.smoothed_rule import SmoothedClassifier, with_posteriors
-from countwise.sources.scratch import materialize
+from countwise.sources.scratch import cached
 from countwise.sources.tables import constant_table
 
 
@@ -26,28 +25,43 @@ def score_variants(
     records: DataFrame,
     factors: Sequence[Column],
     starts: Sequence[Sequence[float]],
-    in_logs: bool,
+    combine: Callable[..., Column],
 ) -> DataFrame:
-    """Add ``variants``, an array with the scores of each variant of a model, from one lookup.
+    """Add ``_variants``, an array with the scores of each variant of a model, from one lookup.
 
     A variant has its ``factors``, an expression over the model's rows, and its starting scores.
+    ``combine`` is the model's ``multiply`` or ``add_up``.
     """
-    size = model.n_classes
-    fold = (Fold.sum if in_logs else Fold.product)(size * len(factors))
-    start = vectors.doubles(number for numbers in starts for number in numbers)
-    scored = model.lookup(F.concat(*factors), len(factors)).fold(records, start, fold, "variants")
-    blocks = unrolled.each(len(factors), f"slice(variants, {{k}} * {size} + 1, {size})")
-    return scored.withColumn("variants", F.expr(blocks))
+    size, n_variants = len(model.classes), len(factors)
+    apart = formulas.each(n_variants, f"slice(_side_by_side, k * {size} + 1, {size})")
+    return (
+        model.lookup(F.concat(*factors), n_variants)
+        .gather(records)
+        .withColumn("_starts", constants.doubles(n for start in starts for n in start))
+        .withColumn("_side_by_side", combine("_starts[k]", variants=n_variants))
+        .withColumn("_variants", F.expr(apart))
+        .drop("_entries", "_starts", "_side_by_side")
+    )
 
 
 def compare_rules(model: CountModel, test: DataFrame) -> DataFrame:
     """Test records per label and per outcome under the plain and under the smoothed rule."""
-    plain = ProductClassifier.from_model(model).scores(labeled(test))
-    both = SmoothedClassifier(model).log_scores(plain)
-    verdicts = both.select(
-        "label",
-        is_right(product_rule.winner("scores", model.labels)).alias("plain_correct"),
-        is_right(smoothed_rule.winner("log_scores", model.labels)).alias("smoothed_correct"),
+    classes = model.classes
+    factors = [ProductClassifier.from_model(model).factors, SmoothedClassifier(model).log_factors]
+    scores = {
+        "scores": model.multiply("_priors[k]"),
+        "log_scores": model.add_up("ln(_priors[k])", f"entry[{len(classes)} + k]"),
+    }
+    verdicts = (
+        model.lookup(F.concat(*factors), len(factors))
+        .gather(labeled(test))
+        .withColumn("_priors", constants.doubles(model.priors))
+        .withColumns(scores)
+        .select(
+            "label",
+            is_right(product_rule.winner(classes)).alias("plain_correct"),
+            is_right(smoothed_rule.winner(classes)).alias("smoothed_correct"),
+        )
     )
     return tally(verdicts, *verdicts.columns)
 
@@ -57,16 +71,16 @@ def smoothing_sweep(model: CountModel, test: DataFrame, alphas: Sequence[float])
 
     Records whose label is no class count as wrong and have no loss.
     """
+    classes = model.classes
     factors = [SmoothedClassifier(model, alpha).log_factors for alpha in alphas]
     starts = [model.log_priors] * len(alphas)
-    scored = score_variants(model, labeled(test), factors, starts, in_logs=True).select(
-        "label", F.posexplode_outer("variants").alias("i", "log_scores")
+    scored = score_variants(model, labeled(test), factors, starts, model.add_up).select(
+        "label", F.posexplode_outer("_variants").alias("variant", "log_scores")
     )
-    true_score = F.get("log_scores", vectors.index_of(F.col("label"), model.labels))
-    outcomes = with_posteriors(scored, model.n_classes).select(
-        vectors.doubles(alphas)[F.col("i")].alias("alpha"),
-        is_right(smoothed_rule.winner("log_scores", model.labels)).alias("correct"),
-        (F.col("log_total") - true_score).alias("loss"),
+    outcomes = with_posteriors(scored, classes).select(
+        constants.doubles(alphas)[F.col("variant")].alias("alpha"),
+        is_right(smoothed_rule.winner(classes)).alias("correct"),
+        (F.col("log_total") - F.get("log_scores", classes.place_of())).alias("loss"),
     )
     grid = constant_table(test.sparkSession, [[float(alpha)] for alpha in alphas], "alpha double")
     return (
@@ -82,19 +96,19 @@ def pruning_sweep(model: CountModel, test: DataFrame, min_counts: Sequence[int])
     Priors and divisors stay those of the whole model.
     """
     likelihoods = ProductClassifier.from_model(model).factors
-    skipped = vectors.doubles([1.0] * model.n_classes)
+    skipped = constants.doubles([1.0] * len(model.classes))
     factors = [F.when(model.value_total >= n, likelihoods).otherwise(skipped) for n in min_counts]
     starts = [model.priors] * len(min_counts)
     outcomes = (
-        score_variants(model, labeled(test), factors, starts, in_logs=False)
-        .select("label", F.posexplode_outer("variants").alias("i", "scores"))
+        score_variants(model, labeled(test), factors, starts, model.multiply)
+        .select("label", F.posexplode_outer("_variants").alias("variant", "scores"))
         .select(
-            vectors.integers(min_counts)[F.col("i")].alias("min_count"),
-            is_right(product_rule.winner("scores", model.labels)).alias("correct"),
+            constants.integers(min_counts)[F.col("variant")].alias("min_count"),
+            is_right(product_rule.winner(model.classes)).alias("correct"),
         )
     )
     sizes = (
-        model.values.select("counts", F.explode(vectors.integers(min_counts)).alias("min_count"))
+        model.values.select("counts", F.explode(constants.integers(min_counts)).alias("min_count"))
         .where(model.value_total >= F.col("min_count"))
         .select("min_count", F.array_size(F.array_remove("counts", 0.0)).alias("size"))
     )
@@ -112,29 +126,28 @@ def attribute_ablation(model: CountModel, test: DataFrame) -> DataFrame:
     Leaving a position out also takes its cells out of every divisor. So the lookup is of counts,
     and each variant does its own dividing.
     """
-
-    def with_hit(rows: DataFrame, name: str, term: str) -> DataFrame:
-        scores = Fold.product(model.n_classes, term).over_array("priors", "entries", model.width)
-        hit = is_right(product_rule.winner("scores", model.labels)).cast("int")
-        return rows.withColumn("scores", unrolled.compiled_apart(scores)).withColumn(name, hit)
-
-    all_cells = model.cells
-    divisors = vectors.matrix(
+    classes, all_cells = model.classes, model.cells
+    other_cells = constants.matrix(
         [whole - part for whole, part in zip(all_cells, position.totals)]
         for position in model.positions.values()
     )
-    variants = F.arrays_zip(vectors.integers(model.positions).alias("pos"), divisors.alias("rest"))
-    constants = {"priors": vectors.doubles(model.priors), "cells": vectors.doubles(all_cells)}
-    seen = F.transform("counts", lambda n: F.when(n > 0, n))
-    gathered = model.lookup(seen).gather(labeled(test)).withColumns(constants)
-    whole = with_hit(gathered, "with_all", "{x} / cells[{k}]")
-    outcomes = with_hit(
-        whole.select("*", F.inline(variants)), "without", "if(pos = {i}, NULL, {x} / rest[{k}])"
-    ).select("pos", "with_all", "without")
-    none = [(pos, 0, 0) for pos in model.positions]
+    positions = constants.integers(model.positions)
+    hit = is_right(product_rule.winner(classes)).cast("int")
+    outcomes = (
+        model.lookup(classes.each("nullif(counts[k], 0D)"))
+        .gather(labeled(test).select("features", "label"))
+        .withColumn("priors", constants.doubles(model.priors))
+        .withColumn("cells", constants.doubles(all_cells))
+        .withColumn("scores", model.multiply("priors[k]", "entry[k] / cells[k]"))
+        .withColumn("with_all", hit)
+        .select("*", F.inline(F.arrays_zip(positions.alias("pos"), other_cells.alias("rest"))))
+        .withColumn("scores", model.multiply("priors[k]", "if(pos = i, NULL, entry[k] / rest[k])"))
+        .select("pos", "with_all", hit.alias("without"))
+    )
+    untested = [(pos, 0, 0) for pos in model.positions]
     n_right = F.sum("without")
     return (
-        outcomes.unionByName(constant_table(test.sparkSession, none, outcomes.schema.toDDL()))
+        outcomes.unionByName(constant_table(test.sparkSession, untested, outcomes.schema.toDDL()))
         .groupBy("pos")
         .agg(n_right.alias("n_right"), (n_right - F.sum("with_all")).alias("gain"))
     )
@@ -146,37 +159,38 @@ def forward_selection(classifier: SmoothedClassifier, test: DataFrame) -> DataFr
     The records' factors are looked up once. A step is then a single pass that tries every position
     not yet chosen. The search ends when none of them helps.
     """
-    model, size = classifier.model, classifier.model.n_classes
-    own = vectors.index_of(F.col("label"), model.labels).alias("own")
-    evidence = materialize(classifier.evidence(test.select("features", own)).drop("features"))
-    evidence = evidence.withColumn("priors", vectors.doubles(model.log_priors))
+    classes = classifier.classes
+    records = test.select("features", classes.place_of().alias("own"))
+    chosen, steps = set(), []
+    with cached(classifier.evidence(records).drop("features")) as evidence:
+        n_right = evidence.where(classes.best("_priors") == F.col("own")).count()
+        while best := _best_addition(classifier.model, evidence, chosen):
+            n_right += best.gain
+            chosen.add(best.pos)
+            steps.append((len(chosen), best.pos, n_right))
+    return constant_table(test.sparkSession, steps, "step int, pos int, n_right bigint")
+
+
+def _best_addition(model: CountModel, evidence: DataFrame, chosen: set[int]) -> Row | None:
+    """The ``pos`` whose addition has the largest ``gain`` in right answers, if any has one."""
+    classes = model.classes
 
     def hit(scores: str) -> Column:
-        return (unrolled.best_place(scores, size) == F.col("own")).cast("int")
-
-    (n_right,) = evidence.agg(F.sum(hit("priors"))).first()
-    so_far = Fold.sum(size, "{x} * chosen[{i}]").over_array("priors", "entries", model.width)
-    chosen = [0.0] * model.width
-    steps = []
-    while True:
-        best = (
-            evidence.withColumn("chosen", vectors.doubles(chosen))
-            .withColumn("scores", unrolled.compiled_apart(so_far))
-            .withColumn("before", hit("scores"))
-            .select("*", F.posexplode_outer("entries").alias("pos", "entry"))
-            .where("entry IS NOT NULL AND get(chosen, pos) = 0")
-            .withColumn("tried", F.expr(unrolled.each(size, "scores[{k}] + entry[{k}]")))
-            .groupBy("pos")
-            .agg(F.sum(hit("tried") - F.col("before")).alias("gain"))
-            .where("gain > 0")
-            .orderBy(F.desc("gain"), "pos")
-            .first()
-        )
-        if best is None:
-            return constant_table(test.sparkSession, steps, "step int, pos int, n_right bigint")
-        n_right += best.gain
-        chosen[best.pos] = 1.0
-        steps.append((len(steps) + 1, best.pos, n_right))
+        return (classes.best(scores) == F.col("own")).cast("int")
+
+    return (
+        evidence.withColumn("chosen", constants.integers(chosen))
+        .withColumn("so_far", model.add_up("_priors[k]", "if(array_contains(chosen, i), entry[k], 0)"))
+        .withColumn("before", hit("so_far"))
+        .select("*", F.posexplode_outer("_entries").alias("pos", "added"))
+        .where("added IS NOT NULL AND NOT array_contains(chosen, pos)")
+        .withColumn("tried", classes.each("so_far[k] + added[k]"))
+        .groupBy("pos")
+        .agg(F.sum(hit("tried") - F.col("before")).alias("gain"))
+        .where("gain > 0")
+        .orderBy(F.desc("gain"), "pos")
+        .first()
+    )
 
 
 def _hit_counts() -> list[Column]:

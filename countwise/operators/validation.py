@@ -6,8 +6,7 @@ However many models that takes, the records are read twice: once to count and on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import unrolled, vectors
-from countwise.functions.unrolled import Fold
+from countwise.functions import constants
 from countwise.operators import product_rule
 from countwise.operators.count_model import CountModel
 from countwise.operators.counting import count_table, labeled
@@ -19,7 +18,7 @@ from countwise.sources.scratch import materialize
 
 
 def cross_validate(records: DataFrame, fold: Column) -> DataFrame:
-    """The accuracy on each fold of the model trained on all other folds."""
+    """The accuracy on each non-null ``fold`` of the model trained on all other folds."""
     scoped = labeled(records).withColumn("scope", fold)
     return _accuracy_per_scope(scoped, other_scopes).withColumnRenamed("scope", "fold")
 
@@ -43,30 +42,39 @@ def leave_one_out(records: DataFrame) -> DataFrame:
     """
     records = labeled(records)
     model = CountModel.fit(records)
-    size, n_others = model.n_classes, sum(model.records) - 1
-    totals = {"_records": vectors.doubles(model.records), "_cells": vectors.doubles(model.cells)}
-    own = {"_own": vectors.index_of(F.col("label"), model.labels), "_own_cells": count_cells()}
-    priors = unrolled.each(size, f"try_divide(_records[{{k}}] - int(_own = {{k}}), {n_others}D)")
-    cells = unrolled.each(size, "_cells[{k}] - if(_own = {k}, _own_cells, 0)")
-    without = {"_priors": F.expr(priors), "_cells": F.expr(cells)}
-    prepared = records.withColumns(totals | own).withColumns(without).drop("_records")
-    fold = Fold.product(size, "nullif({x} - int(_own = {k}), 0D) / nullif(_cells[{k}], 0D)")
-    scored = model.lookup(F.col("counts")).fold(prepared, F.col("_priors"), fold, "scores")
-    prediction = product_rule.winner("scores", model.labels)
-    return scored.select(*records.columns, prediction.alias("prediction"))
+    classes, n_others = model.classes, sum(model.records) - 1
+    sizes = {
+        "_records": constants.doubles(model.records),
+        "_cells": constants.doubles(model.cells),
+        "_own_cells": count_cells(),
+        "_own": classes.place_of(),
+    }
+    prior = f"try_divide(_records[k] - int(_own = k), {n_others}D)"
+    count, cells = "(entry[k] - int(_own = k))", "(_cells[k] - if(_own = k, _own_cells, 0))"
+    return (
+        model.lookup(F.col("counts"))
+        .gather(records)
+        .withColumns(sizes)
+        .withColumn("scores", model.multiply(prior, f"if({count} > 0, {count} / {cells}, NULL)"))
+        .select(*records.columns, product_rule.winner(classes).alias("prediction"))
+    )
 
 
 def compare_group_models(train: DataFrame, test: DataFrame, group: str) -> DataFrame:
-    """Per group, how many test records its own model gets right, and how many the shared one."""
-    counts = materialize(count_table(train.withColumnRenamed(group, "scope"), by=["scope"]))
-    shared = ProductClassifier.from_model(CountModel.from_counts(counts))
+    """Per group, how many test records its own model gets right, and how many the shared one.
+
+    Null is one more group.
+    """
+    scope = F.struct(group).alias("scope")
+    counts = materialize(count_table(train, by=[group])).withColumn("scope", scope)
     own = ScopedClassifier.from_counts(counts)
+    shared = ProductClassifier.from_model(CountModel.from_parts(own.model.rows, own.model.classes))
     checked = shared.predict(labeled(test)).select(
-        F.col(group).alias("scope"), "features", "label", is_right().alias("shared_right")
+        scope, "features", "label", is_right().alias("shared_right")
     )
     return (
         own.predict(checked)
-        .groupBy(F.col("scope").alias(group))
+        .groupBy(F.col("scope")[group].alias(group))
         .agg(
             F.max("n_train").alias("n_train"),
             F.count("*").alias("n_test"),

@@ -22,7 +22,7 @@ def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report precision, recall and F1 for every label of the training or test set."""
     classifier = ProductClassifier.fit(training_records(spark, data_dir))
     predicted = classifier.predict(testing_records(spark, data_dir))
-    return evaluation.precision_recall(predicted, classifier.labels)
+    return evaluation.precision_recall(predicted, classifier.classes.labels)
 
 
 def accuracy_by_attribute_value(spark: SparkSession, data_dir: str) -> DataFrame:

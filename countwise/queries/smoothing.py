@@ -64,4 +64,4 @@ def estimate_class_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the class shares of the test set without looking at its labels."""
     classifier = SmoothedClassifier.fit(training_records(spark, data_dir))
     unlabeled = testing_records(spark, data_dir).select("features")
-    return calibration.estimate_class_shift(classifier, unlabeled, iterations=20)
+    return calibration.class_shift(classifier, unlabeled, iterations=20)
