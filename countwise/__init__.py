@@ -1,3 +1,18 @@
 """Count-based Bayesian classification of labeled records, as Spark DataFrame jobs."""
 
-__version__ = "0.1.0"
+from countwise.operators.product_rule import ProductClassifier
+from countwise.operators.records import parse_records, with_features
+from countwise.operators.smoothed_rule import SmoothedClassifier
+from countwise.plans.classification import load_classifier
+from countwise.plans.preparation import read_records
+from countwise.session import build_session
+
+__all__ = [
+    "ProductClassifier",
+    "SmoothedClassifier",
+    "build_session",
+    "load_classifier",
+    "parse_records",
+    "read_records",
+    "with_features",
+]

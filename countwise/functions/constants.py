@@ -28,6 +28,15 @@ def strings(texts: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({items}) AS array<string>)")
 
 
+def parameter(array: Column, beside: str) -> Column:
+    """A constant array that changes from pass to pass, for rows with the array column ``beside``.
+
+    Spark writes plain constants into the code that it generates, so each pass would be compiled
+    anew. Tied to a column, the numbers are data, and all passes share the same code.
+    """
+    return F.when(F.size(beside) >= 0, array)
+
+
 def _doubles_sql(numbers: Iterable[float]) -> str:
     items = ", ".join(f"'{float(number)!r}'" for number in numbers)
     return f"CAST(array({items}) AS array<double>)"

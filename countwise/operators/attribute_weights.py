@@ -31,31 +31,31 @@ class _Point(NamedTuple):
     gradient: np.ndarray
     hessian: np.ndarray
 
-    @property
-    def room(self) -> float:
-        """By convexity, no allowed weights lower the loss by more than this."""
-        corner = np.where(self.gradient > 0, LEAST_WEIGHT, MOST_WEIGHT)
-        return float(self.gradient @ (self.weights - corner))
+    def expected_gain(self, step: np.ndarray) -> float:
+        """How much a step lowers the loss, according to the derivatives."""
+        return -float(self.gradient @ step + step @ self.hessian @ step / 2)
 
 
 def learn_weights(
     classifier: SmoothedClassifier,
     records: DataFrame,
-    tolerance: float = 0.005,
-    most_passes: int = 50,
+    tolerance: float = 0.001,
+    most_passes: int = 100,
 ) -> dict[int, float]:
-    """A weight per position whose log loss on ``records`` is within ``tolerance`` of the least.
+    """The weight of each position that gives about the least log loss on ``records``.
 
-    The search starts from all ones and only ever moves to a lower loss.
+    The search starts from all ones and only ever moves to a lower loss. It ends when a full step
+    promises less than the share ``tolerance`` of the loss.
     """
     model = classifier.model
     known = records.select("features", model.classes.place_of().alias("own")).dropna(subset="own")
     with cached(classifier.evidence(known).drop("features")) as evidence:
         best, stride = _measure(model, evidence, np.ones(model.width)), 1.0
         for _ in range(most_passes):
-            if best.room <= tolerance * best.loss:
+            step = _newton_step(best)
+            if best.expected_gain(step) <= tolerance * best.loss:
                 break
-            trial = _measure(model, evidence, best.weights + stride * _newton_step(best))
+            trial = _measure(model, evidence, best.weights + stride * step)
             best, stride = (trial, 1.0) if trial.loss < best.loss else (best, stride / 2)
     return {pos: float(best.weights[pos]) for pos in model.positions}
 
@@ -72,9 +72,11 @@ def predict_weighted(
 
 def _weigh(model: CountModel, evidence: DataFrame, weights: Iterable[float]) -> DataFrame:
     """Add ``log_scores``, in which each attribute counts as much as its weight says."""
-    log_scores = model.add_up("_priors[k]", "entry[k] * get(_weights, i)")
-    weighted = evidence.withColumn("_weights", constants.doubles(weights))
-    return weighted.withColumn("log_scores", log_scores).drop("_weights")
+    return (
+        evidence.withColumn("_weights", constants.parameter(constants.doubles(weights), "_entries"))
+        .withColumn("log_scores", model.add_up("_priors[k]", "entry[k] * get(_weights, i)"))
+        .drop("_weights")
+    )
 
 
 def _measure(model: CountModel, evidence: DataFrame, weights: np.ndarray) -> _Point:

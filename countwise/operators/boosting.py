@@ -1,24 +1,18 @@
-"""Boosting smoothed count models with SAMME (Zhu, Zou, Rosset and Hastie, 2009).
-
-A record's weight follows from which of the models so far got it wrong. So the records are never
-rewritten: one pass scores them with all those models through a single lookup, and counts them,
-weighted, for the next.
-"""
+"""Boosting smoothed count models with SAMME (Zhu, Zou, Rosset and Hastie, 2009)."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countwise.functions import constants
 from countwise.functions.classes import TIE_TOLERANCE
-from countwise.layout import is_class_row
 from countwise.operators import smoothed_rule
-from countwise.operators.count_model import CountModel
-from countwise.operators.counting import count_table, labeled
+from countwise.operators.count_model import CountModel, find_classes
+from countwise.operators.counting import count_table, distinct_records, labeled
+from countwise.operators.evaluation import is_right
 from countwise.operators.smoothed_rule import SmoothedClassifier
-from countwise.operators.sweeps import score_variants
 from countwise.sources.scratch import materialize
 
 
@@ -36,56 +30,54 @@ class BoostedClassifier:
         Training ends early at a model that makes no mistake or is no better than guessing. That
         model is dropped, unless it is the first.
         """
-        members, votes, weight = [SmoothedClassifier.fit(records)], [], F.lit(1.0)
-        classes = members[0].classes
-        records = labeled(records).select("features", "label")
-        while True:
-            correct = F.col(_choice(len(votes))) == classes.place_of()
-            judged = _with_choices(members, records).withColumn("correct", correct)
-            counts = materialize(count_table(judged, by=["correct"], weight=weight))
-            totals = dict(counts.where(is_class_row()).groupBy("correct").sum("n").collect())
-            right, wrong = totals.get(True, 0.0), totals.get(False, 0.0)
+        rows = materialize(distinct_records(labeled(records), "features", "label"))
+        classes = find_classes(rows)
+        verdict = is_right(smoothed_rule.winner(classes)).alias("correct")
+        members, votes = [], []
+        for _ in range(n_models):
+            counts = classes.with_counts(count_table(rows, weight=F.col("weight")), "n")
+            member = SmoothedClassifier(CountModel.from_parts(counts, classes))
+            judged = materialize(member.log_scores(rows).select(*rows.columns, verdict))
+            weights = dict(judged.groupBy("correct").sum("weight").collect())
+            right, wrong = weights.get(True, 0.0), weights.get(False, 0.0)
             boost = (len(classes) - 1) * right / wrong if wrong else 0.0
             if boost <= 1 + TIE_TOLERANCE:
-                return cls(members[:-1] or members, votes or [1.0])
+                return cls(members or [member], votes or [1.0])
+            members.append(member)
             votes.append(math.log(boost))
-            if len(votes) >= n_models:
-                return cls(members, votes)
             rescale = (right + wrong) / (right + wrong * boost)
-            weight = weight * _change(correct, boost, rescale)
-            boosted = counts.withColumn("n", F.col("n") * _change(F.col("correct"), boost, rescale))
-            model = CountModel.from_parts(classes.with_counts(boosted, "n"), classes)
-            members.append(SmoothedClassifier(model))
+            change = F.when(F.col("correct"), rescale).otherwise(boost * rescale)
+            rows = judged.withColumn("weight", F.col("weight") * change).drop("correct")
+        return cls(members, votes)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction``, the class with the most votes."""
         classes = self.members[0].classes
-        ballots = [f"if({_choice(m)} = k, {votes!r}D, 0D)" for m, votes in enumerate(self.votes)]
-        log_votes = classes.each(f"ln({' + '.join(ballots)})")
-        counted = _with_choices(self.members, records).withColumn("_log_votes", log_votes)
-        prediction = smoothed_rule.winner(classes, "_log_votes")
-        return counted.select(*records.columns, prediction.alias("prediction"))
-
-
-def _with_choices(members: Sequence[SmoothedClassifier], records: DataFrame) -> DataFrame:
-    """Add one column per member, with the place of the class that it predicts."""
-    first, *others = members
-    rows, factors = first.model.values, [first.log_factors]
-    for number, member in enumerate(others):
-        name = f"log_factors_{number}"
-        theirs = member.model.values.select("pos", "value", member.log_factors.alias(name))
-        rows = rows.join(theirs.hint("merge"), ["pos", "value"])
-        factors.append(F.col(name))
-    model = replace(first.model, rows=materialize(rows)) if others else first.model
-    starts = [member.model.log_priors for member in members]
-    choices = {_choice(m): model.classes.best(f"_variants[{m}]") for m in range(len(members))}
-    return score_variants(model, records, factors, starts, model.add_up).withColumns(choices)
-
-
-def _choice(member: int) -> str:
-    return f"_choice_{member}"
-
-
-def _change(correct: Column, boost: float, rescale: float) -> Column:
-    """What a weight is multiplied by after a model, so that the mean weight stays one."""
-    return F.when(correct, rescale).otherwise(boost * rescale)
+        choices = {
+            f"_choice_{m}": classes.best(f"slice(_scores, {m * len(classes) + 1}, {len(classes)})")
+            for m in range(len(self.members))
+        }
+        ballots = [f"if({name} = k, {votes!r}D, 0D)" for name, votes in zip(choices, self.votes)]
+        return (
+            self._member_scores(records)
+            .withColumns(choices)
+            .withColumn("_log_votes", classes.each(f"ln({' + '.join(ballots)})"))
+            .withColumn("prediction", smoothed_rule.winner(classes, "_log_votes"))
+            .drop("_scores", "_log_votes", *choices)
+        )
+
+    def _member_scores(self, records: DataFrame) -> DataFrame:
+        """Add ``_scores``, the log scores of one member after the other, from a single lookup."""
+
+        def add(so_far: Column, entry: Column) -> Column:
+            return F.coalesce(F.zip_with(so_far, entry, lambda a, b: a + b), so_far)
+
+        first = self.members[0].model
+        rows, names = first.values, [f"member_{m}" for m in range(len(self.members))]
+        for name, member in zip(names, self.members):
+            factors = member.model.values.select("pos", "value", member.log_factors.alias(name))
+            rows = rows.join(factors.hint("merge"), ["pos", "value"])
+        lookup = replace(first, rows=materialize(rows)).lookup(F.concat(*names), len(names))
+        priors = constants.doubles(p for member in self.members for p in member.model.log_priors)
+        scores = F.aggregate("_entries", priors, add)
+        return lookup.gather(records).withColumn("_scores", scores).drop("_entries")

@@ -120,7 +120,7 @@ def estimate_shares(
     for _ in range(iterations):
         shift = constants.doubles(share / prior for share, prior in zip(shares, priors))
         (sums,) = (
-            trained.withColumn("shift", shift)
+            trained.withColumn("shift", constants.parameter(shift, "posteriors"))
             .withColumn("overall", classes.total("posteriors[k] * shift[k]"))
             .agg(classes.sums("posteriors[k] * shift[k] / overall"))
             .first()

@@ -22,7 +22,7 @@ from countwise.sources.scratch import materialize
 CELL_KEY = {"pos": "if(get(features, i) IS NULL, NULL, i)", "value": "get(features, i)"}
 
 # Spark fuses consecutive joins into one method. With many more the JVM would not compile it.
-JOINS_PER_STAGE = 8
+JOINS_PER_STAGE = 7
 
 
 class Load(NamedTuple):
@@ -97,7 +97,7 @@ class CellLookup:
         """Add ``_rest``: the entries at the ``doubtful`` positions, then those beyond the span."""
         if self.span == 0:
             return self._rest_by_shuffle(records, doubtful)
-        reasons = [f"get(features, {pos}) IS NOT NULL AND {_entry(pos)} IS NULL" for pos in doubtful]
+        reasons = [f"get(features, {i}) IS NOT NULL AND {_entry(i)} IS NULL" for i in doubtful]
         if self.span < self.width:
             reasons.append(f"(array_size(features) > {self.span}) IS TRUE")
         needs_shuffle, columns = F.expr(" OR ".join(reasons)), [_entry(pos) for pos in doubtful]

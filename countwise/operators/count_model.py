@@ -136,14 +136,14 @@ class CountModel:
         totals = constants.matrix(position.totals for position in self.positions.values())
         return F.map_from_arrays(constants.integers(self.positions), totals)
 
-    def lookup(self, entry: Column, variants: int = 1, **group_key: str) -> CellLookup:
+    def lookup(self, entry: Column, per_class: int = 1, **group_key: str) -> CellLookup:
         """A table from cells to ``entry``, an expression over the rows.
 
-        The entry holds one number per class for each of the ``variants``, so the table's size is
+        The entry holds at most ``per_class`` numbers for each class, so the table's size is
         known without a job. If the rows are kept apart by group, ``group_key`` has for each such
         column the formula that finds its value in a record.
         """
-        entry_bytes = NUMBER_BYTES * variants * len(self.classes)
+        entry_bytes = NUMBER_BYTES * per_class * len(self.classes)
         loads = {
             pos: Load(at.key_bytes + at.n_values * entry_bytes, sum(at.totals))
             for pos, at in self.positions.items()
@@ -152,13 +152,13 @@ class CountModel:
         rows = self.values.select(*key, entry.alias("entry"), self.value_total.alias("weight"))
         return CellLookup.build(rows, key, loads, self.span)
 
-    def multiply(self, start: str, factor: str = "entry[k]", variants: int = 1) -> Column:
+    def multiply(self, start: str, factor: str = "entry[k]") -> Column:
         """For each class, ``start`` times one ``factor`` per entry, in position order."""
-        return F.expr(formulas.fold(len(self.classes) * variants, self.span, "*", start, factor))
+        return F.expr(formulas.fold(len(self.classes), self.span, "*", start, factor))
 
-    def add_up(self, start: str, term: str = "entry[k]", variants: int = 1) -> Column:
+    def add_up(self, start: str, term: str = "entry[k]") -> Column:
         """For each class, ``start`` plus one ``term`` per entry, in position order."""
-        return F.expr(formulas.fold(len(self.classes) * variants, self.span, "+", start, term))
+        return F.expr(formulas.fold(len(self.classes), self.span, "+", start, term))
 
 
 def find_classes(rows: DataFrame) -> Classes:

@@ -148,8 +148,8 @@ def spanning_tree(positions: list[int], information: DataFrame) -> list[Link]:
     Spark sorts the candidate links. They are read only until the tree is whole, and only the tree
     is kept. Its root is the lowest position; positions that share no record with it get their own.
     """
-    weight = F.round("information", LINK_DECIMALS).alias("weight")
-    ranked = information.select("pos_a", "pos_b", weight).orderBy(F.desc("weight"), "pos_a", "pos_b")
+    weighed = information.select("pos_a", "pos_b", F.round("information", LINK_DECIMALS).alias("w"))
+    ranked = weighed.orderBy(F.desc("w"), "pos_a", "pos_b")
     component = {pos: {pos} for pos in positions}
     neighbours: dict[int, dict[int, float]] = {pos: {} for pos in positions}
     for a, b, bits in ranked.toLocalIterator():

@@ -9,7 +9,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions import constants
 from countwise.functions.classes import Classes
 from countwise.operators.count_model import CountModel, find_classes
 from countwise.operators.counting import distinct_records

@@ -125,7 +125,9 @@ def binned_counts(counts: DataFrame, cuts: DataFrame) -> DataFrame:
 def bin_columns(measurements: Sequence[str], cuts: DataFrame) -> list[Column]:
     """The bin of each measurement, which lets any classifier treat it as a category."""
     known = dict(collect_few(cuts.select("attribute", "cuts"), MOST_POSITIONS, "measurements"))
-    return [_bin(measurement(name), constants.doubles(known.get(name, ()))) for name in measurements]
+    return [
+        _bin(measurement(name), constants.doubles(known.get(name, ()))) for name in measurements
+    ]
 
 
 def _bin(value: Column, cuts: Column) -> Column:

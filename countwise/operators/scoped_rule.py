@@ -77,17 +77,21 @@ class ScopedClassifier:
         sizes = LookupTable.measure(totals, ["scope"], size, weight=n_records)
         pooled = model.values.withColumn("pooled", _pooled(classes, pooling, "pos", "value"))
         likelihoods = product_rule.likelihoods(F.col("pooled"), F.col("size.cells"))
-        factors = replace(model, rows=sizes.attach(pooled, "size")).lookup(likelihoods, scope="scope")
-        return cls(model, sizes, factors)
+        with_sizes = replace(model, rows=sizes.attach(pooled, "size"))
+        return cls(model, sizes, with_sizes.lookup(likelihoods, scope="scope"))
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction``, and ``n_train``, the number of records that its model was made of."""
         classes = self.model.classes
         n_train = F.coalesce(classes.total("_size.records[k]"), F.lit(0)).cast("long")
-        sized = self.sizes.attach(records, "_size").withColumn("n_train", n_train)
-        with_priors = sized.withColumn("_priors", classes.each("try_divide(_size.records[k], n_train)"))
+        with_priors = (
+            self.sizes.attach(records, "_size")
+            .withColumn("n_train", n_train)
+            .withColumn("_priors", classes.each("try_divide(_size.records[k], n_train)"))
+            .drop("_size")
+        )
         return (
-            self.factors.gather(with_priors.drop("_size"))
+            self.factors.gather(with_priors)
             .withColumn("scores", self.model.multiply("_priors[k]"))
             .withColumn("prediction", product_rule.winner(classes))
             .drop("_entries", "_priors", "scores")

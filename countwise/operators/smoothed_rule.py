@@ -84,8 +84,8 @@ class SmoothedClassifier:
 
     def evidence(self, records: DataFrame) -> DataFrame:
         """Add the log ``_priors``, and as ``_entries`` the log factors of each attribute."""
-        gathered = self.model.lookup(self.log_factors).gather(records)
-        return gathered.withColumn("_priors", constants.doubles(self.model.log_priors))
+        priors = constants.parameter(constants.doubles(self.model.log_priors), "_entries")
+        return self.model.lookup(self.log_factors).gather(records).withColumn("_priors", priors)
 
     def log_scores(self, records: DataFrame) -> DataFrame:
         """Add ``log_scores``, one for each class."""

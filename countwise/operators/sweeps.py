@@ -4,12 +4,12 @@ No variant is trained on its own. All derive from one set of counts, and all are
 pass over the test records. A variant has a row in the result even if there is no test record.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from countwise.functions import constants, formulas
+from countwise.functions import constants
 from countwise.operators import product_rule, smoothed_rule
 from countwise.operators.count_model import CountModel
 from countwise.operators.counting import labeled
@@ -20,30 +20,6 @@ from countwise.sources.scratch import cached
 from countwise.sources.tables import constant_table
 
 
-def score_variants(
-    model: CountModel,
-    records: DataFrame,
-    factors: Sequence[Column],
-    starts: Sequence[Sequence[float]],
-    combine: Callable[..., Column],
-) -> DataFrame:
-    """Add ``_variants``, an array with the scores of each variant of a model, from one lookup.
-
-    A variant has its ``factors``, an expression over the model's rows, and its starting scores.
-    ``combine`` is the model's ``multiply`` or ``add_up``.
-    """
-    size, n_variants = len(model.classes), len(factors)
-    apart = formulas.each(n_variants, f"slice(_side_by_side, k * {size} + 1, {size})")
-    return (
-        model.lookup(F.concat(*factors), n_variants)
-        .gather(records)
-        .withColumn("_starts", constants.doubles(n for start in starts for n in start))
-        .withColumn("_side_by_side", combine("_starts[k]", variants=n_variants))
-        .withColumn("_variants", F.expr(apart))
-        .drop("_entries", "_starts", "_side_by_side")
-    )
-
-
 def compare_rules(model: CountModel, test: DataFrame) -> DataFrame:
     """Test records per label and per outcome under the plain and under the smoothed rule."""
     classes = model.classes
@@ -73,12 +49,16 @@ def smoothing_sweep(model: CountModel, test: DataFrame, alphas: Sequence[float])
     """
     classes = model.classes
     factors = [SmoothedClassifier(model, alpha).log_factors for alpha in alphas]
-    starts = [model.log_priors] * len(alphas)
-    scored = score_variants(model, labeled(test), factors, starts, model.add_up).select(
-        "label", F.posexplode_outer("_variants").alias("variant", "log_scores")
+    each_alpha = F.posexplode(constants.doubles(alphas)).alias("variant", "alpha")
+    scored = (
+        model.lookup(F.concat(*factors), len(factors))
+        .gather(labeled(test))
+        .select("label", "_entries", each_alpha)
+        .withColumn("priors", constants.doubles(model.log_priors))
+        .withColumn("log_scores", model.add_up("priors[k]", f"entry[variant * {len(classes)} + k]"))
     )
     outcomes = with_posteriors(scored, classes).select(
-        constants.doubles(alphas)[F.col("variant")].alias("alpha"),
+        "alpha",
         is_right(smoothed_rule.winner(classes)).alias("correct"),
         (F.col("log_total") - F.get("log_scores", classes.place_of())).alias("loss"),
     )
@@ -95,20 +75,19 @@ def pruning_sweep(model: CountModel, test: DataFrame, min_counts: Sequence[int])
 
     Priors and divisors stay those of the whole model.
     """
-    likelihoods = ProductClassifier.from_model(model).factors
-    skipped = constants.doubles([1.0] * len(model.classes))
-    factors = [F.when(model.value_total >= n, likelihoods).otherwise(skipped) for n in min_counts]
-    starts = [model.priors] * len(min_counts)
+    with_total = F.array_append(ProductClassifier.from_model(model).factors, model.value_total)
+    factor = f"if(entry[{len(model.classes)}] >= min_count, entry[k], NULL)"
+    each_minimum = F.explode(constants.integers(min_counts)).alias("min_count")
     outcomes = (
-        score_variants(model, labeled(test), factors, starts, model.multiply)
-        .select("label", F.posexplode_outer("_variants").alias("variant", "scores"))
-        .select(
-            constants.integers(min_counts)[F.col("variant")].alias("min_count"),
-            is_right(product_rule.winner(model.classes)).alias("correct"),
-        )
+        model.lookup(with_total, per_class=2)
+        .gather(labeled(test))
+        .select("label", "_entries", each_minimum)
+        .withColumn("priors", constants.doubles(model.priors))
+        .withColumn("scores", model.multiply("priors[k]", factor))
+        .select("min_count", is_right(product_rule.winner(model.classes)).alias("correct"))
     )
     sizes = (
-        model.values.select("counts", F.explode(constants.integers(min_counts)).alias("min_count"))
+        model.values.select("counts", each_minimum)
         .where(model.value_total >= F.col("min_count"))
         .select("min_count", F.array_size(F.array_remove("counts", 0.0)).alias("size"))
     )
@@ -173,17 +152,17 @@ def forward_selection(classifier: SmoothedClassifier, test: DataFrame) -> DataFr
 
 def _best_addition(model: CountModel, evidence: DataFrame, chosen: set[int]) -> Row | None:
     """The ``pos`` whose addition has the largest ``gain`` in right answers, if any has one."""
-    classes = model.classes
+    classes, used = model.classes, constants.doubles(pos in chosen for pos in range(model.width))
 
     def hit(scores: str) -> Column:
         return (classes.best(scores) == F.col("own")).cast("int")
 
     return (
-        evidence.withColumn("chosen", constants.integers(chosen))
-        .withColumn("so_far", model.add_up("_priors[k]", "if(array_contains(chosen, i), entry[k], 0)"))
+        evidence.withColumn("used", constants.parameter(used, "_entries"))
+        .withColumn("so_far", model.add_up("_priors[k]", "entry[k] * get(used, i)"))
         .withColumn("before", hit("so_far"))
         .select("*", F.posexplode_outer("_entries").alias("pos", "added"))
-        .where("added IS NOT NULL AND NOT array_contains(chosen, pos)")
+        .where("added IS NOT NULL AND get(used, pos) = 0")
         .withColumn("tried", classes.each("so_far[k] + added[k]"))
         .groupBy("pos")
         .agg(F.sum(hit("tried") - F.col("before")).alias("gain"))

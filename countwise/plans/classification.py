@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.functions import fields
+from countwise.functions.fields import TAB
 from countwise.operators.consistency import label_consistency
 from countwise.operators.evaluation import mark_correct, tally
 from countwise.operators.product_rule import ProductClassifier
@@ -18,7 +18,6 @@ from countwise.plans.preparation import read_records
 from countwise.sources.files import Paths, as_list
 from countwise.sources.lines import read_lines, write_lines
 from countwise.sources.model_files import load_model
-from countwise.sources.scratch import materialize
 from countwise.sources.tables import spread, write_table
 
 
@@ -28,19 +27,26 @@ def load_classifier(spark: SparkSession, model: str) -> ProductClassifier:
 
 
 def classify(spark: SparkSession, source: Paths, model: str, output: str) -> DataFrame:
-    """Classify labeled records with a stored model, and write a verdict line for each."""
+    """Classify labeled records with a stored model, and write a verdict line for each.
+
+    Verdict lines hold neither ids nor predictions, so using the result scores the records again.
+    """
+    verdicts = mark_correct(load_classifier(spark, model).predict(read_records(spark, source)))
+    _write_records(verdicts, "features", "correct", output)
+    return verdicts.select("line_id", "label", "prediction", "correct")
+
+
+def relabel(spark: SparkSession, source: Paths, model: str, output: str) -> DataFrame:
+    """Write each record with a stored model's prediction in place of its label.
+
+    That is the form in which :func:`audit` and other systems take predictions. A record for which
+    no class scores above zero has no prediction, and so no line.
+    """
     predicted = load_classifier(spark, model).predict(read_records(spark, source))
-    verdicts = materialize(
-        mark_correct(predicted).select(
-            "line_id",
-            "label",
-            "prediction",
-            "correct",
-            fields.join(F.col("features"), fields.texts("correct")).alias("line"),
-        )
-    )
-    write_lines(verdicts, output)
-    return verdicts.drop("line")
+    # Exploded, because Spark would move a filter below the scoring and compute the scores twice.
+    if_any = F.explode(F.array_compact(F.array("prediction"))).alias("prediction")
+    _write_records(predicted.select("features", if_any), "features", "prediction", output)
+    return parse_vectors(read_lines(spark, output)).select("attributes", "label")
 
 
 def label_table(
@@ -57,16 +63,15 @@ def label_table(
 
 def tally_verdicts(spark: SparkSession, source: Paths, output: str) -> DataFrame:
     """Count verdict lines by their last field, exactly as it is spelt."""
-    verdicts = parse_vectors(read_lines(spark, source)).withColumnRenamed("label", "verdict")
-    line = fields.join(fields.texts("verdict", "n"))
-    write_lines(tally(verdicts, "verdict").select(line.alias("line")), output)
+    _write_records(tally(parse_vectors(read_lines(spark, source)), "label"), "label", "n", output)
     return read_tally(spark, output)
 
 
 def read_tally(spark: SparkSession, path: str) -> DataFrame:
     """``verdict`` and ``n`` from a stored tally."""
-    stored = parse_vectors(read_lines(spark, path))
-    return stored.select(F.col("attributes"), F.col("label").cast("long")).toDF("verdict", "n")
+    return parse_vectors(read_lines(spark, path)).selectExpr(
+        "attributes AS verdict", "bigint(label) AS n"
+    )
 
 
 def verify(spark: SparkSession, source: Paths, output: str) -> DataFrame:
@@ -75,13 +80,19 @@ def verify(spark: SparkSession, source: Paths, output: str) -> DataFrame:
     Given true and predicted records together, this checks another system's predictions.
     """
     verdicts = label_consistency(parse_vectors(read_lines(spark, source)))
-    line = F.concat_ws(fields.TAB, fields.texts("attributes", "consistent"))
-    write_lines(verdicts.select(line.alias("line")), output)
-    stored = parse_vectors(read_lines(spark, output))
-    return stored.select("attributes", F.col("label").cast("boolean").alias("consistent"))
+    _write_records(verdicts, "attributes", "consistent", output)
+    return parse_vectors(read_lines(spark, output)).selectExpr(
+        "attributes", "boolean(label) AS consistent"
+    )
 
 
 def audit(spark: SparkSession, truth: Paths, predicted: Paths, output: str) -> DataFrame:
     """Verify predicted against true records, writing the ``verdicts`` and their ``tally``."""
     verify(spark, as_list(truth) + as_list(predicted), f"{output}/verdicts")
     return tally_verdicts(spark, f"{output}/verdicts", f"{output}/tally")
+
+
+def _write_records(rows: DataFrame, leading: str, last: str, output: str) -> None:
+    """The ``leading`` text or array was cut from lines, so it needs no check for line breaks."""
+    line = F.concat_ws(TAB, leading, F.col(last).cast("string"))
+    write_lines(rows.select(line.alias("line")), output)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from countwise.layout import COUNT_SCHEMA, ENTRY_KEY, PROBABILITY_SCHEMA
 from countwise.operators.corrections import count_changes
 from countwise.operators.counting import compare_counts, count_table
-from countwise.operators.probabilities import probability_table
+from countwise.operators.probabilities import fit_probabilities, probability_table
 from countwise.operators.product_rule import ProductClassifier
-from countwise.plans.preparation import read_records
+from countwise.plans.preparation import read_numbered_records, read_records
 from countwise.sources import files, model_files
 from countwise.sources.files import Paths
 from countwise.sources.scratch import materialize
@@ -63,7 +63,8 @@ def merge_delivery(
         .when(F.col("n_after") != F.col("n_before"), "updated")
         .otherwise("unchanged")
     )
-    return compare_counts(stored.read(version - 1), stored.read(version)).withColumn("status", status)
+    compared = compare_counts(stored.read(version - 1), stored.read(version))
+    return compared.withColumn("status", status)
 
 
 def apply_fixes(spark: SparkSession, source: Paths, fixes: Paths, table: str) -> DataFrame:
@@ -71,9 +72,10 @@ def apply_fixes(spark: SparkSession, source: Paths, fixes: Paths, table: str) ->
 
     The first run stores the counts without fixes. Every run works out what the log makes of those
     and writes the keys that differ from the table, so the log may grow, and a fix may overrule one
-    applied earlier. Returns the keys whose count the fixes change.
+    applied earlier. The ``source`` is a Parquet table of lines. Returns the keys whose count the
+    fixes change.
     """
-    stored, records = open_counts(spark, table), read_records(spark, source)
+    stored, records = open_counts(spark, table), read_numbered_records(spark, source)
     stored.replace(count_table(records), ORIGINAL)
     original = stored.read(stored.version_of(ORIGINAL))
     changes = count_changes(records, spark.read.schema(FIX_SCHEMA).parquet(*files.as_list(fixes)))
@@ -84,20 +86,28 @@ def apply_fixes(spark: SparkSession, source: Paths, fixes: Paths, table: str) ->
     return compare_counts(original, stored.read()).where(differs)
 
 
+def export_model(spark: SparkSession, table: str, model: str) -> DataFrame:
+    """Save the model that the newest version of a versioned count table gives."""
+    counts = materialize(open_counts(spark, table).read())
+    return model_files.save_model(probability_table(counts), model)
+
+
 def retrain_and_rescore(
     spark: SparkSession, model: str, train: Paths, test: Paths, output: str
 ) -> DataFrame:
     """Publish a freshly trained model, and update only the stored predictions that it changes.
 
     The first run starts the tables ``models`` and ``predictions`` from the stored ``model``.
-    Earlier versions of both stay readable. Returns the old and new prediction of each change.
+    Earlier versions of both stay readable. ``test`` is a Parquet table of lines. Returns the old
+    and the new prediction of each change.
     """
     models = open_models(spark, f"{output}/models")
     predictions = open_predictions(spark, f"{output}/predictions")
 
     def predict(tag: str) -> DataFrame:
         classifier = ProductClassifier.from_probabilities(models.read(models.version_of(tag)))
-        return classifier.predict(read_records(spark, test)).select("line_id", "prediction")
+        predicted = classifier.predict(read_numbered_records(spark, test))
+        return predicted.select("line_id", "prediction")
 
     def changed(before: DataFrame, after: DataFrame) -> DataFrame:
         both = before.toDF("line_id", "old_prediction").join(after, "line_id")
@@ -109,7 +119,7 @@ def retrain_and_rescore(
         predictions.replace(predict(ORIGINAL), ORIGINAL)
     tag = files.fingerprint(spark, train)
     if predictions.version_of(tag) is None:
-        models.replace(probability_table(materialize(count_table(read_records(spark, train)))), tag)
+        models.replace(fit_probabilities(read_records(spark, train)), tag)
         predictions.upsert(changed(predictions.read(), predict(tag)), tag)
     version = predictions.version_of(tag)
     changes = changed(predictions.read(version - 1), predictions.read(version))

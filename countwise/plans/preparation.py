@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from countwise.functions.fields import TAB
 from countwise.operators.records import OK, cut_label, parse_records, triage_lines
 from countwise.sources.files import Paths
-from countwise.sources.lines import read_lines, write_lines
+from countwise.sources.lines import read_line_table, read_lines, write_lines
 from countwise.sources.tables import spread, write_table
 
 
@@ -19,6 +19,11 @@ def read_records(spark: SparkSession, source: Paths, separator: str = TAB) -> Da
     return parse_records(spread(read_lines(spark, source)), separator)
 
 
+def read_numbered_records(spark: SparkSession, source: Paths) -> DataFrame:
+    """The records in Parquet tables of lines, whose ``line_id`` is the same in every run."""
+    return parse_records(spread(read_line_table(spark, source)))
+
+
 def convert_commas(spark: SparkSession, source: Paths, output: str) -> DataFrame:
     """Rewrite comma-separated lines with a tab before the label, sorted by their attributes."""
     parts = cut_label(read_lines(spark, source))

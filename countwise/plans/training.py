@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from countwise.functions.fields import TAB
 from countwise.layout import is_class_row
 from countwise.operators import counting
-from countwise.operators.probabilities import probability_table, rate_table
+from countwise.operators.probabilities import fit_probabilities, probability_table, rate_table
 from countwise.operators.records import cells, parse_records
 from countwise.operators.smoothed_rule import SmoothedClassifier
 from countwise.plans.preparation import read_records
@@ -63,10 +63,10 @@ def train(
     tab do not allow.
     """
     if text:
-        counts = count_records(spark, source, model, separator)
+        table = probability_table(count_records(spark, source, model, separator))
     else:
-        counts = materialize(counting.count_table(read_records(spark, source, separator)))
-    return model_files.save_model(probability_table(counts), model, text)
+        table = fit_probabilities(read_records(spark, source, separator))
+    return model_files.save_model(table, model, text)
 
 
 def train_smoothed(

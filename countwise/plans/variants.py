@@ -14,10 +14,12 @@ from countwise.operators.logistic import LogisticClassifier
 from countwise.operators.sketches import CountSketch
 from countwise.operators.smoothed_rule import SmoothedClassifier
 from countwise.operators.word_models import WordClassifier, hash_words
-from countwise.sources.model_files import save_model
+from countwise.sources.model_files import load_model, save_model
 from countwise.sources.scratch import materialize
-from countwise.sources.tables import constant_table, write_table
+from countwise.sources.tables import collect_few, constant_table, write_table
 
+TREE_SCHEMA = "pos int, parent int, weight double"
+WEIGHT_SCHEMA = "pos int, weight double"
 HASHING_SCHEMA = "n_buckets int, alpha double"
 SKETCH_SHAPE_SCHEMA = "depth int, width int"
 COUNTER_SCHEMA = "layer int, slot bigint, n bigint"
@@ -26,8 +28,7 @@ COUNTER_SCHEMA = "layer int, slot bigint, n bigint"
 def train_tree(records: DataFrame, model: str) -> TreeClassifier:
     """Fit the tree-augmented model, and store its ``tree``: each position's parent and weight."""
     classifier = TreeClassifier.fit(records)
-    tree = constant_table(records.sparkSession, classifier.tree, "pos int, parent int, weight double")
-    write_table(tree, f"{model}/tree")
+    write_table(constant_table(records.sparkSession, classifier.tree, TREE_SCHEMA), f"{model}/tree")
     return classifier
 
 
@@ -36,10 +37,19 @@ def train_weighted(records: DataFrame, model: str) -> DataFrame:
     classifier = SmoothedClassifier.fit(records)
     weights = attribute_weights.learn_weights(classifier, records)
     save_model(classifier.probability_table(), model, text=False)
-    table = constant_table(records.sparkSession, weights.items(), "pos int, weight double")
+    table = constant_table(records.sparkSession, weights.items(), WEIGHT_SCHEMA)
     return write_table(table, f"{model}/weights")
 
 
+def classify_weighted(records: DataFrame, model: str) -> DataFrame:
+    """Predict records with the model and the weights that :func:`train_weighted` saved."""
+    spark = records.sparkSession
+    classifier = SmoothedClassifier(CountModel.from_counts(load_model(spark, model)))
+    stored = spark.read.schema(WEIGHT_SCHEMA).parquet(f"{model}/weights")
+    weights = dict(collect_few(stored, classifier.model.width, "weights"))
+    return attribute_weights.predict_weighted(classifier, weights, records)
+
+
 def find_clusters(records: DataFrame, model: str, n_clusters: int) -> DataFrame:
     """Save the shares and likelihoods of hidden classes, and give each record its own."""
     clusters = hidden_labels.fit_latent_classes(records, n_clusters)
@@ -47,12 +57,17 @@ def find_clusters(records: DataFrame, model: str, n_clusters: int) -> DataFrame:
     return hidden_labels.assign_clusters(clusters, records)
 
 
+def save_cuts(counts: DataFrame, model: str, n_bins: int) -> DataFrame:
+    """Store the ``cuts`` that part counted measurements into equally filled bins."""
+    return write_table(numeric.quantile_cuts(counts, n_bins), f"{model}/cuts")
+
+
 def bin_measurements(
     table: DataFrame, measurements: Sequence[str], model: str, n_bins: int
 ) -> DataFrame:
     """Store the ``cuts`` of equally filled bins, and the ``counts`` per bin and label."""
     counts = materialize(numeric.measurement_counts(table, measurements))
-    cuts = write_table(numeric.quantile_cuts(counts, n_bins), f"{model}/cuts")
+    cuts = save_cuts(counts, model, n_bins)
     return write_table(numeric.binned_counts(counts, cuts), f"{model}/counts")
 
 

@@ -4,3 +4,52 @@ Each takes a session and the folder, and returns a DataFrame. Those that store s
 new folder under ``spark.checkpoint.dir``. Beside each module, a ``*_sql`` module states the same
 results in DuckDB's SQL, wherever SQL can state them; the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from countwise.queries import (
+    classification,
+    evaluation,
+    maintenance,
+    preparation,
+    smoothing,
+    streams,
+    training,
+    variants,
+    words,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+MODULES = (
+    preparation,
+    training,
+    classification,
+    evaluation,
+    smoothing,
+    words,
+    variants,
+    maintenance,
+    streams,
+)
+
+
+def catalog() -> dict[str, Query]:
+    """Every query, by its name."""
+    return {
+        name: query
+        for module in MODULES
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__
+    }
+
+
+def find(name: str) -> Query:
+    """The query of that name."""
+    known = catalog()
+    if name not in known:
+        raise ValueError(f"there is no query {name!r}; choose from {', '.join(sorted(known))}")
+    return known[name]

@@ -17,7 +17,7 @@ _TALLY = "SELECT correct, count(*) AS n FROM predictions GROUP BY correct"
 _VERDICTS = "SELECT line_id, label, prediction, correct FROM predictions"
 _MARKED_DOCUMENTS = """(
     SELECT doc_id, lang AS label,
-           [contains(text, word)::VARCHAR FOR word IN [' the ', ' der ', ' le ', ' los ']] AS features
+           [contains(text, w)::VARCHAR FOR w IN [' the ', ' der ', ' le ', ' los ']] AS features
     FROM documents WHERE lang IS NOT NULL
 )"""
 
@@ -62,9 +62,18 @@ TALLY_VERDICTS = f"SELECT label AS verdict, count(*) AS n FROM {parsed('verdict_
 
 VERIFY_OUTSIDE_PREDICTIONS = statement(
     "pooled AS (SELECT line FROM test_lines UNION ALL SELECT line FROM predicted_lines)",
-    f"SELECT attributes, count(DISTINCT label) = 1 AS consistent FROM {parsed('pooled')} GROUP BY 1",
+    f"""SELECT attributes, count(DISTINCT label) = 1 AS consistent
+    FROM {parsed("pooled")} GROUP BY attributes""",
 )
 
 AUDIT_OUTSIDE_PREDICTIONS = f"""
 SELECT consistent, count(*) AS n FROM ({VERIFY_OUTSIDE_PREDICTIONS}) GROUP BY consistent
 """
+
+AUDIT_STORED_MODEL = statement(
+    TEST,
+    STORED_RULE,
+    "pooled AS (SELECT attributes, unnest([label, prediction]) AS label FROM predictions)",
+    "vectors AS (SELECT count(DISTINCT label) = 1 AS consistent FROM pooled GROUP BY attributes)",
+    "SELECT consistent, count(*) AS n FROM vectors GROUP BY consistent",
+)

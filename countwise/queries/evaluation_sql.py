@@ -74,7 +74,9 @@ ACCURACY_BY_ATTRIBUTE_VALUE = statement(
 
 CROSS_VALIDATE = statement(
     records(
-        "train", f"{_copies(_TRAIN_RECORDS, 'unnest(range(5))')} WHERE variant <> {_FOLD}", "variant"
+        "train",
+        f"{_copies(_TRAIN_RECORDS, 'unnest(range(5))')} WHERE variant <> {_FOLD}",
+        "variant",
     ),
     records("test", _TRAIN_RECORDS, _FOLD),
     PLAIN_RULE,
@@ -110,7 +112,9 @@ LEAVE_ONE_OUT_PREDICTIONS = statement(
 
 MONTHLY_BACKTEST = statement(
     f"dated AS (FROM {_TRAIN_RECORDS} WHERE recorded_at IS NOT NULL)",
-    records("train", _copies("dated", "unnest([1, 2, 3])"), f"({_MONTH} + to_months(variant))::DATE"),
+    records(
+        "train", _copies("dated", "unnest([1, 2, 3])"), f"({_MONTH} + to_months(variant))::DATE"
+    ),
     records("test", "dated", _MONTH),
     PLAIN_RULE,
     _PER_SCOPE,
@@ -136,7 +140,8 @@ ATTRIBUTE_ABLATION = statement(
         SELECT scope AS pos, count(*) FILTER (correct) AS n_right
         FROM (SELECT DISTINCT scope FROM classes) LEFT JOIN predictions USING (scope) GROUP BY 1
     )""",
-    "SELECT *, n_right - (SELECT n_right FROM hits WHERE pos = -1) AS gain FROM hits WHERE pos >= 0",
+    """SELECT *, n_right - (SELECT n_right FROM hits WHERE pos = -1) AS gain
+    FROM hits WHERE pos >= 0""",
 )
 
 PRUNING_SWEEP = statement(

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countwise.operators.counting import count_table
-from countwise.operators.probabilities import compare_probabilities, probability_table
+from countwise.operators.probabilities import compare_probabilities, fit_probabilities
 from countwise.plans import maintenance
 from countwise.queries.inputs import path, training_records
 from countwise.sources.model_files import load_model
-from countwise.sources.scratch import fresh_folder, materialize
+from countwise.sources.scratch import fresh_folder
 
 
 def compare_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the probability file in use beside a freshly trained one, entry by entry."""
-    fresh = probability_table(materialize(count_table(training_records(spark, data_dir))))
+    fresh = fit_probabilities(training_records(spark, data_dir))
     return compare_probabilities(load_model(spark, path(data_dir, "model_lines")), fresh)
 
 

@@ -8,6 +8,7 @@ from countwise.operators.smoothed_rule import SmoothedClassifier
 from countwise.queries.inputs import testing_records, training_records
 
 ALPHAS = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0)
+SHIFT_ITERATIONS = 20
 
 
 def smoothed_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +65,12 @@ def estimate_class_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the class shares of the test set without looking at its labels."""
     classifier = SmoothedClassifier.fit(training_records(spark, data_dir))
     unlabeled = testing_records(spark, data_dir).select("features")
-    return calibration.class_shift(classifier, unlabeled, iterations=20)
+    return calibration.class_shift(classifier, unlabeled, SHIFT_ITERATIONS)
+
+
+def shift_corrected_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the test set with its own estimated class shares as the priors."""
+    classifier = SmoothedClassifier.fit(training_records(spark, data_dir))
+    unlabeled = testing_records(spark, data_dir).select("line_id", "features")
+    shares = calibration.estimate_shares(classifier, unlabeled, SHIFT_ITERATIONS)
+    return calibration.predict_with_shares(classifier, shares, unlabeled).drop("features")

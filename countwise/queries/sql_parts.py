@@ -130,7 +130,8 @@ def smoothed(alpha: str = "1") -> str:
 
 LOG_TERMS = """SELECT rid, c.label AS candidate, ln(prior) AS term
     FROM test JOIN classes c USING (scope)
-    UNION ALL SELECT rid, s.label, ln(p) FROM test_cells JOIN smoothed s USING (scope, pos, value)"""
+    UNION ALL
+    SELECT rid, s.label, ln(p) FROM test_cells JOIN smoothed s USING (scope, pos, value)"""
 
 
 def posteriors(terms: str = LOG_TERMS, tolerance: str = "1e-9") -> str:

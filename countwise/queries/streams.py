@@ -40,7 +40,8 @@ def stream_daily_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_verify_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the streams of test lines and of another system's predictions."""
-    truth, predicted = (Arrivals(path(data_dir, name)) for name in ("test_lines", "predicted_lines"))
+    truth = Arrivals(path(data_dir, "test_lines"))
+    predicted = Arrivals(path(data_dir, "predicted_lines"))
     output = fresh_folder(spark, "reconciled")
     verification.start_verifying(spark, truth, predicted, output).awaitTermination()
     return verification.verdicts(spark, output).read()

@@ -49,7 +49,8 @@ STREAM_DAILY_TALLY = statement(
 
 STREAM_VERIFY_PREDICTIONS = statement(
     """pooled AS (
-        SELECT line, true AS is_true FROM test_lines UNION ALL SELECT line, false FROM predicted_lines
+        SELECT line, true AS is_true FROM test_lines
+        UNION ALL SELECT line, false FROM predicted_lines
     )""",
     f"""SELECT attributes, count(*) FILTER (is_true) AS n_true,
            count(*) FILTER (NOT is_true) AS n_predicted, count(DISTINCT label) = 1 AS consistent

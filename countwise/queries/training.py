@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from countwise.layout import is_class_row
 from countwise.operators import association, sketches
 from countwise.operators.count_model import CountModel
-from countwise.operators.counting import count_table
-from countwise.operators.probabilities import probability_table
+from countwise.operators.probabilities import fit_probabilities
 from countwise.operators.records import with_features
 from countwise.plans import training, variants
 from countwise.queries import inputs
-from countwise.sources.scratch import fresh_folder, materialize
+from countwise.sources.scratch import fresh_folder
 
 
 def count_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def train_from_comma_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_from_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the plain model from six typed columns of the labeled respondents."""
     records = with_features(inputs.scan(spark, data_dir, "respondents"), inputs.CATEGORIES_AND_AGE)
-    return probability_table(materialize(count_table(records)))
+    return fit_probabilities(records)
 
 
 def train_smoothed_model(spark: SparkSession, data_dir: str) -> DataFrame:

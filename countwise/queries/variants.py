@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from countwise.operators.boosting import BoostedClassifier
 from countwise.operators.dependence_models import OneDependenceClassifier
 from countwise.operators.hidden_labels import fit_semi_supervised
-from countwise.operators.numeric import MixedClassifier
+from countwise.operators.numeric import MixedClassifier, bin_columns, measurement_counts
 from countwise.operators.records import with_features
+from countwise.operators.smoothed_rule import SmoothedClassifier
 from countwise.plans import variants
 from countwise.queries import inputs
 from countwise.queries.inputs import testing_records, training_records
@@ -22,6 +23,19 @@ def mixed_numeric_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("respondent_id", "prediction", "posterior")
 
 
+def binned_numeric_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the unlabeled respondents with the decile of each measurement as a category.
+
+    Unlike a normal density, deciles are not thrown off by outliers or by heaps at round numbers.
+    """
+    respondents, model = inputs.table(spark, data_dir, "respondents"), fresh_folder(spark, "bins")
+    counts = measurement_counts(respondents, inputs.MEASUREMENTS)
+    bins = bin_columns(inputs.MEASUREMENTS, variants.save_cuts(counts, model, n_bins=10))
+    records = with_features(respondents, [*inputs.CATEGORIES, *bins])
+    predicted = SmoothedClassifier.fit(records).predict(records.where(F.col("label").isNull()))
+    return predicted.select("respondent_id", "prediction", "posterior")
+
+
 def semi_supervised_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the unlabeled respondents with a model that also learned from them."""
     records = with_features(inputs.table(spark, data_dir, "respondents"), inputs.CATEGORIES_AND_AGE)
@@ -53,6 +67,14 @@ def learn_attribute_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.train_weighted(training_records(spark, data_dir), fresh_folder(spark, "model"))
 
 
+def weighted_attribute_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model with learned weights, and predict the test set with the loaded copy."""
+    model = fresh_folder(spark, "model")
+    variants.train_weighted(training_records(spark, data_dir), model)
+    predicted = variants.classify_weighted(testing_records(spark, data_dir), model)
+    return predicted.select("line_id", "label", "prediction", "posterior")
+
+
 def latent_class_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the training records into five hidden classes, without their labels."""
     records = training_records(spark, data_dir).select("line_id", "features")

@@ -1,9 +1,10 @@
 """The results of :mod:`countwise.queries.variants` that need no iteration, in SQL."""
 
-from countwise.queries.inputs import CATEGORIES
+from countwise.queries.inputs import CATEGORIES, MEASUREMENTS
 from countwise.queries.sql_parts import (
     COUNTS,
     LOG_TERMS,
+    SMOOTHED_RULE,
     TEST,
     TRAIN,
     VOCABULARY,
@@ -23,6 +24,16 @@ def _numbers(name: str) -> str:
     )"""
 
 
+def _decile(name: str) -> str:
+    cuts = f"""(
+        SELECT list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)])
+        FROM (SELECT list({name}::DOUBLE ORDER BY {name}) AS sorted FROM respondents
+              WHERE label IS NOT NULL AND isfinite({name}))
+    )"""
+    below = f"(SELECT count(*) FROM unnest({cuts}) t(cut) WHERE cut < {name})"
+    return f"if(isfinite({name}), {below}, NULL)"
+
+
 def _winners(record_id: str) -> str:
     return f"""SELECT test.{record_id}, candidate AS prediction, posterior
     FROM test LEFT JOIN (FROM posteriors WHERE chosen) USING (rid)"""
@@ -48,6 +59,15 @@ MIXED_NUMERIC_PREDICTIONS = statement(
     _winners("respondent_id"),
 )
 
+_BINNED_ANSWERS = answers(*CATEGORIES, *map(_decile, MEASUREMENTS))
+
+BINNED_NUMERIC_PREDICTIONS = statement(
+    records("train", f"{_BINNED_ANSWERS} WHERE label IS NOT NULL"),
+    records("test", f"{_BINNED_ANSWERS} WHERE label IS NULL"),
+    SMOOTHED_RULE,
+    _winners("respondent_id"),
+)
+
 ONE_DEPENDENCE_PREDICTIONS = statement(
     TRAIN,
     TEST,
@@ -70,7 +90,7 @@ ONE_DEPENDENCE_PREDICTIONS = statement(
     """estimates AS (
         SELECT rid, candidate, fsum(ln(if(
                    i = j,
-                   (n_i + 1) / ((SELECT count(*) FROM train) + (SELECT count(*) FROM classes) * v_j),
+                   (n_i + 1) / (SELECT sum(n) + count(*) * v_j FROM classes),
                    (coalesce(n_ij, 0) + 1) / (n_i + v_j)
                ))) AS estimate,
                max(estimate) OVER (PARTITION BY rid, candidate) AS largest

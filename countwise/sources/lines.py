@@ -12,23 +12,35 @@ from countwise.sources import files
 LINE_SCHEMA = "line_id bigint, line string"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
+ROW_NUMBER_BITS = 33
 
-def read_lines(spark: SparkSession, paths: files.Paths, ordered: bool = False) -> DataFrame:
-    """``line_id`` and ``line`` from files, folders or globs.
 
-    A Parquet table brings its own ids. Lines of text files get unique numbers; with ``ordered``
-    they get ids that sort by file name and then by place in the file.
+def read_lines(spark: SparkSession, paths: files.Paths) -> DataFrame:
+    """``line_id`` and ``line`` from any mix of files, folders and globs.
+
+    A Parquet table brings its own ids. Lines of text files get numbers that hold for this run only.
     """
     paths = files.as_list(paths)
-    in_parquet = {_is_parquet(spark, path) for path in paths}
-    if in_parquet == {True}:
-        return spark.read.schema(LINE_SCHEMA).parquet(*paths)
-    if True in in_parquet:
-        raise ValueError("text files and Parquet tables cannot be read as one input")
-    line_id = F.monotonically_increasing_id()
-    if ordered:
-        line_id = F.struct("_metadata.file_path", "_metadata.file_block_start", line_id)
-    return spark.read.text(paths).select(line_id.alias("line_id"), F.col("value").alias("line"))
+    tables = [path for path in paths if _is_parquet(spark, path)]
+    if len(tables) == len(paths):
+        return read_line_table(spark, tables)
+    text = spark.read.text([path for path in paths if path not in tables])
+    lines = text.select(F.monotonically_increasing_id(), "value").toDF("line_id", "line")
+    return lines.unionByName(read_line_table(spark, tables)) if tables else lines
+
+
+def read_line_table(spark: SparkSession, paths: files.Paths) -> DataFrame:
+    """``line_id`` and ``line`` from Parquet, for jobs that need ids that last."""
+    return spark.read.schema(LINE_SCHEMA).parquet(*files.as_list(paths))
+
+
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, but ids of text lines sort by file name and place in the file."""
+    if _is_parquet(spark, path):
+        return read_line_table(spark, path)
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    return spark.read.text(path).select(F.struct(*place), "value").toDF("line_id", "line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -36,8 +48,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     files.check_replaceable(lines, path)
     line = F.col("line")
     # Readers drop a byte order mark that opens a file, so one that is data is written twice there.
-    first_id_of_task = F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    opens_file = F.monotonically_increasing_id() == first_id_of_task
+    opens_file = F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS == 0
     marked = F.concat(F.lit(BYTE_ORDER_MARK), line)
     text = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), marked).otherwise(line)
     lines.select(text.alias("line")).write.mode("overwrite").text(path)

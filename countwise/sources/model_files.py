@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from countwise.functions import fields
 from countwise.layout import CLASS_POS, CLASS_VALUE, ENTRY_KEY, PROBABILITY_SCHEMA, is_class_row
 from countwise.sources import files
-from countwise.sources.lines import read_lines, write_lines
+from countwise.sources.lines import read_lines, read_ordered_lines, write_lines
 from countwise.sources.tables import write_table
 
 # The text format: the tag before a position, and the shapes of the three kinds of number.
@@ -84,7 +84,7 @@ def save_model(table: DataFrame, path: str, text: bool = True) -> DataFrame:
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     """The probability table in a saved model's folder, or in probability text files."""
     if not files.any_match(spark, f"{path}/priors"):
-        return parse_probabilities(read_lines(spark, path, ordered=True))
+        return parse_probabilities(read_ordered_lines(spark, path))
     priors = spark.read.schema(PRIOR_SCHEMA).parquet(f"{path}/priors")
     likelihoods = spark.read.schema(PROBABILITY_SCHEMA).parquet(f"{path}/likelihoods")
     return likelihoods.unionByName(

@@ -42,7 +42,8 @@ def start_training(
 
 def daily_results(spark: SparkSession, output: str) -> VersionedTable:
     """The results of :func:`start_test_then_train`, one row per day of arrival."""
-    return VersionedTable(spark, f"{output}/results", DAILY_RESULT_SCHEMA, ["arrived_on", "n_train"])
+    key = ["arrived_on", "n_train"]
+    return VersionedTable(spark, f"{output}/results", DAILY_RESULT_SCHEMA, key)
 
 
 def start_test_then_train(

@@ -1,10 +1,11 @@
 """A stream that reconciles outside predictions with true records as either side arrives."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from countwise.operators.consistency import reconcile
 from countwise.operators.records import parse_vectors
+from countwise.sources.scratch import materialize
 from countwise.sources.versioned_table import VersionedTable
 from countwise.streaming.arrivals import Arrivals, start
 
@@ -33,7 +34,12 @@ def start_verifying(
     state store the state is kept in RocksDB, where it need not fit in memory.
     """
     revised = reconcile(parse_vectors(truth.stream(spark)), parse_vectors(predicted.stream(spark)))
-    upsert = verdicts(spark, output).upsert
+    stored = verdicts(spark, output)
+
+    def upsert(rows: DataFrame, tag: str) -> None:
+        # Computing the rows is what saves the state, so a replayed batch is computed as well.
+        stored.upsert(materialize(rows), tag)
+
     if spark.conf.get(STATE_STORE_SETTING, None):
         return start(revised, upsert, output, interval)
     spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)

@@ -1,7 +1,9 @@
-"""Helpers that compare results as bags of rows."""
+"""Helpers that look at results: rows as bags, written files, and plans."""
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,3 +40,17 @@ def _is_same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=0.0 if a and b else 1e-12)
     return type(a) is type(b) and a == b
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a text output folder, in the order of its files."""
+    texts = [part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*"))]
+    return [line for text in texts for line in text.split("\n")[:-1]]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that ``rows`` ends up with when it runs."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as shown:
+        rows.explain()
+    return shown.getvalue().split("== Initial Plan ==")[0]
