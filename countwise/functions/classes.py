@@ -49,7 +49,7 @@ class Classes:
         """
         terms = (formulas.substitute(formula, k=k) for k in range(len(self)))
         sums = ", ".join(f"coalesce(sum({term}), 0)" for term in terms)
-        return F.expr(f"CAST(array({sums}) AS array<double>)")
+        return F.expr(f"array({sums})") if sums else constants.doubles([])
 
     def best(self, log_scores: str, tolerance: float = TIE_TOLERANCE) -> Column:
         """The first place within ``tolerance`` of the highest log score. Nulls never win."""

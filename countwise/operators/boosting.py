@@ -10,7 +10,7 @@ from countwise.functions import constants
 from countwise.functions.classes import TIE_TOLERANCE
 from countwise.operators import smoothed_rule
 from countwise.operators.count_model import CountModel, find_classes
-from countwise.operators.counting import count_table, distinct_records, labeled
+from countwise.operators.counting import distinct_records, labeled
 from countwise.operators.evaluation import is_right
 from countwise.operators.smoothed_rule import SmoothedClassifier
 from countwise.sources.scratch import materialize
@@ -35,8 +35,8 @@ class BoostedClassifier:
         verdict = is_right(smoothed_rule.winner(classes)).alias("correct")
         members, votes = [], []
         for _ in range(n_models):
-            counts = classes.with_counts(count_table(rows, weight=F.col("weight")), "n")
-            member = SmoothedClassifier(CountModel.from_parts(counts, classes))
+            weighted = classes.with_counts(rows, "weight")
+            member = SmoothedClassifier(CountModel.fit_weighted(weighted, classes))
             judged = materialize(member.log_scores(rows).select(*rows.columns, verdict))
             weights = dict(judged.groupBy("correct").sum("weight").collect())
             right, wrong = weights.get(True, 0.0), weights.get(False, 0.0)

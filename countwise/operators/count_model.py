@@ -9,7 +9,7 @@ them into one number per class.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from countwise.layout import CLASS_POS, is_class_row
 from countwise.operators.cell_lookup import CELL_KEY, CellLookup, Load
 from countwise.operators.counting import cells_and_classes, count_table
 from countwise.operators.lookup import NUMBER_BYTES, row_bytes
-from countwise.sources.scratch import materialize
+from countwise.sources.scratch import materialize, materialize_table
 from countwise.sources.tables import collect_few
 
 # Beyond these the input is not what it was taken for, such as ids in the label column.
@@ -59,8 +59,11 @@ class CountModel:
 
     @classmethod
     def fit_weighted(cls, records: DataFrame, classes: Classes) -> "CountModel":
-        """Count records that belong to each class with the weight in their array ``counts``."""
-        return cls.from_parts(cells_and_classes(records, "counts"), classes)
+        """Count records that belong to each class with the weight in their array ``counts``.
+
+        This is the step that iterative training repeats.
+        """
+        return cls.from_parts(cells_and_classes(records, "counts"), classes, keep=materialize_table)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, by: Sequence[str] = ()) -> "CountModel":
@@ -72,10 +75,16 @@ class CountModel:
         return cls.from_parts(classes.with_counts(counts, "n"), classes, by)
 
     @classmethod
-    def from_parts(cls, parts: DataFrame, classes: Classes, by: Sequence[str] = ()) -> "CountModel":
-        """Add up rows of ``pos``, ``value`` and per-class ``counts``."""
+    def from_parts(
+        cls,
+        parts: DataFrame,
+        classes: Classes,
+        by: Sequence[str] = (),
+        keep: Callable[[DataFrame], DataFrame] = materialize,
+    ) -> "CountModel":
+        """Add up rows of ``pos``, ``value`` and per-class ``counts``, and ``keep`` the sums."""
         key, total = [*by, "pos", "value"], classes.sums("counts[k]")
-        rows = materialize(parts.groupBy(*key).agg(total.alias("counts")))
+        rows = keep(parts.groupBy(*key).agg(total.alias("counts")))
         summary = rows.groupBy("pos").agg(F.count("*"), F.sum(row_bytes(rows, key)), total)
         fetched = collect_few(summary, MOST_POSITIONS, "attribute positions")
         positions = {pos: Position(*facts) for pos, *facts in sorted(fetched)}

@@ -37,6 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows that the next iteration of a job joins with.
+
+    A checkpoint keeps Spark's estimate of its size, which those joins would multiply from one
+    iteration to the next until planning stalls. A written table has its real size.
+    """
+    folder = fresh_folder(rows.sparkSession, "iteration")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several passes, and release them afterwards.

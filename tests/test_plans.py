@@ -1,5 +1,7 @@
 """The physical plans have the shape that lets them scale."""
 
+import re
+
 import pytest
 
 from countwise import ProductClassifier, SmoothedClassifier, parse_records
@@ -51,3 +53,10 @@ def test_top_rows_per_group_are_picked_before_the_shuffle(spark, sample_dir, mod
     fixes = spark.read.parquet(inputs.path(sample_dir, "label_fixes"))
     for top_rows in (top_evidence(model, 10), latest_fixes(fixes)):
         assert "WindowGroupLimit" in physical_plan(top_rows).split(SHUFFLE)[1]
+
+
+def test_a_refitted_model_is_planned_at_its_real_size(records, model, capsys):
+    scored = ProductClassifier.from_model(model).scores(records)
+    weighted = scored.withColumnRenamed("scores", "counts")
+    CountModel.fit_weighted(weighted, model.classes).rows.explain("cost")
+    assert re.search(r"sizeInBytes=[0-9.]+ KiB", capsys.readouterr().out)
