@@ -60,7 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
 OPTION_FORMS = {
     Paths: {"nargs": "+", "metavar": "PATH"},
     Sequence[str]: {"nargs": "+"},
-    Arrivals: {"type": Arrivals, "metavar": "PATH"},
+    Arrivals: {"type": Arrivals, "metavar": "FOLDER"},
     bool: {"action": argparse.BooleanOptionalAction},
     float: {"type": float},
 }
@@ -76,19 +76,44 @@ def build_parser() -> argparse.ArgumentParser:
         _session, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_option(command, parameter)
-        command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
+        if _is_stream(job):
+            command.add_argument("--file-format", choices=["parquet", "text"], default="parquet")
+            command.add_argument("--files-per-batch", type=int, metavar="N")
+        else:
+            command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and wait until it ends."""
     options = vars(build_parser().parse_args(arguments))
-    job, n_rows = JOBS[options.pop("command")], options.pop("show")
+    job = JOBS[options.pop("command")]
+    if _is_stream(job):
+        _run_stream(job, **options)
+    else:
+        _run_batch(job, **options)
+
+
+def _run_batch(job: Callable[..., DataFrame], show: int | None, **options: object) -> None:
     result = job(build_session(), **options)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif n_rows:
-        result.show(n_rows, truncate=60)
+    if show:
+        result.show(show, truncate=60)
+
+
+def _run_stream(
+    job: Callable[..., StreamingQuery],
+    file_format: str,
+    files_per_batch: int | None,
+    **options: object,
+) -> None:
+    for name, value in options.items():
+        if isinstance(value, Arrivals):
+            options[name] = Arrivals(value.path, file_format, files_per_batch)
+    job(build_session(), **options).awaitTermination()
+
+
+def _is_stream(job: Callable) -> bool:
+    return inspect.signature(job).return_annotation is StreamingQuery
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

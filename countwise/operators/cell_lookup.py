@@ -69,17 +69,14 @@ class CellLookup:
         """
         doubtful = [pos for pos in self.divided if pos < self.span]
         certain = [pos for pos in range(self.span) if pos not in doubtful]
-        found = {pos: _entry(pos) for pos in certain}
-        if not doubtful and self.span >= self.width:
-            entries = F.expr(f"array({', '.join(found.values())})")
-        else:
+        if doubtful or self.span < self.width:
             records = self._with_rest(records, doubtful)
-            found |= {pos: f"_rest[{place}]" for place, pos in enumerate(doubtful)}
-            leading = ", ".join(found[pos] for pos in range(self.span))
-            trailing = f"slice(_rest, {len(doubtful) + 1}, size(_rest))"
-            entries = F.expr(f"concat(array({leading}), {trailing})")
-        joined = self._join_head(records, certain)
-        return joined.withColumn(name, entries).drop("_rest", *map(_entry, certain))
+        found = {pos: f"_rest[{place}]" for place, pos in enumerate(doubtful)}
+        entries = f"array({', '.join(found.get(pos, _entry(pos)) for pos in range(self.span))})"
+        if self.span < self.width:
+            entries = f"concat({entries}, slice(_rest, {len(doubtful) + 1}, size(_rest)))"
+        gathered = self._join_head(records, certain).withColumn(name, F.expr(entries))
+        return gathered.drop("_rest", *map(_entry, certain))
 
     def _join_head(self, rows: DataFrame, positions: Sequence[int]) -> DataFrame:
         """Add a column per position. All joins use the same table, so it is broadcast once."""

@@ -104,9 +104,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     return {
         "train_lines": train + train[:20],
         "test_lines": [*test, (999, "new\tnew\tlow", "opened later", None, FIRST_DAY)],
-        "predicted_lines": list(enumerate(tested[::2] + _survey(draw, 40, LABELS))),
+        "predicted_lines": list(enumerate(tested[::2] + _labeled_lines(draw, 40, LABELS))),
         "comma_lines": list(enumerate([*with_commas, ",", "a\t,b"])),
-        "verdict_lines": list(enumerate(_survey(draw, 40, ("true", "false", "TRUE", "true ")))),
+        "verdict_lines": list(enumerate(_labeled_lines(draw, 40, ("true", "false", "TRUE", "true ")))),
         "count_lines": _entries(draw, COUNTS),
         "model_lines": _entries(draw, PROBABILITIES),
         "token_lines": _messages(draw),
@@ -117,7 +117,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
-def _survey(draw: random.Random, size: int, labels: Sequence[str]) -> list[str | None]:
+def _labeled_lines(draw: random.Random, size: int, labels: Sequence[str]) -> list[str | None]:
     """Ragged lines whose values lean towards their label. A third share one vector."""
     texts = []
     for _ in range(size):
@@ -132,7 +132,7 @@ def _survey(draw: random.Random, size: int, labels: Sequence[str]) -> list[str |
 
 def _sent_lines(draw: random.Random, size: int, labels: Sequence[str]) -> list[tuple]:
     rows = []
-    for number, line in enumerate(_survey(draw, size, labels)):
+    for number, line in enumerate(_labeled_lines(draw, size, labels)):
         arrived = FIRST_DAY + timedelta(days=number // 12 * 9, hours=draw.randrange(24))
         recorded = draw.choice((arrived, arrived, arrived - timedelta(days=200), None))
         office = draw.choice(("north", "south", "", None))

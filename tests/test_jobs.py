@@ -8,6 +8,7 @@ from countwise import cli
 from countwise.plans import classification, training
 from countwise.plans.preparation import MalformedLineError
 from countwise.sources.model_files import load_model
+from countwise.streaming.training import published_models
 from tests import made_up
 from tests.comparing import assert_same_rows, written_lines
 
@@ -159,6 +160,15 @@ def test_labeling_a_table_keeps_all_its_columns(spark, awkward_dir, out):
     assert_same_rows(labeled.selectExpr("label", "prediction IS NOT NULL"), [(None, True)] * 75)
 
 
+def test_a_stream_trains_on_text_files_one_at_a_time(spark, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    for name in ("monday.txt", "tuesday.txt"):
+        made_up.write_text(inbox / name, "a\tyes")
+    run("stream-train", source=inbox, output=out, file_format="text", files_per_batch=1)
+    models = published_models(spark, str(out))
+    assert [models.read(version).first().n for version in (1, 2)] == [1, 2]
+
+
 def test_a_query_is_shown_and_stored(spark, awkward_dir, out, capsys):
     run("query", name="accuracy_ceiling", data_dir=awkward_dir, output=out, show=5)
     assert "best_accuracy" in capsys.readouterr().out

@@ -5,6 +5,8 @@ from importlib import import_module
 import pytest
 
 from countwise import queries
+from countwise.functions import formulas
+from countwise.operators import count_model
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
 
@@ -51,6 +53,15 @@ def test_with_tables_too_large_to_broadcast(spark, awkward_dir, limit_broadcasts
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["leave_one_out_predictions", "attribute_ablation", "explain_predictions"]
+)
+def test_with_many_classes_and_wide_records(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(formulas, "MOST_WRITTEN_OUT", 2)
+    monkeypatch.setattr(count_model, "MOST_JOINS", 2)
+    check(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name", ["train_classify_tally", "class_scores", "check_input_lines", "accuracy_ceiling"]
 )
