@@ -15,13 +15,15 @@ def strip_empty_tail(line: Column, separator: str = TAB) -> Column:
     """The line without the separators at its end."""
     if len(separator) != 1:
         raise ValueError(f"the separator must be one character, not {separator!r}")
-    # Trimming walks the whole line, and few lines need it.
-    return F.when(line.endswith(separator), F.rtrim(line, F.lit(separator))).otherwise(line)
+    one = _as_pattern(separator)
+    stripped = F.regexp_replace(line, rf"(?<!{one}){one}++\z", "")
+    # Few lines end in a separator, and the others are spared the search.
+    return F.when(line.endswith(separator), stripped).otherwise(line)
 
 
 def split(text: Column, separator: str = TAB) -> Column:
     """All pieces of ``text`` between separators, empty ones included."""
-    return F.split(text, "\\" + separator if separator in _REGEX_SYNTAX else separator)
+    return F.split(text, _as_pattern(separator))
 
 
 def after_last(text: Column, separator: str = TAB) -> Column:
@@ -55,3 +57,8 @@ def texts(*values: Column | str) -> Column:
     """Columns of any type as one array of fields."""
     columns = [F.col(value) if isinstance(value, str) else value for value in values]
     return F.array(*[column.cast("string") for column in columns])
+
+
+def _as_pattern(separator: str) -> str:
+    """Escaped only where needed, since Java splits fastest at a plain character."""
+    return "\\" + separator if separator in _REGEX_SYNTAX else separator

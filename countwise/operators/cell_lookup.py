@@ -55,12 +55,13 @@ class CellLookup:
         budget = broadcast_budget(rows.sparkSession)
         if sum(load.n_bytes for load in loads.values()) <= budget:
             return cls(LookupTable(columns, rows.select(*columns, "entry")), key, span, width)
+        # One half is for the positions that stay whole, the other for common values of the rest.
         half = budget / 2
         divided = sorted(pos for pos, load in loads.items() if load.n_bytes > half / len(loads))
-        stored = materialize(rows)
-        size, weight = row_bytes(stored, [*columns, "entry"]), sum(loads[p].weight for p in divided)
-        in_head = ~F.col("pos").isin(divided) | earns_place(size, weight, half)
-        return cls(LookupTable.divide(stored, columns, in_head), key, span, width, divided)
+        weight = sum(loads[pos].weight for pos in divided)
+        is_common = earns_place(row_bytes(rows, [*columns, "entry"]), weight, half)
+        table = LookupTable.divide(rows, columns, ~F.col("pos").isin(divided) | is_common)
+        return cls(table, key, span, width, divided)
 
     def gather(self, records: DataFrame, name: str = "_entries") -> DataFrame:
         """Add an array with the entry of each of the ``features``, null where there is none.

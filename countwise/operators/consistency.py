@@ -5,7 +5,7 @@ vector and label comes first, so a vector that fills much of the input shrinks t
 each partition before anything is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,18 +21,33 @@ def reconcile(truth: DataFrame, predicted: DataFrame) -> DataFrame:
     A vector is ``consistent`` if it has one label over both sides. So one that only one side has
     can be consistent, and one whose true labels conflict cannot be, whatever was predicted.
     """
-    sides = [
-        records.select("attributes", "label", F.lit(is_true).alias("is_true"))
-        for records, is_true in ((truth, True), (predicted, False))
-    ]
+    per_vector = _both_sides(truth, predicted).groupBy("attributes")
+    return per_vector.agg(*_records_per_side(), _all_equal(F.col("label")).alias("consistent"))
+
+
+def explain_verdicts(truth: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Vectors and their records by ``outcome``, which says why a vector is consistent or not.
+
+    Only ``agree`` and ``disagree`` tell anything about the predictions. The other outcomes are
+    ``not_predicted``, ``not_in_truth`` and, for vectors on both sides, ``conflicting_truth``.
+    """
+    true_label = F.when(F.col("is_true"), F.col("label"))
+    outcome = (
+        F.when(F.bool_and("is_true"), "not_predicted")
+        .when(~F.bool_or("is_true"), "not_in_truth")
+        .when(~_all_equal(true_label), "conflicting_truth")
+        .when(_all_equal(F.col("label")), "agree")
+        .otherwise("disagree")
+    )
     return (
-        sides[0]
-        .unionByName(sides[1])
+        _both_sides(truth, predicted)
         .groupBy("attributes")
+        .agg(*_records_per_side(), outcome.alias("outcome"))
+        .groupBy("outcome")
         .agg(
-            F.count_if("is_true").alias("n_true"),
-            F.count_if(~F.col("is_true")).alias("n_predicted"),
-            (F.min("label") == F.max("label")).alias("consistent"),
+            F.count("*").alias("n_vectors"),
+            F.sum("n_true").alias("n_true"),
+            F.sum("n_predicted").alias("n_predicted"),
         )
     )
 
@@ -56,3 +71,20 @@ def _summarize_vectors(records: DataFrame) -> DataFrame:
     return per_label.groupBy("attributes").agg(
         F.sum("n").alias("n"), F.count("*").alias("n_labels"), F.max("n").alias("n_commonest")
     )
+
+
+def _both_sides(truth: DataFrame, predicted: DataFrame) -> DataFrame:
+    def side(records: DataFrame, is_true: bool) -> DataFrame:
+        return records.select("attributes", "label", F.lit(is_true).alias("is_true"))
+
+    return side(truth, True).unionByName(side(predicted, False))
+
+
+def _records_per_side() -> list[Column]:
+    is_true = F.col("is_true")
+    return [F.count_if(is_true).alias("n_true"), F.count_if(~is_true).alias("n_predicted")]
+
+
+def _all_equal(label: Column) -> Column:
+    """Aggregate that, unlike a distinct count, needs a fixed amount of state and suits streams."""
+    return F.min(label) == F.max(label)

@@ -1,4 +1,4 @@
-"""Reports on how new input differs from what a model was trained on."""
+"""Reports on malformed input, and on how new input differs from what a model was trained on."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from countwise.functions import constants
 from countwise.functions.fields import TAB
-from countwise.layout import CLASS_VALUE
+from countwise.layout import CLASS_VALUE, is_class_row
 from countwise.operators.count_model import CountModel
 from countwise.operators.evaluation import tally
 from countwise.operators.lookup import LookupTable
@@ -59,6 +59,29 @@ def check_lines(sources: Mapping[str, DataFrame], training: str) -> DataFrame:
     )
 
 
+def check_entries(entries: DataFrame) -> DataFrame:
+    """Count the lines of a count or probability file by what loading it makes of them.
+
+    Lines with a ``bad_shape`` or a ``bad_number`` are skipped. Those whose label has
+    ``no_class_line`` load, but that label is never predicted. All others are ``ok``.
+    """
+    is_valid = F.col("number").isNotNull().alias("is_valid")
+    per_label = entries.groupBy("label", is_valid).agg(
+        F.count("*").alias("n"),
+        F.min("line_id").alias("line_id"),
+        F.bool_or(is_class_row()).alias("is_class"),
+    )
+    finding = (
+        F.when(F.col("label").isNull(), "bad_shape")
+        .when(~F.col("is_valid"), "bad_number")
+        .when(~F.col("is_class"), "no_class_line")
+        .otherwise(OK)
+    )
+    return per_label.groupBy(finding.alias("finding")).agg(
+        F.sum("n").alias("n"), F.min("line_id").alias("first_line_id")
+    )
+
+
 def unseen_values(model: CountModel, records: DataFrame) -> DataFrame:
     """Per position and class: all cells, those that the class never saw, and those none saw."""
     asked = tally(cells(records), "pos", "value").join(model.values, ["pos", "value"], "left")

@@ -59,7 +59,7 @@ class LookupTable:
     def divide(cls, rows: DataFrame, key: Sequence[str], in_head: Column) -> "LookupTable":
         """The table whose head is the rows for which ``in_head`` holds."""
         head, tail = (rows.where(part).select(*key, "entry") for part in (in_head, ~in_head))
-        return cls(key, head, tail)
+        return cls(key, materialize(head), tail)
 
     def attach(self, requests: DataFrame, name: str = "entry") -> DataFrame:
         """Add to every row the entry of its key columns, or null if there is none."""

@@ -3,6 +3,8 @@
 However many models that takes, the records are read twice: once to count and once to score.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,27 @@ def monthly_backtest(records: DataFrame, time: str, months: int) -> DataFrame:
     Records without a time are left out, and so are months with nothing to train on.
     """
     dated = labeled(records).where(F.col(time).isNotNull())
-    scoped = dated.withColumn("scope", F.year(time) * 12 + F.month(time) - 1)
+    scoped = dated.withColumn("scope", _month_number(time))
     results = _accuracy_per_scope(scoped, earlier_scopes(months)).where(F.col("n_train") > 0)
     first_day = F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), "scope")
     return results.select(first_day.alias("month_start"), *results.columns[1:])
 
 
+def history_sweep(train: DataFrame, test: DataFrame, time: str, months: Sequence[int]) -> DataFrame:
+    """The test records predicted right when training goes back only so many calendar ``months``.
+
+    Months count back from the newest training record. Records without a time are left out.
+    """
+    monthly = materialize(count_table(train.withColumn("month", _month_number(time)), by=["month"]))
+    (newest,) = monthly.agg(F.max("month")).first()
+    each_length = F.explode(constants.integers(months)).alias("scope")
+    counts = monthly.select("*", each_length).where(F.col("month") + F.col("scope") > F.lit(newest))
+    results = tally_scopes(
+        ScopedClassifier.from_counts(counts), labeled(test).select("features", "label", each_length)
+    )
+    return _with_accuracy(results).withColumnRenamed("scope", "months")
+
+
 def leave_one_out(records: DataFrame) -> DataFrame:
     """Add to each record the ``prediction`` of the model trained on all the others.
 
@@ -96,5 +113,13 @@ def tally_scopes(classifier: ScopedClassifier, records: DataFrame) -> DataFrame:
 
 def _accuracy_per_scope(records: DataFrame, pooling: Pooling) -> DataFrame:
     counts = materialize(count_table(records, by=["scope"]))
-    results = tally_scopes(ScopedClassifier.from_counts(counts, pooling), records)
+    return _with_accuracy(tally_scopes(ScopedClassifier.from_counts(counts, pooling), records))
+
+
+def _with_accuracy(results: DataFrame) -> DataFrame:
     return results.withColumn("accuracy", F.col("n_right") / F.col("n_test"))
+
+
+def _month_number(time: str) -> Column:
+    """Calendar months since January of the year 0."""
+    return F.year(time) * 12 + F.month(time) - 1

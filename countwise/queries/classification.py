@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countwise.operators.consistency import explain_verdicts
 from countwise.operators.evaluation import mark_correct, tally
 from countwise.operators.product_rule import ProductClassifier
-from countwise.operators.records import with_features
+from countwise.operators.records import parse_vectors, with_features
 from countwise.plans import classification, workflow
 from countwise.queries import inputs
 from countwise.sources.scratch import fresh_folder
@@ -82,6 +83,12 @@ def audit_outside_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(F.col("verdict").cast("boolean").alias("consistent"), "n")
 
 
+def outside_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the audited vectors into agreement, disagreement, gaps and conflicting truth."""
+    truth = parse_vectors(inputs.scan(spark, data_dir, "test_lines"))
+    return explain_verdicts(truth, parse_vectors(inputs.scan(spark, data_dir, "predicted_lines")))
+
+
 def audit_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the test records as the model in use labels them, and audit them like outside ones."""
     truth, model = inputs.path(data_dir, "test_lines"), inputs.path(data_dir, "model_lines")

@@ -70,6 +70,24 @@ AUDIT_OUTSIDE_PREDICTIONS = f"""
 SELECT consistent, count(*) AS n FROM ({VERIFY_OUTSIDE_PREDICTIONS}) GROUP BY consistent
 """
 
+OUTSIDE_PREDICTION_OUTCOMES = statement(
+    *(
+        f"""{side} AS (
+            SELECT attributes, count(*) AS n, list(DISTINCT label) AS labels
+            FROM {parsed(table)} GROUP BY attributes
+        )"""
+        for side, table in (("t", "test_lines"), ("p", "predicted_lines"))
+    ),
+    """SELECT CASE WHEN p.n IS NULL THEN 'not_predicted'
+                   WHEN t.n IS NULL THEN 'not_in_truth'
+                   WHEN len(t.labels) > 1 THEN 'conflicting_truth'
+                   WHEN t.labels = p.labels THEN 'agree'
+                   ELSE 'disagree' END AS outcome,
+           count(*) AS n_vectors, coalesce(sum(t.n), 0)::BIGINT AS n_true,
+           coalesce(sum(p.n), 0)::BIGINT AS n_predicted
+    FROM t FULL JOIN p USING (attributes) GROUP BY outcome""",
+)
+
 AUDIT_STORED_MODEL = statement(
     TEST,
     STORED_RULE,

@@ -9,6 +9,7 @@ from countwise.operators.product_rule import ProductClassifier
 from countwise.queries.inputs import testing_records, training_records
 
 FOLDS = 5
+HISTORY_MONTHS = (1, 3, 6, 12)
 MIN_COUNTS = (1, 2, 5, 20, 100)
 
 
@@ -55,6 +56,12 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.monthly_backtest(training_records(spark, data_dir), "recorded_at", months=3)
 
 
+def history_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many months of history are worth training on, by the test records they get right."""
+    train, test = training_records(spark, data_dir), testing_records(spark, data_dir)
+    return validation.history_sweep(train, test, "recorded_at", HISTORY_MONTHS)
+
+
 def per_office_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each office's own model with the shared one, on that office's test records."""
     train, test = training_records(spark, data_dir), testing_records(spark, data_dir)

@@ -20,6 +20,7 @@ _TRAIN_RECORDS, _TEST_RECORDS = parsed("train_lines"), parsed("test_lines")
 _FOLD = "((line_id % 5 + 5) % 5)::INT"
 _MONTH = "date_trunc('month', recorded_at)::DATE"
 _OFFICE = "coalesce('=' || office, 'none')"
+_HISTORY_MONTHS = "unnest([1, 3, 6, 12])"
 _MIN_COUNTS = "unnest([1, 2, 5, 20, 100])"
 _POSITIONS = f"unnest(range(-1, (SELECT max(len(features)) FROM {_TRAIN_RECORDS})))::INT"
 _PER_SCOPE = """per_scope AS (
@@ -121,6 +122,18 @@ MONTHLY_BACKTEST = statement(
     "SELECT * RENAME (scope AS month_start) FROM per_scope WHERE n_train > 0",
 )
 
+HISTORY_LENGTH_SWEEP = statement(
+    f"""aged AS (
+        SELECT *, date_diff('month', recorded_at, max(recorded_at) OVER ()) AS age
+        FROM {_TRAIN_RECORDS}
+    )""",
+    records("train", f"{_copies('aged', _HISTORY_MONTHS)} WHERE age < variant", "variant"),
+    records("test", _copies(_TEST_RECORDS, _HISTORY_MONTHS), "variant"),
+    PLAIN_RULE,
+    _PER_SCOPE,
+    "SELECT * RENAME (scope AS months) FROM per_scope",
+)
+
 PER_OFFICE_MODELS = statement(
     f"shared AS ({statement(TRAIN, TEST, PLAIN_RULE, 'FROM predictions')})",
     records("train", _TRAIN_RECORDS, _OFFICE),

@@ -11,6 +11,9 @@ SENT_LINE_SCHEMA = f"{LINE_SCHEMA}, office string, recorded_at timestamp_ntz"
 SCHEMAS = {
     "train_lines": SENT_LINE_SCHEMA,
     "test_lines": SENT_LINE_SCHEMA,
+    "predicted_lines": LINE_SCHEMA,
+    "count_lines": LINE_SCHEMA,
+    "model_lines": LINE_SCHEMA,
     "token_lines": f"{LINE_SCHEMA}, held_out boolean",
     "wide_records": "record_id bigint, held_out boolean, features array<string>, label string",
     "respondents": (

@@ -8,6 +8,7 @@ from countwise.operators.count_model import CountModel
 from countwise.operators.records import parse_vectors
 from countwise.plans import preparation
 from countwise.queries import inputs
+from countwise.sources.model_files import count_entries, probability_entries
 from countwise.sources.scratch import fresh_folder
 
 LABELED_TABLES = ("train_lines", "test_lines")
@@ -31,6 +32,18 @@ def check_input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_checks.check_lines(sources, training="train_lines")
 
 
+def check_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines of the stored count and probability files that loading would skip."""
+    parsers = {"count_lines": count_entries, "model_lines": probability_entries}
+    of_counts, of_model = (
+        input_checks.check_entries(parse(inputs.scan(spark, data_dir, name))).select(
+            F.lit(name).alias("source"), "*"
+        )
+        for name, parse in parsers.items()
+    )
+    return of_counts.unionByName(of_model)
+
+
 def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each distinct training vector whether its records agree on the label."""
     return consistency.label_consistency(parse_vectors(inputs.scan(spark, data_dir, "train_lines")))

@@ -1,6 +1,31 @@
 """The results of :mod:`countwise.queries.preparation`, in SQL."""
 
-from countwise.queries.sql_parts import COUNTS, TEST, TRAIN, parsed, statement
+from countwise.queries.sql_parts import (
+    COUNTS,
+    IS_COUNT,
+    IS_PROBABILITY,
+    TEST,
+    TRAIN,
+    entries,
+    parsed,
+    statement,
+)
+
+
+def _entry_findings(table: str, is_valid: str) -> str:
+    return f"""SELECT '{table}' AS source, finding, count(*) AS n, min(line_id) AS first_line_id
+    FROM (
+        SELECT line_id, CASE
+            WHEN pos IS NULL THEN 'bad_shape'
+            WHEN ({is_valid}) IS NOT TRUE THEN 'bad_number'
+            WHEN label IN (SELECT label FROM {entries(table)} WHERE pos = -1 AND {is_valid})
+                THEN 'ok'
+            ELSE 'no_class_line'
+        END AS finding
+        FROM {table} LEFT JOIN {entries(table)} USING (line_id)
+    )
+    GROUP BY finding"""
+
 
 CONVERT_COMMA_RECORDS = """
 SELECT regexp_extract(line, '(?s)^(.*),([^,]*)$', 1) AS attributes,
@@ -45,6 +70,9 @@ CHECK_INPUT_LINES = statement(
     FROM wanted LEFT JOIN marked USING (source, finding) GROUP BY ALL""",
 )
 
+CHECK_MODEL_FILES = f"""{_entry_findings("count_lines", IS_COUNT)}
+UNION ALL {_entry_findings("model_lines", IS_PROBABILITY)}"""
+
 LABEL_CONSISTENCY = f"""
 SELECT attributes, count(*) AS n, count(DISTINCT label) AS n_labels, n_labels = 1 AS consistent
 FROM {parsed("train_lines")} GROUP BY attributes

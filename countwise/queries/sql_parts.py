@@ -73,16 +73,19 @@ UNION ALL SELECT pos, value, label, n FROM counts"""
 PROBABILITY_TABLE = """SELECT -1 AS pos, 'CLASS' AS value, label, n, prior AS p FROM classes
 UNION ALL SELECT pos, value, label, n, p FROM likelihoods"""
 
+IS_COUNT = "regexp_full_match(number, '[0-9]{1,15}') AND try_cast(number AS BIGINT) > 0"
+IS_PROBABILITY = "try_cast(number AS DOUBLE) > 0 AND try_cast(number AS DOUBLE) <= 1"
+
 STORED_COUNTS = f"""stored_counts AS (
     SELECT pos, value, label, sum(number::BIGINT)::BIGINT AS n FROM {entries("count_lines")}
-    WHERE regexp_full_match(number, '[0-9]{{1,15}}') AND try_cast(number AS BIGINT) > 0
+    WHERE {IS_COUNT}
     GROUP BY ALL
 )"""
 
 STORED_PROBABILITIES = f"""stored AS (
     SELECT 0 AS scope, pos, value, label, arg_max(number::DOUBLE, line_id) AS p
     FROM {entries("model_lines")}
-    WHERE try_cast(number AS DOUBLE) > 0 AND try_cast(number AS DOUBLE) <= 1
+    WHERE {IS_PROBABILITY}
     GROUP BY pos, value, label
 )"""
 

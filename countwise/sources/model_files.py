@@ -9,7 +9,7 @@ A saved model is a folder with typed ``priors`` and ``likelihoods`` tables, and
 as ``text``. Either form loads back to the same doubles.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions import fields
@@ -27,11 +27,22 @@ PROBABILITY_PATTERN = r"\+?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 PRIOR_SCHEMA = "label string, n bigint, p double"
 
 
+def count_entries(lines: DataFrame) -> DataFrame:
+    """Every count line with its key and ``number``. Either is null where it is not valid."""
+    n = _last_field(COUNT_PATTERN).try_cast("long")
+    return _entries(lines, F.when(n > 0, n))
+
+
+def probability_entries(lines: DataFrame) -> DataFrame:
+    """Every probability line with its key and ``number``. Either is null where it is not valid."""
+    p = _last_field(PROBABILITY_PATTERN).try_cast("double")
+    return _entries(lines, F.when((p > 0) & (p <= 1), p))
+
+
 def parse_counts(lines: DataFrame) -> DataFrame:
     """A count table from count lines. Malformed lines are skipped; counts of one key add up."""
-    entries = _parse_entries(lines, COUNT_PATTERN)
-    totals = entries.groupBy(*ENTRY_KEY).agg(F.sum(F.col("number").try_cast("long")).alias("n"))
-    return totals.where(F.col("n") > 0)
+    totals = count_entries(lines).groupBy(*ENTRY_KEY).agg(F.sum("number").alias("n"))
+    return totals.where(F.col("n").isNotNull())
 
 
 def parse_probabilities(lines: DataFrame) -> DataFrame:
@@ -39,10 +50,9 @@ def parse_probabilities(lines: DataFrame) -> DataFrame:
 
     Malformed lines and numbers outside (0, 1] are skipped. Of the rest, a key's last line wins.
     """
-    entries = _parse_entries(lines, PROBABILITY_PATTERN)
-    p = F.col("number").try_cast("double")
-    valid = entries.where((p > 0) & (p <= 1))
-    return valid.groupBy(*ENTRY_KEY).agg(F.max_by(p, "line_id").alias("p"))
+    last_valid = F.max_by("number", F.when(F.col("number").isNotNull(), F.col("line_id")))
+    latest = probability_entries(lines).groupBy(*ENTRY_KEY).agg(last_valid.alias("p"))
+    return latest.where(F.col("p").isNotNull())
 
 
 def format_entries(table: DataFrame, number: str) -> DataFrame:
@@ -92,21 +102,21 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _parse_entries(lines: DataFrame, number_pattern: str) -> DataFrame:
-    """The key and the still unparsed ``number`` of every well-formed line."""
-    text = fields.strip_empty_tail(F.col("line"))
+def _entries(lines: DataFrame, number: Column) -> DataFrame:
+    """``line_id``, the key and the ``number`` of each line; all but the id null for a bad shape."""
+    text, parts = fields.strip_empty_tail(F.col("line")), F.col("parts")
     head = rf"{CLASS_VALUE}|[^\t]*\t{POSITION_TAG}{POSITION_PATTERN}"
-    well_formed = fields.matches(text, rf"(?:{head})\t[^\t]*\t{number_pattern}")
-    parts = F.col("parts")
+    well_shaped = fields.matches(text, rf"(?:{head})\t[^\t]*\t[^\t]*")
     position = F.substr(F.get(parts, 1), F.lit(len(POSITION_TAG) + 1)).try_cast("int")
-    return (
-        lines.where(well_formed)
-        .select("line_id", fields.split(text).alias("parts"))
-        .select(
-            "line_id",
-            F.when(F.size(parts) == 3, CLASS_POS).otherwise(position).alias("pos"),
-            F.get(parts, 0).alias("value"),
-            F.try_element_at(parts, F.lit(-2)).alias("label"),
-            F.try_element_at(parts, F.lit(-1)).alias("number"),
-        )
+    return lines.withColumn("parts", F.when(well_shaped, fields.split(text))).select(
+        "line_id",
+        F.when(F.array_size(parts) == 3, CLASS_POS).otherwise(position).alias("pos"),
+        F.get(parts, 0).alias("value"),
+        F.try_element_at(parts, F.lit(-2)).alias("label"),
+        number.alias("number"),
     )
+
+
+def _last_field(pattern: str) -> Column:
+    field = F.try_element_at("parts", F.lit(-1))
+    return F.when(fields.matches(field, pattern), field)

@@ -58,6 +58,7 @@ LABELS = ("low", "Low", "CLASS", "it's \\ {k}", "\uff5e", "\U0001f600")
 ODD_VALUES = ("", "?", " a", "A", '"a"', "CLASS", "40", "40.0", "é", "e\u0301", "\ufeffa")
 BROKEN_LINES = (None, "", "\t\t", "alone", "alone\t\t", "\tlow", " \t ", "x" * 5000 + "\tlow")
 BROKEN_ENTRIES = ("CLASS\tlow", "a\tatr0\tlow\t1", "a\tattr\tlow\t1", "a\tattr0\tlow\t1\t1")
+VERDICTS = ("true", "false", "TRUE", "true ")
 COUNTS = ("1", "7", "007", "5000000000", "0", "-3", "1.5", "9" * 16)
 PROBABILITIES = ("0.5", "0.25", "1.5E-4", "1", ".5", "0", "NaN", "0,04", "2")
 FIRST_DAY = datetime(2024, 11, 20)
@@ -106,7 +107,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "test_lines": [*test, (999, "new\tnew\tlow", "opened later", None, FIRST_DAY)],
         "predicted_lines": list(enumerate(tested[::2] + _labeled_lines(draw, 40, LABELS))),
         "comma_lines": list(enumerate([*with_commas, ",", "a\t,b"])),
-        "verdict_lines": list(enumerate(_labeled_lines(draw, 40, ("true", "false", "TRUE", "true ")))),
+        "verdict_lines": list(enumerate(_labeled_lines(draw, 40, VERDICTS))),
         "count_lines": _entries(draw, COUNTS),
         "model_lines": _entries(draw, PROBABILITIES),
         "token_lines": _messages(draw),
