@@ -3,7 +3,7 @@
 from countwise.operators.product_rule import ProductClassifier
 from countwise.operators.records import parse_records, with_features
 from countwise.operators.smoothed_rule import SmoothedClassifier
-from countwise.plans.classification import load_classifier
+from countwise.plans.classification import load_classifier, load_counts
 from countwise.plans.preparation import read_records
 from countwise.session import build_session
 
@@ -12,6 +12,7 @@ __all__ = [
     "SmoothedClassifier",
     "build_session",
     "load_classifier",
+    "load_counts",
     "parse_records",
     "read_records",
     "with_features",

@@ -37,7 +37,7 @@ JOBS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "train-smoothed": training.train_smoothed,
     "train-position-free": training.train_position_free,
     "classify": classification.classify,
-    "relabel": classification.relabel,
+    "predict": classification.predict,
     "label-table": classification.label_table,
     "tally": classification.tally_verdicts,
     "verify": classification.verify,

@@ -1 +1,10 @@
-"""Transformations from DataFrames to DataFrames and models. They take no paths."""
+"""Operators take DataFrames and return DataFrames or fitted models. None of them knows a path.
+
+* From lines to probabilities: ``records``, ``counting``, ``probabilities``.
+* Looking values up at any model size: ``lookup``, ``cell_lookup``, ``count_model``.
+* Scoring rules: ``product_rule``, ``smoothed_rule``, ``scoped_rule``, ``word_models``.
+* Judging models: ``evaluation``, ``validation``, ``calibration``, ``sweeps``.
+* Judging data: ``input_checks``, ``consistency``, ``association``, ``sketches``, ``corrections``.
+* Further models: ``numeric``, ``dependence_models``, ``attribute_weights``, ``boosting``,
+  ``hidden_labels``, ``logistic``.
+"""

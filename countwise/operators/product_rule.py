@@ -54,6 +54,7 @@ class ProductClassifier:
     @classmethod
     def from_probabilities(cls, table: DataFrame) -> "ProductClassifier":
         """Classify with a probability table as it is. A label without a prior is no candidate."""
+        # Each key has one probability, so arranging them as counts leaves them unchanged.
         model = CountModel.from_counts(materialize(table.select(*ENTRY_KEY, F.col("p").alias("n"))))
         return cls(model, model.records, model.classes.each("nullif(counts[k], 0D)"))
 

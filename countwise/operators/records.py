@@ -21,6 +21,12 @@ def parse_records(lines: DataFrame, separator: str = TAB) -> DataFrame:
     return _split_fields(lines.where(text.contains(separator)), text, separator).drop("line")
 
 
+def parse_unlabeled(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by ``features``, for lines without a label. Blank lines are skipped."""
+    has_values = fields.strip_empty_tail(F.col("line")) != ""
+    return lines.where(has_values).withColumn("features", fields.split(F.col("line"))).drop("line")
+
+
 def parse_vectors(lines: DataFrame) -> DataFrame:
     """Like :func:`parse_records`, but keep the ``attributes`` as one text, a cheaper group key."""
     text = fields.strip_empty_tail(F.col("line"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from countwise.functions.fields import TAB
 from countwise.operators.consistency import label_consistency
+from countwise.operators.count_model import CountModel
 from countwise.operators.evaluation import mark_correct, tally
 from countwise.operators.product_rule import ProductClassifier
-from countwise.operators.records import parse_vectors, with_features
+from countwise.operators.records import parse_records, parse_unlabeled, parse_vectors, with_features
 from countwise.plans.preparation import read_records
 from countwise.sources.files import Paths, as_list
 from countwise.sources.lines import read_lines, write_lines
@@ -26,6 +27,11 @@ def load_classifier(spark: SparkSession, model: str) -> ProductClassifier:
     return ProductClassifier.from_probabilities(load_model(spark, model))
 
 
+def load_counts(spark: SparkSession, model: str) -> CountModel:
+    """The counts in a saved model's folder, from which a classifier of any rule can be made."""
+    return CountModel.from_counts(load_model(spark, model))
+
+
 def classify(spark: SparkSession, source: Paths, model: str, output: str) -> DataFrame:
     """Classify labeled records with a stored model, and write a verdict line for each.
 
@@ -36,13 +42,18 @@ def classify(spark: SparkSession, source: Paths, model: str, output: str) -> Dat
     return verdicts.select("line_id", "label", "prediction", "correct")
 
 
-def relabel(spark: SparkSession, source: Paths, model: str, output: str) -> DataFrame:
-    """Write each record with a stored model's prediction in place of its label.
+def predict(
+    spark: SparkSession, source: Paths, model: str, output: str, labeled: bool = False
+) -> DataFrame:
+    """Write each line of attributes with a stored model's prediction as its label.
 
-    That is the form in which :func:`audit` and other systems take predictions. A record for which
-    no class scores above zero has no prediction, and so no line.
+    If the lines are ``labeled``, the prediction replaces their last field. That is the form in
+    which :func:`audit` takes predictions. A record for which no class scores above zero has no
+    prediction, and so no line.
     """
-    predicted = load_classifier(spark, model).predict(read_records(spark, source))
+    lines = spread(read_lines(spark, source))
+    records = parse_records(lines) if labeled else parse_unlabeled(lines)
+    predicted = load_classifier(spark, model).predict(records)
     # Exploded, because Spark would move a filter below the scoring and compute the scores twice.
     if_any = F.explode(F.array_compact(F.array("prediction"))).alias("prediction")
     _write_records(predicted.select("features", if_any), "features", "prediction", output)

@@ -14,7 +14,8 @@ from countwise.operators.logistic import LogisticClassifier
 from countwise.operators.sketches import CountSketch
 from countwise.operators.smoothed_rule import SmoothedClassifier
 from countwise.operators.word_models import WordClassifier, hash_words
-from countwise.sources.model_files import load_model, save_model
+from countwise.plans.classification import load_counts
+from countwise.sources.model_files import save_model
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import collect_few, constant_table, write_table
 
@@ -44,7 +45,7 @@ def train_weighted(records: DataFrame, model: str) -> DataFrame:
 def classify_weighted(records: DataFrame, model: str) -> DataFrame:
     """Predict records with the model and the weights that :func:`train_weighted` saved."""
     spark = records.sparkSession
-    classifier = SmoothedClassifier(CountModel.from_counts(load_model(spark, model)))
+    classifier = SmoothedClassifier(load_counts(spark, model))
     stored = spark.read.schema(WEIGHT_SCHEMA).parquet(f"{model}/weights")
     weights = dict(collect_few(stored, classifier.model.width, "weights"))
     return attribute_weights.predict_weighted(classifier, weights, records)

@@ -93,6 +93,6 @@ def audit_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the test records as the model in use labels them, and audit them like outside ones."""
     truth, model = inputs.path(data_dir, "test_lines"), inputs.path(data_dir, "model_lines")
     output = fresh_folder(spark, "audit")
-    classification.relabel(spark, truth, model, f"{output}/predicted")
+    classification.predict(spark, truth, model, f"{output}/predicted", labeled=True)
     counted = classification.audit(spark, truth, f"{output}/predicted", output)
     return counted.select(F.col("verdict").cast("boolean").alias("consistent"), "n")

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from countwise import cli
+from countwise import SmoothedClassifier, cli, load_counts
 from countwise.plans import classification, training
 from countwise.plans.preparation import MalformedLineError
 from countwise.sources.model_files import load_model
@@ -136,12 +136,23 @@ def test_auditing_outside_predictions(tmp_path, out):
     assert lines_in(out / "tally") == ["false\t2", "true\t3"]
 
 
-def test_a_saved_smoothed_model_relabels_records(spark, train, held_out, out):
-    run("train-smoothed", source=train, model=out / "model", alpha=0.5)
-    unseen = load_model(spark, str(out / "model")).where("value = 'b' AND label = 'yes'")
-    assert_same_rows(unseen, [(0, "b", "yes", 0, 0.5 / 4)])
-    run("relabel", source=held_out, model=out / "model", output=out / "predicted")
-    assert lines_in(out / "predicted") == ["b\ty\tno", "b\ty\tno", "new\t\tyes"]
+def test_a_saved_smoothed_model_loads_back(spark, train, out):
+    run("train-smoothed", source=train, model=out, alpha=0.5)
+    stored = load_model(spark, str(out))
+    assert_same_rows(stored.where("value = 'b' AND label = 'yes'"), [(0, "b", "yes", 0, 0.5 / 4)])
+    loaded = SmoothedClassifier(load_counts(spark, str(out)), alpha=0.5)
+    assert sorted(loaded.probability_table().collect()) == sorted(stored.collect())
+
+
+def test_predictions_are_added_to_lines_or_replace_their_labels(tmp_path, out):
+    entries = ["CLASS\tyes\t0.6", "CLASS\tno\t0.4", "\tattr1\tyes\t0.1"]
+    underflow = [f"tiny\tattr{pos}\t{label}\t1E-200" for pos in (0, 1) for label in ("yes", "no")]
+    model = made_up.write_text(tmp_path / "model.txt", *entries, *underflow)
+    source = made_up.write_text(tmp_path / "new.txt", "a\tb", "a\t", "", "tiny\ttiny\tc")
+    run("predict", source=source, model=model, output=out)
+    assert lines_in(out) == ["a\t\tno", "a\tb\tyes"]
+    run("predict", "--labeled", source=source, model=model, output=out)
+    assert lines_in(out) == ["a\tyes"]
 
 
 def test_position_free_training_keeps_its_stages(spark, train, out):
