@@ -19,6 +19,7 @@ from countwise.plans.preparation import read_records
 from countwise.sources.files import Paths, as_list
 from countwise.sources.lines import read_lines, write_lines
 from countwise.sources.model_files import load_model
+from countwise.sources.scratch import materialize
 from countwise.sources.tables import spread, write_table
 
 
@@ -32,14 +33,21 @@ def load_counts(spark: SparkSession, model: str) -> CountModel:
     return CountModel.from_counts(load_model(spark, model))
 
 
-def classify(spark: SparkSession, source: Paths, model: str, output: str) -> DataFrame:
+def classify(
+    spark: SparkSession, source: Paths, model: str, output: str, keep_result: bool = False
+) -> DataFrame:
     """Classify labeled records with a stored model, and write a verdict line for each.
 
-    Verdict lines hold neither ids nor predictions, so using the result scores the records again.
+    The result also has ids and predictions, which verdict lines lack. Using it scores the records
+    again, unless ``keep_result`` has stored it in the shared folder.
     """
-    verdicts = mark_correct(load_classifier(spark, model).predict(read_records(spark, source)))
-    _write_records(verdicts, "features", "correct", output)
-    return verdicts.select("line_id", "label", "prediction", "correct")
+    predicted = load_classifier(spark, model).predict(read_records(spark, source))
+    vector = F.concat_ws(TAB, "features").alias("attributes")
+    verdicts = mark_correct(predicted).select("line_id", "label", "prediction", "correct", vector)
+    if keep_result:
+        verdicts = materialize(verdicts)
+    _write_records(verdicts, "attributes", "correct", output)
+    return verdicts.drop("attributes")
 
 
 def predict(

@@ -25,7 +25,8 @@ def train_classify_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the test set with the probability file in use, and write the verdicts."""
     source, model = inputs.path(data_dir, "test_lines"), inputs.path(data_dir, "model_lines")
-    return classification.classify(spark, source, model, fresh_folder(spark, "verdicts"))
+    output = fresh_folder(spark, "verdicts")
+    return classification.classify(spark, source, model, output, keep_result=True)
 
 
 def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
