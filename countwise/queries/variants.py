@@ -26,7 +26,7 @@ def mixed_numeric_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def binned_numeric_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the unlabeled respondents with the decile of each measurement as a category.
 
-    Unlike a normal density, deciles are not thrown off by outliers or by heaps at round numbers.
+    Unlike a normal density, deciles are not thrown off by outliers or by heaps at one value.
     """
     respondents, model = inputs.table(spark, data_dir, "respondents"), fresh_folder(spark, "bins")
     counts = measurement_counts(respondents, inputs.MEASUREMENTS)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 Paths = str | Sequence[str]
 
-# Names of the files that Spark leaves in an output folder: data, markers and checksums.
-JOB_OUTPUT_NAMES = "{part-*,_*,.*.crc}"
+# Names of what a job leaves in an output folder: data, markers, unfinished work and checksums.
+JOB_OUTPUT_NAMES = "{part-[0-9]*-c[0-9]*,_SUCCESS,_FINISHED-*,_temporary,.*.crc}"
 
 
 def as_list(paths: Paths) -> list[str]:

@@ -65,12 +65,13 @@ def test_a_value_that_text_cannot_hold_fails_the_job(spark, value):
 
 
 @pytest.mark.parametrize("write", [write_lines, write_table])
-def test_only_earlier_job_output_is_ever_replaced(spark, tmp_path, write):
-    notes = made_up.write_text(tmp_path / "notes.txt", "keep me")
+@pytest.mark.parametrize("name", ["notes.txt", "_notes", "part-time.txt"])
+def test_only_earlier_job_output_is_ever_replaced(spark, tmp_path, write, name):
+    notes = made_up.write_text(tmp_path / name, "keep me")
     for taken in (notes, str(tmp_path)):
         with pytest.raises(FileExistsError, match="other than earlier job output"):
             write(made_up.lines(spark, "new"), taken)
-    assert (tmp_path / "notes.txt").read_text() == "keep me\n"
+    assert (tmp_path / name).read_text() == "keep me\n"
 
 
 def test_an_input_is_never_replaced_by_its_own_result(spark, tmp_path):
