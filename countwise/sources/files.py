@@ -20,31 +20,31 @@ def as_list(paths: Paths) -> list[str]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a glob."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """Names of the folders in ``parent`` that hold a file called ``marker``."""
-    system, pattern = _resolve(spark, f"{parent}/*/{marker}")
+    system, pattern = resolve(spark, f"{parent}/*/{marker}")
     return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.createNewFile(location)
 
 
@@ -70,7 +70,7 @@ def check_replaceable(rows: DataFrame, path: str) -> None:
     This keeps a mistyped output path from costing anyone their files.
     """
     spark = rows.sparkSession
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return
     job_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(JOB_OUTPUT_NAMES)
@@ -82,6 +82,7 @@ def check_replaceable(rows: DataFrame, path: str) -> None:
         raise FileExistsError(f"{path} is both input and output")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

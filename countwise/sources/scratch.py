@@ -9,7 +9,10 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from countwise.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,14 +41,53 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows that the next iteration of a job joins with.
+    """Like :func:`materialize`, but as a Parquet table, whose real size Spark knows.
+
+    The table outlives the call. For steps that a job outgrows, use :class:`ScratchTables`.
+    """
+    return ScratchTables().write(rows)
+
 
-    A checkpoint keeps Spark's estimate of its size, which those joins would multiply from one
-    iteration to the next until planning stalls. A written table has its real size.
+class ScratchTables:
+    """Intermediate tables of one job, deleted when it releases them or leaves the ``with`` block.
+
+    A checkpoint keeps Spark's estimate of its size, which joins would multiply from one iteration
+    to the next until planning stalls. A written table has its real size. Only folders that this
+    object named and wrote are ever deleted.
     """
-    folder = fresh_folder(rows.sparkSession, "iteration")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self) -> None:
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.keep_only()
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and return the stored copy. Shuffles that led to it are freed."""
+        spark = rows.sparkSession
+        folder = fresh_folder(spark, "step")
+        with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            rows.write.parquet(folder)
+        table = spark.read.schema(rows.schema).parquet(folder)
+        self._written.append((table, folder))
+        return table
+
+    def release(self, *spent: DataFrame) -> None:
+        """Delete these tables. Any that this object did not write is left alone."""
+        self.keep_only(*(t for t, _ in self._written if not any(t is other for other in spent)))
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Delete all tables but these."""
+        written, self._written = self._written, []
+        for table, folder in written:
+            if any(table is other for other in needed):
+                self._written.append((table, folder))
+            else:
+                system, location = files.resolve(table.sparkSession, folder)
+                system.delete(location, True)
 
 
 @contextmanager
@@ -59,3 +101,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
