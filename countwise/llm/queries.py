@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.llm import (
+    decontamination,
     exact_dedup,
     html_extraction,
     importance,
@@ -14,12 +15,25 @@ from countwise.llm import (
 )
 from countwise.llm.support.documents import labelled_sample
 from countwise.llm.support.skew import with_group_totals
+from countwise.llm.toxicity import ToxicityModel
 from countwise.sources.scratch import fresh_folder, materialize
+from countwise.sources.tables import spread
 
 FOLDS = 5
 MAX_TARGET_EXAMPLES = 200_000
 
 
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it holds, word for word or reworded."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.col("matches.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("matches.overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the one that stays of those with its text."""
     return exact_dedup.mark_exact_copies(read_table(spark, sf_dir, "documents"))
@@ -50,6 +64,14 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, how likely it is to be toxic, and whether its label was held out."""
+    docs = spread(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    score = fit_toxicity(spark, sf_dir).score()
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every page."""
     texts = html_extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
@@ -95,6 +117,12 @@ def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return importance.resample(docs, log_ratios, round(good_share * docs.count()))
 
 
+def fit_toxicity(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The toxicity model that the folder's training labels give."""
+    docs = read_table(spark, sf_dir, "documents")
+    return ToxicityModel.fit(docs, training_labels(spark, sf_dir, "toxic"))
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")

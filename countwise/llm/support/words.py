@@ -1,6 +1,6 @@
 """Texts as arrays of 64-bit word hashes, computed a chunk at a time."""
 
-import string
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -10,13 +10,8 @@ import pyarrow.compute as pc
 from countwise.llm.support.batches import eight_bytes_at, places_in_groups, raw_bytes, run_starts
 
 SPACE, LETTER, MARK = 0, 1, 2
-# The kind of every byte value. Bytes beyond ASCII are taken as parts of letters.
-BYTE_KINDS = bytes(
-    LETTER if byte > 127 or chr(byte).isalnum() else MARK * (chr(byte) in string.punctuation)
-    for byte in range(256)
-)
-LETTERS_ONLY = BYTE_KINDS.replace(bytes([MARK]), bytes([SPACE]))
-WIDE_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
+# In UTF-8, the lowest first bytes of characters of two, three and four bytes.
+LEAD_BYTES = (0xC0, 0xE0, 0xF0)
 
 # Odd multipliers that spread bits well: the golden ratio, and one of SplitMix64's.
 GOLDEN, SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -27,6 +22,8 @@ class Words(NamedTuple):
 
     hashes: np.ndarray
     offsets: np.ndarray
+    # The first eight bytes of each word, as a number.
+    openings: np.ndarray
 
     def of(self, text: int) -> np.ndarray:
         """The words of one text."""
@@ -36,6 +33,10 @@ class Words(NamedTuple):
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), np.diff(self.offsets))
 
+    def stems(self, n_bytes: int) -> np.ndarray:
+        """A hash of each word's first ``n_bytes``, up to eight, which its inflections share."""
+        return scramble((self.openings << np.uint64(64 - 8 * n_bytes)) + np.uint64(n_bytes))
+
     def grams(self, distances: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
         """Text numbers and hashes of all words, and of word pairs at each of ``distances``.
 
@@ -53,13 +54,12 @@ class Words(NamedTuple):
 
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits, in lower case. Everything else only separates them."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_SEPARATOR, " ")
-    return _split(spaced, LETTERS_ONLY)
+    return _split(pc.utf8_lower(texts), punctuation=SPACE)
 
 
 def styled_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits as they are written, and runs of ASCII punctuation."""
-    return _split(texts, BYTE_KINDS)
+    """Runs of letters and digits as they are written, and runs of punctuation."""
+    return _split(texts, punctuation=MARK)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -74,28 +74,54 @@ def slots(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).view(np.int64)
 
 
-def _split(texts: pa.Array, byte_kinds: bytes) -> Words:
+def _split(texts: pa.Array, punctuation: int) -> Words:
     data, offsets = raw_bytes(texts)
-    kinds = np.frombuffer(data.tobytes().translate(byte_kinds), np.uint8)
+    eights = eight_bytes_at(data)
+    kinds = _byte_kinds(data, eights, punctuation)
     is_edge = np.append(run_starts(kinds), True)
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     runs = np.flatnonzero(kinds[edges[:-1]] != SPACE)
     starts = edges[runs]
-    return Words(_hash_spans(data, starts, edges[runs + 1] - starts), starts.searchsorted(offsets))
-
-
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash each span of ``data`` eight bytes at a time. Most words need only the first step."""
-    eights = eight_bytes_at(data)
-
-    def piece(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return eights[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
-
-    hashes = scramble(piece(starts, lengths))
+    hashes, openings = _hash_spans(eights, starts, edges[runs + 1] - starts)
+    return Words(hashes, starts.searchsorted(offsets), openings)
+
+
+def _byte_kinds(data: np.ndarray, eights: np.ndarray, punctuation: int) -> np.ndarray:
+    """The kind of the character that each byte belongs to. Each distinct one is looked up once."""
+
+    def kind(packed: int) -> int:
+        character = packed.to_bytes(4, "little").decode()[0]
+        category = unicodedata.category(character)[0]
+        return LETTER if category in "LMN" else punctuation if category in "PS" else SPACE
+
+    ascii_kinds = bytes(map(kind, range(128))).ljust(256, bytes([LETTER]))
+    kinds = np.frombuffer(bytearray(data).translate(ascii_kinds), np.uint8)
+    wide = np.flatnonzero(data >= LEAD_BYTES[0])
+    sizes = np.searchsorted(LEAD_BYTES, data[wide], "right") + 1
+    characters = _leading_bytes(eights[wide], sizes)
+    distinct = np.unique(characters)
+    distinct_kinds = np.array([kind(packed) for packed in distinct.tolist()])
+    for other in (SPACE, MARK):
+        found = np.isin(characters, distinct[distinct_kinds == other])
+        kinds[np.repeat(wide[found], sizes[found]) + places_in_groups(sizes[found])] = other
+    return kinds
+
+
+def _leading_bytes(eights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The first ``sizes`` bytes of each group of eight."""
+    return eights & (~np.uint64(0) >> (8 * np.maximum(8 - sizes, 0)).view(np.uint64))
+
+
+def _hash_spans(
+    eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each span of bytes, taken eight at a time, and the first such piece."""
+    openings = _leading_bytes(eights[starts], lengths)
+    hashes = scramble(openings)
     long_words = np.flatnonzero(lengths > 8)
     n_more = (lengths[long_words] - 1) // 8
     word, skip = np.repeat(long_words, n_more), 8 * (places_in_groups(n_more) + 1)
-    later = piece(starts[word] + skip, lengths[word] - skip)
+    later = _leading_bytes(eights[starts[word] + skip], lengths[word] - skip)
     np.add.at(hashes, word, scramble(later + skip.view(np.uint64) * GOLDEN))
-    return hashes
+    return hashes, openings
