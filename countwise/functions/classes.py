@@ -18,7 +18,7 @@ TIE_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Classes:
-    """Sorted ``labels``. The place of a label, from 0, is its place in every per-class array."""
+    """``labels`` in the order that breaks ties, which is also that of every per-class array."""
 
     labels: Sequence[str]
 

@@ -3,7 +3,7 @@
 Ordinary records stay where they are and pass one broadcast join per position, so scoring shuffles
 nothing. When the table outgrows the broadcast budget, positions with few values are still broadcast
 whole, and the others keep their common values there. A record goes through a shuffle only if it
-needs one of the rare values or is unusually wide, and then only for the cells in question.
+needs one of the rare values or is unusually wide.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +12,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from countwise.functions import constants, formulas
-from countwise.operators.lookup import LookupTable, broadcast_budget, earns_place, row_bytes
-from countwise.sources.scratch import materialize
+from countwise.functions import formulas
+from countwise.operators.lookup import (
+    LookupTable,
+    answers_by_salt,
+    broadcast_budget,
+    earns_place,
+    row_bytes,
+    with_salt,
+)
 
 # Formulas for the key of a record's cell at position i. An absent cell has a null key.
 CELL_KEY = {"pos": "if(get(features, i) IS NULL, NULL, i)", "value": "get(features, i)"}
@@ -71,13 +76,24 @@ class CellLookup:
         doubtful = [pos for pos in self.divided if pos < self.span]
         certain = [pos for pos in range(self.span) if pos not in doubtful]
         if doubtful or self.span < self.width:
-            records = self._with_rest(records, doubtful)
-        found = {pos: f"_rest[{place}]" for place, pos in enumerate(doubtful)}
-        entries = f"array({', '.join(found.get(pos, _entry(pos)) for pos in range(self.span))})"
+            records = self._with_rare_entries(records, doubtful)
+        in_place = [_entry(pos) for pos in range(self.span)]
+        entries = F.array(*in_place)
         if self.span < self.width:
-            entries = f"concat({entries}, slice(_rest, {len(doubtful) + 1}, size(_rest)))"
-        gathered = self._join_head(records, certain).withColumn(name, F.expr(entries))
-        return gathered.drop("_rest", *map(_entry, certain))
+            entries = F.coalesce(F.concat(entries, "_beyond"), entries)
+        return self._join_head(records, certain).withColumn(name, entries).drop("_beyond", *in_place)
+
+    def gather_by_id(self, records: DataFrame, record_id: str, start: int = 0) -> DataFrame:
+        """Each unique ``record_id`` with the ``_entries`` of its cells from position ``start`` on.
+
+        It suits records of any width: one row per cell is looked up, and one shuffle collects them.
+        """
+        end = f"least(array_size(features), {self.width})"
+        positions = F.explode_outer(F.expr(f"if({end} > {start}, sequence({start}, {end} - 1), NULL)"))
+        key = [f"{self._key_at(name, '_pos')} AS {name}" for name in self.key]
+        requests = records.withColumn("_pos", positions).selectExpr(record_id, "_pos", *key)
+        in_order = F.sort_array(F.collect_list(F.struct("_pos", "entry")))["entry"]
+        return self.table.attach(requests).groupBy(record_id).agg(in_order.alias("_entries"))
 
     def _join_head(self, rows: DataFrame, positions: Sequence[int]) -> DataFrame:
         """Add a column per position. All joins use the same table, so it is broadcast once."""
@@ -91,32 +107,34 @@ class CellLookup:
                 rows = rows.withColumn(_entry(pos), _ends_stage(_entry(pos)))
         return rows.drop(*used_keys)
 
-    def _with_rest(self, records: DataFrame, doubtful: Sequence[int]) -> DataFrame:
-        """Add ``_rest``: the entries at the ``doubtful`` positions, then those beyond the span."""
-        if self.span == 0:
-            return self._rest_by_shuffle(records, doubtful)
+    def _with_rare_entries(self, records: DataFrame, doubtful: Sequence[int]) -> DataFrame:
+        """Add a column for each ``doubtful`` position, and the entries ``_beyond`` the span.
+
+        Only the records for which the broadcast head is not enough are set aside and shuffled.
+        """
         reasons = [f"get(features, {i}) IS NOT NULL AND {_entry(i)} IS NULL" for i in doubtful]
         if self.span < self.width:
             reasons.append(f"(array_size(features) > {self.span}) IS TRUE")
-        needs_shuffle, columns = F.expr(" OR ".join(reasons)), [_entry(pos) for pos in doubtful]
-        tried = self._join_head(records, doubtful)
-        rest = F.array(*columns).cast(ArrayType(self.table.head.schema["entry"].dataType))
-        answered = tried.where(~needs_shuffle).withColumn("_rest", rest).drop(*columns)
-        others = self._rest_by_shuffle(tried.where(needs_shuffle).drop(*columns), doubtful)
-        return answered.unionByName(others)
-
-    def _rest_by_shuffle(self, records: DataFrame, doubtful: Sequence[int]) -> DataFrame:
-        """Add ``_rest`` by looking up one row per cell, and collecting each record's answers."""
-        # Stored, because a task that is run again could number its rows differently.
-        numbered = materialize(records.withColumn("_row", F.monotonically_increasing_id()))
-        end = f"least(coalesce(array_size(features), 0), {self.width})"
-        beyond = F.expr(f"if({end} > {self.span}, sequence({self.span}, {end} - 1), array())")
-        positions = F.explode_outer(F.concat(constants.integers(doubtful), beyond))
-        key = [f"{self._key_at(name, '_pos')} AS {name}" for name in self.key]
-        requests = numbered.withColumn("_pos", positions).selectExpr("_row", "_pos", *key)
-        in_order = F.sort_array(F.collect_list(F.struct("_pos", "entry")))["entry"]
-        answers = self.table.attach(requests).groupBy("_row").agg(in_order.alias("_rest"))
-        return numbered.join(answers.hint("merge"), "_row").drop("_row")
+        needs_shuffle, tried = F.expr(" OR ".join(reasons)), self._join_head(records, doubtful)
+        aside = with_salt(tried.where(needs_shuffle).withColumn("_row", F.monotonically_increasing_id()))
+        completed = aside
+        for pos in doubtful:
+            completed = self._join_tail(completed, aside, pos)
+        if self.span < self.width:
+            wide = aside.where(F.array_size("features") > self.span)
+            beyond = self.gather_by_id(wide, "_row", self.span).toDF("_row", "_beyond")
+            completed = completed.join(beyond.hint("merge"), "_row", "left")
+        answered = tried.where(~needs_shuffle)
+        return answered.unionByName(completed.drop("_row", "_salt"), allowMissingColumns=True)
+
+    def _join_tail(self, rows: DataFrame, aside: DataFrame, pos: int) -> DataFrame:
+        """Fill in from the tail what the head lacked at one position. ``aside`` has the same rows."""
+        missing = F.col(_entry(pos)).isNull()
+        wanted = {f"_{name}": F.when(missing, F.expr(self._key_at(name, pos))) for name in self.key}
+        tail = self.table.tail.where(F.col("pos") == pos).toDF(*wanted, "_late")
+        answers = answers_by_salt(aside.withColumns(wanted), tail, list(wanted))
+        joined = rows.withColumns(wanted).join(answers, [*wanted, "_salt"], "left")
+        return joined.withColumn(_entry(pos), F.coalesce(_entry(pos), "_late")).drop(*wanted, "_late")
 
     def _key_at(self, column: str, pos: int | str) -> str:
         return formulas.substitute(self.key[column], i=pos)

@@ -69,7 +69,7 @@ class LookupTable:
         if self.tail is None:
             return found
         missed = requests.join(head, key, "left_anti")
-        late = _salted_join(missed, self.tail.toDF(*key, name), key)
+        late = salted_join(missed, self.tail.toDF(*key, name), key)
         return found.where(F.col(name).isNotNull()).unionByName(late)
 
 
@@ -103,13 +103,19 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     return F.lit(NUMBER_BYTES)
 
 
-def _salted_join(requests: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """Left join that gives no task more of one key than one input partition held.
+def salted_join(
+    requests: DataFrame, table: DataFrame, key: list[str], how: str = "left"
+) -> DataFrame:
+    """A join that gives no task more of one key than one input partition held."""
+    salted = with_salt(requests)
+    return salted.join(answers_by_salt(salted, table, key), [*key, "_salt"], how).drop("_salt")
 
-    The salt is the partition that a row came from. Each partition asks once for each of its keys,
-    so a table row is copied only to the salts that need it.
-    """
-    # Stored, because both uses must see the same salts.
-    salted = materialize(requests.withColumn("_salt", F.spark_partition_id()))
-    answers = salted.select(*key, "_salt").distinct().join(table.hint("merge"), key)
-    return salted.join(answers.hint("merge"), [*key, "_salt"], "left").drop("_salt")
+
+def with_salt(requests: DataFrame) -> DataFrame:
+    """Add ``_salt``, the partition that a row came from. Stored, so that all uses see the same."""
+    return materialize(requests.withColumn("_salt", F.spark_partition_id()))
+
+
+def answers_by_salt(salted: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of ``table``, each copied to just the salts that ask for its key."""
+    return salted.select(*key, "_salt").distinct().join(table.hint("merge"), key).hint("merge")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.functions import constants
-from countwise.operators.count_model import MOST_POSITIONS
 from countwise.operators.counting import labeled
 from countwise.operators.evaluation import tally
 from countwise.operators.lookup import LookupTable
@@ -45,7 +44,8 @@ class MixedClassifier:
             F.array(F.avg(measurement(name)), F.var_pop(measurement(name))).alias(name)
             for name in measurements
         ]
-        per_class = sorted(labeled(records).groupBy("label").agg(*moments).collect())
+        summary = labeled(records).groupBy("label").agg(*moments)
+        per_class = sorted(collect_few(summary, len(categories.classes), "labels"))
         usable = [name for name in measurements if all(None not in row[name] for row in per_class)]
         means = {name: [row[name][0] for row in per_class] for name in usable}
         variances = {
@@ -124,7 +124,8 @@ def binned_counts(counts: DataFrame, cuts: DataFrame) -> DataFrame:
 
 def bin_columns(measurements: Sequence[str], cuts: DataFrame) -> list[Column]:
     """The bin of each measurement, which lets any classifier treat it as a category."""
-    known = dict(collect_few(cuts.select("attribute", "cuts"), MOST_POSITIONS, "measurements"))
+    wanted = cuts.where(F.col("attribute").isin(*measurements))
+    known = dict(wanted.select("attribute", "cuts").collect())
     return [
         _bin(measurement(name), constants.doubles(known.get(name, ()))) for name in measurements
     ]

@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 
 from countwise.functions import constants
 from countwise.functions.classes import Classes
-from countwise.layout import ENTRY_KEY
+from countwise.layout import ENTRY_KEY, is_class_row
 from countwise.operators.count_model import CountModel
+from countwise.operators.counting import count_table
+from countwise.operators.long_form import LongFormClassifier
+from countwise.operators.probabilities import probability_table
 from countwise.operators.records import count_cells
 from countwise.sources.scratch import materialize
+from countwise.sources.tables import TooManyRowsError, collect_few
+
+# With more classes most of a per-class array is empty, and the long form is faster.
+MOST_SIDE_BY_SIDE = 256
 
 
 def winner(classes: Classes, scores: str = "scores") -> Column:
@@ -41,9 +48,14 @@ class ProductClassifier:
     factors: Column
 
     @classmethod
-    def fit(cls, records: DataFrame) -> "ProductClassifier":
-        """Train on labeled records."""
-        return cls.from_model(CountModel.fit(records))
+    def fit(cls, records: DataFrame) -> "ProductClassifier | LongFormClassifier":
+        """Train on labeled records, with any number of classes and positions."""
+        counts = materialize(count_table(records))
+        try:
+            return cls.from_model(_side_by_side(counts, "n", _candidates(counts)))
+        except TooManyRowsError:
+            table = materialize(probability_table(counts))
+            return LongFormClassifier.from_probabilities(table, _candidates(table))
 
     @classmethod
     def from_model(cls, model: CountModel) -> "ProductClassifier":
@@ -52,10 +64,21 @@ class ProductClassifier:
         return cls(model, model.priors, factors)
 
     @classmethod
-    def from_probabilities(cls, table: DataFrame) -> "ProductClassifier":
-        """Classify with a probability table as it is. A label without a prior is no candidate."""
-        # Each key has one probability, so arranging them as counts leaves them unchanged.
-        model = CountModel.from_counts(materialize(table.select(*ENTRY_KEY, F.col("p").alias("n"))))
+    def from_probabilities(
+        cls, table: DataFrame, class_list: DataFrame | None = None
+    ) -> "ProductClassifier | LongFormClassifier":
+        """Classify with a probability table as it is. A label without a prior is no candidate.
+
+        With a ``class_list`` of ``label`` and ``tie_order``, only its classes are candidates, and
+        a tie goes to the first of them instead of the smallest label.
+        """
+        table = materialize(table.select(*ENTRY_KEY, "p"))
+        candidates = _candidates(table, class_list)
+        try:
+            # Each key has one probability, so arranging them as counts leaves them unchanged.
+            model = _side_by_side(table, "p", candidates)
+        except TooManyRowsError:
+            return LongFormClassifier.from_probabilities(table, candidates)
         return cls(model, model.records, model.classes.each("nullif(counts[k], 0D)"))
 
     @property
@@ -84,24 +107,37 @@ class ProductClassifier:
             *records.columns, "candidate", "score", F.expr("int(_cells - _used[_place]) n_skipped")
         )
 
-    def predict_wide(self, records: DataFrame) -> DataFrame:
-        """Add ``prediction``, and beside it the answer of the same products without underflow.
+    def predict_wide(self, records: DataFrame, record_id: str) -> DataFrame:
+        """Per unique ``record_id``, the ``prediction`` and the same answer without underflow.
 
         That answer is ``stable_prediction``; ``log_score`` is the logarithm of the best product.
         """
         logs = self.model.add_up("ln(_priors[k])", "ln(entry[k])")
-        scored = self._scored(records).withColumn("_logs", logs)
+        gathered = self.model.lookup(self.factors).gather_by_id(records, record_id)
+        scored = self._multiplied(gathered).withColumn("_logs", logs)
         return scored.select(
-            *records.columns,
+            record_id,
             winner(self.classes).alias("prediction"),
             self.classes.label_at(self.classes.best("_logs")).alias("stable_prediction"),
             F.array_max("_logs").alias("log_score"),
         )
 
     def _scored(self, records: DataFrame) -> DataFrame:
-        return (
-            self.model.lookup(self.factors)
-            .gather(records)
-            .withColumn("_priors", constants.doubles(self.priors))
-            .withColumn("scores", self.model.multiply("_priors[k]"))
-        )
+        return self._multiplied(self.model.lookup(self.factors).gather(records))
+
+    def _multiplied(self, gathered: DataFrame) -> DataFrame:
+        with_priors = gathered.withColumn("_priors", constants.doubles(self.priors))
+        return with_priors.withColumn("scores", self.model.multiply("_priors[k]"))
+
+
+def _candidates(table: DataFrame, class_list: DataFrame | None = None) -> DataFrame:
+    """The class rows that a prediction can come from, each with its ``tie_order``."""
+    if class_list is None:
+        return table.where(is_class_row()).withColumn("tie_order", F.col("label"))
+    return table.where(is_class_row()).join(class_list, "label")
+
+
+def _side_by_side(table: DataFrame, number: str, candidates: DataFrame) -> CountModel:
+    fetched = collect_few(candidates.select("tie_order", "label"), MOST_SIDE_BY_SIDE, "labels")
+    classes = Classes([row.label for row in sorted(fetched)])
+    return CountModel.from_parts(classes.with_counts(table, number), classes)

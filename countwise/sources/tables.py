@@ -3,13 +3,17 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from countwise.sources import files
 
 
+class TooManyRowsError(ValueError):
+    """A summary that was to be fetched turned out not to be small."""
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` in place of earlier output, and return the stored copy."""
     files.check_replaceable(rows, path)
@@ -37,5 +41,11 @@ def collect_few(rows: DataFrame, most: int, what: str) -> list[Row]:
     """Fetch a summary that should be small. If it is not, fail rather than fetch it all."""
     fetched = rows.limit(most + 1).collect()
     if len(fetched) > most:
-        raise ValueError(f"more than {most:,} {what}")
+        raise TooManyRowsError(f"more than {most:,} {what}")
     return fetched
+
+
+def content_digest(*columns: str) -> Column:
+    """Aggregate: a text that stands for the rows of a group, whatever their order."""
+    hashes = F.xxhash64(*columns).cast("decimal(38, 0)")
+    return F.concat_ws(":", F.count("*"), F.sum(hashes))

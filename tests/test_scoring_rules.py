@@ -12,6 +12,7 @@ from countwise.operators.counting import word_count_table
 from countwise.operators.evaluation import mark_correct, tally
 from countwise.operators.probabilities import fit_probabilities, rate_table
 from countwise.operators.validation import leave_one_out
+from countwise.operators.long_form import LongFormClassifier
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows
 
@@ -112,7 +113,7 @@ def test_smoothing_must_be_positive(plain, alpha):
 @pytest.mark.parametrize(("width", "prediction"), [(1, "a"), (148, "a"), (149, None)])
 def test_ties_go_to_the_smallest_label_until_the_product_underflows(spark, width, prediction):
     records = made_up.records(spark, "v " * width + "b", "v " * width + "a")
-    predicted = ProductClassifier.fit(records).predict_wide(records).first()
+    predicted = ProductClassifier.fit(records).predict_wide(records, "line_id").first()
     assert (predicted.prediction, predicted.stable_prediction) == (prediction, "a")
     assert predicted.log_score == pytest.approx(math.log(0.5) - width * math.log(width))
 
@@ -143,7 +144,20 @@ def test_more_classes_than_formulas_are_written_out_for(spark):
     assert_same_rows(predicted.drop("features", "label"), expected)
 
 
-def test_a_column_of_ids_is_refused_as_labels(train, monkeypatch):
-    monkeypatch.setattr(count_model, "MOST_CLASSES", 5)
-    with pytest.raises(ValueError, match="more than 5 labels"):
-        ProductClassifier.fit(train.withColumn("label", F.col("line_id").cast("string")))
+def test_over_ten_thousand_labels_are_scored(spark):
+    labels = spark.range(10_003).selectExpr("least(id, 10000) AS n")
+    records = labels.selectExpr("array(string(n)) AS features", "format_string('%05d', n) AS label")
+    wanted = made_up.records(spark, "10000 ?", "5 ?", "unseen ?")
+    predicted = ProductClassifier.fit(records).predict(wanted).select("prediction", "score")
+    assert predicted.collect() == [("10000", 3 / 10_003)] * 3
+
+
+def test_the_long_form_scores_the_same_to_the_last_bit(train, monkeypatch):
+    def results():
+        classifier = ProductClassifier.fit(train)
+        tables = classifier.predict(train), classifier.class_scores(train)
+        return type(classifier), [sorted(map(repr, table.collect())) for table in tables]
+
+    side_by_side = results()
+    monkeypatch.setattr(count_model, "MOST_POSITIONS", 1)
+    assert results() == (LongFormClassifier, side_by_side[1])
