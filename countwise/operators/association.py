@@ -80,8 +80,9 @@ def cell_pairs(records: DataFrame, *keep: str) -> DataFrame:
     Pairs never span records: their number follows a record's width, not the size of the data.
     """
     first = cells(records, *keep, "features").toDF(*keep, "features", "pos_a", "value_a")
-    both = cells(first, *keep, "pos_a", "value_a").toDF(*keep, *PAIR_KEY)
-    return both.where(F.col("pos_a") < F.col("pos_b"))
+    later = F.slice("features", F.col("pos_a") + 2, F.array_size("features") - F.col("pos_a") - 1)
+    both = cells(first.withColumn("features", later), *keep, "pos_a", "value_a")
+    return both.withColumn("pos", F.expr("pos_a + 1 + pos")).toDF(*keep, *PAIR_KEY)
 
 
 def pair_counts(records: DataFrame) -> DataFrame:

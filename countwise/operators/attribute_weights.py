@@ -1,11 +1,14 @@
 """Learning how much each attribute should count (Zaidi, Cerquides, Carman and Webb, 2013).
 
 Each smoothed factor is raised to its position's weight. The log loss is convex in the weights, so
-Newton's method finds the best ones in a few passes. Spark adds up the derivatives; only the step
-itself, a problem with one unknown per position, is solved in Python.
+a projected quasi-Newton method (L-BFGS) finds the best ones. Equal records are merged, and a pass
+adds up three numbers per position, so its cost follows the number of cells. Only the step itself is
+worked out in Python.
 """
 
-from collections.abc import Iterable, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,49 +17,58 @@ from pyspark.sql import functions as F
 
 from countwise.functions import constants
 from countwise.operators.count_model import CountModel
+from countwise.operators.counting import distinct_records
 from countwise.operators.smoothed_rule import SmoothedClassifier, decide, with_posteriors
 from countwise.sources.scratch import cached
 from countwise.sources.tables import collect_few
 
 LEAST_WEIGHT, MOST_WEIGHT = 0.0, 2.0
-MOST_POSITION_PAIRS = 1_000_000
-STEP_SWEEPS = 200
+REMEMBERED_STEPS = 20
+# A shorter step changes the loss by no more than rounding does.
+SHORTEST_STEP = 1e-9
 
 
 class _Point(NamedTuple):
-    """Weights, with the summed log loss there and its first and second derivatives."""
+    """Weights, with the summed log loss there and its first and second derivative by each."""
 
     weights: np.ndarray
     loss: float
     gradient: np.ndarray
-    hessian: np.ndarray
+    curvature: np.ndarray
 
-    def expected_gain(self, step: np.ndarray) -> float:
-        """How much a step lowers the loss, according to the derivatives."""
-        return -float(self.gradient @ step + step @ self.hessian @ step / 2)
+    @property
+    def room(self) -> np.ndarray:
+        """How far each weight can move downhill before it meets a bound."""
+        return np.where(self.gradient > 0, self.weights - LEAST_WEIGHT, MOST_WEIGHT - self.weights)
+
+    @property
+    def excess(self) -> float:
+        """The most by which the loss can exceed the least possible, since it is convex."""
+        return float(np.abs(self.gradient) @ self.room)
 
 
 def learn_weights(
-    classifier: SmoothedClassifier,
-    records: DataFrame,
-    tolerance: float = 0.001,
-    most_passes: int = 100,
+    classifier: SmoothedClassifier, records: DataFrame, tolerance: float = 0.01
 ) -> dict[int, float]:
     """The weight of each position that gives about the least log loss on ``records``.
 
-    The search starts from all ones and only ever moves to a lower loss. It ends when a full step
-    promises less than the share ``tolerance`` of the loss.
+    The search starts from all ones and only ever moves to a lower loss. It ends when the loss is
+    provably within the share ``tolerance`` of the least, or as low as doubles can tell.
     """
     model = classifier.model
     known = records.select("features", model.classes.place_of().alias("own")).dropna(subset="own")
-    with cached(classifier.evidence(known).drop("features")) as evidence:
-        best, stride = _measure(model, evidence, np.ones(model.width)), 1.0
-        for _ in range(most_passes):
-            step = _newton_step(best)
-            if best.expected_gain(step) <= tolerance * best.loss:
+    merged = distinct_records(known, "features", "own")
+    with cached(classifier.evidence(merged).drop("features")) as evidence:
+        measure = partial(_measure, model, evidence)
+        best, history = measure(np.ones(model.width)), deque(maxlen=REMEMBERED_STEPS)
+        while best.excess > tolerance * (best.loss - best.excess):
+            if lower := _descend(measure, best, _direction(best, history)):
+                history.append((lower.weights - best.weights, lower.gradient - best.gradient))
+                best = lower
+            elif history:
+                history.clear()
+            else:
                 break
-            trial = _measure(model, evidence, best.weights + stride * step)
-            best, stride = (trial, 1.0) if trial.loss < best.loss else (best, stride / 2)
     return {pos: float(best.weights[pos]) for pos in model.positions}
 
 
@@ -80,39 +92,53 @@ def _weigh(model: CountModel, evidence: DataFrame, weights: Iterable[float]) ->
 
 
 def _measure(model: CountModel, evidence: DataFrame, weights: np.ndarray) -> _Point:
-    """One pass. The derivatives are means and covariances of log factors under the posteriors."""
-    classes, weights = model.classes, weights.clip(LEAST_WEIGHT, MOST_WEIGHT)
+    """One pass. The derivatives are means and variances of log factors under the posteriors."""
+    classes = model.classes
     loss_per_cell = "try_divide(log_total - log_scores[own], size(array_compact(_entries)))"
     sums = (
         with_posteriors(_weigh(model, evidence, weights), classes)
         .withColumn("loss_per_cell", F.expr(loss_per_cell))
-        .select("*", F.posexplode_outer("_entries").alias("i", "a"))
-        .where("a IS NOT NULL")
-        .withColumn("mean", classes.total("posteriors[k] * a[k]"))
-        .withColumn("pull", classes.each("posteriors[k] * (a[k] - mean)"))
-        .select("*", F.posexplode_outer("_entries").alias("j", "b"))
-        .where("i <= j AND b IS NOT NULL")
-        .groupBy("i", "j")
+        .select("*", F.posexplode_outer("_entries").alias("pos", "logs"))
+        .where("logs IS NOT NULL")
+        .withColumn("mean", classes.total("posteriors[k] * logs[k]"))
+        .withColumn("variance", classes.total("posteriors[k] * (logs[k] - mean) * (logs[k] - mean)"))
+        .groupBy("pos")
         .agg(
-            F.sum("loss_per_cell"),
-            F.expr("sum(mean - a[own])"),
-            F.sum(classes.total("pull[k] * b[k]")),
+            F.expr("sum(weight * loss_per_cell)"),
+            F.expr("sum(weight * (mean - logs[own]))"),
+            F.expr("sum(weight * variance)"),
         )
     )
-    loss, gradient, hessian = 0.0, np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
-    for i, j, part, slope, curvature in collect_few(sums, MOST_POSITION_PAIRS, "position pairs"):
-        hessian[i, j] = hessian[j, i] = curvature
-        if i == j:
-            loss, gradient[i] = loss + part, slope
-    return _Point(weights, loss, gradient, hessian)
-
-
-def _newton_step(point: _Point) -> np.ndarray:
-    """The allowed step that minimizes the loss's quadratic model, found one weight at a time."""
-    step = np.zeros(len(point.weights))
-    for _ in range(STEP_SWEEPS):
-        for i, weight in enumerate(point.weights):
-            slope = point.gradient[i] + point.hessian[i] @ step
-            free = step[i] - slope / max(point.hessian[i, i], np.finfo(float).eps)
-            step[i] = min(max(free, LEAST_WEIGHT - weight), MOST_WEIGHT - weight)
-    return step
+    totals = np.zeros((3, len(weights)))
+    for pos, *numbers in collect_few(sums, len(weights), "positions"):
+        totals[:, pos] = numbers
+    return _Point(weights, totals[0].sum(), totals[1], totals[2])
+
+
+def _direction(point: _Point, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The L-BFGS step for the weights that are free to move, from earlier steps and their effects."""
+    free = point.room > 0
+    pairs = [(step * free, change * free) for step, change in history if step * free @ change > 0]
+    direction, shares = -point.gradient * free, []
+    for step, change in reversed(pairs):
+        shares.insert(0, step @ direction / (step @ change))
+        direction = direction - shares[0] * change
+    # Where the loss is nearly flat, no first guess goes further than the allowed range is wide.
+    flattest = np.abs(point.gradient) / (MOST_WEIGHT - LEAST_WEIGHT) + np.finfo(float).eps
+    direction = direction / np.maximum(point.curvature, flattest)
+    for (step, change), share in zip(pairs, shares, strict=True):
+        direction = direction + step * (share - change @ direction / (step @ change))
+    return direction
+
+
+def _descend(
+    measure: Callable[[np.ndarray], _Point], point: _Point, step: np.ndarray
+) -> _Point | None:
+    """The first point with a lower loss, halving a step that is cut off at the bounds."""
+    while np.abs(step).max(initial=0) > SHORTEST_STEP:
+        weights = np.clip(point.weights + step, LEAST_WEIGHT, MOST_WEIGHT)
+        leads_down = point.gradient @ (weights - point.weights) < 0
+        if leads_down and (trial := measure(weights)).loss < point.loss:
+            return trial
+        step = step / 2
+    return None

@@ -1,26 +1,34 @@
-"""Boosting smoothed count models with SAMME (Zhu, Zou, Rosset and Hastie, 2009)."""
+"""Boosting smoothed count models with SAMME (Zhu, Zou, Rosset and Hastie, 2009).
+
+The distinct records are stored once. Their weights are never stored: each pass derives them from
+the members so far, which a single lookup scores together.
+"""
 
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countwise.functions import constants
 from countwise.functions.classes import TIE_TOLERANCE
+from countwise.layout import is_class_row
 from countwise.operators import smoothed_rule
 from countwise.operators.count_model import CountModel, find_classes
-from countwise.operators.counting import distinct_records, labeled
-from countwise.operators.evaluation import is_right
+from countwise.operators.counting import cells_and_classes, distinct_records, labeled
 from countwise.operators.smoothed_rule import SmoothedClassifier
-from countwise.sources.scratch import materialize
+from countwise.sources.scratch import ScratchTables, materialize
 
 
 @dataclass(frozen=True)
 class BoostedClassifier:
-    """Models over the same values and classes, and the number of ``votes`` that each casts."""
+    """Members over the same values and classes, and the number of ``votes`` that each casts.
+
+    The column ``logs`` of the model's rows holds the log factors of one member after the other.
+    """
 
-    members: list[SmoothedClassifier]
+    model: CountModel
+    log_priors: list[float]
     votes: list[float]
 
     @classmethod
@@ -28,56 +36,73 @@ class BoostedClassifier:
         """Train up to ``n_models``, each with more weight on what the one before got wrong.
 
         Training ends early at a model that makes no mistake or is no better than guessing. That
-        model is dropped, unless it is the first.
+        model gets no vote, unless it is the first.
         """
         rows = materialize(distinct_records(labeled(records), "features", "label"))
-        classes = find_classes(rows)
-        verdict = is_right(smoothed_rule.winner(classes)).alias("correct")
-        members, votes = [], []
-        for _ in range(n_models):
-            weighted = classes.with_counts(rows, "weight")
-            member = SmoothedClassifier(CountModel.fit_weighted(weighted, classes))
-            judged = materialize(member.log_scores(rows).select(*rows.columns, verdict))
-            weights = dict(judged.groupBy("correct").sum("weight").collect())
-            right, wrong = weights.get(True, 0.0), weights.get(False, 0.0)
+        classes, scratch = find_classes(rows), ScratchTables()
+        member = CountModel.fit_weighted(classes.with_counts(rows, "weight"), classes, scratch)
+        nobody = replace(member, rows=member.values.withColumn("logs", constants.doubles([])))
+        ensemble, weight = cls(nobody, [], []), F.col("weight")
+        for m in range(n_models):
+            ensemble = ensemble._joined_by(member, scratch)
+            correct = F.col(_choice(m)) == classes.place_of()
+            judged = ensemble._choices(rows, m + 1).withColumns({"correct": correct, "weight": weight})
+            # Counted apart by verdict, one pass gives both this member's error and the next's counts.
+            parts = cells_and_classes(classes.with_counts(judged, "weight"), "correct", "counts")
+            counts = classes.sums("counts[k]").alias("counts")
+            by_verdict = scratch.write(parts.groupBy("correct", "pos", "value").agg(counts))
+            verdicts = by_verdict.where(is_class_row()).select("correct", member.value_total)
+            totals = dict(verdicts.collect())
+            right, wrong = totals.get(True, 0.0), totals.get(False, 0.0)
             boost = (len(classes) - 1) * right / wrong if wrong else 0.0
             if boost <= 1 + TIE_TOLERANCE:
-                return cls(members or [member], votes or [1.0])
-            members.append(member)
-            votes.append(math.log(boost))
-            rescale = (right + wrong) / (right + wrong * boost)
-            change = F.when(F.col("correct"), rescale).otherwise(boost * rescale)
-            rows = judged.withColumn("weight", F.col("weight") * change).drop("correct")
-        return cls(members, votes)
+                break
+            ensemble = replace(ensemble, votes=[*ensemble.votes, math.log(boost)])
+            if m + 1 < n_models:
+                rescale = (right + wrong) / (right + wrong * boost)
+                weight = weight * F.when(correct, rescale).otherwise(boost * rescale)
+                change = f"if(correct, {rescale!r}D, {boost * rescale!r}D)"
+                reweighted = by_verdict.withColumn("counts", classes.each(f"counts[k] * {change}"))
+                member = CountModel.from_parts(reweighted, classes, keep=scratch.write)
+        scratch.keep_only(ensemble.model.rows)
+        return replace(ensemble, votes=ensemble.votes or [1.0])
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction``, the class with the most votes."""
-        classes = self.members[0].classes
-        choices = {
-            f"_choice_{m}": classes.best(f"slice(_scores, {m * len(classes) + 1}, {len(classes)})")
-            for m in range(len(self.members))
-        }
-        ballots = [f"if({name} = k, {votes!r}D, 0D)" for name, votes in zip(choices, self.votes)]
+        classes = self.model.classes
+        ballots = [f"if({_choice(m)} = k, {votes!r}D, 0D)" for m, votes in enumerate(self.votes)]
         return (
-            self._member_scores(records)
-            .withColumns(choices)
+            self._choices(records, len(self.votes))
             .withColumn("_log_votes", classes.each(f"ln({' + '.join(ballots)})"))
             .withColumn("prediction", smoothed_rule.winner(classes, "_log_votes"))
-            .drop("_scores", "_log_votes", *choices)
+            .drop("_log_votes", *map(_choice, range(len(self.votes))))
         )
 
-    def _member_scores(self, records: DataFrame) -> DataFrame:
-        """Add ``_scores``, the log scores of one member after the other, from a single lookup."""
+    def _joined_by(self, member: CountModel, scratch: ScratchTables) -> "BoostedClassifier":
+        """The ensemble with one more member, which has no vote yet. Earlier tables are released."""
+        added = member.values.select("pos", "value", SmoothedClassifier(member).log_factors)
+        both = self.model.rows.join(added.toDF("pos", "value", "added").hint("merge"), ["pos", "value"])
+        rows = scratch.write(both.withColumn("logs", F.concat("logs", "added")).drop("added"))
+        scratch.keep_only(rows)
+        log_priors = self.log_priors + member.log_priors
+        return BoostedClassifier(replace(self.model, rows=rows), log_priors, self.votes)
+
+    def _choices(self, records: DataFrame, n_members: int) -> DataFrame:
+        """Add the place of the class that each of the first ``n_members`` chooses."""
+        model, n_classes = self.model, len(self.model.classes)
+        scores = {
+            _choice(m): model.add_up(f"_priors[k + {m * n_classes}]", f"entry[k + {m * n_classes}]")
+            for m in range(n_members)
+        }
+        return (
+            model.lookup(F.slice("logs", 1, n_members * n_classes), n_members)
+            .gather(records)
+            .withColumn("_priors", constants.doubles(self.log_priors))
+            .withColumns(scores)
+            .withColumns({name: model.classes.best(name) for name in scores})
+            .drop("_entries", "_priors")
+        )
 
-        def add(so_far: Column, entry: Column) -> Column:
-            return F.coalesce(F.zip_with(so_far, entry, lambda a, b: a + b), so_far)
 
-        first = self.members[0].model
-        rows, names = first.values, [f"member_{m}" for m in range(len(self.members))]
-        for name, member in zip(names, self.members):
-            factors = member.model.values.select("pos", "value", member.log_factors.alias(name))
-            rows = rows.join(factors.hint("merge"), ["pos", "value"])
-        lookup = replace(first, rows=materialize(rows)).lookup(F.concat(*names), len(names))
-        priors = constants.doubles(p for member in self.members for p in member.model.log_priors)
-        scores = F.aggregate("_entries", priors, add)
-        return lookup.gather(records).withColumn("_scores", scores).drop("_entries")
+def _choice(member: int) -> str:
+    return f"_choice_{member}"

@@ -22,10 +22,10 @@ from countwise.layout import CLASS_POS, is_class_row
 from countwise.operators.cell_lookup import CELL_KEY, CellLookup, Load
 from countwise.operators.counting import cells_and_classes, count_table
 from countwise.operators.lookup import NUMBER_BYTES, row_bytes
-from countwise.sources.scratch import materialize, materialize_table
+from countwise.sources.scratch import ScratchTables, materialize
 from countwise.sources.tables import collect_few
 
-# Beyond these the input is not what it was taken for, such as ids in the label column.
+# What a model may hold in Python. Beyond them, the plain rule is scored in long form.
 MOST_CLASSES = 10_000
 MOST_POSITIONS = 1_000_000
 
@@ -58,12 +58,17 @@ class CountModel:
         return cls.from_counts(materialize(count_table(records)))
 
     @classmethod
-    def fit_weighted(cls, records: DataFrame, classes: Classes) -> "CountModel":
+    def fit_weighted(
+        cls, records: DataFrame, classes: Classes, scratch: ScratchTables
+    ) -> "CountModel":
         """Count records that belong to each class with the weight in their array ``counts``.
 
-        This is the step that iterative training repeats.
+        This is the step that iterative training repeats. The new counts take the place of all
+        earlier tables in ``scratch``.
         """
-        return cls.from_parts(cells_and_classes(records, "counts"), classes, keep=materialize_table)
+        model = cls.from_parts(cells_and_classes(records, "counts"), classes, keep=scratch.write)
+        scratch.keep_only(model.rows)
+        return model
 
     @classmethod
     def from_counts(cls, counts: DataFrame, by: Sequence[str] = ()) -> "CountModel":

@@ -10,7 +10,9 @@ from countwise.functions import constants
 from countwise.operators import association
 from countwise.operators.association import PAIR_KEY
 from countwise.operators.count_model import CountModel
+from countwise.operators.counting import labeled
 from countwise.operators.lookup import LookupTable
+from countwise.operators.records import cells
 from countwise.operators.smoothed_rule import decide
 from countwise.sources.scratch import materialize
 
@@ -44,7 +46,8 @@ class OneDependenceClassifier:
         """The ``prediction`` and its ``posterior`` for each value of the unique ``record_id``."""
         classes = self.model.classes
         records = records.select(F.col(record_id).alias("record"), "features")
-        terms = self._cell_terms(records).unionByName(self._pair_terms(records))
+        gathered = self.model.lookup(F.col("counts")).gather(records)
+        terms = self._cell_terms(gathered).unionByName(self._pair_terms(gathered))
         scored = (
             terms.groupBy("record", "parent")
             .agg(classes.sums("term[k]").alias("estimate"))
@@ -55,7 +58,7 @@ class OneDependenceClassifier:
         )
         return decide(scored.drop("scores"), classes)
 
-    def _cell_terms(self, records: DataFrame) -> DataFrame:
+    def _cell_terms(self, gathered: DataFrame) -> DataFrame:
         """Per known cell as ``parent``, the log of its own factor and of its children's divisors.
 
         A record without known cells gets one row with the log priors.
@@ -69,18 +72,18 @@ class OneDependenceClassifier:
         own = f"ln((n[k] + 1) / ({sum(model.records)}D + {len(model.classes)} * v))"
         of_child = "if(entry.parent = parent, NULL, -ln(n[k] + entry.v))"
         return (
-            model.lookup(F.col("counts"))
-            .gather(records)
-            .withColumn("_entries", F.array_compact(F.transform("_entries", known)))
+            gathered.withColumn("_entries", F.array_compact(F.transform("_entries", known)))
             .select("record", "_entries", F.inline_outer("_entries"))
             .withColumn("priors", constants.doubles(model.log_priors))
             .withColumn("term", model.add_up(f"coalesce({own}, priors[k])", of_child))
             .select("record", "parent", "term")
         )
 
-    def _pair_terms(self, records: DataFrame) -> DataFrame:
+    def _pair_terms(self, gathered: DataFrame) -> DataFrame:
         """The log count of each known pair, once with either of its cells as ``parent``."""
-        found = self.pairs.attach(association.cell_pairs(records, "record"), "term")
+        known = F.zip_with("features", "_entries", lambda value, n: F.when(n.isNotNull(), value))
+        pairs = association.cell_pairs(gathered.withColumn("features", known), "record")
+        found = self.pairs.attach(pairs, "term")
         either = F.explode(F.array("pos_a", "pos_b")).alias("parent")
         return found.where(F.col("term").isNotNull()).select("record", either, "term")
 
@@ -108,15 +111,11 @@ class TreeClassifier:
     def fit(cls, records: DataFrame) -> "TreeClassifier":
         """Learn the tree, and the counts along its links, from labeled records."""
         model = CountModel.fit(records)
-        pairs = materialize(association.pair_counts(records))
-        tree = spanning_tree(list(model.positions), association.conditional_information(pairs))
-
-        def along_tree(child: str, parent: str) -> DataFrame:
-            is_link = F.get(_parents(tree), f"pos_{child}") == F.col(f"pos_{parent}")
-            key = [f"pos_{child} pos", f"value_{child} value", f"value_{parent} parent_value"]
-            return pairs.where(is_link).selectExpr(*key, "label", "n")
-
-        links = model.classes.with_counts(along_tree("a", "b").union(along_tree("b", "a")), "n")
+        information = association.conditional_information(association.pair_counts(records))
+        tree = spanning_tree(list(model.positions), information)
+        parent_value = F.get("features", F.get(_parents(tree), "pos"))
+        children = cells(labeled(records), "label", "features").withColumn("parent_value", parent_value)
+        links = model.classes.with_counts(children.dropna(subset="parent_value"), "1")
         return cls(model, tree, CountModel.from_parts(links, model.classes, by=["parent_value"]))
 
     def predict(self, records: DataFrame) -> DataFrame:
@@ -143,29 +142,38 @@ class TreeClassifier:
 
 
 def spanning_tree(positions: list[int], information: DataFrame) -> list[Link]:
-    """The tree over the positions whose links carry the most information, by Kruskal's method.
+    """The tree over the positions whose links carry the most information, by Borůvka's method.
 
-    Spark sorts the candidate links. They are read only until the tree is whole, and only the tree
-    is kept. Its root is the lowest position; positions that share no record with it get their own.
+    In each step Spark picks the best link out of every group of joined positions, which at least
+    halves the groups. The root is the lowest position; those that share no record with it get
+    their own.
     """
-    weighed = information.select("pos_a", "pos_b", F.round("information", LINK_DECIMALS).alias("w"))
-    ranked = weighed.orderBy(F.desc("w"), "pos_a", "pos_b")
-    component = {pos: {pos} for pos in positions}
+    loss = -F.round("information", LINK_DECIMALS)
+    candidates = materialize(information.select(F.struct(loss, "pos_a", "pos_b").alias("link")))
+    group = {pos: pos for pos in positions}
+    members = {pos: [pos] for pos in positions}
     neighbours: dict[int, dict[int, float]] = {pos: {} for pos in positions}
-    for a, b, bits in ranked.toLocalIterator():
-        if b not in component[a]:
-            neighbours[a][b] = neighbours[b][a] = bits
-            merged = component[a] | component[b]
-            component.update(dict.fromkeys(merged, merged))
-            if len(merged) == len(positions):
-                break
-    links = [Link(root, None, None) for root in {min(group) for group in component.values()}]
+    while len(members) > 1 and (chosen := _best_links(candidates, group)):
+        for lost_bits, a, b in chosen:
+            neighbours[a][b] = neighbours[b][a] = abs(lost_bits)
+            smaller, larger = sorted([group[a], group[b]], key=lambda name: len(members[name]))
+            group.update(dict.fromkeys(members[smaller], larger))
+            members[larger] += members.pop(smaller)
+    links = [Link(min(joined), None, None) for joined in members.values()]
     for link in links:
         children = neighbours[link.pos].items()
         links.extend(Link(pos, link.pos, bits) for pos, bits in children if pos != link.parent)
     return sorted(links)
 
 
+def _best_links(candidates: DataFrame, group: dict[int, int]) -> set[tuple[float, int, int]]:
+    """For each group of positions, the first of the links that leave it."""
+    group_at = constants.integers(group.get(pos) for pos in range(max(group) + 1))
+    ends = [F.get(group_at, f"link.{end}") for end in ("pos_a", "pos_b")]
+    leaving = candidates.where(ends[0] != ends[1]).withColumn("group", F.explode(F.array(*ends)))
+    return {tuple(best) for _, best in leaving.groupBy("group").agg(F.min("link")).collect()}
+
+
 def _parents(tree: list[Link]) -> Column:
     """A constant array with the parent of each position, null where it has none."""
     parents = {link.pos: link.parent for link in tree}

@@ -13,10 +13,7 @@ from countwise.functions.classes import Classes
 from countwise.operators.count_model import CountModel, find_classes
 from countwise.operators.counting import distinct_records
 from countwise.operators.smoothed_rule import SmoothedClassifier, with_posteriors
-from countwise.sources.scratch import materialize
-
-# A vector with this share of all records starts as a cluster of its own.
-DOMINANT_SHARE = 0.05
+from countwise.sources.scratch import ScratchTables, materialize
 
 
 def fit_semi_supervised(records: DataFrame, iterations: int) -> SmoothedClassifier:
@@ -26,40 +23,38 @@ def fit_semi_supervised(records: DataFrame, iterations: int) -> SmoothedClassifi
     every class, with the posterior that the fit before gave it.
     """
     rows = materialize(distinct_records(records, "features", "label"))
-    classes = find_classes(rows)
+    classes, scratch = find_classes(rows), ScratchTables()
     known = classes.with_counts(rows, "weight")
     guessed = classes.each("if(label IS NULL, posteriors[k] * weight, counts[k])")
-    classifier = SmoothedClassifier(CountModel.fit_weighted(known, classes))
+    classifier = SmoothedClassifier(CountModel.fit_weighted(known, classes, scratch))
     for _ in range(iterations):
         scored = with_posteriors(classifier.log_scores(known), classes)
         weighted = scored.withColumn("counts", guessed)
-        classifier = SmoothedClassifier(CountModel.fit_weighted(weighted, classes))
+        classifier = SmoothedClassifier(CountModel.fit_weighted(weighted, classes, scratch))
     return classifier
 
 
 def fit_latent_classes(
-    records: DataFrame, n_clusters: int, tolerance: float = 0.002, most_iterations: int = 30
+    records: DataFrame, n_clusters: int, tolerance: float = 0.002
 ) -> SmoothedClassifier:
     """Find classes without any labels, as a model whose labels are the cluster numbers.
 
     Records move wholly to their likeliest cluster until the fit improves by less than the share
     ``tolerance``. All counts stay whole numbers, so every run gives the same clusters.
     """
-    rows = materialize(distinct_records(records, "features"))
+    rows, scratch = materialize(distinct_records(records, "features")), ScratchTables()
     classes = Classes([str(k).zfill(len(str(n_clusters - 1))) for k in range(n_clusters)])
 
     def refit(scored: DataFrame) -> SmoothedClassifier:
         assigned = scored.withColumn("cluster", classes.best("log_scores"))
         weighted = assigned.withColumn("counts", classes.each("if(cluster = k, weight, 0D)"))
-        return SmoothedClassifier(CountModel.fit_weighted(weighted, classes))
+        return SmoothedClassifier(CountModel.fit_weighted(weighted, classes, scratch))
 
     clusters = refit(rows.withColumn("log_scores", _likeness_to_seeds(rows, n_clusters)))
-    fit = _log_likelihood(clusters)
-    for _ in range(most_iterations):
+    earlier, fit = -math.inf, _log_likelihood(clusters)
+    while fit - earlier > tolerance * abs(fit):
         clusters = refit(clusters.log_scores(rows))
         earlier, fit = fit, _log_likelihood(clusters)
-        if fit - earlier <= tolerance * abs(fit):
-            break
     return clusters
 
 
@@ -75,14 +70,11 @@ def _likeness_to_seeds(rows: DataFrame, n_clusters: int) -> Column:
     Records split at random would give clusters that look more alike the more data there is.
     """
     seeds = rows.orderBy(F.desc("weight"), F.xxhash64("features")).take(n_clusters)
-    (n_records,) = rows.agg(F.sum("weight")).first()
 
     def likeness(k: int) -> Column:
         if k >= len(seeds):
             return F.lit(-1)
         seed = F.lit(seeds[k].features).cast("array<string>")
-        if seeds[k].weight >= DOMINANT_SHARE * n_records:
-            return F.when(F.col("features").eqNullSafe(seed), math.inf).otherwise(-1)
         shared = F.filter(F.zip_with("features", seed, lambda a, b: a == b), lambda same: same)
         return F.coalesce(F.array_size(shared), F.lit(0))
 

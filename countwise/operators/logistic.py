@@ -3,11 +3,12 @@
 It weighs the attributes jointly, so the accuracy it gains is what assuming independence costs.
 """
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,24 +30,23 @@ class LogisticClassifier:
         cls,
         records: DataFrame,
         penalty: float = 5.0,
-        least_count: int = 5,
-        most_cells: int = 2**16,
-        iterations: int = 50,
+        n_slots: int = 2**15,
+        tolerance: float = 1e-4,
+        most_iterations: int = 1000,
     ) -> "LogisticClassifier":
         """Train on all labeled records.
 
-        The ``most_cells`` commonest cells that occur ``least_count`` times get a coefficient per
-        class, which bounds the model that MLlib broadcasts. ``penalty`` weighs the squared
-        coefficients against the summed loss, so it fades as the records grow.
+        Every cell is hashed to one of ``n_slots`` coefficients per class, which bounds the model
+        that MLlib broadcasts without leaving any cell out. ``penalty`` weighs the squared
+        coefficients against the summed loss, so it fades as the records grow. A fit that has not
+        reached the ``tolerance`` after ``most_iterations`` gives a warning.
         """
         sizes = collect_few(class_counts(records), MOST_CLASSES, "labels")
         if not sizes:
             raise ValueError("there are no labeled records to train on")
         labels, n_records = sorted(row.label for row in sizes), sum(row.n for row in sizes)
         stages = [
-            CountVectorizer(
-                inputCol="_cells", outputCol="_vector", minDF=least_count, vocabSize=most_cells
-            ),
+            HashingTF(inputCol="_cells", outputCol="_vector", numFeatures=n_slots),
             LogisticRegression(
                 featuresCol="_vector",
                 labelCol="_class",
@@ -56,16 +56,19 @@ class LogisticClassifier:
                 family="multinomial",
                 regParam=penalty / n_records,
                 standardization=False,
-                maxIter=iterations,
-                tol=1e-5,
+                maxIter=most_iterations,
+                tol=tolerance,
             ),
             IndexToString(inputCol="_predicted", outputCol="prediction", labels=labels),
         ]
         numbered = labeled(records).withColumn("_class", Classes(labels).place_of())
-        return cls(Pipeline(stages=stages).fit(_with_cells(numbered)))
+        fitted = Pipeline(stages=stages).fit(_with_cells(numbered))
+        if fitted.stages[1].summary.totalIterations >= most_iterations:
+            warnings.warn(f"the fit did not converge in {most_iterations} iterations", stacklevel=2)
+        return cls(fitted)
 
     def predict(self, records: DataFrame) -> DataFrame:
-        """Add ``prediction``. Cells without a coefficient are skipped."""
+        """Add ``prediction``."""
         return self.stages.transform(_with_cells(records)).select(*records.columns, "prediction")
 
 

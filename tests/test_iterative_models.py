@@ -3,6 +3,7 @@
 import pytest
 
 from countwise.operators import calibration
+from countwise.operators.attribute_weights import learn_weights
 from countwise.operators.boosting import BoostedClassifier
 from countwise.operators.smoothed_rule import SmoothedClassifier
 from countwise.plans.variants import find_clusters, train_tree
@@ -88,7 +89,7 @@ def test_boosting(spark, awkward_dir, train, held_out):
 )
 def test_a_first_model_that_ends_boosting_decides_alone(spark, texts, prediction):
     boosted = BoostedClassifier.fit(made_up.records(spark, *texts), n_models=5)
-    assert len(boosted.members) == 1
+    assert len(boosted.votes) == 1
     assert boosted.predict(made_up.records(spark, "a ?")).first().prediction == prediction
 
 
@@ -122,6 +123,12 @@ def test_learned_weights_reach_the_least_loss_and_are_used(spark, awkward_dir, t
     assert_same_rows(variants.weighted_attribute_predictions(spark, awkward_dir), expected)
 
 
+def test_an_overlong_record_gets_weights_for_all_its_positions(spark):
+    ordinary = [f"{n % 2} {n % 3} {'yes' if n % 4 else 'no'}" for n in range(20)]
+    records = made_up.records(spark, *ordinary, "x " * 1500 + "yes")
+    assert list(learn_weights(SmoothedClassifier.fit(records), records)) == list(range(1500))
+
+
 def test_clusters_ignore_labels_and_partitioning(spark, awkward_dir, train, tmp_path):
     found = variants.latent_class_clusters(spark, awkward_dir).collect()
     clusters = dict(found)

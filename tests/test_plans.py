@@ -5,11 +5,12 @@ import re
 import pytest
 
 from countwise import ProductClassifier, SmoothedClassifier, parse_records
-from countwise.operators.association import top_evidence
+from countwise.operators.association import cell_pairs, top_evidence
 from countwise.operators.corrections import latest_fixes
 from countwise.operators.count_model import CountModel
 from countwise.operators.counting import class_counts, count_table
 from countwise.queries import inputs
+from countwise.sources.scratch import ScratchTables
 from tests.comparing import physical_plan
 
 SHUFFLE = "Exchange hashpartitioning"
@@ -58,5 +59,27 @@ def test_top_rows_per_group_are_picked_before_the_shuffle(spark, sample_dir, mod
 def test_a_refitted_model_is_planned_at_its_real_size(records, model, capsys):
     scored = ProductClassifier.from_model(model).scores(records)
     weighted = scored.withColumnRenamed("scores", "counts")
-    CountModel.fit_weighted(weighted, model.classes).rows.explain("cost")
+    CountModel.fit_weighted(weighted, model.classes, ScratchTables()).rows.explain("cost")
     assert re.search(r"sizeInBytes=[0-9.]+ KiB", capsys.readouterr().out)
+
+
+def test_wide_records_take_one_shuffle_and_are_not_stored(spark, sample_dir):
+    wide = inputs.scan(spark, sample_dir, "wide_records")
+    plan = physical_plan(ProductClassifier.fit(wide).predict_wide(wide, "record_id"))
+    assert plan.count(SHUFFLE) == plan.count("FileScan") == 1
+    assert "SortMergeJoin" not in plan
+
+
+def test_rare_values_are_joined_straight_to_their_records(spark, limit_broadcasts):
+    columns = "id", "array(string(id % 3), string(id % 700)) AS features", "string(id % 2) AS label"
+    many_values = spark.range(1000).selectExpr(*columns)
+    classifier = ProductClassifier.fit(many_values)
+    broadcast_whole = sorted(classifier.scores(many_values).collect())
+    limit_broadcasts(10_000)
+    plan = physical_plan(classifier.scores(many_values))
+    assert "SortMergeJoin" in plan and not re.search("collect_list|Generate", plan)
+    assert sorted(classifier.scores(many_values).collect()) == broadcast_whole
+
+
+def test_no_pair_of_cells_is_made_only_to_be_filtered_out(records):
+    assert not re.search(r"Filter .*pos\w*#\d+ <", physical_plan(cell_pairs(records.limit(5))))
