@@ -42,6 +42,18 @@ def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a glob."""
+    system, location = resolve(spark, pattern)
+    return [found.getPath().getName() for found in system.globStatus(location) or []]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and any above it, unless it is there."""
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = resolve(spark, path)

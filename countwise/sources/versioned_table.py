@@ -4,9 +4,13 @@ Every change is written to a new folder and counts only once a marker file appea
 that stops halfway leaves the previous version intact. A change carries a tag, such as a delivery
 or micro-batch id, and a tag that the table already has is ignored. Nothing is ever deleted, so old
 versions stay readable. One job may write to a table at a time; any number may read it.
+
+No step lists the history. Versions and tags are found by name, and each change names the version
+that it builds on, so a reader opens only a few folders however long the table has lived.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,34 +22,41 @@ from countwise.sources import files
 from countwise.sources.tables import constant_table
 
 COMMIT_MARKER = "_COMMITTED"
-SNAPSHOT, CHANGES = "snapshot", "changes"
+SOURCE_SCHEMA = "source string, version int"
 
-# Readers merge the changes since the last snapshot; after this many, a new snapshot is written.
+# Readers merge the upserts since the last snapshot; after this many, a new snapshot is written.
 CHANGES_PER_SNAPSHOT = 10
+# So many appends are compacted into one folder, so many of those into one again, and so on.
+APPENDS_PER_FOLDER = 8
 
 
 class Commit(NamedTuple):
-    """One folder of the table. Its name is these fields, joined by hyphens."""
+    """One folder of rows, on top of version ``base``. A snapshot has base 0.
+
+    ``ledger`` is the newest version that has a list of sources, or 0.
+    """
 
     version: int
-    kind: str
+    base: int
+    ledger: int
     tag: str
     attempt: str
 
     @classmethod
-    def parse(cls, folder: str) -> "Commit":
-        version, *rest = folder.split("-")
-        return cls(int(version), *rest)
+    def parse(cls, version: int, name: str) -> "Commit":
+        base, ledger, tag, attempt = name.split("-")
+        return cls(version, int(base), int(ledger), tag, attempt)
 
     @property
     def folder(self) -> str:
-        return f"{self.version:08d}-{self.kind}-{self.tag}-{self.attempt}"
+        return f"{self.version:08d}/{self.base}-{self.ledger}-{self.tag}-{self.attempt}"
 
 
 class VersionedTable:
     """The table at ``path``, as it was when opened plus what this object wrote since.
 
-    ``key`` names the columns that identify a row; they must not be null.
+    ``key`` names the columns that identify a row; they must not be null. ``version`` is the number
+    of the newest version, from 1; it is 0 while the table is new.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
@@ -54,65 +65,109 @@ class VersionedTable:
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, _version int, _deleted boolean"
-        self._commits = sorted(map(Commit.parse, files.folders_with(spark, path, COMMIT_MARKER)))
-
-    @property
-    def version(self) -> int:
-        """The number of the newest version, from 1; 0 while the table is new."""
-        return self._commits[-1].version if self._commits else 0
+        beyond = 1
+        while self._find(beyond):
+            beyond *= 2
+        self.version = bisect_left(range(1, beyond), True, key=lambda number: not self._find(number))
 
     def version_of(self, tag: str) -> int | None:
         """The version that the change with this tag made, if the table has it."""
         wanted = files.digest(tag)
-        return next((commit.version for commit in self._commits if commit.tag == wanted), None)
+        attempted = map(int, files.names(self.spark, f"{self.path}/_tags/{wanted}/*"))
+        made = (n for n in attempted if n <= self.version and self._find(n).tag == wanted)
+        return next(made, None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
-        commits = self._since_snapshot(self.version if version is None else version)
+        commits = self._chain(self.version if version is None else version)
         if self.key and len(commits) > 1:
             rows = self._merge(self._scan(commits[:1]), self._scan(commits[1:]))
         else:
             rows = self._scan(commits)
         return rows.where(~F.col("_deleted")).select(*self.columns)
 
+    def sources(self) -> DataFrame:
+        """Each ``source`` that :meth:`add` was told of, and the ``version`` that took it in."""
+        ledger = self._ledger()
+        if not ledger:
+            return constant_table(self.spark, [], SOURCE_SCHEMA)
+        folder = f"{self.path}/{self._find(ledger).folder}.sources"
+        return self.spark.read.schema(SOURCE_SCHEMA).parquet(folder)
+
     def replace(self, rows: DataFrame, tag: str) -> None:
         """Make ``rows`` the whole content."""
-        self._commit(rows.withColumn("_deleted", F.lit(False)), SNAPSHOT, tag)
+        self._commit(_alive(rows), 0, tag)
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add ``rows`` to a table without a key."""
-        self._commit(rows.withColumn("_deleted", F.lit(False)), CHANGES, tag)
-
-    def upsert(self, rows: DataFrame, tag: str, delete: Column | None = None) -> None:
+        version, covered = self.version + 1, 1
+        while version % (covered * APPENDS_PER_FOLDER) == 0:
+            covered *= APPENDS_PER_FOLDER
+        compacted = self._scan(self._chain(self.version, down_to=version - covered))
+        content = rows.select(*self.columns).union(compacted.select(*self.columns))
+        self._commit(_alive(content), version - covered, tag)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        tag: str,
+        delete: Column | None = None,
+        sources: DataFrame | None = None,
+    ) -> None:
         """Insert or update ``rows``, one per key. Where ``delete`` holds, the key is removed."""
-        changes = rows.withColumn("_deleted", F.lit(False) if delete is None else delete)
-        if len(self._since_snapshot(self.version)) <= CHANGES_PER_SNAPSHOT:
-            self._commit(changes, CHANGES, tag)
+        changes = _alive(rows) if delete is None else rows.withColumn("_deleted", delete)
+        if len(self._chain(self.version)) <= CHANGES_PER_SNAPSHOT:
+            self._commit(changes, self.version, tag, sources)
             return
         kept = self.read().join(changes, self.key, "left_anti")
-        self.replace(kept.unionByName(changes.where(~F.col("_deleted")).select(*self.columns)), tag)
+        content = kept.unionByName(changes.where(~F.col("_deleted")).select(*self.columns))
+        self._commit(_alive(content), 0, tag, sources)
+
+    def add(self, increments: DataFrame, tag: str, sources: DataFrame | None = None) -> None:
+        """Add ``increments``, one row per key, to the stored numbers. New keys start from zero.
 
-    def add(self, increments: DataFrame, tag: str) -> None:
-        """Add ``increments``, one row per key, to the stored numbers. New keys start from zero."""
+        Names in the column ``source`` of ``sources`` are recorded in the same commit.
+        """
         numbers = [name for name in self.columns if name not in self.key]
         stored = self.read().select(*self.key, F.struct(*numbers).alias("_stored"))
         totals = {n: F.col(n) + F.coalesce(F.col("_stored")[n], F.lit(0)) for n in numbers}
-        self.upsert(increments.join(stored, self.key, "left").withColumns(totals), tag)
+        summed = increments.join(stored, self.key, "left").withColumns(totals)
+        self.upsert(summed, tag, sources=sources)
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
+    def _commit(
+        self, rows: DataFrame, base: int, tag: str, sources: DataFrame | None = None
+    ) -> None:
         if self.version_of(tag) is not None:
             return
-        commit = Commit(self.version + 1, kind, files.digest(tag), uuid.uuid4().hex[:8])
+        version = self.version + 1
+        ledger = self._ledger() if sources is None else version
+        commit = Commit(version, base, ledger, files.digest(tag), uuid.uuid4().hex[:8])
         folder = f"{self.path}/{commit.folder}"
-        stamped = rows.select(*self.columns, F.lit(commit.version).alias("_version"), "_deleted")
+        stamped = rows.select(*self.columns, F.lit(version).alias("_version"), "_deleted")
         stamped.to(StructType.fromDDL(self._stored_schema)).write.parquet(folder)
+        if sources is not None:
+            listed = self.sources().union(sources.select("source", F.lit(version)))
+            listed.write.parquet(f"{folder}.sources")
+        files.make_folder(self.spark, f"{self.path}/_tags/{commit.tag}/{version}")
         files.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
-        self._commits.append(commit)
+        self.version = version
+
+    def _find(self, version: int) -> Commit | None:
+        committed = files.folders_with(self.spark, f"{self.path}/{version:08d}", COMMIT_MARKER)
+        return Commit.parse(version, committed[0]) if committed else None
 
-    def _since_snapshot(self, version: int) -> list[Commit]:
-        commits = [commit for commit in self._commits if commit.version <= version]
-        start = max((i for i, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
-        return commits[start:]
+    def _ledger(self) -> int:
+        return self._find(self.version).ledger if self.version else 0
+
+    def _chain(self, version: int, down_to: int = 0) -> list[Commit]:
+        """The commits that lead from version ``down_to`` to ``version``, oldest first."""
+        if version > self.version:
+            raise ValueError(f"{self.path} has no version {version}")
+        commits = []
+        while version > down_to:
+            commits.insert(0, self._find(version))
+            version = commits[0].base
+        return commits
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
@@ -125,3 +180,7 @@ class VersionedTable:
         ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
         newest = ranked.where(F.col("_rank") == 1).drop("_rank")
         return base.join(changes, self.key, "left_anti").unionByName(newest)
+
+
+def _alive(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_deleted", F.lit(False))

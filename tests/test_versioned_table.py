@@ -68,3 +68,16 @@ def test_snapshots_keep_the_folders_to_read_few(open_table, rows, monkeypatch):
     table.upsert(rows(dropped=0, b=1), "last", delete=F.col("n") == 0)
     assert content(open_table()) == [("a", 2), ("b", 1), ("kept", 1)]
     assert len({name.rsplit("/", 1)[0] for name in open_table().read().inputFiles()}) == 1
+
+
+def test_appends_are_compacted_and_the_history_is_never_listed(open_table, rows, monkeypatch):
+    table = open_table(key=())
+    for batch in range(50):
+        table.append(rows(a=batch), f"batch {batch}")
+    looked_up, folders_with = [], files.folders_with
+    monkeypatch.setattr(files, "folders_with", lambda *a: looked_up.append(a) or folders_with(*a))
+    newest = open_table(key=()).read()
+    assert len(looked_up) < 25
+    assert len({name.rsplit("/", 1)[0] for name in newest.inputFiles()}) == 8
+    assert sorted(newest.collect()) == [("a", batch) for batch in range(50)]
+    assert content(table, 11) == [("a", batch) for batch in range(11)]
