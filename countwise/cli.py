@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from countwise import queries
-from countwise.plans import classification, maintenance, preparation, training, workflow
+from countwise.plans import classification, maintenance, preparation, release, training, workflow
 from countwise.session import build_session
 from countwise.sources.files import Paths
 from countwise.sources.tables import write_table
@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "train-smoothed": training.train_smoothed,
     "train-position-free": training.train_position_free,
     "classify": classification.classify,
+    "classify-listed": classification.classify_listed,
     "predict": classification.predict,
     "label-table": classification.label_table,
     "tally": classification.tally_verdicts,
@@ -47,6 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "apply-fixes": maintenance.apply_fixes,
     "export-model": maintenance.export_model,
     "rescore": maintenance.retrain_and_rescore,
+    "release": release.release_if_better,
     "stream-train": training_streams.start_training,
     "stream-test-then-train": training_streams.start_test_then_train,
     "stream-classify": classifying_streams.start_classifying,

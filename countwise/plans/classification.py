@@ -1,7 +1,8 @@
 """Jobs that classify records, check predictions and tally verdicts.
 
 A verdict line is a record's attributes followed by ``true`` or ``false``. Each job replaces its
-earlier output and returns its result as a DataFrame.
+earlier output and returns its result as a DataFrame. With ``ordered``, lines ascend by key
+through all part files, at the cost of a sort.
 """
 
 from collections.abc import Sequence
@@ -10,31 +11,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.fields import TAB
+from countwise.layout import is_class_row
 from countwise.operators.consistency import label_consistency
 from countwise.operators.count_model import CountModel
 from countwise.operators.evaluation import mark_correct, tally
+from countwise.operators.long_form import LongFormClassifier
 from countwise.operators.product_rule import ProductClassifier
 from countwise.operators.records import parse_records, parse_unlabeled, parse_vectors, with_features
+from countwise.operators.smoothed_rule import SmoothedClassifier
 from countwise.plans.preparation import read_records
+from countwise.sources import model_files
 from countwise.sources.files import Paths, as_list
 from countwise.sources.lines import read_lines, write_lines
-from countwise.sources.model_files import load_model
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import spread, write_table
 
+Classifier = ProductClassifier | LongFormClassifier | SmoothedClassifier
 
-def load_classifier(spark: SparkSession, model: str) -> ProductClassifier:
-    """The classifier for a saved model's folder, or for probability text files."""
-    return ProductClassifier.from_probabilities(load_model(spark, model))
+# The label written for a record for which no class scores above zero.
+NO_PREDICTION = "<none>"
+
+
+def load_classifier(spark: SparkSession, model: str) -> Classifier:
+    """The classifier for a saved model's folder, a release folder or probability text files.
+
+    A smoothed model is scored by its own rule and strength. A position-free one is refused, since
+    its values have no positions; pass its :func:`load_counts` to a ``WordClassifier``.
+    """
+    kind = model_files.load_kind(spark, model)
+    if kind.rule == model_files.SMOOTHED:
+        return SmoothedClassifier(load_counts(spark, model), kind.alpha)
+    return ProductClassifier.from_probabilities(model_files.load_plain_model(spark, model))
 
 
 def load_counts(spark: SparkSession, model: str) -> CountModel:
     """The counts in a saved model's folder, from which a classifier of any rule can be made."""
-    return CountModel.from_counts(load_model(spark, model))
+    return CountModel.from_counts(model_files.load_model(spark, model))
 
 
 def classify(
-    spark: SparkSession, source: Paths, model: str, output: str, keep_result: bool = False
+    spark: SparkSession,
+    source: Paths,
+    model: str,
+    output: str,
+    keep_result: bool = False,
+    ordered: bool = False,
 ) -> DataFrame:
     """Classify labeled records with a stored model, and write a verdict line for each.
 
@@ -42,29 +63,50 @@ def classify(
     again, unless ``keep_result`` has stored it in the shared folder.
     """
     predicted = load_classifier(spark, model).predict(read_records(spark, source))
-    vector = F.concat_ws(TAB, "features").alias("attributes")
-    verdicts = mark_correct(predicted).select("line_id", "label", "prediction", "correct", vector)
-    if keep_result:
-        verdicts = materialize(verdicts)
-    _write_records(verdicts, "attributes", "correct", output)
-    return verdicts.drop("attributes")
+    return _write_verdicts(predicted, output, keep_result, ordered)
+
+
+def classify_listed(
+    spark: SparkSession,
+    source: Paths,
+    model: str,
+    class_list: str,
+    output: str,
+    keep_result: bool = False,
+    ordered: bool = False,
+) -> DataFrame:
+    """Classify labeled records among the classes of a class count file only.
+
+    A tie goes to the class that is listed first. Writes the ``verdicts``, and in ``without_prior``
+    the listed classes that the model cannot predict. The result is like that of :func:`classify`.
+    """
+    listed = materialize(model_files.read_class_list(spark, class_list))
+    table = model_files.load_plain_model(spark, model)
+    unknown = listed.join(table.where(is_class_row()), "label", "left_anti").orderBy("tie_order")
+    write_lines(unknown.select(F.col("label").alias("line")), f"{output}/without_prior")
+    classifier = ProductClassifier.from_probabilities(table, listed)
+    predicted = classifier.predict(read_records(spark, source))
+    return _write_verdicts(predicted, f"{output}/verdicts", keep_result, ordered, "score")
 
 
 def predict(
-    spark: SparkSession, source: Paths, model: str, output: str, labeled: bool = False
+    spark: SparkSession,
+    source: Paths,
+    model: str,
+    output: str,
+    labeled: bool = False,
+    fallback: str = NO_PREDICTION,
 ) -> DataFrame:
     """Write each line of attributes with a stored model's prediction as its label.
 
     If the lines are ``labeled``, the prediction replaces their last field. That is the form in
-    which :func:`audit` takes predictions. A record for which no class scores above zero has no
-    prediction, and so no line.
+    which :func:`audit` takes predictions. A record for which no class scores above zero gets the
+    label ``fallback``, so an audit counts it as a disagreement.
     """
     lines = spread(read_lines(spark, source))
     records = parse_records(lines) if labeled else parse_unlabeled(lines)
-    predicted = load_classifier(spark, model).predict(records)
-    # Exploded, because Spark would move a filter below the scoring and compute the scores twice.
-    if_any = F.explode(F.array_compact(F.array("prediction"))).alias("prediction")
-    _write_records(predicted.select("features", if_any), "features", "prediction", output)
+    predicted = load_classifier(spark, model).predict(records).fillna({"prediction": fallback})
+    _write_records(predicted, "features", "prediction", output)
     return parse_vectors(read_lines(spark, output)).select("attributes", "label")
 
 
@@ -80,9 +122,12 @@ def label_table(
     return write_table(predicted.drop("features"), output)
 
 
-def tally_verdicts(spark: SparkSession, source: Paths, output: str) -> DataFrame:
+def tally_verdicts(
+    spark: SparkSession, source: Paths, output: str, ordered: bool = False
+) -> DataFrame:
     """Count verdict lines by their last field, exactly as it is spelt."""
-    _write_records(tally(parse_vectors(read_lines(spark, source)), "label"), "label", "n", output)
+    counted = tally(parse_vectors(read_lines(spark, source)), "label")
+    _write_records(counted, "label", "n", output, ordered)
     return read_tally(spark, output)
 
 
@@ -93,13 +138,13 @@ def read_tally(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def verify(spark: SparkSession, source: Paths, output: str) -> DataFrame:
+def verify(spark: SparkSession, source: Paths, output: str, ordered: bool = False) -> DataFrame:
     """Write a verdict line per distinct vector: whether all its records have the same label.
 
     Given true and predicted records together, this checks another system's predictions.
     """
     verdicts = label_consistency(parse_vectors(read_lines(spark, source)))
-    _write_records(verdicts, "attributes", "consistent", output)
+    _write_records(verdicts, "attributes", "consistent", output, ordered)
     return parse_vectors(read_lines(spark, output)).selectExpr(
         "attributes", "boolean(label) AS consistent"
     )
@@ -111,7 +156,21 @@ def audit(spark: SparkSession, truth: Paths, predicted: Paths, output: str) -> D
     return tally_verdicts(spark, f"{output}/verdicts", f"{output}/tally")
 
 
-def _write_records(rows: DataFrame, leading: str, last: str, output: str) -> None:
+def _write_verdicts(
+    predicted: DataFrame, output: str, keep_result: bool, ordered: bool, *extra: str
+) -> DataFrame:
+    columns = ["line_id", "label", "prediction", *extra, "correct"]
+    vector = F.concat_ws(TAB, "features").alias("attributes")
+    verdicts = mark_correct(predicted).select(*columns, vector)
+    if keep_result:
+        verdicts = materialize(verdicts)
+    _write_records(verdicts, "attributes", "correct", output, ordered)
+    return verdicts.drop("attributes")
+
+
+def _write_records(
+    rows: DataFrame, leading: str, last: str, output: str, ordered: bool = False
+) -> None:
     """The ``leading`` text or array was cut from lines, so it needs no check for line breaks."""
     line = F.concat_ws(TAB, leading, F.col(last).cast("string"))
-    write_lines(rows.select(line.alias("line")), output)
+    write_lines(rows.select(line.alias("line")), output, ordered)

@@ -3,18 +3,25 @@
 They write to versioned tables, so each is safe to stop and safe to run again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.layout import COUNT_SCHEMA, ENTRY_KEY, PROBABILITY_SCHEMA
+from countwise.layout import COUNT_SCHEMA, ENTRY_KEY
 from countwise.operators.corrections import count_changes
 from countwise.operators.counting import compare_counts, count_table
+from countwise.operators.lookup import LookupTable
 from countwise.operators.probabilities import fit_probabilities, probability_table
 from countwise.operators.product_rule import ProductClassifier
+from countwise.operators.records import parse_records
 from countwise.plans.preparation import read_numbered_records, read_records
 from countwise.sources import files, model_files
 from countwise.sources.files import Paths
+from countwise.sources.lines import read_lines_by_file
+from countwise.sources.releases import open_models
 from countwise.sources.scratch import materialize
+from countwise.sources.tables import content_digest, spread
 from countwise.sources.versioned_table import VersionedTable
 
 FIX_SCHEMA = "fix_id bigint, line_id bigint, fixed_at timestamp_ntz, kind string, label string"
@@ -29,20 +36,19 @@ def open_counts(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, COUNT_SCHEMA, ENTRY_KEY)
 
 
-def open_models(spark: SparkSession, path: str) -> VersionedTable:
-    """The probability tables published at ``path``, one per version."""
-    return VersionedTable(spark, path, PROBABILITY_SCHEMA, ENTRY_KEY)
-
-
 def open_predictions(spark: SparkSession, path: str) -> VersionedTable:
     """The versioned table of one prediction per line at ``path``."""
     return VersionedTable(spark, path, PREDICTION_SCHEMA, ["line_id"])
 
 
 def import_counts(spark: SparkSession, source: Paths, table: str) -> DataFrame:
-    """Add count files to a versioned count table, unless it already has these files."""
+    """Add to a versioned count table those count files that it does not have yet.
+
+    A file is known by its path and its lines, so a folder may be imported again as it grows. A file
+    whose lines have changed is a new file.
+    """
     stored = open_counts(spark, table)
-    stored.add(model_files.read_counts(spark, source), files.fingerprint(spark, source))
+    _add_new_files(stored, source, model_files.parse_counts)
     return stored.read()
 
 
@@ -51,20 +57,22 @@ def merge_delivery(
 ) -> DataFrame:
     """Add newly delivered records to a versioned count table, once.
 
-    A delivery is known by its id, or else by its files. Returns every key's count before and after
-    this delivery, and whether the key was ``inserted``, ``updated`` or left ``unchanged``.
+    A delivery is known by its id, or else file by file, by path and lines. Returns every key's count
+    before and after this delivery, and whether it was ``inserted``, ``updated`` or ``unchanged``.
     """
     stored = open_counts(spark, table)
-    tag = delivery_id or files.fingerprint(spark, source)
-    stored.add(count_table(read_records(spark, source)), tag)
-    version = stored.version_of(tag)
+    if delivery_id:
+        stored.add(count_table(read_records(spark, source)), f"delivery {delivery_id}")
+        version = stored.version_of(f"delivery {delivery_id}")
+    else:
+        version = _add_new_files(stored, source, lambda lines: count_table(parse_records(lines)))
     status = (
         F.when(F.col("n_before") == 0, "inserted")
         .when(F.col("n_after") != F.col("n_before"), "updated")
         .otherwise("unchanged")
     )
-    compared = compare_counts(stored.read(version - 1), stored.read(version))
-    return compared.withColumn("status", status)
+    before, after = (version - 1, version) if version else (stored.version, stored.version)
+    return compare_counts(stored.read(before), stored.read(after)).withColumn("status", status)
 
 
 def apply_fixes(spark: SparkSession, source: Paths, fixes: Paths, table: str) -> DataFrame:
@@ -98,8 +106,9 @@ def retrain_and_rescore(
     """Publish a freshly trained model, and update only the stored predictions that it changes.
 
     The first run starts the tables ``models`` and ``predictions`` from the stored ``model``.
-    Earlier versions of both stay readable. ``test`` is a Parquet table of lines. Returns the old
-    and the new prediction of each change.
+    Earlier versions of both stay readable. ``test`` is a Parquet table of lines, and may have grown
+    since the last run. Returns the old and the new prediction of each change; a new record is a
+    change from null.
     """
     models = open_models(spark, f"{output}/models")
     predictions = open_predictions(spark, f"{output}/predictions")
@@ -110,17 +119,42 @@ def retrain_and_rescore(
         return predicted.select("line_id", "prediction")
 
     def changed(before: DataFrame, after: DataFrame) -> DataFrame:
-        both = before.toDF("line_id", "old_prediction").join(after, "line_id")
-        return both.where(~F.col("prediction").eqNullSafe(F.col("old_prediction")))
+        known = before.toDF("line_id", "old_prediction").withColumn("known", F.lit(True))
+        differs = ~F.col("prediction").eqNullSafe(F.col("old_prediction"))
+        return known.join(after, "line_id", "right").where(F.isnull("known") | differs).drop("known")
 
     if predictions.version_of(ORIGINAL) is None:
-        in_use = model_files.load_model(spark, model)
+        in_use = model_files.load_plain_model(spark, model)
         models.replace(models.read(0).unionByName(in_use, allowMissingColumns=True), ORIGINAL)
         predictions.replace(predict(ORIGINAL), ORIGINAL)
-    tag = files.fingerprint(spark, train)
+    of_training = files.fingerprint(spark, train)
+    tag = files.digest(of_training, files.fingerprint(spark, test))
+    if models.version_of(of_training) is None:
+        models.replace(fit_probabilities(read_records(spark, train)), of_training)
     if predictions.version_of(tag) is None:
-        models.replace(fit_probabilities(read_records(spark, train)), tag)
-        predictions.upsert(changed(predictions.read(), predict(tag)), tag)
+        predictions.upsert(changed(predictions.read(), predict(of_training)), tag)
     version = predictions.version_of(tag)
     changes = changed(predictions.read(version - 1), predictions.read(version))
     return changes.withColumnRenamed("prediction", "new_prediction")
+
+
+def _add_new_files(
+    stored: VersionedTable, source: Paths, count: Callable[[DataFrame], DataFrame]
+) -> int | None:
+    """Add the counts of the files that the table lacks, and record them in the same commit.
+
+    Returns the newest version that took in any of the files, if they hold any line.
+    """
+    lines = read_lines_by_file(stored.spark, source)
+    identity = F.concat_ws(" ", "file", content_digest("line")).alias("source")
+    offered = lines.groupBy("file").agg(identity, F.count("*").alias("n"))
+    offered = materialize(offered.join(stored.sources(), "source", "left"))
+    n_new, newest = offered.agg(F.count_if(F.isnull("version")), F.max("version")).first()
+    if not n_new:
+        return newest
+    new_files, lines = offered.where(F.isnull("version")), spread(lines)
+    if newest is not None:
+        is_new = LookupTable.measure(new_files, ["file"], F.lit(True), F.col("n"))
+        lines = is_new.attach(lines, "is_new").where("is_new")
+    stored.add(count(lines), f"files {stored.version + 1}", new_files)
+    return stored.version

@@ -1,6 +1,7 @@
 """Jobs that count records and turn counts into stored models.
 
-Each replaces its earlier output and returns its result as a DataFrame.
+Each replaces its earlier output and returns its result as a DataFrame. With ``ordered``, count
+lines ascend by key through all part files, at the cost of a sort.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,33 +17,34 @@ from countwise.plans.preparation import read_records
 from countwise.sources import model_files
 from countwise.sources.files import Paths
 from countwise.sources.lines import read_lines, write_lines
+from countwise.sources.model_files import POSITION_FREE, SMOOTHED, ModelKind
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import spread, write_table
 
 
 def count_classes(
-    spark: SparkSession, source: Paths, output: str, separator: str = TAB
+    spark: SparkSession, source: Paths, output: str, separator: str = TAB, ordered: bool = False
 ) -> DataFrame:
     """Write the number of records of each class as count lines."""
     records = parse_records(read_lines(spark, source), separator)
-    return model_files.write_counts(counting.class_counts(records), output)
+    return model_files.write_counts(counting.class_counts(records), output, ordered)
 
 
 def count_attributes(
-    spark: SparkSession, source: Paths, output: str, separator: str = TAB
+    spark: SparkSession, source: Paths, output: str, separator: str = TAB, ordered: bool = False
 ) -> DataFrame:
     """Write the number of records per position, value and class as count lines."""
     records = read_records(spark, source, separator)
-    return model_files.write_counts(counting.attribute_counts(records), output)
+    return model_files.write_counts(counting.attribute_counts(records), output, ordered)
 
 
 def count_records(
-    spark: SparkSession, source: Paths, output: str, separator: str = TAB
+    spark: SparkSession, source: Paths, output: str, separator: str = TAB, ordered: bool = False
 ) -> DataFrame:
     """Write ``class_counts`` and ``attribute_counts`` from a single pass over the records."""
     counts = materialize(counting.count_table(read_records(spark, source, separator)))
-    model_files.write_counts(counts.where(is_class_row()), f"{output}/class_counts")
-    model_files.write_counts(counts.where(~is_class_row()), f"{output}/attribute_counts")
+    model_files.write_counts(counts.where(is_class_row()), f"{output}/class_counts", ordered)
+    model_files.write_counts(counts.where(~is_class_row()), f"{output}/attribute_counts", ordered)
     return counts
 
 
@@ -74,7 +76,13 @@ def train_smoothed(
 ) -> DataFrame:
     """Train the model that adds ``alpha`` to every count, and save it."""
     classifier = SmoothedClassifier.fit(read_records(spark, source, separator), alpha)
-    return model_files.save_model(classifier.probability_table(), model, text=False)
+    return save_smoothed(classifier, model)
+
+
+def save_smoothed(classifier: SmoothedClassifier, model: str) -> DataFrame:
+    """Save a smoothed model with its smoothing strength, and return its probability table."""
+    kind = ModelKind(SMOOTHED, classifier.alpha)
+    return model_files.save_model(classifier.probability_table(), model, text=False, kind=kind)
 
 
 def train_position_free(
@@ -92,7 +100,8 @@ def train_position_free(
         counts = write_table(counting.word_count_table(records), f"{model}/snapshots/counts")
     else:
         counts = materialize(counting.word_count_table(parse_records(lines)))
-    rates = model_files.save_model(rate_table(counts), model, text=False)
+    kind = ModelKind(POSITION_FREE)
+    rates = model_files.save_model(rate_table(counts), model, text=False, kind=kind)
     classes = rates.where(is_class_row()).select(F.col("label").alias("line"))
     write_lines(classes.orderBy("line"), f"{model}/classes")
     return rates

@@ -15,9 +15,11 @@ from countwise.operators.sketches import CountSketch
 from countwise.operators.smoothed_rule import SmoothedClassifier
 from countwise.operators.word_models import WordClassifier, hash_words
 from countwise.plans.classification import load_counts
-from countwise.sources.model_files import save_model
+from countwise.plans.training import save_smoothed
+from countwise.sources import files
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import collect_few, constant_table, write_table
+from countwise.sources.versioned_table import COMMIT_MARKER
 
 TREE_SCHEMA = "pos int, parent int, weight double"
 WEIGHT_SCHEMA = "pos int, weight double"
@@ -37,7 +39,7 @@ def train_weighted(records: DataFrame, model: str) -> DataFrame:
     """Save the smoothed model with learned ``weights`` for its positions, and return those."""
     classifier = SmoothedClassifier.fit(records)
     weights = attribute_weights.learn_weights(classifier, records)
-    save_model(classifier.probability_table(), model, text=False)
+    save_smoothed(classifier, model)
     table = constant_table(records.sparkSession, weights.items(), WEIGHT_SCHEMA)
     return write_table(table, f"{model}/weights")
 
@@ -54,7 +56,7 @@ def classify_weighted(records: DataFrame, model: str) -> DataFrame:
 def find_clusters(records: DataFrame, model: str, n_clusters: int) -> DataFrame:
     """Save the shares and likelihoods of hidden classes, and give each record its own."""
     clusters = hidden_labels.fit_latent_classes(records, n_clusters)
-    save_model(clusters.probability_table(), model, text=False)
+    save_smoothed(clusters, model)
     return hidden_labels.assign_clusters(clusters, records)
 
 
@@ -73,15 +75,19 @@ def bin_measurements(
 
 
 def train_logistic(records: DataFrame, model: str) -> LogisticClassifier:
-    """Fit logistic regression and save it in MLlib's format, at a path that is still free."""
-    classifier = LogisticClassifier.fit(records)
-    classifier.stages.save(model)
+    """Fit logistic regression, and save it in MLlib's format as the folder's newest version."""
+    spark, classifier = records.sparkSession, LogisticClassifier.fit(records)
+    number = max(map(int, files.names(spark, f"{model}/{'[0-9]' * 8}")), default=0) + 1
+    classifier.stages.save(f"{model}/{number:08d}")
+    files.touch(spark, f"{model}/{number:08d}/{COMMIT_MARKER}")
     return classifier
 
 
-def load_logistic(model: str) -> LogisticClassifier:
-    """The classifier that :func:`train_logistic` saved."""
-    return LogisticClassifier(PipelineModel.load(model))
+def load_logistic(spark: SparkSession, model: str) -> LogisticClassifier:
+    """The newest classifier that :func:`train_logistic` finished saving."""
+    if not (versions := files.folders_with(spark, model, COMMIT_MARKER)):
+        raise FileNotFoundError(f"no model has been saved in {model}")
+    return LogisticClassifier(PipelineModel.load(f"{model}/{max(versions)}"))
 
 
 def train_hashed(records: DataFrame, model: str, n_buckets: int, alpha: float) -> None:

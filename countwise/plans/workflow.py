@@ -1,23 +1,32 @@
 """The whole way from raw lines to the tally of right and wrong answers, able to resume."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from countwise.functions import fields
+from countwise.operators.lookup import LookupTable
+from countwise.operators.numbering import number_chunks
 from countwise.plans import classification, training
 from countwise.sources import files
 from countwise.sources.files import Paths
+from countwise.sources.lines import read_ordered_lines
 
 
-def train_classify_tally(spark: SparkSession, train: Paths, test: Paths, output: str) -> DataFrame:
+def train_classify_tally(
+    spark: SparkSession, train: Paths, test: Paths, output: str, ordered: bool = False
+) -> DataFrame:
     """Count, build probabilities, classify and tally, each stage from the files of the one before.
 
     A finished stage is marked with a fingerprint of the inputs that it depends on. A rerun skips
     such stages, so it resumes after a stop, and after new test files it does not train again.
+    With ``ordered``, the count, verdict and tally files are sorted by key.
     """
     counts = [f"{output}/class_counts", f"{output}/attribute_counts"]
     model, verdicts, tally = (f"{output}/{name}" for name in ("probabilities", "verdicts", "tally"))
-    of_training = files.fingerprint(spark, train)
+    of_training = files.digest(files.fingerprint(spark, train), ordered)
     of_both = files.digest(of_training, files.fingerprint(spark, test))
 
     def stage(folders: Sequence[str], fingerprint: str, job: Callable, *paths: Paths) -> None:
@@ -27,8 +36,36 @@ def train_classify_tally(spark: SparkSession, train: Paths, test: Paths, output:
             for marker in markers:
                 files.touch(spark, marker)
 
-    stage(counts, of_training, training.count_records, train, output)
+    count, classify, tally_up = (
+        partial(job, ordered=ordered)
+        for job in (training.count_records, classification.classify, classification.tally_verdicts)
+    )
+    stage(counts, of_training, count, train, output)
     stage([model], of_training, training.build_probabilities, counts, model)
-    stage([verdicts], of_both, classification.classify, test, model, verdicts)
-    stage([tally], of_both, classification.tally_verdicts, verdicts, tally)
+    stage([verdicts], of_both, classify, test, model, verdicts)
+    stage([tally], of_both, tally_up, verdicts, tally)
     return classification.read_tally(spark, tally)
+
+
+def index_lines(spark: SparkSession, outputs: Mapping[str, str]) -> DataFrame:
+    """The lines of named text outputs: ``file``, ``line_key``, ``line_value`` and ``first_line``.
+
+    That is the number, from 1 and through the parts in name order, of the output's first line with
+    the same key.
+    """
+    named = (read_ordered_lines(spark, path).withColumn("file", F.lit(name)) for name, path in outputs.items())
+    split = F.struct("file", "line_id.file_path", "line_id.file_block_start")
+    lines = number_chunks(reduce(DataFrame.union, named), split).select(
+        "file",
+        fields.before_last(F.col("line")).alias("line_key"),
+        fields.after_last(F.col("line")).alias("line_value"),
+        "number",
+    )
+
+    def first_numbers(*key: str) -> LookupTable:
+        firsts = lines.groupBy(*key).agg(F.min("number").alias("first"), F.count("*").alias("n"))
+        return LookupTable.measure(firsts, key, F.col("first"), F.col("n"))
+
+    found = first_numbers("file").attach(lines, "of_file")
+    found = first_numbers("file", "line_key").attach(found, "of_key")
+    return found.selectExpr("file", "line_key", "line_value", "of_key - of_file + 1 AS first_line")

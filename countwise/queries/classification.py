@@ -22,6 +22,20 @@ def train_classify_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(F.col("verdict").cast("boolean").alias("correct"), "n")
 
 
+def write_key_ordered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the count, verdict and tally files sorted by key, and list their lines as read back."""
+    train, test = inputs.path(data_dir, "train_lines"), inputs.path(data_dir, "test_lines")
+    output = fresh_folder(spark, "workflow")
+    workflow.train_classify_tally(spark, train, test, output, ordered=True)
+    folders = {
+        "classes": f"{output}/class_counts",
+        "attributes": f"{output}/attribute_counts",
+        "verdicts": f"{output}/verdicts",
+        "tally": f"{output}/tally",
+    }
+    return workflow.index_lines(spark, folders)
+
+
 def classify_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the test set with the probability file in use, and write the verdicts."""
     source, model = inputs.path(data_dir, "test_lines"), inputs.path(data_dir, "model_lines")
@@ -29,6 +43,13 @@ def classify_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.classify(spark, source, model, output, keep_result=True)
 
 
+def classify_with_class_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the test set with the probability file in use, among the count files' classes."""
+    paths = [inputs.path(data_dir, name) for name in ("test_lines", "model_lines", "count_lines")]
+    output = fresh_folder(spark, "listed")
+    return classification.classify_listed(spark, *paths, output, keep_result=True).drop("label")
+
+
 def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every test record under every class."""
     classifier = ProductClassifier.fit(inputs.training_records(spark, data_dir))
@@ -53,8 +74,7 @@ def predict_unlabeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_wide_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify long questionnaires both with plain products and without their underflow."""
     train, test = inputs.train_and_test(inputs.table(spark, data_dir, "wide_records"))
-    predicted = ProductClassifier.fit(train).predict_wide(test.select("record_id", "features"))
-    return predicted.select("record_id", "prediction", "stable_prediction", "log_score")
+    return ProductClassifier.fit(train).predict_wide(test, "record_id")
 
 
 def document_language_tally(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from countwise.queries.inputs import CATEGORIES_AND_AGE
 from countwise.queries.sql_parts import (
+    IS_COUNT,
     PLAIN_RULE,
+    PRODUCTS,
+    STORED_MODEL,
     STORED_RULE,
     TEST,
     TRAIN,
     answers,
+    entries,
     parsed,
     posteriors,
     records,
@@ -25,6 +29,35 @@ TRAIN_CLASSIFY_TALLY = statement(TRAIN, TEST, PLAIN_RULE, _TALLY)
 
 CLASSIFY_WITH_STORED_MODEL = statement(TEST, STORED_RULE, _VERDICTS)
 
+WRITE_KEY_ORDERED_FILES = statement(
+    TRAIN,
+    TEST,
+    PLAIN_RULE,
+    """written (file, line_key, line_value) AS (
+    SELECT 'classes', concat_ws(chr(9), 'CLASS', label), n::VARCHAR FROM classes
+    UNION ALL
+    SELECT 'attributes', concat_ws(chr(9), value, 'attr' || pos, label), n::VARCHAR FROM counts
+    UNION ALL SELECT 'verdicts', attributes, correct::VARCHAR FROM predictions
+    UNION ALL SELECT 'tally', correct::VARCHAR, count(*)::VARCHAR FROM predictions GROUP BY correct
+)""",
+    "SELECT *, rank() OVER (PARTITION BY file ORDER BY line_key) AS first_line FROM written",
+)
+
+CLASSIFY_WITH_CLASS_LIST = statement(
+    TEST,
+    STORED_MODEL,
+    PRODUCTS,
+    f"""listed AS (
+    SELECT label AS candidate, min(line_id) AS place FROM {entries("count_lines")}
+    WHERE pos = -1 AND {IS_COUNT} GROUP BY label
+)""",
+    """SELECT line_id, candidate AS prediction, score, coalesce(candidate = label, false) AS correct
+    FROM test LEFT JOIN (
+        SELECT * FROM products JOIN listed USING (candidate) WHERE score > 0
+        QUALIFY row_number() OVER (PARTITION BY rid ORDER BY score DESC, place) = 1
+    ) USING (rid)""",
+)
+
 CLASS_SCORES = statement(
     TRAIN,
     TEST,
@@ -91,7 +124,9 @@ OUTSIDE_PREDICTION_OUTCOMES = statement(
 AUDIT_STORED_MODEL = statement(
     TEST,
     STORED_RULE,
-    "pooled AS (SELECT attributes, unnest([label, prediction]) AS label FROM predictions)",
+    """pooled AS (
+    SELECT attributes, unnest([label, coalesce(prediction, '<none>')]) AS label FROM predictions
+)""",
     "vectors AS (SELECT count(DISTINCT label) = 1 AS consistent FROM pooled GROUP BY attributes)",
     "SELECT consistent, count(*) AS n FROM vectors GROUP BY consistent",
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from countwise.operators.probabilities import compare_probabilities, fit_probabilities
-from countwise.plans import maintenance
+from countwise.plans import maintenance, release
 from countwise.queries.inputs import path, training_records
 from countwise.sources.model_files import load_model
 from countwise.sources.scratch import fresh_folder
@@ -32,3 +32,9 @@ def rescore_after_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the model in use by a fresh one, and list the test predictions that change."""
     paths = [path(data_dir, name) for name in ("model_lines", "train_lines", "test_lines")]
     return maintenance.retrain_and_rescore(spark, *paths, fresh_folder(spark, "rescored"))
+
+
+def release_model_if_better(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test a fresh model against the one in use, and release it only if it gets more right."""
+    paths = [path(data_dir, name) for name in ("train_lines", "test_lines", "model_lines")]
+    return release.release_if_better(spark, *paths, fresh_folder(spark, "release")).drop("version")

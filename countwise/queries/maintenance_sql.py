@@ -58,3 +58,12 @@ SELECT line_id, a.prediction AS old_prediction, b.prediction AS new_prediction
 FROM ({CLASSIFY_WITH_STORED_MODEL}) a JOIN ({PREDICT_TEST_RECORDS}) b USING (line_id)
 WHERE a.prediction IS DISTINCT FROM b.prediction
 """
+
+RELEASE_MODEL_IF_BETTER = f"""
+SELECT *, row_number() OVER (ORDER BY n_right DESC, model = 'fresh') = 1 AS in_use
+FROM (
+    SELECT 'stored' AS model, count(*) AS n_test, count(*) FILTER (correct) AS n_right
+    FROM ({CLASSIFY_WITH_STORED_MODEL})
+    UNION ALL SELECT 'fresh', count(*), count(*) FILTER (correct) FROM ({PREDICT_TEST_RECORDS})
+)
+"""

@@ -1,14 +1,18 @@
 """The smoothed model: its posteriors, their quality, and how to tune it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from countwise.operators import calibration, sweeps
+from countwise.operators import calibration, conformal, sweeps
 from countwise.operators.count_model import CountModel
+from countwise.operators.records import with_features
 from countwise.operators.smoothed_rule import SmoothedClassifier
-from countwise.queries.inputs import testing_records, training_records
+from countwise.queries.inputs import CATEGORIES_AND_AGE, table, testing_records, training_records
 
 ALPHAS = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0)
 SHIFT_ITERATIONS = 20
+# One respondent in this many calibrates, and a set may miss the true class once in so many.
+CALIBRATE_ONE_IN, MISS_ONE_IN = 5, 10
 
 
 def smoothed_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +78,13 @@ def shift_corrected_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     unlabeled = testing_records(spark, data_dir).select("line_id", "features")
     shares = calibration.estimate_shares(classifier, unlabeled, SHIFT_ITERATIONS)
     return calibration.predict_with_shares(classifier, shares, unlabeled).drop("features")
+
+
+def conformal_class_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each unlabeled respondent the classes that hold the true one nine times in ten."""
+    records = with_features(table(spark, data_dir, "respondents"), CATEGORIES_AND_AGE)
+    calibrates = F.col("respondent_id") % CALIBRATE_ONE_IN == 0
+    classifier = SmoothedClassifier.fit(records.where(~calibrates))
+    threshold = conformal.calibrate(classifier, records.where(calibrates), MISS_ONE_IN)
+    with_sets = conformal.class_sets(classifier, records.where(F.isnull("label")), threshold)
+    return with_sets.select("respondent_id", "classes", F.lit(threshold).alias("threshold"))

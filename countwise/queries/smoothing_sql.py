@@ -1,11 +1,13 @@
 """The results of :mod:`countwise.queries.smoothing` that need no iteration, in SQL."""
 
+from countwise.queries.inputs import CATEGORIES_AND_AGE
 from countwise.queries.sql_parts import (
     COUNTS,
     PLAIN_RULE,
     SMOOTHED_RULE,
     TEST,
     TRAIN,
+    answers,
     parsed,
     posteriors,
     records,
@@ -102,3 +104,23 @@ CALIBRATION_TABLE = statement(
            sum(n_right) OVER downwards / sum(n) OVER downwards AS covered_accuracy
     FROM bins WINDOW downwards AS (ORDER BY bin DESC)""",
 )
+
+_TRAINS = "label IS NOT NULL AND respondent_id % 5 <> 0"
+
+CONFORMAL_CLASS_SETS = statement(
+    records("train", f"{answers(*CATEGORIES_AND_AGE)} WHERE {_TRAINS}"),
+    records("test", f"{answers(*CATEGORIES_AND_AGE)} WHERE NOT ({_TRAINS})"),
+    SMOOTHED_RULE,
+    """own AS (
+    SELECT coalesce(posterior, 0) AS p
+    FROM test t LEFT JOIN posteriors s ON s.rid = t.rid AND s.candidate = t.label
+    WHERE t.label IS NOT NULL
+)""",
+    "cut AS (SELECT coalesce(list(p ORDER BY p)[(count(*) + 1) // 10], 0) AS threshold FROM own)",
+    """likely AS (
+    SELECT rid, list(candidate ORDER BY candidate) AS labels FROM posteriors, cut
+    WHERE posterior >= threshold * (1 - 1e-9) GROUP BY rid
+)""",
+    """SELECT respondent_id, coalesce(labels, []) AS classes, threshold
+    FROM test LEFT JOIN likely USING (rid), cut WHERE label IS NULL""",
+)

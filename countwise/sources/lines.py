@@ -4,10 +4,14 @@ Lines come from text files, or from Parquet tables that hold one line per row. S
 is avoided on purpose: it trims, quotes, turns empty fields into nulls and cuts ragged rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countwise.functions import fields
 from countwise.sources import files
+from countwise.sources.scratch import materialize
 
 LINE_SCHEMA = "line_id bigint, line string"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -21,13 +25,18 @@ def read_lines(spark: SparkSession, paths: files.Paths) -> DataFrame:
 
     A Parquet table brings its own ids. Lines of text files get numbers that hold for this run only.
     """
-    paths = files.as_list(paths)
+    return read_lines_by_file(spark, paths).drop("file")
+
+
+def read_lines_by_file(spark: SparkSession, paths: files.Paths) -> DataFrame:
+    """Like :func:`read_lines`, with the full path of each line's ``file``."""
+    paths, file = files.as_list(paths), F.col("_metadata.file_path")
     tables = [path for path in paths if _is_parquet(spark, path)]
-    if len(tables) == len(paths):
-        return read_line_table(spark, tables)
-    text = spark.read.text([path for path in paths if path not in tables])
-    lines = text.select(F.monotonically_increasing_id(), "value").toDF("line_id", "line")
-    return lines.unionByName(read_line_table(spark, tables)) if tables else lines
+    texts = [path for path in paths if path not in tables]
+    parts = [read_line_table(spark, tables).select("line_id", "line", file)] if tables else []
+    if texts:
+        parts.append(spark.read.text(texts).select(F.monotonically_increasing_id(), "value", file))
+    return reduce(DataFrame.union, parts).toDF("line_id", "line", "file")
 
 
 def read_line_table(spark: SparkSession, paths: files.Paths) -> DataFrame:
@@ -43,10 +52,18 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.struct(*place), "value").toDF("line_id", "line")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the column ``line`` as text, in the rows' order, in place of earlier output."""
+def write_lines(lines: DataFrame, path: str, ordered: bool = False) -> None:
+    """Write the column ``line`` as text, in the rows' order, in place of earlier output.
+
+    If ``ordered``, lines ascend by their key, which is all but their last field, through the part
+    files taken in name order.
+    """
     files.check_replaceable(lines, path)
     line = F.col("line")
+    if ordered:
+        # Stored, since a sort reads its input twice. The id spreads a common key over several tasks.
+        numbered = materialize(lines.select(line, F.monotonically_increasing_id().alias("id")))
+        lines = numbered.orderBy(fields.before_last(line), "id")
     # Readers drop a byte order mark that opens a file, so one that is data is written twice there.
     opens_file = F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS == 0
     marked = F.concat(F.lit(BYTE_ORDER_MARK), line)

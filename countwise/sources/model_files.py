@@ -6,15 +6,18 @@ As text, both kinds of row share one tab-separated layout, told apart by their n
     value   attrN   label   number
 
 A saved model is a folder with typed ``priors`` and ``likelihoods`` tables, and the same numbers
-as ``text``. Either form loads back to the same doubles.
+as ``text``. Either form loads back to the same doubles. The priors also say what kind of model
+it is, since each kind has its own scoring rule.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions import fields
 from countwise.layout import CLASS_POS, CLASS_VALUE, ENTRY_KEY, PROBABILITY_SCHEMA, is_class_row
-from countwise.sources import files
+from countwise.sources import files, releases
 from countwise.sources.lines import read_lines, read_ordered_lines, write_lines
 from countwise.sources.tables import write_table
 
@@ -25,6 +28,15 @@ COUNT_PATTERN = "[0-9]{1,15}"
 PROBABILITY_PATTERN = r"\+?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 PRIOR_SCHEMA = "label string, n bigint, p double"
+KIND_SCHEMA = "rule string, alpha double"
+PLAIN, SMOOTHED, POSITION_FREE = "plain", "smoothed", "position-free"
+
+
+class ModelKind(NamedTuple):
+    """The rule that a model was made for, and its smoothing strength if it has one."""
+
+    rule: str = PLAIN
+    alpha: float | None = None
 
 
 def count_entries(lines: DataFrame) -> DataFrame:
@@ -67,9 +79,16 @@ def read_counts(spark: SparkSession, paths: files.Paths) -> DataFrame:
     return parse_counts(read_lines(spark, paths))
 
 
-def write_counts(counts: DataFrame, path: str) -> DataFrame:
-    """Store a count table as text, and return the stored copy."""
-    write_lines(format_entries(counts, "n"), path)
+def read_class_list(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``label`` that has a valid class count line, with the first one's id as ``tie_order``."""
+    class_lines = read_ordered_lines(spark, path).where(F.col("line").startswith(CLASS_VALUE))
+    listed = count_entries(class_lines).where(is_class_row() & F.col("number").isNotNull())
+    return listed.groupBy("label").agg(F.min("line_id").alias("tie_order"))
+
+
+def write_counts(counts: DataFrame, path: str, ordered: bool = False) -> DataFrame:
+    """Store a count table as text, in key order if asked to, and return the stored copy."""
+    write_lines(format_entries(counts, "n"), path, ordered)
     return read_counts(counts.sparkSession, path)
 
 
@@ -78,12 +97,15 @@ def write_probabilities(table: DataFrame, path: str) -> None:
     write_lines(format_entries(table, "p"), path)
 
 
-def save_model(table: DataFrame, path: str, text: bool = True) -> DataFrame:
+def save_model(
+    table: DataFrame, path: str, text: bool = True, kind: ModelKind = ModelKind()
+) -> DataFrame:
     """Store a probability table, and return the stored copy.
 
     Pass ``text=False`` for a model whose values may hold tabs or line breaks.
     """
-    write_table(table.where(is_class_row()).select("label", "n", "p"), f"{path}/priors")
+    about = [F.lit(kind.rule).alias("rule"), F.lit(kind.alpha).cast("double").alias("alpha")]
+    write_table(table.where(is_class_row()).select("label", "n", "p", *about), f"{path}/priors")
     write_table(table.where(~is_class_row()), f"{path}/likelihoods")
     stored = load_model(table.sparkSession, path)
     if text:
@@ -92,7 +114,9 @@ def save_model(table: DataFrame, path: str, text: bool = True) -> DataFrame:
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
-    """The probability table in a saved model's folder, or in probability text files."""
+    """The probability table in a saved model's folder, in a release folder or in text files."""
+    if files.any_match(spark, f"{path}/decisions"):
+        return releases.model_in_use(spark, path)
     if not files.any_match(spark, f"{path}/priors"):
         return parse_probabilities(read_ordered_lines(spark, path))
     priors = spark.read.schema(PRIOR_SCHEMA).parquet(f"{path}/priors")
@@ -102,6 +126,21 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def load_kind(spark: SparkSession, path: str) -> ModelKind:
+    """The kind of the model that :func:`load_model` finds. Text files hold plain models."""
+    if not files.any_match(spark, f"{path}/priors"):
+        return ModelKind()
+    stored = spark.read.schema(KIND_SCHEMA).parquet(f"{path}/priors").first()
+    return ModelKind(*stored) if stored and stored.rule else ModelKind()
+
+
+def load_plain_model(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`load_model`, for jobs that would score any other kind of model wrongly."""
+    if (rule := load_kind(spark, path).rule) != PLAIN:
+        raise ValueError(f"{path} holds a {rule} model, which this job cannot score with")
+    return load_model(spark, path)
+
+
 def _entries(lines: DataFrame, number: Column) -> DataFrame:
     """``line_id``, the key and the ``number`` of each line; all but the id null for a bad shape."""
     text, parts = fields.strip_empty_tail(F.col("line")), F.col("parts")

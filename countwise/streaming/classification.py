@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from countwise.operators.evaluation import mark_correct
 from countwise.operators.product_rule import ProductClassifier
 from countwise.operators.records import parse_records
-from countwise.plans.classification import load_classifier
+from countwise.plans.classification import Classifier, load_classifier
 from countwise.sources.tables import spread
 from countwise.sources.versioned_table import VersionedTable
 from countwise.streaming.arrivals import Arrivals, start
@@ -78,7 +78,7 @@ def start_live_classifying(
     stored = live_results(spark, output)
 
     @lru_cache(maxsize=1)
-    def classifier(version: int) -> ProductClassifier:
+    def classifier(version: int) -> Classifier:
         return ProductClassifier.from_probabilities(published_models(spark, training).read(version))
 
     def classify(lines: DataFrame, tag: str) -> None:
@@ -89,5 +89,5 @@ def start_live_classifying(
     return start(source.stream(spark).select("line_id", "line"), classify, output, interval)
 
 
-def _verdicts(classifier: ProductClassifier, lines: DataFrame) -> DataFrame:
+def _verdicts(classifier: Classifier, lines: DataFrame) -> DataFrame:
     return mark_correct(classifier.predict(parse_records(spread(lines))))

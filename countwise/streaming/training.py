@@ -1,27 +1,49 @@
 """Streams that learn from arriving records."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countwise.layout import COUNT_SCHEMA, ENTRY_KEY, is_class_row
 from countwise.operators.counting import count_table
 from countwise.operators.probabilities import probability_table
 from countwise.operators.records import parse_records
 from countwise.operators.scoped_rule import ScopedClassifier, earlier_scopes
 from countwise.operators.validation import tally_scopes
-from countwise.plans.maintenance import open_counts, open_models
+from countwise.plans.maintenance import open_counts
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import spread
 from countwise.sources.versioned_table import VersionedTable
 from countwise.streaming.arrivals import Arrivals, start
 
 DAILY_RESULT_SCHEMA = "arrived_on date, n_train bigint, n_test bigint, n_right bigint"
+DATED_RECORD_SCHEMA = "scope int, features array<string>, label string"
+
+
+@dataclass(frozen=True)
+class PublishedModels:
+    """One probability table per version of a count table.
+
+    A batch changes every probability but few counts, so only the counts are stored, and they are
+    divided when a model is loaded.
+    """
+
+    counts: VersionedTable
 
+    @property
+    def version(self) -> int:
+        """The number of the newest model; 0 if there is none yet."""
+        return self.counts.version
 
-def published_models(spark: SparkSession, output: str) -> VersionedTable:
+    def read(self, version: int | None = None) -> DataFrame:
+        """The probability table of a version, by default the newest."""
+        return probability_table(materialize(self.counts.read(version)))
+
+
+def published_models(spark: SparkSession, output: str) -> PublishedModels:
     """The models that :func:`start_training` has published, one version per batch."""
-    return open_models(spark, f"{output}/models")
+    return PublishedModels(open_counts(spark, f"{output}/counts"))
 
 
 def start_training(
@@ -31,19 +53,17 @@ def start_training(
 
     The newest model always equals the one trained on all records so far at once.
     """
-    counts, models = open_counts(spark, f"{output}/counts"), published_models(spark, output)
+    counts = open_counts(spark, f"{output}/counts")
 
     def learn(lines: DataFrame, tag: str) -> None:
         counts.add(count_table(parse_records(lines)), tag)
-        models.replace(probability_table(counts.read()), tag)
 
     return start(source.stream(spark).select("line"), learn, output, interval)
 
 
 def daily_results(spark: SparkSession, output: str) -> VersionedTable:
     """The results of :func:`start_test_then_train`, one row per day of arrival."""
-    key = ["arrived_on", "n_train"]
-    return VersionedTable(spark, f"{output}/results", DAILY_RESULT_SCHEMA, key)
+    return VersionedTable(spark, f"{output}/results", DAILY_RESULT_SCHEMA, ["arrived_on"])
 
 
 def start_test_then_train(
@@ -51,32 +71,26 @@ def start_test_then_train(
 ) -> StreamingQuery:
     """Predict each day's arrivals with the model of all earlier days, then learn from them.
 
-    A batch may hold many days or part of one. The stored counts keep the newest day apart from
-    those before it, since more of it may follow. Files must come in order of ``arrived_at``: a
-    record from before the newest day would change results already stored, so it stops the stream.
+    A batch may hold many days or part of one, in any order. A late record changes the model of
+    every later day, so the records are kept, and each batch scores again from the earliest day that
+    it touches. The counts before that day are the stored totals less those of the days since.
     """
-    history = VersionedTable(spark, f"{output}/counts", f"scope int, {COUNT_SCHEMA}")
-    results = daily_results(spark, output)
+    counts, results = open_counts(spark, f"{output}/counts"), daily_results(spark, output)
+    history = VersionedTable(spark, f"{output}/records", DATED_RECORD_SCHEMA)
 
     def test_then_train(lines: DataFrame, tag: str) -> None:
-        if history.version_of(tag) is not None:
-            return
-        records = parse_records(spread(lines))
-        arrived = materialize(count_table(records, by=["scope"]))
-        first_day, last_day = _day_range(arrived)
-        if first_day is None:
+        (first_day,) = parse_records(lines).agg(F.min("scope")).first()
+        if first_day is None or results.version_of(tag) is not None:
             return
-        if history.version and first_day < _day_range(history.read())[1]:
-            raise ValueError(f"{tag} holds records that arrived before a day already begun")
-        counts = arrived.unionByName(history.read())
-        tallies = tally_scopes(ScopedClassifier.from_counts(counts, earlier_scopes()), records)
-        results.add(tallies.withColumn("arrived_on", F.date_from_unix_date("scope")), tag)
-        merged = counts.withColumn("scope", F.greatest("scope", F.lit(last_day - 1)))
-        history.replace(merged.groupBy("scope", *ENTRY_KEY).agg(F.sum("n").alias("n")), tag)
+        arrived = parse_records(spread(lines))
+        history.append(arrived, tag)
+        counts.add(count_table(arrived), tag)
+        recent = history.read().where(F.col("scope") >= first_day)
+        by_day = materialize(count_table(recent, by=["scope"]))
+        before = counts.read().unionByName(by_day.drop("scope").withColumn("n", -F.col("n")))
+        all_days = by_day.unionByName(before.withColumn("scope", F.lit(first_day - 1)))
+        tallies = tally_scopes(ScopedClassifier.from_counts(all_days, earlier_scopes()), recent)
+        results.upsert(tallies.withColumn("arrived_on", F.date_from_unix_date("scope")), tag)
 
     day = F.unix_date(F.to_date("arrived_at")).alias("scope")
     return start(source.stream(spark).select(day, "line"), test_then_train, output, interval)
-
-
-def _day_range(counts: DataFrame) -> tuple[int | None, int | None]:
-    return tuple(counts.where(is_class_row()).agg(F.min("scope"), F.max("scope")).first())

@@ -26,13 +26,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables with about 2,000 training lines."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """Sample tables with about 20,000 training lines, enough to measure accuracy on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +46,9 @@ def limit_broadcasts(spark: SparkSession) -> Iterator[Callable[[int], None]]:
     """Sets the broadcast budget for one test, so that small models take the way of large ones."""
     yield lambda n_bytes: spark.conf.set(BROADCAST_BUDGET_SETTING, n_bytes)
     spark.conf.unset(BROADCAST_BUDGET_SETTING)
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

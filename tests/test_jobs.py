@@ -150,9 +150,11 @@ def test_predictions_are_added_to_lines_or_replace_their_labels(tmp_path, out):
     model = made_up.write_text(tmp_path / "model.txt", *entries, *underflow)
     source = made_up.write_text(tmp_path / "new.txt", "a\tb", "a\t", "", "tiny\ttiny\tc")
     run("predict", source=source, model=model, output=out)
-    assert lines_in(out) == ["a\t\tno", "a\tb\tyes"]
+    assert lines_in(out) == ["a\t\tno", "a\tb\tyes", "tiny\ttiny\tc\t<none>"]
     run("predict", "--labeled", source=source, model=model, output=out)
-    assert lines_in(out) == ["a\tyes"]
+    assert lines_in(out) == ["a\tyes", "tiny\ttiny\t<none>"]
+    run("audit", truth=source, predicted=out, output=tmp_path / "audit")
+    assert lines_in(tmp_path / "audit" / "tally") == ["false\t2"]
 
 
 def test_position_free_training_keeps_its_stages(spark, train, out):

@@ -2,9 +2,14 @@
 
 from datetime import datetime
 
+import pytest
+
 from countwise.operators.counting import count_table
 from countwise.operators.probabilities import fit_probabilities
 from countwise.plans import maintenance
+from countwise.plans.classification import load_classifier
+from countwise.plans.release import release_if_better
+from countwise.sources import files, releases
 from tests import made_up
 from tests.comparing import assert_same_rows
 
@@ -53,7 +58,71 @@ def test_rescoring_writes_only_changes_and_keeps_the_old_model(spark, tmp_path):
         assert_same_rows(changes, [(2, "yes", "no")])
     predictions = maintenance.open_predictions(spark, f"{output}/predictions")
     assert_same_rows(predictions.read(), [(1, "yes"), (2, "no")])
-    _, update = sorted((output / "predictions").iterdir())
+    _, update = sorted((output / "predictions").glob("[0-9]*/*"))
     assert spark.read.parquet(str(update)).count() == 1
     models = maintenance.open_models(spark, f"{output}/models")
     assert [models.read(version).count() for version in (1, 2)] == [1, 6]
+
+    made_up.write_rows(tmp_path / "in.parquet", "test_lines", [(2, "b\t?"), (3, "b\t?")])
+    changes = maintenance.retrain_and_rescore(spark, model, train, test, str(output))
+    assert_same_rows(changes, [(3, None, "no")])
+    predictions = maintenance.open_predictions(spark, f"{output}/predictions")
+    assert_same_rows(predictions.read(), [(1, "yes"), (2, "no"), (3, "no")])
+
+
+def stop_at_commit(monkeypatch, folder: str, job) -> None:
+    """Run a job that dies just before it commits a version whose path holds ``folder``."""
+    touch = files.touch
+
+    def unreliable(spark, path):
+        if folder in path:
+            raise KeyboardInterrupt
+        touch(spark, path)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(files, "touch", unreliable)
+        job()
+
+
+def test_a_growing_folder_is_imported_file_by_file(spark, tmp_path, monkeypatch):
+    def total():
+        return maintenance.import_counts(spark, f"{tmp_path}/in", f"{tmp_path}/counts").first().n
+
+    made_up.write_text(tmp_path / "in" / "monday.txt", "CLASS\tyes\t2")
+    assert total() == 2
+    made_up.write_text(tmp_path / "in" / "tuesday.txt", "CLASS\tyes\t3")
+    stop_at_commit(monkeypatch, "counts", total)
+    assert maintenance.open_counts(spark, f"{tmp_path}/counts").read().first().n == 2
+    assert total() == total() == 5
+
+
+def test_a_delivery_sent_again_changes_nothing(spark, tmp_path):
+    def deliver(*lines):
+        delivery = made_up.write_text(tmp_path / "delivery.txt", *lines)
+        merged = maintenance.merge_delivery(spark, delivery, str(tmp_path / "counts"))
+        return merged.where("pos = -1").first().n_after
+
+    assert [deliver("a\tyes"), deliver("a\tyes"), deliver("b\tyes"), deliver()] == [1, 1, 2, 2]
+
+
+def test_only_a_better_model_is_released(spark, tmp_path, monkeypatch):
+    model = made_up.write_text(tmp_path / "model.txt", "CLASS\tyes\t1.0")
+    test = made_up.write_text(tmp_path / "test.txt", "a\tno", "a\tno", "a\tmaybe", "a\tmaybe")
+    release = str(tmp_path / "release")
+
+    def challenge(stored: str, label: str):
+        train = made_up.write_text(tmp_path / "train.txt", f"a\t{label}")
+        return release_if_better(spark, train, test, stored, release)
+
+    def answer() -> str:
+        return load_classifier(spark, release).predict(made_up.records(spark, "a ?")).first().prediction
+
+    stop_at_commit(monkeypatch, "decisions/00000002", lambda: challenge(model, "no"))
+    assert answer() == "yes"
+    for _ in range(2):
+        expected = [("stored", 1, 4, 0, False), ("fresh", 2, 4, 2, True)]
+        assert_same_rows(challenge(model, "no"), expected)
+    assert releases.open_decisions(spark, release).version == 2
+    expected = [("stored", 2, 4, 2, True), ("fresh", 3, 4, 2, False)]
+    assert_same_rows(challenge(release, "maybe"), expected)
+    assert answer() == "no"

@@ -6,7 +6,7 @@ import pytest
 
 from countwise import queries
 from countwise.functions import formulas
-from countwise.operators import count_model
+from countwise.operators import count_model, product_rule
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
 
@@ -74,3 +74,9 @@ def test_without_training_records(spark, tmp_path, name):
 def test_without_test_records(spark, tmp_path, name):
     tables = made_up.awkward_tables() | {"test_lines": []}
     check(spark, name, made_up.write_tables(tables, tmp_path))
+
+
+@pytest.mark.parametrize("name", ["classify_with_class_list", "classify_wide_records"])
+def test_with_too_many_classes_to_hold_side_by_side(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(product_rule, "MOST_SIDE_BY_SIDE", 0)
+    check(spark, name, awkward_dir)

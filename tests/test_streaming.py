@@ -1,7 +1,6 @@
 """Streams end with the batch result, however the files are cut and wherever a run stops."""
 
 import os
-from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -103,12 +102,43 @@ def test_verifying(spark, awkward_dir, arrivals, output, run_with_stops):
     assert spark.conf.get(verification.STATE_STORE_SETTING, None) is None
 
 
-def test_a_record_from_before_a_finished_day_stops_the_stream(spark, tmp_path, output):
-    for number, day in enumerate([2, 1]):
-        row = (number, "a\tyes", None, None, datetime(2025, 1, day))
-        source = deliver(tmp_path / "inbox", number, "train_lines", [row])
-    with pytest.raises(StreamingQueryException, match="arrived before a day already begun"):
+def test_late_records_give_the_result_of_one_batch(spark, sample_dir, tmp_path, output):
+    rows = [row.values() for row in read_rows(sample_dir, "train_lines")]
+    for number, part in enumerate([rows[100:379], rows[379:], rows[:100]]):
+        source = deliver(tmp_path / "inbox", number, "train_lines", part)
         training.start_test_then_train(spark, source, output).awaitTermination()
+    _, expected = run_sql(streams_sql.STREAM_TEST_THEN_TRAIN, sample_dir)
+    assert_same_rows(training.daily_results(spark, output).read(), expected)
+
+
+def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path):
+    texts, output = Arrivals(str(tmp_path / "texts"), "text"), tmp_path / "out"
+    for number, lines in enumerate([[f"{n}\tyes" for n in range(100)], ["7\tyes"]]):
+        before = set(output.rglob("*.parquet"))
+        made_up.write_text(tmp_path / "texts" / f"{number}.txt", *lines)
+        training.start_training(spark, texts, str(output)).awaitTermination()
+    assert spark.read.parquet(*map(str, set(output.rglob("*.parquet")) - before)).count() == 2
+
+
+def test_models_are_published_while_records_are_classified(spark, tmp_path, output):
+    def teach(version: int) -> Arrivals:
+        rows = [(n, f"a\tv{version}") for n in range(version)]
+        return deliver(tmp_path / "lessons", version, "train_lines", rows)
+
+    models = str(tmp_path / "training")
+    training.start_training(spark, teach(1), models).awaitTermination()
+    lessons = [teach(version) for version in (2, 3)]
+    questions = [deliver(tmp_path / "inbox", n, "test_lines", [(n, "a\t?")]) for n in range(5)]
+    streams = [
+        classification.start_live_classifying(spark, questions[0], models, output),
+        training.start_training(spark, lessons[0], models),
+    ]
+    for stream in streams:
+        stream.awaitTermination()
+    results = sorted(classification.live_results(spark, output).read().collect())
+    versions = [row.model_version for row in results]
+    assert len(results) == 5 and versions == sorted(versions)
+    assert [row.prediction for row in results] == [f"v{version}" for version in versions]
 
 
 def test_each_batch_is_classified_by_the_newest_model(spark, tmp_path, output):
