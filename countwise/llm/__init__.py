@@ -9,4 +9,5 @@ import sys
 from pyspark import cloudpickle
 
 # Code that runs in tasks travels with them, so executors need no copy of this package.
+# Such code, and any class that it uses, must therefore refer to nothing else in the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

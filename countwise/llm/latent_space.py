@@ -80,30 +80,6 @@ class LatentSpace:
     projection: np.ndarray
     singular_values: np.ndarray
 
-    @classmethod
-    def fit(cls, docs: DataFrame, rank: int = 192, passes: int = 1, seed: int = 0) -> "LatentSpace":
-        """Decompose the matrix of all passages of all texts, keeping at most ``rank`` directions.
-
-        One pass counts the terms. Each of ``passes`` more multiplies a random basis by ``A.T @ A``;
-        the singular vectors follow from the last product by Nyström's method (Halko et al., 2011).
-        """
-        texts = spread(docs.select("text")).select(valid_text())
-        counts = sum_over_texts(texts, _count_blocks, (2**SLOT_BITS,), np.int64)
-        random = np.random.default_rng(seed)
-        signs = random.choice([-1, 1], len(counts))
-        weights = (signs * np.log((counts[0] + 2) / (counts + 1))).astype(np.float32)
-        weights[0] = 0
-
-        sketch = random.standard_normal((COLUMNS, rank + 8))
-        for _ in range(max(passes, 1)):
-            basis = np.linalg.qr(sketch)[0]
-            multiply = partial(_add_product, weights, basis.astype(np.float32))
-            sketch = sum_over_texts(texts, multiply, basis.shape, np.float32)
-        vectors, values = _singular_pairs(basis, sketch)
-        vectors, values = vectors[:, :rank], values[:rank]
-        levelled = np.minimum(values, MOST_LEVELLING * values.min(initial=np.inf))
-        return cls(weights, np.ascontiguousarray(vectors / levelled, np.float32), values)
-
     def embed(self, passages: Passages) -> np.ndarray:
         """A unit vector per passage, so that dot products are cosines."""
         vectors = passages.times(self.weights, self.projection)
@@ -115,6 +91,30 @@ class LatentSpace:
         return np.abs(self.weights[word_slots(hashes)])
 
 
+def fit_space(docs: DataFrame, rank: int = 192, passes: int = 1, seed: int = 0) -> LatentSpace:
+    """Decompose the matrix of all passages of all texts, keeping at most ``rank`` directions.
+
+    One pass counts the terms. Each of ``passes`` more multiplies a random basis by ``A.T @ A``;
+    the singular vectors follow from the last product by Nyström's method (Halko et al., 2011).
+    """
+    texts = spread(docs.select("text")).select(valid_text())
+    counts = sum_over_texts(texts, _count_blocks, (2**SLOT_BITS,), np.int64)
+    random = np.random.default_rng(seed)
+    signs = random.choice([-1, 1], len(counts))
+    weights = (signs * np.log((counts[0] + 2) / (counts + 1))).astype(np.float32)
+    weights[0] = 0
+
+    sketch = random.standard_normal((COLUMNS, rank + 8))
+    for _ in range(max(passes, 1)):
+        basis = np.linalg.qr(sketch)[0]
+        multiply = partial(_add_product, weights, basis.astype(np.float32))
+        sketch = sum_over_texts(texts, multiply, basis.shape, np.float32)
+    vectors, values = _singular_pairs(basis, sketch)
+    vectors, values = vectors[:, :rank], values[:rank]
+    levelled = np.minimum(values, MOST_LEVELLING * values.min(initial=np.inf))
+    return LatentSpace(weights, np.ascontiguousarray(vectors / levelled, np.float32), values)
+
+
 def word_slots(hashes: np.ndarray) -> np.ndarray:
     """The slot of each word, which is never 0."""
     return np.maximum(slots(hashes, SLOT_BITS), 1)

@@ -11,11 +11,11 @@ from countwise.llm import (
     mixing,
     simhash,
     suffix_dedup,
+    toxicity,
     warc,
 )
 from countwise.llm.support.documents import labelled_sample
 from countwise.llm.support.skew import with_group_totals
-from countwise.llm.toxicity import ToxicityModel
 from countwise.sources.scratch import fresh_folder, materialize
 from countwise.sources.tables import spread
 
@@ -117,10 +117,10 @@ def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return importance.resample(docs, log_ratios, round(good_share * docs.count()))
 
 
-def fit_toxicity(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+def fit_toxicity(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model that the folder's training labels give."""
     docs = read_table(spark, sf_dir, "documents")
-    return ToxicityModel.fit(docs, training_labels(spark, sf_dir, "toxic"))
+    return toxicity.fit_model(docs, training_labels(spark, sf_dir, "toxic"))
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

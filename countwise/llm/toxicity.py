@@ -31,45 +31,6 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 100_000,
-        max_weights: int = 1 << 20,
-        shard_bytes: int = 12 << 20,
-        learner: Ftrl = Ftrl(),
-    ) -> "ToxicityModel":
-        """Learn from the whole texts of at most ``max_examples`` ids with a ``label`` of 0 or 1.
-
-        Rows with a null id or label are not learned from, and equal examples count once in a shard.
-        Without examples every score is just under a half, so nothing is rejected. Should L1 leave
-        over ``max_weights`` weights (16 bytes each), the smallest are zeroed too.
-        """
-
-        def learn(shard: pa.Table) -> pa.Table:
-            distinct = shard.group_by(["text", "label"], use_threads=False).aggregate([])
-            ordered = distinct.sort_by([("text", "ascending"), ("label", "ascending")])
-            examples = _examples(ordered["text"].combine_chunks())
-            features, weights = learner.fit(examples, ordered["label"].to_numpy() > 0)
-            return pa.table({"feature": features.view(np.int64), "weight": weights * len(shard)})
-
-        with ScratchTables() as scratch:
-            sample = scratch.write(labelled_sample(docs, labels, max_examples))
-            n_rows, n_bytes = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-            if not n_rows:
-                return cls(np.array([BIAS]), np.array([-1e-6]))
-            n_shards = n_bytes // shard_bytes + 1
-            shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int")
-            shards = sample.withColumn("shard", shard).repartitionById(n_shards, "shard")
-            learned = shards.groupBy("shard").applyInArrow(learn, "feature long, weight double")
-            averaged = learned.groupBy("feature").agg((F.sum("weight") / n_rows).alias("weight"))
-            rows = averaged.orderBy(F.abs("weight").desc(), "feature").limit(max_weights).collect()
-        features = np.array([row.feature for row in rows], np.int64).view(np.uint64)
-        order = np.argsort(features)
-        return cls(features[order], np.array([row.weight for row in rows])[order])
-
     def score(self, text: str = "text") -> Column:
         """The probability that a whole text is toxic. A null or empty one gets the intercept's."""
 
@@ -97,6 +58,44 @@ class ToxicityModel:
         return sigmoid(self.weights[self.features == BIAS].sum() + evidence)
 
 
+def fit_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 100_000,
+    max_weights: int = 1 << 20,
+    shard_bytes: int = 12 << 20,
+    learner: Ftrl = Ftrl(),
+) -> ToxicityModel:
+    """Learn from the whole texts of at most ``max_examples`` ids with a ``label`` of 0 or 1.
+
+    Rows with a null id or label are not learned from, and equal examples count once in a shard.
+    Without examples every score is just under a half, so nothing is rejected. Should L1 leave
+    over ``max_weights`` weights (16 bytes each), the smallest are zeroed too.
+    """
+
+    def learn(shard: pa.Table) -> pa.Table:
+        distinct = shard.group_by(["text", "label"], use_threads=False).aggregate([])
+        ordered = distinct.sort_by([("text", "ascending"), ("label", "ascending")])
+        examples = _examples(ordered["text"].combine_chunks())
+        features, weights = learner.fit(examples, ordered["label"].to_numpy() > 0)
+        return pa.table({"feature": features.view(np.int64), "weight": weights * len(shard)})
+
+    with ScratchTables() as scratch:
+        sample = scratch.write(labelled_sample(docs, labels, max_examples))
+        n_rows, n_bytes = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        if not n_rows:
+            return ToxicityModel(np.array([BIAS]), np.array([-1e-6]))
+        n_shards = n_bytes // shard_bytes + 1
+        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int")
+        shards = sample.withColumn("shard", shard).repartitionById(n_shards, "shard")
+        learned = shards.groupBy("shard").applyInArrow(learn, "feature long, weight double")
+        averaged = learned.groupBy("feature").agg((F.sum("weight") / n_rows).alias("weight"))
+        rows = averaged.orderBy(F.abs("weight").desc(), "feature").limit(max_weights).collect()
+    features = np.array([row.feature for row in rows], np.int64).view(np.uint64)
+    order = np.argsort(features)
+    return ToxicityModel(features[order], np.array([row.weight for row in rows])[order])
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Text numbers and hashes of words, their stems, their bigrams and their skip-grams."""
     words = plain_words(texts)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from countwise.llm import importance, queries
 from countwise.llm.support.words import plain_words, slots, styled_words
-from countwise.llm.toxicity import ToxicityModel
+from countwise.llm.toxicity import fit_model
 from countwise.sources.tables import constant_table
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -41,7 +41,7 @@ def test_equal_words_and_only_those_get_equal_hashes(texts):
 def test_a_skip_gram_is_learned_across_shards_into_few_weights(spark):
     docs = documents(spark, [(i, remark(i, i % 4 == 0)) for i in range(600)] + odd_rows())
     known = [(i, int(i % 4 == 0)) for i in range(600)] + [(None, 1), (9002, None), (0, 0), (9001, 0)]
-    model = ToxicityModel.fit(docs, constant_table(spark, known, LABEL_SCHEMA), shard_bytes=100_000)
+    model = fit_model(docs, constant_table(spark, known, LABEL_SCHEMA), shard_bytes=100_000)
     assert len(model.weights) < 200
 
     buried = (1, f"{prose(1, 300)} {remark(1, True)}")
@@ -56,7 +56,7 @@ def test_a_skip_gram_is_learned_across_shards_into_few_weights(spark):
 @pytest.mark.parametrize("labels", [[], [(9001, 0), (9004, 0)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     docs = documents(spark, odd_rows())
-    model = ToxicityModel.fit(docs, constant_table(spark, labels, LABEL_SCHEMA))
+    model = fit_model(docs, constant_table(spark, labels, LABEL_SCHEMA))
     assert model.drop_toxic(docs).count() == len(odd_rows())
     assert model.drop_toxic(documents(spark, [])).collect() == []
 

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from countwise.llm import decontamination, queries
-from countwise.llm.latent_space import COLUMNS, LatentSpace, Passages
+from countwise.llm.latent_space import COLUMNS, Passages, fit_space
 from countwise.llm.support.words import plain_words
 from tests.llm.corpus import documents, odd_rows, prose, table
 
@@ -85,7 +85,7 @@ def test_retrieval_recalls_what_a_search_for_every_item_finds(spark, larger_samp
 
 
 def test_the_randomised_decomposition_approaches_the_exact_one(spark):
-    space = LatentSpace.fit(documents(spark, CLEAN[:20]), rank=100, passes=3)
+    space = fit_space(documents(spark, CLEAN[:20]), rank=100, passes=3)
     passages = Passages.of(plain_words(pa.array([text for _, text in CLEAN[:20]])))
     matrix = passages.times(space.weights, np.eye(COLUMNS, dtype=np.float32))
     exact = np.linalg.svd(matrix, compute_uv=False)
