@@ -8,7 +8,7 @@ has no such spans, and is reported rather than given a wrong mask.
 
 import re
 from collections.abc import Callable, Sequence
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,7 +32,7 @@ MARKERS = {
     "assistant": ("<s>", "</s>"),
 }
 ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE = "[ROLE]", "[/ROLE]", "[/TURN]"
-CONTROL_STRINGS = [*(m for pair in MARKERS.values() for m in pair), ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE]
+CONTROL_STRINGS = [*chain(*MARKERS.values()), ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE]
 CONTROL = re.compile("(" + "|".join(map(re.escape, CONTROL_STRINGS)) + ")")
 
 

@@ -28,8 +28,8 @@ def fit_log_ratios(
     """Per hash bucket, the log of its probability in ``target`` over that in ``raw``.
 
     Every whole ``text`` of both tables is counted. Both models are smoothed with one prior, of
-    ``prior_count`` n-grams per bucket of the target, so that a small target is not taken to rule out
-    what it merely never saw. If either table has no text, all ratios are 1.
+    ``prior_count`` n-grams per bucket of the target, so that a small target is not taken to rule
+    out what it merely never saw. If either table has no text, all ratios are 1.
     """
 
     def count(total: np.ndarray, texts: pa.Array) -> None:
@@ -50,8 +50,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
 
     Ranks count from 1 by falling score, and exactly the first ``k`` rows are selected. Noise is a
     hash of the seed, id and text, so retries and partitioning change nothing. An empty or null text
-    has weight 1. Repeated rows tie and take consecutive ranks, null ids included. Other columns play
-    no part, and an empty table gives an empty result.
+    has weight 1. Repeated rows tie and take consecutive ranks, null ids included. Other columns
+    play no part, and an empty table gives an empty result.
     """
     bucket_bits = len(log_ratios).bit_length() - 1
 
@@ -64,13 +64,14 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
         return pa.array(np.concatenate(sums))
 
     gumbel = -F.log(-F.log(uniform(F.xxhash64(F.lit(seed), doc_id(), text_bytes()))))
-    weighed = spread(docs.select("doc_id", "text")).withColumn("log_weight", log_weight(valid_text()))
+    texts = spread(docs.select("doc_id", "text"))
+    weighed = texts.withColumn("log_weight", log_weight(valid_text()))
     scored = weighed.select(doc_id(), "log_weight", (F.col("log_weight") + gumbel).alias("score"))
     return _ranked(materialize(scored)).withColumn("selected", F.col("rank") <= k)
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    """Add the exact ``rank``: a row's place in its range of scores, plus the rows of earlier ones."""
+    """Add the exact ``rank``: a row's place in its range of scores, plus all earlier rows."""
     score = F.col("score")
     splitters = sample_splitters(scored, -score, shuffle_partitions(scored.sparkSession))
     ranged = scored.withColumn("range", range_of(-score, splitters, "double"))

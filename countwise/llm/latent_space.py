@@ -127,7 +127,9 @@ def _count_blocks(total: np.ndarray, texts: pa.Array) -> None:
     np.add.at(total, with_zero[run_starts(with_zero)], 1)
 
 
-def _add_product(weights: np.ndarray, basis: np.ndarray, total: np.ndarray, texts: pa.Array) -> None:
+def _add_product(
+    weights: np.ndarray, basis: np.ndarray, total: np.ndarray, texts: pa.Array
+) -> None:
     passages = Passages.of(plain_words(texts))
     passages.add_transposed(weights, passages.times(weights, basis), total)
 
@@ -141,7 +143,7 @@ def _singular_pairs(basis: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray,
 
 
 def _padded(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lay groups of values out in rows of one block, padded with 0. Also count each group's rows."""
+    """Each group's number of rows, and the groups laid out in rows of a block, padded with 0."""
     n_rows = -(-sizes // BLOCK_WORDS)
     padding = n_rows * BLOCK_WORDS - sizes
     laid_out = np.zeros(n_rows.sum() * BLOCK_WORDS, values.dtype)

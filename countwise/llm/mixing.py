@@ -24,7 +24,7 @@ def repetition_rates(
     temperature: float = 2.0,
     epochs: float = 1.0,
 ) -> DataFrame:
-    """Per ``source``: its ``n_docs`` and ``n_bytes``, its ``target_share``, and the ``rate`` for it.
+    """Per ``source``: its ``n_docs`` and ``n_bytes``, its ``target_share``, and its ``rate``.
 
     Shares are of bytes of text, and the mix is ``epochs`` times as large as the input. Without
     ``weights``, a source weighs its size to the power ``1 / temperature``, which lifts small ones.
@@ -54,8 +54,8 @@ def repetition_rates(
 def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """The mix: rows of ``docs`` with a ``copy`` number from 0 and a ``shuffle_key`` in (0, 1).
 
-    ``rates`` come from :func:`repetition_rates`; a source that they lack is left out. Rows ascend by
-    ``shuffle_key`` within and across partitions, which is a random order of the whole mix. Rows
+    ``rates`` come from :func:`repetition_rates`; a source that they lack is left out. Rows ascend
+    by ``shuffle_key`` within and across partitions, which is a random order of the whole mix. Rows
     equal in id and text draw the same count, null ids included. Input columns with the two new
     names are replaced, and an empty table gives an empty mix.
     """
@@ -72,7 +72,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     # Keys are uniform, so equal intervals are even partitions and no sampling pass is needed.
     n_partitions = shuffle_partitions(docs.sparkSession)
-    shuffled = keyed.repartitionById(n_partitions, (F.col("shuffle_key") * n_partitions).cast("int"))
+    interval = (F.col("shuffle_key") * n_partitions).cast("int")
+    shuffled = keyed.repartitionById(n_partitions, interval)
     row = F.col("row").withField("copy", F.col("copy"))
     row = row.withField("shuffle_key", F.col("shuffle_key"))
     return shuffled.sortWithinPartitions("shuffle_key").select(row.alias("row")).select("row.*")

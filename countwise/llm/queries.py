@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table. A query takes a session and a folder of Parquet tables."""
+"""Each operator applied to a whole table. A query takes a session and a folder of tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, how much goes with the 400-byte strings that repeat, and what is left."""
     cleaned = suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents"))
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
     return cleaned.select(
         "doc_id",
         "n_bytes",
@@ -88,13 +88,13 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "page_id",
     )
     is_response = F.col("record_type") == "response"
-    records = warc.read_archive(spark, path).select(
+    links = warc.read_archive(spark, path).select(
         "page_id",
         "record_type",
         F.coalesce("refers_to", "record_id").alias("response_id"),
         F.when(is_response, payload).alias("own"),
     )
-    resolved = with_group_totals(materialize(records), "response_id", "page_id", full=(F.max, "own"))
+    resolved = with_group_totals(materialize(links), "response_id", "page_id", full=(F.max, "own"))
     return resolved.select(
         "page_id",
         "full.payload_bytes",

@@ -37,7 +37,7 @@ SHINGLES_AT_ONCE = 1 << 15
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, crowd: int = 1024
 ) -> DataFrame:
-    """For every row: ``doc_id``, its ``fingerprint``, and the smallest id linked to it by any chain.
+    """For every row: ``doc_id``, its ``fingerprint``, and the smallest id that links reach.
 
     That id is ``component_id``. Repeated rows each get a row. A segment value in more than
     ``crowd`` distinct fingerprints is divided further; this does not affect the result.
@@ -101,7 +101,8 @@ def link_fingerprints(
             break
         variants = crowded.attach(_variants(segments, step), "crowded")
         levels.append(variants.where(F.isnull("crowded")).select("signature", "fingerprint"))
-        members = scratch.write(variants.where("crowded").select("fingerprint", "signature", "rest"))
+        undivided = variants.where("crowded").select("fingerprint", "signature", "rest")
+        members = scratch.write(undivided)
 
     index = reduce(DataFrame.union, levels)
     buckets = index.repartition("signature").sortWithinPartitions("signature")

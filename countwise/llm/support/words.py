@@ -46,7 +46,8 @@ class Words(NamedTuple):
         texts, hashes = [owners], [self.hashes]
         for distance in distances:
             within = owners[:-distance] == owners[distance:]
-            pairs = (self.hashes[:-distance] + np.uint64(distance)) * GOLDEN + self.hashes[distance:]
+            earlier, later = self.hashes[:-distance], self.hashes[distance:]
+            pairs = (earlier + np.uint64(distance)) * GOLDEN + later
             texts.append(owners[distance:][within])
             hashes.append(scramble(pairs[within]))
         return np.concatenate(texts), np.concatenate(hashes)

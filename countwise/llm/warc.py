@@ -50,9 +50,9 @@ def write_archive(
     and the others ``revisit`` it. Sizes of frames and bundles are before compression. ``path`` must
     be new, and in a store that both Spark and Arrow reach: a shared disk, HDFS, S3 or GCS.
 
-    Null html is an empty payload. A null id sorts last; it and a null URL get no header. Line breaks
-    in a URL are percent-encoded. Repeated rows are each written, with one record id and type. No
-    rows give an archive without bundles.
+    Null html is an empty payload. A null id sorts last; it and a null URL get no header. Line
+    breaks in a URL are percent-encoded. Repeated rows are each written, with one record id and
+    type. No rows give an archive without bundles.
     """
     spark = pages.sparkSession
     system, location = files.resolve(spark, path)

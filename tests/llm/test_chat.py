@@ -11,7 +11,8 @@ from countwise.llm.chat_audit import read_back_digests
 from tests.llm.corpus import prose, table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-TRICKY = st.lists(st.sampled_from([*chat.CONTROL_STRINGS, *"\\<[/]>sab\n🙂"]), max_size=8).map("".join)
+PIECES = st.sampled_from([*chat.CONTROL_STRINGS, *"\\<[/]>sab\n🙂"])
+TRICKY = st.lists(PIECES, max_size=8).map("".join)
 TURNS = st.lists(st.builds(Turn, st.sampled_from(list(chat.MARKERS)) | TRICKY, TRICKY), max_size=5)
 
 

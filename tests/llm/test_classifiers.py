@@ -40,7 +40,8 @@ def test_equal_words_and_only_those_get_equal_hashes(texts):
 
 def test_a_skip_gram_is_learned_across_shards_into_few_weights(spark):
     docs = documents(spark, [(i, remark(i, i % 4 == 0)) for i in range(600)] + odd_rows())
-    known = [(i, int(i % 4 == 0)) for i in range(600)] + [(None, 1), (9002, None), (0, 0), (9001, 0)]
+    known = [(i, int(i % 4 == 0)) for i in range(600)]
+    known += [(None, 1), (9002, None), (0, 0), (9001, 0)]
     model = fit_model(docs, constant_table(spark, known, LABEL_SCHEMA), shard_bytes=100_000)
     assert len(model.weights) < 200
 
@@ -98,6 +99,7 @@ def test_ranks_are_exact_with_ties_and_without_a_target(spark, rows):
     docs = documents(spark, rows)
     log_ratios = importance.fit_log_ratios(documents(spark, []), docs)
     ranked = sorted(importance.resample(docs, log_ratios, 4).collect(), key=lambda row: row.rank)
-    assert [(row.rank, row.selected) for row in ranked] == [(n + 1, n < 4) for n in range(len(rows))]
+    expected = [(n + 1, n < 4) for n in range(len(rows))]
+    assert [(row.rank, row.selected) for row in ranked] == expected
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     assert all(row.log_weight == 0 for row in ranked)

@@ -26,9 +26,9 @@ ROWS = [
 def expected_rows() -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in ROWS:
-        groups[re.sub("[ \t-\r]+", " ", text or "")].append(doc_id)
+        groups[re.sub("[ \t-\r]+", " ", text or "").encode()].append(doc_id)
     return [
-        (doc_id, min(ids, key=nulls_last), len(ids), not place, hashlib.sha256(text.encode()).hexdigest())
+        (doc_id, min(ids, key=nulls_last), len(ids), not place, hashlib.sha256(text).hexdigest())
         for text, ids in groups.items()
         for place, doc_id in enumerate(sorted(ids, key=nulls_last))
     ]

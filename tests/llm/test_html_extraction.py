@@ -22,14 +22,14 @@ def own_text(html: str) -> str:
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<article><h1> A\n title</h1><p><b>one<br>two<p>th<i>re</i>e", "A title\n\none two\n\nthree"),
+        ("<article><h1> A\n title</h1><p><b>1<br>2<p>th<i>re</i>e", "A title\n\n1 2\n\nthree"),
         ("<p>caf&eacute; &amp;amp; &#x1F642; &lt;b&gt;", "café &amp; 🙂 <b>"),
         ("<title>t</title><style>p{}</style><script>a='</p>b'</script><!-- c -->text", "text"),
         ("<header>site</header><article><header><h1>T</h1></header>a<footer>f</footer>", "T\n\na"),
-        ("<main>a<div class='ad-slot'>buy</div>b<form>mail<input></form><aside>c</aside>", "a\n\nb"),
+        ("<main>a<div class='ad-slot'>buy</div>b<form>m<input></form><aside>c</aside>", "a\n\nb"),
         ("<article>a</article><div id=comments><article>a much longer reply</article></div>", "a"),
         ("<div class='has-sidebar'><article class='tag-cookies'>a<p hidden>b</p></article>", "a"),
-        ("<form><div class=menu>m</div><article><p>inside a form</article></form>", "inside a form"),
+        ("<form><div class=menu>m</div><article><p>in a form</article></form>", "in a form"),
         ("<article><ul><li class=share>x<li>a<li>b</ul><p><a href=c>c</a></article>", "a\n\nb\n\nc"),
         ("<ul><li><a href=/>Home</a></ul><p>no container at all", "no container at all"),
         ("<div class=cookieNotice>a long notice about cookies</div><div>short</div>", "short"),
@@ -70,7 +70,8 @@ def test_the_host_outvotes_a_misleading_page(spark, limit_broadcasts):
 
 def test_odd_rows_each_get_a_result(spark):
     long = prose(1, 30_000)
-    rows = [(1, None, None), (None, "no url", ""), (2, "http://[", f"<p>{long}"), *[(3, "", "a")] * 2]
+    rows = [(1, None, None), (None, "no url", ""), (2, "http://[", f"<p>{long}")]
+    rows += [(3, "", "a")] * 2
     found = extract_main_text(table(spark, rows, SCHEMA)).select("page_id", "text").collect()
     assert Counter(map(tuple, found)) == {(1, ""): 1, (None, ""): 1, (2, long): 1, (3, "a"): 2}
     assert extract_main_text(table(spark, [], SCHEMA)).collect() == []

@@ -26,7 +26,7 @@ def plain_quantile(probability: float, mean: float) -> int:
 
 
 def test_quantiles_are_those_of_the_poisson_distribution(spark):
-    cases = [(p, m) for p in (1e-9, 0.1, 0.37, 0.5, 0.9, 1 - 1e-7) for m in (0.01, 1.0, 7.5, 2000.0)]
+    cases = [(p, m) for p in (1e-9, 0.1, 0.37, 0.5, 0.9, 1 - 1e-7) for m in (0.01, 1, 7.5, 2000)]
     rows = constant_table(spark, [*cases, (0.9, 0.0), (0.9, None)], "p double, mean double")
     found = [row[0] for row in rows.select(poisson_quantile(F.col("p"), F.col("mean"))).collect()]
     assert found == [*(plain_quantile(*case) for case in cases), 0, 0]

@@ -23,8 +23,9 @@ def folder(spark, tmp_path_factory) -> str:
         (102, f"{prose(102, 200)} {item}"),
         *odd_rows(),
     ]
+    sourced = [(*row, None if n % 9 else "rare") for n, row in enumerate(rows)]
     tables = {
-        "documents": table(spark, [(*row, None if n % 9 else "rare") for n, row in enumerate(rows)], SCHEMA),
+        "documents": table(spark, sourced, SCHEMA),
         "labels": table(spark, [(i, int(i < 10)) for i in range(80)], "doc_id long, toxic int"),
         "benchmark": table(spark, [(0, item)], "item_id long, text string"),
     }

@@ -33,7 +33,8 @@ def plain_fingerprint(text: str | None) -> int:
 def plain_groups(prints: set[int], distance: int) -> list[set[int]]:
     groups: list[set[int]] = []
     for new in prints:
-        near = [g for g in groups if any(((new ^ old) % 2**64).bit_count() <= distance for old in g)]
+        close = {other for other in prints if ((new ^ other) % 2**64).bit_count() <= distance}
+        near = [group for group in groups if group & close]
         groups = [group for group in groups if group not in near] + [{new}.union(*near)]
     return groups
 

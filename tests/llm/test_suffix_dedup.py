@@ -14,7 +14,8 @@ from countwise.llm import bwt
 from countwise.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import documents, odd_rows, prose
 
-TEXTS = st.lists(st.lists(st.sampled_from([0, 97, 255]), max_size=30).map(bytes), min_size=1, max_size=4)
+TEXT = st.lists(st.sampled_from([0, 97, 255]), max_size=30).map(bytes)
+TEXTS = st.lists(TEXT, min_size=1, max_size=4)
 
 
 def transform_of(texts: list[bytes]) -> bwt.Transform:

@@ -27,7 +27,8 @@ PAGES = [
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("archives") / "crawl é 1"
-    warc.write_archive(table(spark, PAGES, SCHEMA), str(path), frame_bytes=3000, bundle_bytes=20_000)
+    pages = table(spark, PAGES, SCHEMA)
+    warc.write_archive(pages, str(path), frame_bytes=3000, bundle_bytes=20_000)
     return path
 
 
@@ -39,8 +40,9 @@ def test_every_page_comes_back_and_copies_revisit_the_first(spark, archive):
         (page_id, url and url.replace("\r\n", "%0D%0A"), (html or "").encode())
         for page_id, url, html in PAGES
     )
-    revisits = {r.page_id: by_id[r.refers_to].page_id for r in records if r.record_type == "revisit"}
-    assert revisits == dict.fromkeys([*range(101, 160), None], 100)
+    revisits = [record for record in records if record.record_type == "revisit"]
+    originals = {record.page_id: by_id[record.refers_to].page_id for record in revisits}
+    assert originals == dict.fromkeys([*range(101, 160), None], 100)
 
 
 def test_bundles_are_plain_warc_to_a_sequential_decoder(archive):
