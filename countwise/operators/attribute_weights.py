@@ -101,7 +101,7 @@ def _measure(model: CountModel, evidence: DataFrame, weights: np.ndarray) -> _Po
         .select("*", F.posexplode_outer("_entries").alias("pos", "logs"))
         .where("logs IS NOT NULL")
         .withColumn("mean", classes.total("posteriors[k] * logs[k]"))
-        .withColumn("variance", classes.total("posteriors[k] * (logs[k] - mean) * (logs[k] - mean)"))
+        .withColumn("variance", classes.total("posteriors[k] * pow(logs[k] - mean, 2)"))
         .groupBy("pos")
         .agg(
             F.expr("sum(weight * loss_per_cell)"),
@@ -116,7 +116,7 @@ def _measure(model: CountModel, evidence: DataFrame, weights: np.ndarray) -> _Po
 
 
 def _direction(point: _Point, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The L-BFGS step for the weights that are free to move, from earlier steps and their effects."""
+    """The L-BFGS step for the weights that are free to move, given the earlier steps."""
     free = point.room > 0
     pairs = [(step * free, change * free) for step, change in history if step * free @ change > 0]
     direction, shares = -point.gradient * free, []

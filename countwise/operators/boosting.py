@@ -46,8 +46,9 @@ class BoostedClassifier:
         for m in range(n_models):
             ensemble = ensemble._joined_by(member, scratch)
             correct = F.col(_choice(m)) == classes.place_of()
-            judged = ensemble._choices(rows, m + 1).withColumns({"correct": correct, "weight": weight})
-            # Counted apart by verdict, one pass gives both this member's error and the next's counts.
+            chosen = ensemble._choices(rows, m + 1)
+            judged = chosen.withColumns({"correct": correct, "weight": weight})
+            # Counted apart by verdict, one pass gives this member's error and the next's counts.
             parts = cells_and_classes(classes.with_counts(judged, "weight"), "correct", "counts")
             counts = classes.sums("counts[k]").alias("counts")
             by_verdict = scratch.write(parts.groupBy("correct", "pos", "value").agg(counts))
@@ -80,8 +81,9 @@ class BoostedClassifier:
 
     def _joined_by(self, member: CountModel, scratch: ScratchTables) -> "BoostedClassifier":
         """The ensemble with one more member, which has no vote yet. Earlier tables are released."""
-        added = member.values.select("pos", "value", SmoothedClassifier(member).log_factors)
-        both = self.model.rows.join(added.toDF("pos", "value", "added").hint("merge"), ["pos", "value"])
+        logs = SmoothedClassifier(member).log_factors
+        added = member.values.select("pos", "value", logs.alias("added"))
+        both = self.model.rows.join(added.hint("merge"), ["pos", "value"])
         rows = scratch.write(both.withColumn("logs", F.concat("logs", "added")).drop("added"))
         scratch.keep_only(rows)
         log_priors = self.log_priors + member.log_priors

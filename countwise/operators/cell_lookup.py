@@ -81,7 +81,8 @@ class CellLookup:
         entries = F.array(*in_place)
         if self.span < self.width:
             entries = F.coalesce(F.concat(entries, "_beyond"), entries)
-        return self._join_head(records, certain).withColumn(name, entries).drop("_beyond", *in_place)
+        gathered = self._join_head(records, certain).withColumn(name, entries)
+        return gathered.drop("_beyond", *in_place)
 
     def gather_by_id(self, records: DataFrame, record_id: str, start: int = 0) -> DataFrame:
         """Each unique ``record_id`` with the ``_entries`` of its cells from position ``start`` on.
@@ -89,9 +90,10 @@ class CellLookup:
         It suits records of any width: one row per cell is looked up, and one shuffle collects them.
         """
         end = f"least(array_size(features), {self.width})"
-        positions = F.explode_outer(F.expr(f"if({end} > {start}, sequence({start}, {end} - 1), NULL)"))
+        positions = F.expr(f"if({end} > {start}, sequence({start}, {end} - 1), NULL)")
         key = [f"{self._key_at(name, '_pos')} AS {name}" for name in self.key]
-        requests = records.withColumn("_pos", positions).selectExpr(record_id, "_pos", *key)
+        exploded = records.withColumn("_pos", F.explode_outer(positions))
+        requests = exploded.selectExpr(record_id, "_pos", *key)
         in_order = F.sort_array(F.collect_list(F.struct("_pos", "entry")))["entry"]
         return self.table.attach(requests).groupBy(record_id).agg(in_order.alias("_entries"))
 
@@ -116,8 +118,8 @@ class CellLookup:
         if self.span < self.width:
             reasons.append(f"(array_size(features) > {self.span}) IS TRUE")
         needs_shuffle, tried = F.expr(" OR ".join(reasons)), self._join_head(records, doubtful)
-        aside = with_salt(tried.where(needs_shuffle).withColumn("_row", F.monotonically_increasing_id()))
-        completed = aside
+        numbered = tried.where(needs_shuffle).withColumn("_row", F.monotonically_increasing_id())
+        completed = aside = with_salt(numbered)
         for pos in doubtful:
             completed = self._join_tail(completed, aside, pos)
         if self.span < self.width:
@@ -128,13 +130,14 @@ class CellLookup:
         return answered.unionByName(completed.drop("_row", "_salt"), allowMissingColumns=True)
 
     def _join_tail(self, rows: DataFrame, aside: DataFrame, pos: int) -> DataFrame:
-        """Fill in from the tail what the head lacked at one position. ``aside`` has the same rows."""
+        """Fill in from the tail what the head lacked at ``pos``. ``aside`` stores the rows."""
         missing = F.col(_entry(pos)).isNull()
         wanted = {f"_{name}": F.when(missing, F.expr(self._key_at(name, pos))) for name in self.key}
         tail = self.table.tail.where(F.col("pos") == pos).toDF(*wanted, "_late")
         answers = answers_by_salt(aside.withColumns(wanted), tail, list(wanted))
         joined = rows.withColumns(wanted).join(answers, [*wanted, "_salt"], "left")
-        return joined.withColumn(_entry(pos), F.coalesce(_entry(pos), "_late")).drop(*wanted, "_late")
+        filled = joined.withColumn(_entry(pos), F.coalesce(_entry(pos), "_late"))
+        return filled.drop(*wanted, "_late")
 
     def _key_at(self, column: str, pos: int | str) -> str:
         return formulas.substitute(self.key[column], i=pos)

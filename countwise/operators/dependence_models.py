@@ -114,7 +114,8 @@ class TreeClassifier:
         information = association.conditional_information(association.pair_counts(records))
         tree = spanning_tree(list(model.positions), information)
         parent_value = F.get("features", F.get(_parents(tree), "pos"))
-        children = cells(labeled(records), "label", "features").withColumn("parent_value", parent_value)
+        all_cells = cells(labeled(records), "label", "features")
+        children = all_cells.withColumn("parent_value", parent_value)
         links = model.classes.with_counts(children.dropna(subset="parent_value"), "1")
         return cls(model, tree, CountModel.from_parts(links, model.classes, by=["parent_value"]))
 

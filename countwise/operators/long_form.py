@@ -52,7 +52,8 @@ class LongFormClassifier:
         """One row per record and ``candidate`` class, with its ``score`` and ``n_skipped``."""
         numbered = _numbered(records)
         ranks = F.slice(F.sequence(F.lit(0), F.lit(self.n_classes).cast("long")), 1, self.n_classes)
-        everyone = self.by_rank.attach(numbered.select("_row", F.explode(ranks).alias("rank")), "class")
+        wanted = numbered.select("_row", F.explode(ranks).alias("rank"))
+        everyone = self.by_rank.attach(wanted, "class")
         met = everyone.join(self._factors(numbered), ["_row", "class"], "left")
         found = F.struct("class.label", "score", F.size("factors").alias("n_used")).alias("_found")
         return numbered.join(_scored(met).select("_row", found), "_row").select(
@@ -109,5 +110,5 @@ def _scored(rows: DataFrame) -> DataFrame:
 
 def _winner() -> Column:
     """Aggregate: the ``label`` and ``score`` of the first class with the highest positive score."""
-    ranking = F.struct((-F.col("score")).alias("deficit"), "class.tie_order", "class.label", "score")
+    ranking = F.struct(-F.col("score"), "class.tie_order", "class.label", "score")
     return F.min(F.when(F.col("score") > 0, ranking))

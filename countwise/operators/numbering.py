@@ -17,7 +17,8 @@ def number_chunks(rows: DataFrame, chunk: Column) -> DataFrame:
 
     A chunk's rows must lie together in one partition. Only one row per chunk is shuffled.
     """
-    stored = materialize(rows.withColumns({"_chunk": chunk, "_id": F.monotonically_increasing_id()}))
+    places = {"_chunk": chunk, "_id": F.monotonically_increasing_id()}
+    stored = materialize(rows.withColumns(places))
     sizes = stored.groupBy("_chunk").agg(F.count("*").alias("n"), F.min("_id").alias("first_id"))
     shift = F.sum("n").over(Window.orderBy("_chunk")) - F.col("n") - F.col("first_id")
     shifted = LookupTable.measure(sizes, ["_chunk"], shift, F.col("n")).attach(stored, "_shift")

@@ -57,8 +57,8 @@ def merge_delivery(
 ) -> DataFrame:
     """Add newly delivered records to a versioned count table, once.
 
-    A delivery is known by its id, or else file by file, by path and lines. Returns every key's count
-    before and after this delivery, and whether it was ``inserted``, ``updated`` or ``unchanged``.
+    A delivery is known by its id, or else file by file, by path and lines. Returns each key's
+    count before and after it, and whether the key was ``inserted``, ``updated`` or ``unchanged``.
     """
     stored = open_counts(spark, table)
     if delivery_id:
@@ -121,7 +121,8 @@ def retrain_and_rescore(
     def changed(before: DataFrame, after: DataFrame) -> DataFrame:
         known = before.toDF("line_id", "old_prediction").withColumn("known", F.lit(True))
         differs = ~F.col("prediction").eqNullSafe(F.col("old_prediction"))
-        return known.join(after, "line_id", "right").where(F.isnull("known") | differs).drop("known")
+        both = known.join(after, "line_id", "right")
+        return both.where(F.isnull("known") | differs).drop("known")
 
     if predictions.version_of(ORIGINAL) is None:
         in_use = model_files.load_plain_model(spark, model)

@@ -21,9 +21,9 @@ def release_if_better(
 ) -> DataFrame:
     """Test a fresh and a stored model on the same records, and release the better one.
 
-    Both are kept in the ``release`` folder with their results. Given that folder as their model, the
-    classifying jobs load the winner; it may also serve as ``model`` the next time. A tie goes to the
-    stored model. A stop leaves the earlier choice in use, and a rerun changes nothing.
+    Both are kept in the ``release`` folder with their results. Given that folder as their model,
+    the classifying jobs load the winner; it may also serve as ``model`` the next time. A tie goes
+    to the stored model. A stop leaves the earlier choice in use, and a rerun changes nothing.
     """
     models, decisions = open_models(spark, f"{release}/models"), open_decisions(spark, release)
 

@@ -53,7 +53,10 @@ def index_lines(spark: SparkSession, outputs: Mapping[str, str]) -> DataFrame:
     That is the number, from 1 and through the parts in name order, of the output's first line with
     the same key.
     """
-    named = (read_ordered_lines(spark, path).withColumn("file", F.lit(name)) for name, path in outputs.items())
+    named = (
+        read_ordered_lines(spark, path).withColumn("file", F.lit(name))
+        for name, path in outputs.items()
+    )
     split = F.struct("file", "line_id.file_path", "line_id.file_block_start")
     lines = number_chunks(reduce(DataFrame.union, named), split).select(
         "file",

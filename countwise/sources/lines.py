@@ -61,7 +61,7 @@ def write_lines(lines: DataFrame, path: str, ordered: bool = False) -> None:
     files.check_replaceable(lines, path)
     line = F.col("line")
     if ordered:
-        # Stored, since a sort reads its input twice. The id spreads a common key over several tasks.
+        # Stored, since a sort reads its input twice. The id spreads a common key over tasks.
         numbered = materialize(lines.select(line, F.monotonically_increasing_id().alias("id")))
         lines = numbered.orderBy(fields.before_last(line), "id")
     # Readers drop a byte order mark that opens a file, so one that is data is written twice there.

@@ -80,7 +80,7 @@ def read_counts(spark: SparkSession, paths: files.Paths) -> DataFrame:
 
 
 def read_class_list(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``label`` that has a valid class count line, with the first one's id as ``tie_order``."""
+    """Each ``label`` with a valid class count line, and the first one's id as ``tie_order``."""
     class_lines = read_ordered_lines(spark, path).where(F.col("line").startswith(CLASS_VALUE))
     listed = count_entries(class_lines).where(is_class_row() & F.col("number").isNotNull())
     return listed.groupBy("label").agg(F.min("line_id").alias("tie_order"))

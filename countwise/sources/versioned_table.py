@@ -68,7 +68,7 @@ class VersionedTable:
         beyond = 1
         while self._find(beyond):
             beyond *= 2
-        self.version = bisect_left(range(1, beyond), True, key=lambda number: not self._find(number))
+        self.version = bisect_left(range(1, beyond), True, key=lambda n: not self._find(n))
 
     def version_of(self, tag: str) -> int | None:
         """The version that the change with this tag made, if the table has it."""

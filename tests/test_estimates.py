@@ -157,5 +157,6 @@ def test_saved_logistic_regression_handles_unseen_and_ragged_records(spark, tmp_
     model = str(tmp_path / "model")
     jobs.train_logistic(made_up.records(spark, *["a x yes"] * 40, *["b  no"] * 30), model)
     held_out = made_up.records(spark, "a x ?", "b ?", "b  extra ?", "new new ?")
-    predicted = jobs.load_logistic(held_out.sparkSession, model).predict(held_out).select("line_id", "prediction")
+    loaded = jobs.load_logistic(held_out.sparkSession, model)
+    predicted = loaded.predict(held_out).select("line_id", "prediction")
     assert_same_rows(predicted, enumerate(["yes", "no", "no", "yes"]))
