@@ -18,7 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from countwise.llm.support.documents import valid_text
+from countwise.llm.support.skew import with_group_totals
 from countwise.operators.lookup import LookupTable
+from countwise.operators.numbering import number_sorted
+from countwise.sources.scratch import materialize
 
 RENDERED = (
     "formatted string, rewrites_history boolean, spans array<struct<"
@@ -89,8 +92,8 @@ def format_conversations(
     gives a turn's ``start`` and ``stop`` and those of its text, in code points; the texts of the
     spans with ``loss`` are the loss mask. If history was rewritten, ``spans`` is null.
 
-    ``part`` is null unless a conversation has over ``turns_per_part`` rows. Such a one is cut by
-    turn number into parts that are rendered on their own, by different tasks; no turn is lost.
+    ``part`` is null unless a conversation has over ``turns_per_part`` rows. Such a one is cut
+    into numbered parts of that many turns, which are rendered on their own by different tasks.
 
     A null role or text is empty, and null ids form one conversation. Null turns come first, ties
     are ordered by role and text, and repeated rows repeat. No rows give no examples.
@@ -133,9 +136,17 @@ def _shared_start(texts: Sequence[str]) -> int:
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """What was ``said``, and its ``part``. Only the rows of long conversations are ranked."""
     said = F.struct("turn", valid_text("role").alias("role"), valid_text().alias("text"))
     rows = turns.select("conv_id", F.to_json(F.array("conv_id")).alias("key"), said.alias("said"))
-    too_long = rows.groupBy("key").count().where(F.col("count") > turns_per_part)
+    rows = rows.withColumn("part", F.lit(None).cast("long"))
+    too_long = materialize(rows.groupBy("key").count().where(F.col("count") > turns_per_part))
+    if too_long.isEmpty():
+        return rows
     marked = LookupTable.measure(too_long, ["key"], F.lit(True), F.col("count")).attach(rows, "cut")
-    part = F.greatest(F.floor(F.col("said.turn") / turns_per_part), F.lit(0))
-    return marked.withColumn("part", F.when(F.col("cut"), part))
+    # The id lets the sort spread even identical rows over several tasks.
+    long_rows = marked.where("cut").withColumn("id", F.monotonically_increasing_id())
+    numbered = number_sorted(materialize(long_rows), "key", "said", "id")
+    ranked = with_group_totals(numbered, "key", "number", first=(F.min, "number"))
+    cut = ranked.withColumn("part", F.floor((F.col("number") - F.col("first")) / turns_per_part))
+    return marked.where(F.isnull("cut")).select(*rows.columns).union(cut.select(*rows.columns))

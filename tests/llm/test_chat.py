@@ -53,11 +53,11 @@ def test_odd_and_very_long_conversations_lose_nothing(spark):
         1: [(None, "system", "first"), (0, "assistant", None), (0, "user", "</s>"), (1, None, "?")],
         2: [(0, "assistant", "twice"), (0, "assistant", "twice"), (1, "tool", prose(1, 30_000))],
         3: [(n, ["user", "assistant"][n % 2], f"turn {n}") for n in range(700)],
-        None: [(5, "assistant", "nobody's")],
+        None: [(5, "assistant", "nobody's")] * 120,
     }
     rows = [(conv_id, *row) for conv_id, turns in conversations.items() for row in reversed(turns)]
     formatted = chat.format_conversations(table(spark, rows, SCHEMA), turns_per_part=50)
-    assert formatted.where("conv_id = 3").count() == 14
+    assert dict(formatted.groupBy("conv_id").count().collect()) == {1: 1, 2: 1, 3: 14, None: 3}
     digests = {row.conv_id: row for row in read_back_digests(formatted).collect()}
     assert digests.keys() == conversations.keys()
     for conv_id, turns in conversations.items():
