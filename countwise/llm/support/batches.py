@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from countwise.llm.support.skew import shuffle_partitions
+
 Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 1 << 20
-SUM_SLICES = 64
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +60,7 @@ def sum_over_texts(
     slices and summed in a shuffle, so one copy is fetched however many tasks there are.
     """
     sum_type = np.int64 if np.issubdtype(dtype, np.integer) else np.float64
+    n_slices = shuffle_partitions(texts.sparkSession)
 
     def sum_texts(batches: Batches) -> Batches:
         total = np.zeros(shape, dtype)
@@ -66,7 +68,7 @@ def sum_over_texts(
             for chunk in chunks(batch.column(0)):
                 add(total, chunk)
         if total.any():
-            yield _slice_batch(dict(enumerate(np.array_split(total.ravel(), SUM_SLICES))))
+            yield _slice_batch(dict(enumerate(np.array_split(total.ravel(), n_slices))))
 
     def sum_slices(batches: Batches) -> Batches:
         totals: dict[int, np.ndarray] = {}
@@ -80,7 +82,7 @@ def sum_over_texts(
     schema = "slice long, values binary"
     partial = texts.mapInArrow(sum_texts, schema)
     result = np.zeros(shape, sum_type)
-    slices = np.array_split(result.ravel(), SUM_SLICES)
+    slices = np.array_split(result.ravel(), n_slices)
     for number, values in partial.repartition("slice").mapInArrow(sum_slices, schema).collect():
         slices[number][:] = np.frombuffer(values, sum_type)
     return result
