@@ -30,7 +30,7 @@ def mark_exact_copies(docs: DataFrame, n_ranges: int | None = None) -> DataFrame
     ``n_ranges`` defaults to the number of shuffle partitions and does not affect the result.
     """
     run = Window.partitionBy("range", "run")
-    rows = _sort_into_runs(docs.select("doc_id", "text"), n_ranges).select(
+    rows = _sort_into_runs(_deal_into_ranges(docs, n_ranges)).select(
         *("range", "run", "doc_id", "opens_run"),
         F.sha2("content", 256).alias("text_sha256"),
         F.when(F.col("opens_run") & F.col("on_splitter"), F.col("content")).alias("content"),
@@ -53,35 +53,44 @@ def mark_exact_copies(docs: DataFrame, n_ranges: int | None = None) -> DataFrame
 
 
 def drop_exact_copies(docs: DataFrame, n_ranges: int | None = None) -> DataFrame:
-    """The rows that stay, with all their columns. They travel through the sort; nothing is joined."""
-    firsts = _sort_into_runs(docs, n_ranges).where("opens_run")
+    """The rows that stay, with all their columns. They ride through the sort, with no join."""
+    # Normalising again after the shuffle is cheaper than sending each text twice.
+    dealt = _deal_into_ranges(docs, n_ranges).withColumn("content", _normalised("row.text"))
+    firsts = _sort_into_runs(dealt).where("opens_run")
     contested = firsts.where("on_splitter").withColumn("opens_group", _opens_group())
     settled = firsts.where(~F.col("on_splitter")).select("row")
     return settled.union(contested.where("opens_group").select("row")).select("row.*")
 
 
-def _sort_into_runs(docs: DataFrame, n_ranges: int | None) -> DataFrame:
-    """Each ``row`` with its ``content``, its ``range``, and its ``run`` of equal texts there."""
-    n_ranges = n_ranges or shuffle_partitions(docs.sparkSession)
-    place = F.concat_ws("/", _text_key(_normalised("text")), F.hex(F.xxhash64(doc_id())))
-    splitters = sample_splitters(docs, place, n_ranges)
-    placed = docs.select(F.struct("*").alias("row"), doc_id(), place.alias("place"))
-    ranges = placed.withColumn("range", range_of(F.col("place"), splitters, "string"))
-    dealt = ranges.drop("place").repartitionById(len(splitters) + 1, "range")
+def _deal_into_ranges(docs: DataFrame, n_ranges: int | None) -> DataFrame:
+    """Each ``row`` with its ``content``, its ``range``, and whether its text is ``on_splitter``."""
 
-    in_order = Window.partitionBy("range").orderBy("content", F.asc_nulls_last("doc_id"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    content = F.col("content")
+    def place(text_key: Column) -> Column:
+        return F.concat_ws("/", text_key, F.hex(F.xxhash64(doc_id())))
+
+    n_ranges = n_ranges or shuffle_partitions(docs.sparkSession)
+    splitters = sample_splitters(docs, place(_text_key(_normalised("text"))), n_ranges)
     split_texts = constant_array([splitter.split("/")[0] for splitter in splitters], "string")
     below, above = (F.get(split_texts, F.col("range") + side) for side in (-1, 0))
+    text_key = F.col("text_key")
     return (
-        dealt.withColumn("content", _normalised("row.text"))
-        .withColumn("opens_run", ~content.eqNullSafe(F.lag(content).over(in_order)))
-        .withColumn("run", F.count_if("opens_run").over(so_far))
-        .withColumn("on_splitter", F.coalesce(_text_key(content).isin(below, above), F.lit(False)))
+        docs.select(F.struct("*").alias("row"), doc_id(), _normalised("text").alias("content"))
+        .withColumn("text_key", _text_key(F.col("content")))
+        .withColumn("range", range_of(place(text_key), splitters, "string"))
+        .withColumn("on_splitter", text_key.eqNullSafe(below) | text_key.eqNullSafe(above))
+        .repartitionById(len(splitters) + 1, "range")
     )
 
 
+def _sort_into_runs(dealt: DataFrame) -> DataFrame:
+    """Number each ``run`` of equal texts within its range, and mark the row that ``opens_run``."""
+    content = F.col("content")
+    in_order = Window.partitionBy("range").orderBy(content, F.asc_nulls_last("doc_id"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    compared = dealt.withColumn("opens_run", ~content.eqNullSafe(F.lag(content).over(in_order)))
+    return compared.withColumn("run", F.count_if("opens_run").over(so_far))
+
+
 def _normalised(name: str) -> Column:
     text = F.coalesce(F.col(name).cast("string"), F.lit(""))
     return F.regexp_replace(text, WHITE_SPACE, " ").cast("binary")

@@ -30,10 +30,15 @@ def range_of(key: Column, splitters: Sequence, key_type: str) -> Column:
     bounds = constant_array(splitters, key_type)
     steps = [2**bit for bit in reversed(range(len(splitters).bit_length()))]
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+    def search(value: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            reaches = F.get(bounds, passed + step - 1) <= value
+            return F.when(reaches, passed + step).otherwise(passed)
 
-    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+        return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+
+    # Bound to a variable first, or Spark would compute the key again in every step.
+    return F.transform(F.array(key), search)[0]
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:
