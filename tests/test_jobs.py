@@ -85,7 +85,7 @@ def test_a_rerun_replaces_the_earlier_output(train, held_out, out):
 
 
 def test_the_workflow_resumes_at_the_stage_that_stopped(train, held_out, out, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):

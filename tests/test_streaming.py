@@ -1,6 +1,7 @@
 """Streams end with the batch result, however the files are cut and wherever a run stops."""
 
 import os
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -103,7 +104,8 @@ def test_verifying(spark, awkward_dir, arrivals, output, run_with_stops):
 
 
 def test_late_records_give_the_result_of_one_batch(spark, sample_dir, tmp_path, output):
-    rows = [row.values() for row in read_rows(sample_dir, "train_lines")]
+    in_order = itemgetter(*made_up.SCHEMAS["train_lines"])
+    rows = [in_order(row) for row in read_rows(sample_dir, "train_lines")]
     for number, part in enumerate([rows[100:379], rows[379:], rows[:100]]):
         source = deliver(tmp_path / "inbox", number, "train_lines", part)
         training.start_test_then_train(spark, source, output).awaitTermination()
