@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.ftrl import BIAS, Example, Ftrl, find, sigmoid
-from countwise.llm.support.batches import chunks, run_starts
+from countwise.llm.support.batches import chunks
 from countwise.llm.support.documents import labelled_sample, valid_text
 from countwise.llm.support.words import plain_words, slots
 from countwise.sources.scratch import ScratchTables

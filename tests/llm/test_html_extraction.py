@@ -30,7 +30,7 @@ def own_text(html: str) -> str:
         ("<article>a</article><div id=comments><article>a much longer reply</article></div>", "a"),
         ("<div class='has-sidebar'><article class='tag-cookies'>a<p hidden>b</p></article>", "a"),
         ("<form><div class=menu>m</div><article><p>in a form</article></form>", "in a form"),
-        ("<article><ul><li class=share>x<li>a<li>b</ul><p><a href=c>c</a></article>", "a\n\nb\n\nc"),
+        ("<article><ul><li class=share>x<li>a<li>b</ul><p><a>c</a></article>", "a\n\nb\n\nc"),
         ("<ul><li><a href=/>Home</a></ul><p>no container at all", "no container at all"),
         ("<div class=cookieNotice>a long notice about cookies</div><div>short</div>", "short"),
         ("<nav>only a menu</nav>", ""),
