@@ -1,6 +1,8 @@
 """Keeping intermediate results in ways that outlive the loss of any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,14 +20,15 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder that
+    lasts as long as the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="countwise-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
@@ -103,6 +106,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="countwise-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

@@ -115,7 +115,8 @@ def test_only_a_better_model_is_released(spark, tmp_path, monkeypatch):
         return release_if_better(spark, train, test, stored, release)
 
     def answer() -> str:
-        return load_classifier(spark, release).predict(made_up.records(spark, "a ?")).first().prediction
+        predicted = load_classifier(spark, release).predict(made_up.records(spark, "a ?"))
+        return predicted.first().prediction
 
     stop_at_commit(monkeypatch, "decisions/00000002", lambda: challenge(model, "no"))
     assert answer() == "yes"
