@@ -17,6 +17,10 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Tests run thousands of tiny queries, for which the JVM's optimising compiler never pays.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
