@@ -5,17 +5,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from countwise.llm.support.batches import run_starts
 
-# The feature that every example has with the value 1. Its weight is the intercept.
-BIAS = np.uint64(0)
+class Examples(NamedTuple):
+    """The non-zero values of a matrix of examples by features, in order of example."""
 
-
-class Example(NamedTuple):
-    """Distinct feature hashes, and their values."""
-
-    features: np.ndarray
-    values: np.ndarray
+    example: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -32,15 +28,12 @@ class Ftrl:
     l2: float = 0.1
     epochs: int = 6
 
-    def fit(self, examples: list[Example], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending features that get a weight, and those weights. Labels are booleans."""
-        features, scales = _feature_scales(examples, labels)
-        rows = []
-        for example in examples:
-            places, known = find(features, np.append(example.features, BIAS))
-            rows.append((places[known], (np.append(example.values, 1) * scales[places])[known]))
-        l1 = np.where(features == BIAS, 0.0, self.l1)
-        pull, squares = np.zeros((2, len(features)))
+    def fit(self, examples: Examples, labels: np.ndarray, n_features: int) -> np.ndarray:
+        """The weight of each feature and, last, the intercept. Labels are booleans."""
+        ends = examples.example.searchsorted(np.arange(1, len(labels)))
+        features, values = (np.split(column, ends) for column in (examples.feature, examples.value))
+        l1 = np.append(np.full(n_features, self.l1), 0)
+        pull, squares = np.zeros((2, n_features + 1))
 
         def weights(at: np.ndarray | slice) -> np.ndarray:
             excess = np.sign(pull[at]) * np.maximum(np.abs(pull[at]) - l1[at], 0)
@@ -48,46 +41,15 @@ class Ftrl:
 
         shuffler = np.random.default_rng(0)
         for _ in range(self.epochs):
-            for number in shuffler.permutation(len(rows)):
-                at, values = rows[number]
+            for number in shuffler.permutation(len(labels)):
+                at, row = np.append(features[number], n_features), np.append(values[number], 1)
                 current, before = weights(at), squares[at]
-                gradient = (sigmoid(current @ values) - labels[number]) * values
+                gradient = (sigmoid(current @ row) - labels[number]) * row
                 squares[at] = after = before + gradient**2
                 pull[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * current
-        fitted = weights(slice(None)) * scales
-        return features[fitted != 0], fitted[fitted != 0]
-
-
-def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each of ``wanted`` is in ``ascending``, and whether it is there at all."""
-    if not len(ascending):
-        return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
-    places = np.minimum(ascending.searchsorted(wanted), len(ascending) - 1)
-    return places, ascending[places] == wanted
+        return weights(slice(None))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, without overflow."""
     return np.exp(-np.logaddexp(0, -margins))
-
-
-def _feature_scales(examples: list[Example], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bias and the recurring features that lean positive, with a factor for their values.
-
-    A long text has thousands of neutral features, which would drown its few telling ones. So each
-    is scaled by its lift, and further down if chance alone could give one of so many features that
-    lift. Features that lean negative are left out: harmless padding should not excuse a text.
-    """
-    seen = np.concatenate([example.features for example in examples])
-    seen.sort()
-    features, repeats = np.unique(seen[~run_starts(seen)], return_counts=True)
-    positive = np.zeros(len(features))
-    for number in np.flatnonzero(labels):
-        places, known = find(features, examples[number].features)
-        positive[places[known]] += 1
-    totals, share = repeats + 1, (labels.sum() + 0.5) / (len(labels) + 1)
-    outcomes = (positive, share), (totals - positive, 1 - share)
-    surprise = sum(n * np.log(np.maximum(n, 1) / (totals * rate)) for n, rate in outcomes)
-    trust = np.minimum(surprise / np.log(len(features) + 2), 1) ** 3
-    scales = np.log((positive + 1) / (totals * share + 1)) * trust
-    return np.insert(features[scales > 0], 0, BIAS), np.insert(scales[scales > 0], 0, 1.0)

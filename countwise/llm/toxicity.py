@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countwise.llm.ftrl import BIAS, Example, Ftrl, find, sigmoid
-from countwise.llm.support.batches import chunks
+from countwise.llm.ftrl import Examples, Ftrl, sigmoid
+from countwise.llm.support.batches import chunks, run_starts
 from countwise.llm.support.documents import labelled_sample, valid_text
 from countwise.llm.support.words import plain_words, slots
 from countwise.sources.scratch import ScratchTables
@@ -21,7 +21,9 @@ from countwise.sources.scratch import ScratchTables
 # Distances between the words of a pair: bigrams, and skip-grams over one word.
 PAIR_DISTANCES = (1, 2)
 STEM_BYTES = (4, 6)
-FILTER_BITS = 18
+FILTER_BITS = 20
+# The feature under which the intercept is stored.
+BIAS = np.uint64(0)
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([np.empty(0), *map(self.probabilities, chunks(texts))]))
+            return pa.array(self.probabilities(texts))
 
         return toxicity(valid_text(text))
 
@@ -46,15 +48,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Scores for some texts."""
-        owners, hashes = _features(texts)
-        may_have_weight = np.zeros(2**FILTER_BITS, bool)
-        may_have_weight[slots(self.features, FILTER_BITS)] = True
-        likely = np.flatnonzero(may_have_weight[slots(hashes, FILTER_BITS)])
-        places, known = find(self.features, hashes[likely])
-        hits = owners[likely[known]].astype(np.int64) << 32 | places[known]
-        pairs, counts = np.unique(hits, return_counts=True)
-        owners, places = np.divmod(pairs, 2**32)
-        evidence = np.bincount(owners, self.weights[places] * _damped(counts), len(texts))
+        text, feature, value = _occurrences(self.features, texts)
+        evidence = np.bincount(text, self.weights[feature] * value, len(texts))
         return sigmoid(self.weights[self.features == BIAS].sum() + evidence)
 
 
@@ -76,8 +71,8 @@ def fit_model(
     def learn(shard: pa.Table) -> pa.Table:
         distinct = shard.group_by(["text", "label"], use_threads=False).aggregate([])
         ordered = distinct.sort_by([("text", "ascending"), ("label", "ascending")])
-        examples = _examples(ordered["text"].combine_chunks())
-        features, weights = learner.fit(examples, ordered["label"].to_numpy() > 0)
+        texts, is_toxic = ordered["text"].combine_chunks(), ordered["label"].to_numpy() > 0
+        features, weights = _fit_shard(texts, is_toxic, learner)
         return pa.table({"feature": features.view(np.int64), "weight": weights * len(shard)})
 
     with ScratchTables() as scratch:
@@ -96,6 +91,58 @@ def fit_model(
     return ToxicityModel(features[order], np.array([row.weight for row in rows])[order])
 
 
+def _fit_shard(texts: pa.Array, is_toxic: np.ndarray, learner: Ftrl) -> tuple[np.ndarray, ...]:
+    """The features that get a weight, and those weights.
+
+    A long text has thousands of neutral features, which would drown its few telling ones. So each
+    is scaled by its lift, and further down if chance alone could give one of so many features that
+    lift. Features that lean harmless get no weight: padding should not excuse a text.
+    """
+    candidates, n_seen = _recurring_features(texts.filter(is_toxic))
+    text, feature, value = _occurrences(candidates, texts)
+    totals = np.bincount(feature, minlength=len(candidates))
+    toxic = np.bincount(feature[is_toxic[text]], minlength=len(candidates))
+    share = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
+    outcomes = (toxic, share), (totals - toxic, 1 - share)
+    surprise = sum(n * np.log(np.maximum(n, 1) / (totals * rate)) for n, rate in outcomes)
+    trust = np.clip(surprise / np.log(n_seen + 2), 0, 1) ** 3
+    scales = np.log((toxic + 1) / (totals * share + 1)) * trust
+
+    kept = (scales > 0)[feature]
+    examples = Examples(text[kept], feature[kept], value[kept] * scales[feature[kept]])
+    weights = learner.fit(examples, is_toxic, len(candidates)) * np.append(scales, 1)
+    return np.append(candidates, BIAS)[weights != 0], weights[weights != 0]
+
+
+def _recurring_features(texts: pa.Array) -> tuple[np.ndarray, int]:
+    """The ascending features that two texts have, and the number of all distinct features."""
+    found = [np.empty(0, np.uint64)]
+    for owners, hashes in map(_features, chunks(texts)):
+        order = np.lexsort((owners, hashes))
+        found.append(hashes[order][run_starts(hashes[order]) | run_starts(owners[order])])
+    seen = np.concatenate(found)
+    seen.sort()
+    is_new = run_starts(seen)
+    return np.unique(seen[~is_new]), is_new.sum()
+
+
+def _occurrences(features: np.ndarray, texts: pa.Array) -> Examples:
+    """Which of the ascending ``features`` each text has. Values grow with the log of the count."""
+    may_be_wanted = np.zeros(2**FILTER_BITS, bool)
+    may_be_wanted[slots(features, FILTER_BITS)] = True
+    found, first = [np.empty((3, 0), np.int32)], 0
+    for chunk in chunks(texts):
+        owners, hashes = _features(chunk)
+        likely = np.flatnonzero(may_be_wanted[slots(hashes, FILTER_BITS)])
+        places = np.minimum(features.searchsorted(hashes[likely]), len(features) - 1)
+        hits = (owners[likely].astype(np.int64) + first) << 32 | places
+        pairs, counts = np.unique(hits[features[places] == hashes[likely]], return_counts=True)
+        found.append(np.array([*np.divmod(pairs, 2**32), counts], np.int32))
+        first += len(chunk)
+    text, feature, count = np.concatenate(found, axis=1)
+    return Examples(text, feature, np.log2(1 + count, dtype=np.float32))
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Text numbers and hashes of words, their stems, their bigrams and their skip-grams."""
     words = plain_words(texts)
@@ -104,19 +151,3 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.concatenate([owners, np.tile(words.owners(), len(STEM_BYTES))]),
         np.concatenate([hashes, *map(words.stems, STEM_BYTES)]),
     )
-
-
-def _examples(texts: pa.Array) -> list[Example]:
-    examples = []
-    for chunk in chunks(texts):
-        owners, hashes = _features(chunk)
-        ends = np.cumsum(np.bincount(owners, minlength=len(chunk)))
-        for of_text in np.split(hashes[np.argsort(owners, kind="stable")], ends[:-1]):
-            features, counts = np.unique(of_text, return_counts=True)
-            examples.append(Example(features, _damped(counts)))
-    return examples
-
-
-def _damped(counts: np.ndarray) -> np.ndarray:
-    """The value of a feature that a text has this many times."""
-    return np.log2(1 + counts, dtype=np.float32)
