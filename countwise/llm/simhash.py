@@ -59,10 +59,12 @@ def drop_near_duplicates(
         rows = scratch.write(_fingerprints(docs, shingle_words))
         groups = _with_roots(rows, max_distance, crowd, scratch).groupBy("root")
         leaders = materialize(groups.agg(F.min("key").alias("key")).select("key"))
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # With the stored key's exact type and an inner join, the window and the join share a shuffle.
+    key = row_key().cast(leaders.schema["key"].dataType)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     repeat_number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     unique = keyed.withColumn("repeat", repeat_number).where(F.col("repeat") == 1)
-    return unique.join(leaders, "key", "left_semi").select("row.*")
+    return unique.join(leaders.hint("merge"), "key").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -11,6 +11,7 @@ from countwise.llm import simhash
 from countwise.llm.support.components import connected_components
 from countwise.sources.scratch import ScratchTables
 from countwise.sources.tables import constant_table
+from tests.comparing import physical_plan
 from tests.llm.corpus import documents, nulls_last, odd_rows, prose
 
 ROWS = [
@@ -61,6 +62,7 @@ def test_one_whole_row_of_each_group_stays(spark):
     expected = Counter(leaders[min(group)] for group in plain_groups(set(leaders), 3))
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == expected
+    assert physical_plan(kept).count("Exchange hashpartitioning") == 2
 
 
 @pytest.mark.parametrize(("distance", "crowd"), [(3, 1024), (3, 12), (5, 40)])
