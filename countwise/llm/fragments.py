@@ -5,6 +5,7 @@ window alone, so equal windows have equal anchors. A fragment is a run of consec
 one anchor, and every window lies in exactly one fragment.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,8 +17,6 @@ from countwise.llm.support.batches import Batches, eight_bytes_at, raw_bytes, ru
 from countwise.llm.support.words import GOLDEN
 
 WINDOWS_AT_ONCE = 1 << 17
-# Periodic text keeps one anchor for ever, so it is also cut at multiples of this offset.
-PERIODIC_CUT = 1024
 LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -25,10 +24,14 @@ def describe_fragments(texts: DataFrame, window: int, anchor_bytes: int) -> Data
     """A short row per fragment of rows of ``key``, ``copies`` and ``data``.
 
     It has the text's ``key`` and ``copies``, the fragment's ``start`` and ``size``, and hashes of
-    its ``anchor`` and of the whole ``fragment``. A text shorter than a window has none.
+    its ``anchor`` and of the whole ``fragment``. A text shorter than a window has none. Periodic
+    text gives one fragment many times running; that is one row, which counts them all in ``copies``
+    and has in ``overhang`` how much further the last one reaches.
     """
-    key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, copies long, start long, size long, anchor long, fragment binary"
+    schema = (
+        f"key {texts.schema['key'].dataType.simpleString()}, copies long, "
+        "start long, size long, overhang long, anchor long, fragment binary"
+    )
     describe = partial(_describe, window, anchor_bytes)
     return texts.select("key", "copies", "data").mapInArrow(describe, schema)
 
@@ -36,45 +39,46 @@ def describe_fragments(texts: DataFrame, window: int, anchor_bytes: int) -> Data
 def _describe(window: int, anchor_bytes: int, batches: Batches) -> Batches:
     for batch in batches:
         data, offsets = raw_bytes(batch["data"])
-        for first in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
-            piece = data[first : first + WINDOWS_AT_ONCE + window - 1]
-            rows, starts, stops, anchors = _cut(piece, offsets - first, window, anchor_bytes)
-            plain = piece.tobytes()
-            spans = zip(starts.tolist(), stops.tolist(), strict=True)
-            hashes = [xxhash.xxh3_128_digest(plain[start:stop]) for start, stop in spans]
+        for base in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
+            piece = data[base : base + WINDOWS_AT_ONCE + window - 1]
+            rows, starts, stops, anchor_at = _cut(piece, offsets - base, window, anchor_bytes)
+            hashes = np.fromiter(map(xxhash.xxh3_128_digest, _slices(piece, starts, stops)), object)
+            first = np.flatnonzero(run_starts(hashes) | run_starts(rows))
+            times = np.diff(first, append=len(rows))
+            rows, anchor_at = rows[first], anchor_at[first]
+            anchor_texts = _slices(piece, anchor_at, anchor_at + anchor_bytes)
+            anchors = map(xxhash.xxh3_64_intdigest, anchor_texts)
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(rows),
-                    "copies": batch["copies"].take(rows),
-                    "start": first + starts - offsets[rows],
-                    "size": stops - starts,
-                    "anchor": anchors,
-                    "fragment": pa.array(hashes, pa.binary()),
+                    "copies": batch["copies"].to_numpy()[rows] * times,
+                    "start": base + starts[first] - offsets[rows],
+                    "size": stops[first] - starts[first],
+                    "overhang": stops[first + times - 1] - stops[first],
+                    "anchor": np.fromiter(anchors, np.uint64).view(np.int64),
+                    "fragment": pa.array(hashes[first], pa.binary()),
                 }
             )
 
 
+def _slices(piece: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+    plain = piece.tobytes()
+    return (plain[start:stop] for start, stop in zip(starts.tolist(), stops.tolist(), strict=True))
+
+
 def _cut(
     piece: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int
 ) -> tuple[np.ndarray, ...]:
-    """Text number, start, stop and anchor of each fragment. ``offsets`` delimit texts in a piece."""
+    """Text number, start, stop and anchor offset of each fragment. ``offsets`` delimit texts."""
     anchor_at = _minimizers(piece, window, anchor_bytes)
-    n_windows = len(anchor_at)
+    opens = run_starts(anchor_at)
     borders = np.concatenate([offsets, offsets - window + 1])
-    at_border = np.zeros(n_windows, bool)
-    at_border[borders[(borders >= 0) & (borders < n_windows)]] = True
-    starts = np.flatnonzero(run_starts(anchor_at) | at_border)
-
-    plain = piece.tobytes()
-    anchor_texts = (plain[at : at + anchor_bytes] for at in anchor_at[starts].tolist())
-    anchors = np.fromiter(map(xxhash.xxh3_64_intdigest, anchor_texts), np.uint64).view(np.int64)
+    opens[borders[(borders >= 0) & (borders < len(opens))]] = True
+    starts = np.flatnonzero(opens)
     rows = offsets.searchsorted(starts, "right") - 1
-    stretches = (starts - offsets[rows]) // PERIODIC_CUT
-    opens = run_starts(anchors) | run_starts(stretches) | at_border[starts]
-    rows, starts, anchors = rows[opens], starts[opens], anchors[opens]
-    stops = np.append(starts[1:], n_windows) + window - 1
-    inside_text = stops <= offsets[rows + 1]
-    return rows[inside_text], starts[inside_text], stops[inside_text], anchors[inside_text]
+    stops = np.append(starts[1:], len(opens)) + window - 1
+    inside = stops <= offsets[rows + 1]
+    return rows[inside], starts[inside], stops[inside], anchor_at[starts[inside]]
 
 
 def _minimizers(piece: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:

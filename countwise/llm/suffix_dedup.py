@@ -89,12 +89,14 @@ def _repeated_windows(
     found = _merge_buckets(fragments.where(~crowded), window, n_buckets)
     if True in loads:
         pieces = fragments.where(crowded).select(F.col("fragment").alias("key"), "copies", "data")
-        found = found.union(_repeated_windows(pieces, window, longer_anchors, bucket_bytes, scratch))
-    found = scratch.write(found.toDF("fragment", "first", "last"))
+        in_pieces = _repeated_windows(pieces, window, longer_anchors, bucket_bytes, scratch)
+        found = found.union(in_pieces)
+    found = scratch.write(found.toDF("fragment", "run_start", "run_stop"))
     scratch.release(fragments)
     placed = look_up(places, found, "fragment", spread_by="key", how="inner")
-    start, stop = (F.col("start") + F.col(end) for end in ("first", "last"))
-    return placed.select("key", start.alias("start"), stop.alias("stop"))
+    return placed.selectExpr(
+        "key", "start + run_start AS start", "start + run_stop + overhang AS stop"
+    )
 
 
 def _distinct_fragments(texts: DataFrame, places: DataFrame) -> DataFrame:
