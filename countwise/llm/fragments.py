@@ -17,6 +17,8 @@ from countwise.llm.support.batches import Batches, eight_bytes_at, raw_bytes, ru
 from countwise.llm.support.words import GOLDEN
 
 WINDOWS_AT_ONCE = 1 << 17
+# Neighbouring fragments with equal anchors are joined, but not across multiples of this offset.
+JOINED_WINDOWS = 1024
 LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -41,24 +43,37 @@ def _describe(window: int, anchor_bytes: int, batches: Batches) -> Batches:
         data, offsets = raw_bytes(batch["data"])
         for base in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
             piece = data[base : base + WINDOWS_AT_ONCE + window - 1]
-            rows, starts, stops, anchor_at = _cut(piece, offsets - base, window, anchor_bytes)
-            hashes = np.fromiter(map(xxhash.xxh3_128_digest, _slices(piece, starts, stops)), object)
-            first = np.flatnonzero(run_starts(hashes) | run_starts(rows))
-            times = np.diff(first, append=len(rows))
-            rows, anchor_at = rows[first], anchor_at[first]
-            anchor_texts = _slices(piece, anchor_at, anchor_at + anchor_bytes)
-            anchors = map(xxhash.xxh3_64_intdigest, anchor_texts)
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(rows),
-                    "copies": batch["copies"].to_numpy()[rows] * times,
-                    "start": base + starts[first] - offsets[rows],
-                    "size": stops[first] - starts[first],
-                    "overhang": stops[first + times - 1] - stops[first],
-                    "anchor": np.fromiter(anchors, np.uint64).view(np.int64),
-                    "fragment": pa.array(hashes[first], pa.binary()),
-                }
-            )
+            rows, times, places = _describe_piece(piece, offsets - base, window, anchor_bytes)
+            copies = batch["copies"].to_numpy()[rows] * times
+            yield pa.record_batch({"key": batch["key"].take(rows), "copies": copies, **places})
+
+
+def _describe_piece(
+    piece: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int
+) -> tuple[np.ndarray, np.ndarray, dict]:
+    """For each fragment its text's number, how many times it runs, and its other columns."""
+    rows, starts, stops, anchor_at = _cut(piece, offsets, window, anchor_bytes)
+    anchor_texts = _slices(piece, anchor_at, anchor_at + anchor_bytes)
+    anchors = np.fromiter(map(xxhash.xxh3_64_intdigest, anchor_texts), np.uint64).view(np.int64)
+    contents = np.fromiter(_slices(piece, starts, stops), object)
+    differs = run_starts(contents) | run_starts(rows)
+    periodic = ~differs | ~np.roll(differs, -1)
+    # Neighbours overlap in all but a few bytes, so those with one anchor are far smaller joined.
+    stretches = (starts - offsets[rows]) // JOINED_WINDOWS
+    apart = run_starts(anchors) | run_starts(rows) | run_starts(stretches)
+    first = np.flatnonzero(differs & (apart | periodic | np.roll(periodic, 1)))
+    n_runs = np.diff(first, append=len(rows))
+    reach = stops[first + n_runs - 1]
+    starts, stops = starts[first], np.where(periodic[first], stops[first], reach)
+    hashes = list(map(xxhash.xxh3_128_digest, _slices(piece, starts, stops)))
+    places = {
+        "start": starts - offsets[rows[first]],
+        "size": stops - starts,
+        "overhang": reach - stops,
+        "anchor": anchors[first],
+        "fragment": pa.array(hashes, pa.binary()),
+    }
+    return rows[first], np.where(periodic[first], n_runs, 1), places
 
 
 def _slices(piece: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
@@ -69,7 +84,7 @@ def _slices(piece: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterato
 def _cut(
     piece: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int
 ) -> tuple[np.ndarray, ...]:
-    """Text number, start, stop and anchor offset of each fragment. ``offsets`` delimit texts."""
+    """Text number, start, stop and anchor offset of each run of windows that share that offset."""
     anchor_at = _minimizers(piece, window, anchor_bytes)
     opens = run_starts(anchor_at)
     borders = np.concatenate([offsets, offsets - window + 1])

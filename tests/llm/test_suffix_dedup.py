@@ -6,11 +6,12 @@ from collections import Counter
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from countwise.llm import bwt
+from countwise.llm import bwt, fragments
 from countwise.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -62,6 +63,20 @@ def test_merging_orders_all_suffixes_and_finds_their_common_prefixes(shards, dep
         assert (merged.common_prefix[row] == depth) == (common == depth)
 
 
+@given(st.lists(st.builds(bytes.__mul__, TEXT, st.integers(1, 9)), min_size=1), st.integers(1, 20))
+@settings(deadline=None)
+def test_fragments_hold_every_window_once_and_equal_windows_share_an_anchor(texts, anchor_bytes):
+    batch = pa.record_batch({"key": range(len(texts)), "copies": [1] * len(texts), "data": texts})
+    covered, anchors = [], {}
+    for described in fragments._describe(20, anchor_bytes, [batch]):
+        for key, copies, start, size, overhang, anchor, _ in zip(*described.to_pydict().values()):
+            assert overhang == (copies - 1) * (size - 19)
+            for i in range(start, start + size + overhang - 19):
+                assert anchors.setdefault(texts[key][i : i + 20], anchor) == anchor
+                covered.append((key, i))
+    assert covered == [(key, i) for key, text in enumerate(texts) for i in range(len(text) - 19)]
+
+
 def test_long_repeats_go_everywhere_and_shorter_ones_stay(spark):
     passage = prose(1, 200).replace("ñé", "ny")
     rows = [
