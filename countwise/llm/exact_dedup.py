@@ -31,7 +31,7 @@ def mark_exact_copies(docs: DataFrame, n_ranges: int | None = None) -> DataFrame
     """
     run = Window.partitionBy("range", "run")
     rows = _sort_into_runs(_deal_into_ranges(docs, n_ranges)).select(
-        *("range", "run", "doc_id", "opens_run"),
+        *("range", "run", "doc_id", "opens_run", "on_splitter"),
         F.sha2("content", 256).alias("text_sha256"),
         F.when(F.col("opens_run") & F.col("on_splitter"), F.col("content")).alias("content"),
     )
@@ -43,11 +43,13 @@ def mark_exact_copies(docs: DataFrame, n_ranges: int | None = None) -> DataFrame
         F.sum("size").over(group).alias("group_size"),
         _opens_group().alias("opens_group"),
     )
+    # Both sides of this join read the same columns, so they share one shuffle of the texts.
+    is_split = F.col("on_splitter")
     return rows.join(F.broadcast(split_groups), ["range", "run"], "left").select(
         "doc_id",
-        F.coalesce("group_id", "run_id").alias("keep_id"),
-        F.coalesce("group_size", "size").alias("group_size"),
-        (F.col("opens_run") & F.coalesce("opens_group", F.lit(True))).alias("kept"),
+        F.when(is_split, F.col("group_id")).otherwise(F.col("run_id")).alias("keep_id"),
+        F.when(is_split, F.col("group_size")).otherwise(F.col("size")).alias("group_size"),
+        (F.col("opens_run") & (~is_split | F.col("opens_group"))).alias("kept"),
         "text_sha256",
     )
 

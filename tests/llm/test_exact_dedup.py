@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countwise.llm.exact_dedup import drop_exact_copies, mark_exact_copies
+from tests.comparing import physical_plan
 from tests.llm.corpus import documents, nulls_last, odd_rows, plan_of, prose
 
 SHARED_START = prose(1, 40)
@@ -56,6 +57,12 @@ def test_a_huge_group_of_copies_is_spread_over_tasks(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(marked))
 
 
+@pytest.mark.parametrize("operator", [mark_exact_copies, drop_exact_copies])
+def test_the_texts_are_read_and_shuffled_once(spark, sample_dir, operator):
+    plan = physical_plan(operator(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    assert plan.count("FileScan") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mark_exact_copies(documents(spark, [])).collect() == []
     assert drop_exact_copies(documents(spark, [])).collect() == []
