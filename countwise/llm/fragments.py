@@ -28,11 +28,12 @@ def describe_fragments(texts: DataFrame, window: int, anchor_bytes: int) -> Data
     It has the text's ``key`` and ``copies``, the fragment's ``start`` and ``size``, and hashes of
     its ``anchor`` and of the whole ``fragment``. A text shorter than a window has none. Periodic
     text gives one fragment many times running; that is one row, which counts them all in ``copies``
-    and has in ``overhang`` how much further the last one reaches.
+    and has in ``overhang`` how much further the last one reaches. ``runs`` is the number of places
+    at which a row has its anchor; with several, a window may repeat inside the fragment.
     """
     schema = (
         f"key {texts.schema['key'].dataType.simpleString()}, copies long, "
-        "start long, size long, overhang long, anchor long, fragment binary"
+        "start long, size long, overhang long, anchor long, fragment binary, runs long"
     )
     describe = partial(_describe, window, anchor_bytes)
     return texts.select("key", "copies", "data").mapInArrow(describe, schema)
@@ -72,6 +73,7 @@ def _describe_piece(
         "overhang": reach - stops,
         "anchor": anchors[first],
         "fragment": pa.array(hashes, pa.binary()),
+        "runs": n_runs,
     }
     return rows[first], np.where(periodic[first], n_runs, 1), places
 

@@ -78,8 +78,9 @@ def _repeated_windows(
     """``key``, ``start`` and ``stop`` of runs of offsets at which a repeated window starts."""
     anchor_bytes, *longer_anchors = anchor_sizes
     described = scratch.write(describe_fragments(texts, window, anchor_bytes))
-    counted = with_group_totals(described, "anchor", "key", uses=(F.sum, "copies"))
-    places = scratch.write(counted.where(F.col("uses") > 1).drop("uses"))
+    uses = F.greatest("copies", "runs")
+    counted = with_group_totals(described, "anchor", "key", uses=(F.sum, uses))
+    places = scratch.write(counted.where(F.col("uses") > 1).drop("uses", "runs"))
     scratch.release(described)
     fragments = scratch.write(_distinct_fragments(texts, places))
 

@@ -69,7 +69,7 @@ def test_fragments_hold_every_window_once_and_equal_windows_share_an_anchor(text
     batch = pa.record_batch({"key": range(len(texts)), "copies": [1] * len(texts), "data": texts})
     covered, anchors = [], {}
     for described in fragments._describe(20, anchor_bytes, [batch]):
-        for key, copies, start, size, overhang, anchor, _ in zip(*described.to_pydict().values()):
+        for key, copies, start, size, overhang, anchor, *_ in zip(*described.to_pydict().values()):
             assert overhang == (copies - 1) * (size - 19)
             for i in range(start, start + size + overhang - 19):
                 assert anchors.setdefault(texts[key][i : i + 20], anchor) == anchor
@@ -89,6 +89,7 @@ def test_long_repeats_go_everywhere_and_shorter_ones_stay(spark):
         (6, "y" * 401),
         (7, "né" * 3000),
         (8, prose(8, 120) + " | " + prose(8, 120)),
+        *((20 + n, (f"w{n:02} " * 100 + "end\n") * 2) for n in range(40)),
         (9, prose(9004, 30_000)[100_000:140_000]),
     ]
     assert by_spark(spark, rows) == by_brute_force(rows, 400)
