@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Sequence
+from itertools import count
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ Paths = str | Sequence[str]
 
 # Names of what a job leaves in an output folder: data, markers, unfinished work and checksums.
 JOB_OUTPUT_NAMES = "{part-[0-9]*-c[0-9]*,_SUCCESS,_FINISHED-*,_temporary,.*.crc}"
+# Where an output folder keeps what it held before. Spark's readers skip names like this one.
+EARLIER_OUTPUT = "_earlier"
 
 
 def as_list(paths: Paths) -> list[str]:
@@ -76,22 +79,33 @@ def digest(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:20]
 
 
-def check_replaceable(rows: DataFrame, path: str) -> None:
-    """Raise unless ``path`` is free or holds only job output that ``rows`` does not read.
+def make_room(rows: DataFrame, path: str) -> None:
+    """Free ``path`` for ``rows``. Job output that is there is kept in ``_earlier/N``, from 0 on.
 
-    This keeps a mistyped output path from costing anyone their files.
+    Nothing is deleted, so neither a mistyped path nor a failed rerun costs anyone their files.
+    Raises if the path holds anything but job output, or if ``rows`` reads from it.
     """
     spark = rows.sparkSession
     system, location = resolve(spark, path)
     if not system.exists(location):
         return
     job_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(JOB_OUTPUT_NAMES)
-    foreign = len(system.listStatus(location)) - len(system.listStatus(location, job_output))
+    present = [found.getPath() for found in system.listStatus(location, job_output)]
+    _, archive = resolve(spark, f"{path}/{EARLIER_OUTPUT}")
+    foreign = len(system.listStatus(location)) - len(present) - system.exists(archive)
     if foreign or is_file(spark, path):
         raise FileExistsError(f"{path} holds something other than earlier job output")
     folder = system.makeQualified(location).toUri().getPath() + "/"
     if any(unquote(urlparse(name).path).startswith(folder) for name in rows.inputFiles()):
         raise FileExistsError(f"{path} is both input and output")
+    if not present:
+        return
+    kept = next(each for n in count() if not system.exists(each := archive.suffix(f"/{n}")))
+    system.mkdirs(kept)
+    # Markers sort before part files, so a folder that is half emptied never looks finished.
+    for file in sorted(present, key=lambda file: file.getName()):
+        if not system.rename(file, kept.suffix(f"/{file.getName()}")):
+            raise OSError(f"could not set {file} aside")
 
 
 def resolve(spark: SparkSession, path: str):

@@ -58,7 +58,7 @@ def write_lines(lines: DataFrame, path: str, ordered: bool = False) -> None:
     If ``ordered``, lines ascend by their key, which is all but their last field, through the part
     files taken in name order.
     """
-    files.check_replaceable(lines, path)
+    files.make_room(lines, path)
     line = F.col("line")
     if ordered:
         # Stored, since a sort reads its input twice. The id spreads a common key over tasks.
@@ -68,7 +68,7 @@ def write_lines(lines: DataFrame, path: str, ordered: bool = False) -> None:
     opens_file = F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS == 0
     marked = F.concat(F.lit(BYTE_ORDER_MARK), line)
     text = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), marked).otherwise(line)
-    lines.select(text.alias("line")).write.mode("overwrite").text(path)
+    lines.select(text.alias("line")).write.mode("append").text(path)
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:

@@ -16,8 +16,8 @@ class TooManyRowsError(ValueError):
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` in place of earlier output, and return the stored copy."""
-    files.check_replaceable(rows, path)
-    rows.write.mode("overwrite").parquet(path)
+    files.make_room(rows, path)
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

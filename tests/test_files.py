@@ -81,6 +81,27 @@ def test_an_input_is_never_replaced_by_its_own_result(spark, tmp_path):
     assert written_lines(tmp_path) == ["old"]
 
 
+def test_replaced_output_is_kept_where_no_reader_looks(spark, tmp_path):
+    for text in ("first", "second", "third"):
+        write_lines(made_up.lines(spark, text), str(tmp_path / "text"))
+        table = write_table(made_up.lines(spark, text), str(tmp_path / "table"))
+    for stored in (table, *(read_lines(spark, f"{tmp_path}/{at}") for at in ("text", "text/*"))):
+        assert [row.line for row in stored.collect()] == ["third"]
+    kept = tmp_path / "text" / files.EARLIER_OUTPUT
+    assert [written_lines(kept / number) for number in "01"] == [["first"], ["second"]]
+
+
+def test_a_failed_rerun_loses_nothing_and_leaves_nothing_behind(spark, tmp_path):
+    write_lines(made_up.lines(spark, "old"), str(tmp_path))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        failing = F.raise_error("stopped on purpose").cast("string")
+        write_lines(spark.range(1).select(failing.alias("line")), str(tmp_path))
+    assert written_lines(tmp_path / files.EARLIER_OUTPUT / "0") == ["old"]
+    made_up.write_text(tmp_path / "_temporary/0/task_0/part-00000-c000.txt", "unfinished")
+    write_lines(made_up.lines(spark, "new"), str(tmp_path))
+    assert written_lines(tmp_path) == ["new"]
+
+
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
     seen = set()
     for name, text in [("a.txt", "first"), ("b.txt", "second"), ("a.txt", "rewritten")]:
