@@ -40,7 +40,8 @@ class OneDependenceClassifier:
             .groupBy(*PAIR_KEY)
             .agg(model.classes.sums("counts[k]").alias("logs"), F.sum("n").alias("n"))
         )
-        return cls(model, LookupTable.measure(logs, PAIR_KEY, F.col("logs"), weight=F.col("n")))
+        pairs = LookupTable.measure(logs, PAIR_KEY, F.col("logs"), F.col("n"), ["pos_a", "pos_b"])
+        return cls(model, pairs)
 
     def predict(self, records: DataFrame, record_id: str) -> DataFrame:
         """The ``prediction`` and its ``posterior`` for each value of the unique ``record_id``."""

@@ -40,11 +40,17 @@ class LookupTable:
 
     @classmethod
     def measure(
-        cls, source: DataFrame, key: Sequence[str], entry: Column, weight: Column | None = None
+        cls,
+        source: DataFrame,
+        key: Sequence[str],
+        entry: Column,
+        weight: Column | None = None,
+        section: Sequence[str] = (),
     ) -> "LookupTable":
         """Compute a table, and divide it by the size that it turns out to have.
 
-        The ``weight`` says how often a key is likely to be asked for. It only affects speed.
+        The ``weight`` says how often a key is likely to be asked for. Rows that agree in the key
+        columns of ``section`` are broadcast together if they are few. Both only affect speed.
         """
         weight = F.lit(1.0) if weight is None else weight.cast("double")
         rows = materialize(source.select(*key, entry.alias("entry"), weight.alias("weight")))
@@ -53,7 +59,16 @@ class LookupTable:
         budget = broadcast_budget(rows.sparkSession)
         if (n_bytes or 0) <= budget:
             return cls(key, rows.drop("weight"))
-        return cls.divide(rows, key, earns_place(size, total_weight, budget))
+        if not section:
+            return cls.divide(rows, key, earns_place(size, total_weight, budget))
+        totals = F.sum(size).alias("_bytes"), F.sum("weight").alias("_weight")
+        sections = materialize(rows.groupBy(*section).agg(*totals))
+        # Together these take half of the budget at most, which also bounds their number.
+        small = sections.where(F.col("_bytes") <= budget / 2 / sections.count())
+        taken, served = (n or 0 for n in small.agg(F.sum("_bytes"), F.sum("_weight")).first())
+        is_common = earns_place(size, total_weight - served, budget - taken)
+        marked = rows.join(F.broadcast(small), list(section), "left")
+        return cls.divide(marked, key, F.col("_bytes").isNotNull() | is_common)
 
     @classmethod
     def divide(cls, rows: DataFrame, key: Sequence[str], in_head: Column) -> "LookupTable":

@@ -38,6 +38,16 @@ def test_the_most_used_rows_are_the_ones_broadcast(spark, limit_broadcasts):
     assert keys and keys == list(range(len(keys)))
 
 
+def test_a_small_section_is_broadcast_whole_however_rarely_it_is_used(spark, limit_broadcasts):
+    limit_broadcasts(10_000)
+    key = F.col("id")
+    rows = spark.range(N_KEYS).withColumn("last", key >= N_KEYS - 10)
+    table = LookupTable.measure(rows, ["last", "id"], key * key, 1 / (key + 1), section=["last"])
+    assert head_bytes(table) <= 10_000
+    assert table.head.where("last OR id = 0").count() == 11
+    assert_same_rows(table.attach(rows).select("id", "entry"), [(n, n * n) for n in range(N_KEYS)])
+
+
 @pytest.fixture
 def fixed_partitions(spark):
     setting = "spark.sql.adaptive.enabled"
