@@ -2,7 +2,7 @@
 
 from countwise.operators.product_rule import ProductClassifier
 from countwise.operators.records import parse_records, with_features
-from countwise.operators.smoothed_rule import SmoothedClassifier
+from countwise.operators.smoothed_rule import SmoothedClassifier, fit_smoothed
 from countwise.plans.classification import load_classifier, load_counts
 from countwise.plans.preparation import read_records
 from countwise.session import build_session
@@ -11,6 +11,7 @@ __all__ = [
     "ProductClassifier",
     "SmoothedClassifier",
     "build_session",
+    "fit_smoothed",
     "load_classifier",
     "load_counts",
     "parse_records",

@@ -25,9 +25,11 @@ from countwise.operators.lookup import NUMBER_BYTES, row_bytes
 from countwise.sources.scratch import ScratchTables, materialize
 from countwise.sources.tables import collect_few
 
-# What a model may hold in Python. Beyond them, the plain rule is scored in long form.
+# What a model may hold in Python. Beyond them, the plain and smoothed rules take their long forms.
 MOST_CLASSES = 10_000
 MOST_POSITIONS = 1_000_000
+# With more classes most of a per-class array is empty, and a long form is faster.
+MOST_SIDE_BY_SIDE = 256
 
 # Records are scored in place with one join per position; past this many, a shuffle is cheaper.
 MOST_JOINS = 32
@@ -175,7 +177,7 @@ class CountModel:
         return F.expr(formulas.fold(len(self.classes), self.span, "+", start, term))
 
 
-def find_classes(rows: DataFrame) -> Classes:
+def find_classes(rows: DataFrame, most: int = MOST_CLASSES) -> Classes:
     """The distinct non-null labels, in the order of their UTF-8 bytes."""
-    distinct = collect_few(rows.select("label").dropna().distinct(), MOST_CLASSES, "labels")
+    distinct = collect_few(rows.select("label").dropna().distinct(), most, "labels")
     return Classes(sorted(row.label for row in distinct))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from countwise.functions.classes import TIE_TOLERANCE
 from countwise.layout import is_class_row
 from countwise.operators.lookup import LookupTable, salted_join
-from countwise.operators.numbering import number_sorted
+from countwise.operators.numbering import number_sorted, numbers_below, with_row_ids
 from countwise.operators.records import cells, count_cells
 from countwise.sources.scratch import materialize
 
@@ -43,16 +43,15 @@ class LongFormClassifier:
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``score``; both are null if every class scores zero."""
-        numbered = _numbered(records)
+        numbered = with_row_ids(records)
         best = self._contenders(numbered).groupBy("_row").agg(_winner().alias("_best"))
         added = {"prediction": F.col("_best.label"), "score": F.col("_best.score")}
         return numbered.join(best, "_row", "left").withColumns(added).drop("_row", "_best")
 
     def class_scores(self, records: DataFrame) -> DataFrame:
         """One row per record and ``candidate`` class, with its ``score`` and ``n_skipped``."""
-        numbered = _numbered(records)
-        ranks = F.slice(F.sequence(F.lit(0), F.lit(self.n_classes).cast("long")), 1, self.n_classes)
-        wanted = numbered.select("_row", F.explode(ranks).alias("rank"))
+        numbered = with_row_ids(records)
+        wanted = numbered.select("_row", F.explode(numbers_below(self.n_classes)).alias("rank"))
         everyone = self.by_rank.attach(wanted, "class")
         met = everyone.join(self._factors(numbered), ["_row", "class"], "left")
         found = F.struct("class.label", "score", F.size("factors").alias("n_used")).alias("_found")
@@ -98,11 +97,6 @@ class LongFormClassifier:
         return _scored(met.unionByName(unmet, allowMissingColumns=True))
 
 
-def _numbered(records: DataFrame) -> DataFrame:
-    """Stored, because a task that is run again could number its rows differently."""
-    return materialize(records.withColumn("_row", F.monotonically_increasing_id()))
-
-
 def _scored(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("factors", F.coalesce("factors", F.array().cast("array<double>")))
     return rows.withColumn("score", F.aggregate("factors", "class.prior", lambda a, p: a * p))

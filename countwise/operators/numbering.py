@@ -23,3 +23,13 @@ def number_chunks(rows: DataFrame, chunk: Column) -> DataFrame:
     shift = F.sum("n").over(Window.orderBy("_chunk")) - F.col("n") - F.col("first_id")
     shifted = LookupTable.measure(sizes, ["_chunk"], shift, F.col("n")).attach(stored, "_shift")
     return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias("number"))
+
+
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add a unique ``_row``. Stored, as a task that is run again could number rows differently."""
+    return materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def numbers_below(stop: int) -> Column:
+    """An array of the numbers from 0 up to ``stop``, which may be 0."""
+    return F.slice(F.sequence(F.lit(0), F.lit(stop).cast("long")), 1, stop)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from countwise.functions import constants
 from countwise.functions.classes import Classes
 from countwise.layout import ENTRY_KEY, is_class_row
-from countwise.operators.count_model import CountModel
+from countwise.operators.count_model import MOST_SIDE_BY_SIDE, CountModel
 from countwise.operators.counting import count_table
 from countwise.operators.long_form import LongFormClassifier
 from countwise.operators.probabilities import probability_table
@@ -23,9 +23,6 @@ from countwise.operators.records import count_cells
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import TooManyRowsError, collect_few
 
-# With more classes most of a per-class array is empty, and the long form is faster.
-MOST_SIDE_BY_SIDE = 256
-
 
 def winner(classes: Classes, scores: str = "scores") -> Column:
     """The label with the highest score above zero; the smallest of several; otherwise null."""

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from countwise.functions import constants
 from countwise.functions.classes import TIE_TOLERANCE, Classes
 from countwise.layout import is_class_row
-from countwise.operators.count_model import CountModel
+from countwise.operators.count_model import MOST_SIDE_BY_SIDE, CountModel, find_classes
+from countwise.operators.counting import count_table
+from countwise.operators.long_smoothed import LongFormSmoothedClassifier
+from countwise.sources.scratch import materialize
+from countwise.sources.tables import TooManyRowsError
 
 
 def winner(classes: Classes, log_scores: str = "log_scores") -> Column:
@@ -57,12 +61,11 @@ class SmoothedClassifier:
     alpha: float = 1.0
 
     def __post_init__(self) -> None:
-        if not self.alpha > 0:
-            raise ValueError(f"the smoothing strength must be above zero, not {self.alpha}")
+        _check_strength(self.alpha)
 
     @classmethod
     def fit(cls, records: DataFrame, alpha: float = 1.0) -> "SmoothedClassifier":
-        """Train on labeled records."""
+        """Train on labeled records. For any number of classes, see :func:`fit_smoothed`."""
         return cls(CountModel.fit(records), alpha)
 
     @property
@@ -142,3 +145,27 @@ class SmoothedClassifier:
                 F.exp("_top_lead").alias("top_ratio"),
             )
         )
+
+
+AnySmoothedClassifier = SmoothedClassifier | LongFormSmoothedClassifier
+
+
+def fit_smoothed(records: DataFrame, alpha: float = 1.0) -> AnySmoothedClassifier:
+    """Train on labeled records, with any number of classes and positions."""
+    return smoothed_from_counts(materialize(count_table(records)), alpha)
+
+
+def smoothed_from_counts(counts: DataFrame, alpha: float = 1.0) -> AnySmoothedClassifier:
+    """Classify with a stored or materialized count table, in the form that suits its shape."""
+    _check_strength(alpha)
+    try:
+        classes = find_classes(counts.where(is_class_row()), MOST_SIDE_BY_SIDE)
+        model = CountModel.from_parts(classes.with_counts(counts, "n"), classes)
+    except TooManyRowsError:
+        return LongFormSmoothedClassifier.from_counts(counts, alpha)
+    return SmoothedClassifier(model, alpha)
+
+
+def _check_strength(alpha: float) -> None:
+    if not alpha > 0:
+        raise ValueError(f"the smoothing strength must be above zero, not {alpha}")

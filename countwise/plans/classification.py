@@ -18,7 +18,7 @@ from countwise.operators.evaluation import mark_correct, tally
 from countwise.operators.long_form import LongFormClassifier
 from countwise.operators.product_rule import ProductClassifier
 from countwise.operators.records import parse_records, parse_unlabeled, parse_vectors, with_features
-from countwise.operators.smoothed_rule import SmoothedClassifier
+from countwise.operators.smoothed_rule import AnySmoothedClassifier, smoothed_from_counts
 from countwise.plans.preparation import read_records
 from countwise.sources import model_files
 from countwise.sources.files import Paths, as_list
@@ -26,7 +26,7 @@ from countwise.sources.lines import read_lines, write_lines
 from countwise.sources.scratch import materialize
 from countwise.sources.tables import spread, write_table
 
-Classifier = ProductClassifier | LongFormClassifier | SmoothedClassifier
+Classifier = ProductClassifier | LongFormClassifier | AnySmoothedClassifier
 
 # The label written for a record for which no class scores above zero.
 NO_PREDICTION = "<none>"
@@ -40,7 +40,7 @@ def load_classifier(spark: SparkSession, model: str) -> Classifier:
     """
     kind = model_files.load_kind(spark, model)
     if kind.rule == model_files.SMOOTHED:
-        return SmoothedClassifier(load_counts(spark, model), kind.alpha)
+        return smoothed_from_counts(model_files.load_model(spark, model), kind.alpha)
     return ProductClassifier.from_probabilities(model_files.load_plain_model(spark, model))
 
 

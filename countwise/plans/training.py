@@ -12,7 +12,7 @@ from countwise.layout import is_class_row
 from countwise.operators import counting
 from countwise.operators.probabilities import fit_probabilities, probability_table, rate_table
 from countwise.operators.records import cells, parse_records
-from countwise.operators.smoothed_rule import SmoothedClassifier
+from countwise.operators.smoothed_rule import AnySmoothedClassifier, fit_smoothed
 from countwise.plans.preparation import read_records
 from countwise.sources import model_files
 from countwise.sources.files import Paths
@@ -75,11 +75,10 @@ def train_smoothed(
     spark: SparkSession, source: Paths, model: str, alpha: float = 1.0, separator: str = TAB
 ) -> DataFrame:
     """Train the model that adds ``alpha`` to every count, and save it."""
-    classifier = SmoothedClassifier.fit(read_records(spark, source, separator), alpha)
-    return save_smoothed(classifier, model)
+    return save_smoothed(fit_smoothed(read_records(spark, source, separator), alpha), model)
 
 
-def save_smoothed(classifier: SmoothedClassifier, model: str) -> DataFrame:
+def save_smoothed(classifier: AnySmoothedClassifier, model: str) -> DataFrame:
     """Save a smoothed model with its smoothing strength, and return its probability table."""
     kind = ModelKind(SMOOTHED, classifier.alpha)
     return model_files.save_model(classifier.probability_table(), model, text=False, kind=kind)

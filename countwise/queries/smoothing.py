@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from countwise.operators import calibration, conformal, sweeps
 from countwise.operators.count_model import CountModel
 from countwise.operators.records import with_features
-from countwise.operators.smoothed_rule import SmoothedClassifier
+from countwise.operators.smoothed_rule import SmoothedClassifier, fit_smoothed
 from countwise.queries.inputs import CATEGORIES_AND_AGE, table, testing_records, training_records
 
 ALPHAS = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0)
@@ -17,7 +17,7 @@ CALIBRATE_ONE_IN, MISS_ONE_IN = 5, 10
 
 def smoothed_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every test record a probability for each class."""
-    classifier = SmoothedClassifier.fit(training_records(spark, data_dir))
+    classifier = fit_smoothed(training_records(spark, data_dir))
     posteriors = classifier.posteriors(testing_records(spark, data_dir))
     return posteriors.select("line_id", "candidate", "posterior", "chosen")
 

@@ -8,7 +8,7 @@ from countwise.operators.dependence_models import OneDependenceClassifier
 from countwise.operators.hidden_labels import fit_semi_supervised
 from countwise.operators.numeric import MixedClassifier, bin_columns, measurement_counts
 from countwise.operators.records import with_features
-from countwise.operators.smoothed_rule import SmoothedClassifier
+from countwise.operators.smoothed_rule import fit_smoothed
 from countwise.plans import variants
 from countwise.queries import inputs
 from countwise.queries.inputs import testing_records, training_records
@@ -32,7 +32,7 @@ def binned_numeric_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = measurement_counts(respondents, inputs.MEASUREMENTS)
     bins = bin_columns(inputs.MEASUREMENTS, variants.save_cuts(counts, model, n_bins=10))
     records = with_features(respondents, [*inputs.CATEGORIES, *bins])
-    predicted = SmoothedClassifier.fit(records).predict(records.where(F.col("label").isNull()))
+    predicted = fit_smoothed(records).predict(records.where(F.col("label").isNull()))
     return predicted.select("respondent_id", "prediction", "posterior")
 
 

@@ -5,14 +5,16 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from countwise import ProductClassifier, SmoothedClassifier
+from countwise import ProductClassifier, SmoothedClassifier, fit_smoothed, load_classifier
 from countwise.functions import formulas
 from countwise.operators import count_model
 from countwise.operators.counting import word_count_table
 from countwise.operators.evaluation import mark_correct, tally
+from countwise.operators.long_form import LongFormClassifier
+from countwise.operators.long_smoothed import LongFormSmoothedClassifier
 from countwise.operators.probabilities import fit_probabilities, rate_table
 from countwise.operators.validation import leave_one_out
-from countwise.operators.long_form import LongFormClassifier
+from countwise.plans.training import save_smoothed
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows
 
@@ -161,3 +163,32 @@ def test_the_long_form_scores_the_same_to_the_last_bit(train, monkeypatch):
     side_by_side = results()
     monkeypatch.setattr(count_model, "MOST_POSITIONS", 1)
     assert results() == (LongFormClassifier, side_by_side[1])
+
+
+def test_over_ten_thousand_labels_are_scored_with_smoothing(spark):
+    labels = spark.range(10_003).selectExpr("id", "least(id, 10000) AS n")
+    records = labels.selectExpr("id", "array(string(n)) features", "lpad(n, 5, '0') label")
+    wanted = made_up.records(spark, "10000 ?", "5 ?", "unseen ?")
+    model = brute_force.Smoothed([brute_force.Record(*row) for row in records.collect()])
+    rows = [brute_force.Record(*row) for row in wanted.collect()]
+    expected = [(row.id, *brute_force.decision(model.log_scores(row))) for row in rows]
+    assert_same_rows(fit_smoothed(records).predict(wanted).drop("features", "label"), expected)
+
+
+def test_the_smoothed_long_form_gives_the_same_rows(spark, train, held_out, monkeypatch, tmp_path):
+    records = train.union(made_up.records(spark, "odd low twin", "odd low clone", "a b c d wide"))
+    odd_features = "array(NULL, array(), array(NULL, 'low'), array('odd', 'low', 'c', NULL, 'e'))"
+    odd = spark.range(1).selectExpr("-1", f"explode({odd_features})", "NULL")
+    wanted, expected = held_out.union(odd).union(odd), SmoothedClassifier.fit(records, 0.01)
+    monkeypatch.setattr(count_model, "MOST_POSITIONS", 1)
+    stored = save_smoothed(fit_smoothed(records, 0.01), str(tmp_path))
+    loaded = load_classifier(spark, str(tmp_path))
+    assert isinstance(loaded, LongFormSmoothedClassifier)
+    assert_same_rows(stored, expected.probability_table().collect())
+    for method in ("predict", "posteriors"):
+        found, side_by_side = (
+            getattr(classifier, method)(wanted).withColumn("features", F.to_json("features"))
+            for classifier in (loaded, expected)
+        )
+        assert found.dtypes == side_by_side.dtypes
+        assert_same_rows(found, side_by_side.collect())
