@@ -96,12 +96,13 @@ def _fit_shard(texts: pa.Array, is_toxic: np.ndarray, learner: Ftrl) -> tuple[np
 
     A long text has thousands of neutral features, which would drown its few telling ones. So each
     is scaled by its lift, and further down if chance alone could give one of so many features that
-    lift. Features that lean harmless get no weight: padding should not excuse a text.
+    lift. A text adds the log of its uses to that evidence, so a word that a few toxic texts keep
+    using is learned early. Features that lean harmless get no weight: padding is no excuse.
     """
     candidates, n_seen = _recurring_features(texts.filter(is_toxic))
     text, feature, value = _occurrences(candidates, texts)
-    totals = np.bincount(feature, minlength=len(candidates))
-    toxic = np.bincount(feature[is_toxic[text]], minlength=len(candidates))
+    totals = np.bincount(feature, value, len(candidates))
+    toxic = np.bincount(feature, value * is_toxic[text], len(candidates))
     share = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
     outcomes = (toxic, share), (totals - toxic, 1 - share)
     surprise = sum(n * np.log(np.maximum(n, 1) / (totals * rate)) for n, rate in outcomes)

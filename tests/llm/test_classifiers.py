@@ -64,7 +64,7 @@ def test_without_toxic_examples_nothing_is_rejected(spark, labels):
 
 def test_toxicity_is_accurate_on_held_out_documents(spark, larger_sample_dir):
     rows = held_out(spark, larger_sample_dir, queries.toxicity_scores(spark, larger_sample_dir))
-    assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.6
+    assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.8
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.03
 
 
