@@ -48,26 +48,27 @@ def build_transform(data: np.ndarray, offsets: np.ndarray) -> Transform:
 def merge_transforms(shards: Sequence[Transform], depth: int) -> Merged:
     """Interleave the shards' rows by their first ``depth`` bytes, using the transforms alone."""
     first_symbol, following, text_rows = _link_rows(shards)
-    text, offset = _locate_rows(first_symbol, following, text_rows)
-
-    order = np.argsort(first_symbol, kind="stable").astype(np.int32)
-    opens = run_starts(first_symbol[order]) | (first_symbol[order] == 0)
-    block = np.empty(len(order), np.int32)
-    common_prefix = np.zeros(len(order), np.int32)
-    places, reached, ahead = np.arange(len(order), dtype=np.int32), 1, following
+    position, sizes = _locate_rows(np.where(first_symbol > 0, following, -1), text_rows)
+    by_symbol = np.argsort(first_symbol, kind="stable")
+    # Rows go by their positions in the texts, so the row some bytes on is found by adding.
+    order, symbols = position[by_symbol], first_symbol[by_symbol]
+    opens = run_starts(symbols) | (symbols == 0)
+
+    block, common_prefix = np.zeros((2, len(order)), np.int32)
+    rows, places, reached = order, np.arange(len(order)), 1
     while True:
-        common_prefix[places[~opens]] = reached
-        places = _split_blocks(block, order[places], places, opens)
+        common_prefix[places.compress(~opens)] = reached
+        rows, places, blocks = _split_blocks(block, rows, places, opens)
         if reached >= depth or not len(places):
-            return Merged(text[order], offset[order], common_prefix)
+            break
         step = min(reached, depth - reached)
-        ahead = ahead if step == reached else _power(following, step)
-        rows = order[places]
-        keys = block[rows].astype(np.int64) << 32 | block[ahead[rows]]
+        keys = blocks << 32 | block[step:].take(rows)
         # Within a block the keys of each shard already ascend; this sort finds and merges them.
         interleave = np.argsort(keys, kind="stable")
-        order[places], opens = rows[interleave], run_starts(keys[interleave])
-        reached, ahead = reached + step, ahead[ahead]
+        order[places] = rows = rows.take(interleave)
+        opens, reached = run_starts(keys.take(interleave)), reached + step
+    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes).take(order)
+    return Merged(text, order - (np.cumsum(sizes) - sizes).take(text), common_prefix)
 
 
 def repeated_rows(merged: Merged, length: int, copies: np.ndarray) -> np.ndarray:
@@ -95,21 +96,24 @@ def _suffix_ranks(symbols: np.ndarray) -> np.ndarray:
     opens = run_starts(keys[order])
     opens[ended] = True
 
-    rank, places, reached = np.empty(n, np.int64), np.arange(n), FIRST_SORT_SYMBOLS
-    while len(places := _split_blocks(rank, order[places], places, opens)):
-        suffixes = order[places]
-        keys = rank[suffixes] << 32 | rank[suffixes + reached]
-        by_key = np.argsort(keys)
-        order[places], opens, reached = suffixes[by_key], run_starts(keys[by_key]), 2 * reached
-    return rank
+    rank = np.empty(n, np.int64)
+    suffixes, places, reached = order, np.arange(n), FIRST_SORT_SYMBOLS
+    while True:
+        suffixes, places, blocks = _split_blocks(rank, suffixes, places, opens)
+        if not len(places):
+            return rank
+        keys = blocks << 32 | rank[reached:].take(suffixes)
+        by_key = np.argsort(keys, kind="stable")
+        suffixes, opens, reached = suffixes.take(by_key), run_starts(keys.take(by_key)), 2 * reached
 
 
 def _split_blocks(
     block: np.ndarray, rows: np.ndarray, places: np.ndarray, opens: np.ndarray
-) -> np.ndarray:
-    """Name the ``block`` of each row by its first place; return the places that are still tied."""
-    block[rows] = np.maximum.accumulate(places * opens)
-    return places[~(opens & np.append(opens[1:], True))]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name each row's ``block`` by its first place; return rows, places and blocks still tied."""
+    block[rows] = blocks = np.maximum.accumulate(places * opens)
+    tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+    return rows.take(tied), places.take(tied), blocks.take(tied)
 
 
 def _link_rows(shards: Sequence[Transform]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,22 +128,17 @@ def _link_rows(shards: Sequence[Transform]) -> tuple[np.ndarray, np.ndarray, np.
     return tuple(np.concatenate(column) for column in zip(*linked, strict=True))
 
 
-def _locate_rows(
-    first_symbol: np.ndarray, following: np.ndarray, text_rows: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The text and offset of every row, found by walking all texts in step."""
-    text, offset = np.empty((2, len(following)), np.int32)
-    rows, texts, walked = text_rows, np.arange(len(text_rows)), 0
+def _locate_rows(following: np.ndarray, text_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's position in the texts laid end to end, and each text's number of rows.
+
+    All texts are walked in step, until ``following`` is negative.
+    """
+    located = np.empty(len(following), np.int64)
+    rows, walked = text_rows, np.arange(len(text_rows)) << 32
     while len(rows):
-        text[rows], offset[rows] = texts, walked
-        unended = first_symbol[rows] > 0
-        rows, texts, walked = following[rows[unended]], texts[unended], walked + 1
-    return text, offset
-
-
-def _power(following: np.ndarray, steps: int) -> np.ndarray:
-    """The row ``steps`` bytes on."""
-    if steps == 1:
-        return following
-    half = _power(following, steps // 2)
-    return following[half[half]] if steps % 2 else half[half]
+        located[rows] = walked
+        rows = following.take(rows)
+        rows, walked = rows[rows >= 0], walked[rows >= 0] + 1
+    text, offset = located >> 32, located.astype(np.int32)
+    sizes = np.bincount(text)
+    return (np.cumsum(sizes) - sizes).take(text) + offset, sizes
