@@ -57,6 +57,42 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert found.doc_id == 1 and found.matches[0].has_answer
 
 
+def test_short_items_are_found_in_prose_and_among_repeated_words(spark):
+    items = [(n, prose(-n - 2 * 10**6, (5, 8, 10, 15)[n % 4])) for n in range(24)]
+    # Junk made up for the test: one rare word, over and over.
+    junk = [(100 + n, f"{f'junk{n} ' * 45}{text}{f' junk{n}' * 45}") for n, text in items]
+    docs = documents(spark, [*CLEAN[50:], *junk, *(hidden(*item) for item in items)])
+    rows = decontamination.find_contamination(docs, table(spark, items, ITEM_SCHEMA)).collect()
+    found = {(row.doc_id, m.item_id) for row in rows for m in row.matches if m.overlap == 1}
+    assert found >= {(first + n, n) for n, _ in items for first in (0, 100)}
+
+
+def test_matches_are_those_of_checking_every_window(spark):
+    def scattered(seed: int, text: str) -> str:
+        """Made up for the test: an item with words dropped and others put between."""
+        draw = random.Random(seed)
+        kept = [word for word in text.split() if draw.random() > 0.15]
+        gaps = (prose(draw.getrandbits(30), draw.randint(0, seed % 24)) for _ in kept)
+        return " ".join(f"{word} {gap}" for word, gap in zip(kept, gaps, strict=True))
+
+    items = [(n, prose(-n - 3 * 10**6, 6 + 5 * n), f"answer{n}") for n in range(3)]
+    texts = [(i, f"{scattered(i, items[i % 3][1])} answer{i % 6}") for i in range(72)]
+    docs, expected = documents(spark, texts), {}
+    space = fit_space(docs)
+    for doc_id, text in texts:
+        for item_id, item, answer in items:
+            held, wanted, (closing,) = map(plain_words(pa.array([text, item, answer])).of, range(3))
+            span = len(wanted) + 2 * (32 + len(wanted) // 4)
+            for window in (held[at : at + span] for at in range(max(len(held) - span, 0) + 1)):
+                overlap = decontamination.subsequence_overlap(wanted, space.rarity(wanted), window)
+                if overlap >= (0.55 if closing in window else 0.75):
+                    expected[doc_id, item_id] = max(overlap, expected.get((doc_id, item_id), 0))
+    benchmark = table(spark, items, f"{ITEM_SCHEMA}, answer string")
+    rows = decontamination.find_contamination(docs, benchmark).collect()
+    found = {(row.doc_id, match.item_id): match.overlap for row in rows for match in row.matches}
+    assert expected and found == pytest.approx(expected, abs=1e-6)
+
+
 @pytest.mark.parametrize("n_clean", [0, 300])
 def test_an_item_is_found_however_many_copies_hold_it(spark, n_clean):
     copies = [(i, f"{ITEMS[0][1]} {prose(1, 16)}") for i in range(1000, 3000)]
