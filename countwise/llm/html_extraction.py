@@ -9,40 +9,25 @@ each get a result. Other columns play no part, and an empty table gives an empty
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.page_outline import PageOutline
 from countwise.llm.support.documents import valid_text
 from countwise.operators.lookup import LookupTable
+from countwise.sources.scratch import ScratchTables
 from countwise.sources.tables import spread
 
 HOST_IN_URL = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
-def vote_on_paths(pages: DataFrame, templates_per_host: int = 16) -> DataFrame:
+def vote_on_paths(pages: DataFrame) -> DataFrame:
     """The winning paths: ``host``, ``path``, its ``votes``, and the ``n_pages`` that have it.
 
     A path wins if most of the pages that have it vote for it, so a host may have one winner for
-    each of its ``templates_per_host`` commonest templates.
+    each of its templates, however many there are.
     """
-
-    @F.arrow_udf("array<string>")
-    def paths_best_first(htmls: pa.Array) -> pa.Array:
-        scores = (PageOutline(html.as_py()).scores for html in htmls)
-        ranked = [sorted(page, key=page.get, reverse=True) for page in scores]
-        return pa.array(ranked, pa.list_(pa.string()))
-
-    scored = spread(pages.select("url", "html")).select(
-        _host(), paths_best_first(valid_text("html")).alias("paths")
-    )
-    ballots = scored.select("host", F.posexplode_outer("paths").alias("place", "path"))
-    tally = ballots.groupBy("host", "path").agg(
-        F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("n_pages")
-    )
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    winners = tally.where(2 * F.col("votes") > F.col("n_pages")).withColumn("rank", rank)
-    return winners.where(F.col("rank") <= templates_per_host).drop("rank")
+    return _winners(_ballots(pages))
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -58,24 +43,60 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     @F.arrow_udf("text string, path string")
     def extract(htmls: pa.Array, choices: pa.Array) -> pa.Array:
         pairs = zip(htmls, choices.to_pylist(), strict=True)
-        return pa.array([_extract(html.as_py(), paths or "") for html, paths in pairs], result_type)
+        return pa.array([_extract(html.as_py(), path) for html, path in pairs], result_type)
 
-    winners = vote_on_paths(pages) if winners is None else winners
-    doubt = 1 - F.col("votes") / (F.col("n_pages") + 1)
-    ranked = F.sort_array(F.collect_list(F.struct(doubt.alias("doubt"), "path")))
-    hosts = winners.groupBy("host").agg(ranked.alias("ranked"), F.sum("votes").alias("votes"))
-    table = LookupTable.measure(hosts, ["host"], F.array_join("ranked.path", "\n"), F.col("votes"))
-    rows = spread(pages.select("page_id", "url", "html")).select("*", _host())
-    found = table.attach(rows, "paths").withColumn("found", extract(valid_text("html"), "paths"))
+    with ScratchTables() as scratch:
+        ballots = scratch.write(_ballots(pages))
+        overruled = _overruled(ballots, _winners(ballots) if winners is None else winners)
+    rows = spread(pages.select("page_id", "url", "html")).select("*", _host(), _digest())
+    found = overruled.attach(rows, "path").withColumn("found", extract(valid_text("html"), "path"))
     return found.select("page_id", "url", "found.*")
 
 
-def _extract(html: str, winning_paths: str) -> tuple[str, str | None]:
+def _ballots(pages: DataFrame) -> DataFrame:
+    """For every ``path`` of every page: ``host``, ``digest`` and its ``place``, 0 for the best."""
+
+    @F.arrow_udf("array<string>")
+    def paths_best_first(htmls: pa.Array) -> pa.Array:
+        scores = (PageOutline(html.as_py()).scores for html in htmls)
+        ranked = [sorted(page, key=page.get, reverse=True) for page in scores]
+        return pa.array(ranked, pa.list_(pa.string()))
+
+    scored = spread(pages.select("url", "html")).select(
+        _host(), _digest(), paths_best_first(valid_text("html")).alias("paths")
+    )
+    return scored.select("host", "digest", F.posexplode_outer("paths").alias("place", "path"))
+
+
+def _winners(ballots: DataFrame) -> DataFrame:
+    tally = ballots.groupBy("host", "path").agg(
+        F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("n_pages")
+    )
+    return tally.where(2 * F.col("votes") > F.col("n_pages"))
+
+
+def _overruled(ballots: DataFrame, winners: DataFrame) -> LookupTable:
+    """By ``host`` and ``digest``, a page's least disputed winner, unless that is its own best."""
+    doubt = 1 - F.col("votes") / (F.col("n_pages") + 1)
+    doubts = LookupTable.measure(winners, ["host", "path"], doubt, F.col("n_pages"))
+    held = doubts.attach(ballots, "doubt").where(F.isnotnull("doubt"))
+    chosen = held.groupBy("host", "digest").agg(
+        F.min(F.struct("doubt", "path", "place")).alias("choice"), F.count("*").alias("uses")
+    )
+    differing = chosen.where(F.col("choice.place") > 0)
+    return LookupTable.measure(differing, ["host", "digest"], F.col("choice.path"), F.col("uses"))
+
+
+def _extract(html: str, winning_path: str | None) -> tuple[str, str | None]:
     outline = PageOutline(html)
-    present = (path for path in winning_paths.split("\n") if path in outline.scores)
-    path = next(present, outline.best_path())
+    path = winning_path or outline.best_path()
     return outline.text(path), path
 
 
+def _digest() -> Column:
+    """Leads a choice back to its page even where ids are null or used twice."""
+    return F.unhex(F.sha2(valid_text("html"), 256)).alias("digest")
+
+
 def _host() -> Column:
     return F.regexp_extract(F.lower(valid_text("url")), HOST_IN_URL, 1).alias("host")

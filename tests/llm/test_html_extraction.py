@@ -1,6 +1,7 @@
 """Main text of made-up pages, alone and by the consensus of their host."""
 
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given
@@ -68,6 +69,20 @@ def test_the_host_outvotes_a_misleading_page(spark, limit_broadcasts):
     assert {row.page_id: row.text for row in extract_main_text(pages).collect()} == expected
 
 
+def test_a_small_template_keeps_its_consensus_among_many_larger_ones(spark, limit_broadcasts):
+    rows = [templated(number, 5) for number in range(1, 9)] + [templated(9, 200)]
+    others = [(0, "http://blog.example/", f"<div class=t{c}>other</div>") for c in ascii_lowercase]
+    elsewhere = (10, "http://elsewhere.example/", rows[-1][2])
+    pages = table(spark, [*rows, *others * 10, elsewhere], SCHEMA)
+    expected = {n: prose(n, 40) for n in range(1, 10)} | {0: "other", 10: prose(-1, 200)}
+    assert {row.page_id: row.text for row in extract_main_text(pages).collect()} == expected
+    winners = vote_on_paths(pages)
+    assert winners.where("host = 'blog.example'").count() == 27
+    limit_broadcasts(10)
+    found = extract_main_text(pages, winners).collect()
+    assert len(found) == 270 and {row.page_id: row.text for row in found} == expected
+
+
 def test_odd_rows_each_get_a_result(spark):
     long = prose(1, 30_000)
     rows = [(1, None, None), (None, "no url", ""), (2, "http://[", f"<p>{long}")]
