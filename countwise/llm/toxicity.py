@@ -1,8 +1,9 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams.
 
-Labelled examples are dealt into shards, each shard is learned by FTRL-proximal, and Spark averages
-the weights. L1 leaves few of them, so the model travels to every task and scoring shuffles nothing.
-A score depends on the text alone.
+Features are chosen and scaled by their counts over all labelled examples. The examples are then
+dealt into shards, each shard is learned by FTRL-proximal, and Spark averages each weight over the
+shards that have its feature. L1 leaves few weights, so the model travels to every task and scoring
+shuffles nothing. A score depends on the text alone.
 """
 
 from dataclasses import dataclass
@@ -13,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.ftrl import Examples, Ftrl, sigmoid
-from countwise.llm.support.batches import chunks, run_starts
+from countwise.llm.support.batches import Batches, chunks, run_starts, sum_over_texts
 from countwise.llm.support.documents import labelled_sample, valid_text
 from countwise.llm.support.words import plain_words, slots
 from countwise.sources.scratch import ScratchTables
+from countwise.sources.tables import spread
 
 # Distances between the words of a pair: bigrams, and skip-grams over one word.
 PAIR_DISTANCES = (1, 2)
@@ -63,68 +65,112 @@ def fit_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` ids with a ``label`` of 0 or 1.
 
-    Rows with a null id or label are not learned from, and equal examples count once in a shard.
+    Rows with a null id or label are not learned from, and equal examples count once.
     Without examples every score is just under a half, so nothing is rejected. Should L1 leave
     over ``max_weights`` weights (16 bytes each), the smallest are zeroed too.
     """
-
-    def learn(shard: pa.Table) -> pa.Table:
-        distinct = shard.group_by(["text", "label"], use_threads=False).aggregate([])
-        ordered = distinct.sort_by([("text", "ascending"), ("label", "ascending")])
-        texts, is_toxic = ordered["text"].combine_chunks(), ordered["label"].to_numpy() > 0
-        features, weights = _fit_shard(texts, is_toxic, learner)
-        return pa.table({"feature": features.view(np.int64), "weight": weights * len(shard)})
-
     with ScratchTables() as scratch:
-        sample = scratch.write(labelled_sample(docs, labels, max_examples))
-        n_rows, n_bytes = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        drawn = labelled_sample(docs, labels, max_examples)
+        sample = scratch.write(drawn.select("text", (F.col("label") > 0).alias("toxic")).distinct())
+        sizes = F.count("*"), F.count_if("toxic"), F.sum(F.octet_length("text"))
+        n_rows, n_toxic, n_bytes = sample.agg(*sizes).first()
         if not n_rows:
             return ToxicityModel(np.array([BIAS]), np.array([-1e-6]))
+        candidates, scales = _scaled_features(sample, (n_toxic + 0.5) / (n_rows + 1), learner)
+
+        def learn(shard: pa.Table) -> pa.Table:
+            ordered = shard.sort_by([("text", "ascending"), ("toxic", "ascending")])
+            texts, is_toxic = ordered["text"].combine_chunks(), ordered["toxic"].to_numpy()
+            features, weights = _fit_shard(texts, is_toxic, candidates, scales, learner)
+            return pa.table({"feature": features.view(np.int64), "weight": weights * len(shard)})
+
         n_shards = n_bytes // shard_bytes + 1
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int")
+        shard = F.pmod(F.xxhash64("text"), F.lit(n_shards)).cast("int")
         shards = sample.withColumn("shard", shard).repartitionById(n_shards, "shard")
         learned = shards.groupBy("shard").applyInArrow(learn, "feature long, weight double")
-        averaged = learned.groupBy("feature").agg((F.sum("weight") / n_rows).alias("weight"))
+        sums = scratch.write(learned.groupBy("feature").agg(F.sum("weight").alias("weight")))
+        held = sums.join(_rows_of_holding_shards(shards, _fetch_features(sums)), "feature")
+        averaged = held.select("feature", (F.col("weight") / F.col("n")).alias("weight"))
         rows = averaged.orderBy(F.abs("weight").desc(), "feature").limit(max_weights).collect()
     features = np.array([row.feature for row in rows], np.int64).view(np.uint64)
     order = np.argsort(features)
     return ToxicityModel(features[order], np.array([row.weight for row in rows])[order])
 
 
-def _fit_shard(texts: pa.Array, is_toxic: np.ndarray, learner: Ftrl) -> tuple[np.ndarray, ...]:
-    """The features that get a weight, and those weights.
+def _scaled_features(sample: DataFrame, share: float, learner: Ftrl) -> tuple[np.ndarray, ...]:
+    """The ascending features that can get a weight and their scales, given the toxic ``share``.
 
     A long text has thousands of neutral features, which would drown its few telling ones. So each
     is scaled by its lift, and further down if chance alone could give one of so many features that
     lift. A text adds the log of its uses to that evidence, so a word that a few toxic texts keep
     using is learned early. Features that lean harmless get no weight: padding is no excuse.
     """
-    candidates, n_seen = _recurring_features(texts.filter(is_toxic))
-    text, feature, value = _occurrences(candidates, texts)
-    totals = np.bincount(feature, value, len(candidates))
-    toxic = np.bincount(feature, value * is_toxic[text], len(candidates))
-    share = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
+    toxic_texts = spread(sample.where("toxic").select("text"))
+    candidates, n_seen = _recurring_features(toxic_texts)
+    toxic = _summed_values(candidates, toxic_texts)
+    totals = toxic + _summed_values(candidates, spread(sample.where("NOT toxic").select("text")))
     outcomes = (toxic, share), (totals - toxic, 1 - share)
     surprise = sum(n * np.log(np.maximum(n, 1) / (totals * rate)) for n, rate in outcomes)
     trust = np.clip(surprise / np.log(n_seen + 2), 0, 1) ** 3
     scales = np.log((toxic + 1) / (totals * share + 1)) * trust
+    # A feature whose gradients cannot add up to more than L1 stays at zero in every shard.
+    kept = scales * totals * learner.epochs > learner.l1
+    return candidates[kept], scales[kept]
 
-    kept = (scales > 0)[feature]
-    examples = Examples(text[kept], feature[kept], value[kept] * scales[feature[kept]])
+
+def _fit_shard(
+    texts: pa.Array, is_toxic: np.ndarray, candidates: np.ndarray, scales: np.ndarray, learner: Ftrl
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that get a weight, and those weights."""
+    text, feature, value = _occurrences(candidates, texts)
+    examples = Examples(text, feature, value * scales[feature])
     weights = learner.fit(examples, is_toxic, len(candidates)) * np.append(scales, 1)
     return np.append(candidates, BIAS)[weights != 0], weights[weights != 0]
 
 
-def _recurring_features(texts: pa.Array) -> tuple[np.ndarray, int]:
+def _rows_of_holding_shards(shards: DataFrame, features: np.ndarray) -> DataFrame:
+    """For each ``feature``, the ``n`` rows of all shards that have it. All have the intercept."""
+
+    def count_rows(shard: pa.Table) -> pa.Table:
+        held = features == BIAS
+        held[_occurrences(features, shard["text"].combine_chunks()).feature] = True
+        n_rows = np.full(held.sum(), len(shard))
+        return pa.table({"feature": features[held].view(np.int64), "n": n_rows})
+
+    counted = shards.groupBy("shard").applyInArrow(count_rows, "feature long, n long")
+    return counted.groupBy("feature").agg(F.sum("n").alias("n"))
+
+
+def _fetch_features(rows: DataFrame) -> np.ndarray:
+    """The ``feature`` column as ascending hashes."""
+    return np.sort(rows.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
+
+
+def _recurring_features(texts: DataFrame) -> tuple[np.ndarray, int]:
     """The ascending features that two texts have, and the number of all distinct features."""
-    found = [np.empty(0, np.uint64)]
-    for owners, hashes in map(_features, chunks(texts)):
-        order = np.lexsort((owners, hashes))
-        found.append(hashes[order][run_starts(hashes[order]) | run_starts(owners[order])])
-    seen = np.concatenate(found)
-    seen.sort()
-    is_new = run_starts(seen)
-    return np.unique(seen[~is_new]), is_new.sum()
+
+    def count_texts(batches: Batches) -> Batches:
+        for batch in batches:
+            for owners, hashes in map(_features, chunks(batch.column(0))):
+                order = np.lexsort((owners, hashes))
+                once = hashes[order][run_starts(hashes[order]) | run_starts(owners[order])]
+                seen, n_texts = np.unique(once, return_counts=True)
+                yield pa.record_batch({"feature": seen.view(np.int64), "n": n_texts})
+
+    partial = texts.mapInArrow(count_texts, "feature long, n long")
+    with ScratchTables() as scratch:
+        counts = scratch.write(partial.groupBy("feature").agg(F.sum("n").alias("n")))
+        return _fetch_features(counts.where(F.col("n") > 1)), counts.count()
+
+
+def _summed_values(features: np.ndarray, texts: DataFrame) -> np.ndarray:
+    """The values of each of the ascending ``features``, summed over all texts."""
+
+    def add(total: np.ndarray, chunk: pa.Array) -> None:
+        _, feature, value = _occurrences(features, chunk)
+        total += np.bincount(feature, value, len(features))
+
+    return sum_over_texts(texts, add, features.shape, np.float64)
 
 
 def _occurrences(features: np.ndarray, texts: pa.Array) -> Examples:

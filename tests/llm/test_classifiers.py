@@ -54,6 +54,17 @@ def test_a_skip_gram_is_learned_across_shards_into_few_weights(spark):
     assert model.drop_toxic(documents(spark, odd_rows())).count() == len(odd_rows())
 
 
+def test_rare_terms_are_learned_however_many_shards_share_them(spark):
+    # Abuse made up for the test: each of ten invented words is in 12 of the texts.
+    rude = [f"{letter}xqgrr" for letter in "abcdefghij"]
+    texts = [f"{prose(i, 30)} {rude[i % 10] if i < 120 else ''}" for i in range(2400)]
+    docs = documents(spark, enumerate(texts))
+    labels = constant_table(spark, [(i, int(i < 120)) for i in range(2400)], LABEL_SCHEMA)
+    model = fit_model(docs, labels, shard_bytes=22_000)
+    unseen = [f"{prose(5000 + i, 30)} {word}" for i, word in enumerate(rude + [""] * 100)]
+    assert (model.probabilities(pa.array(unseen)) >= 0.5).tolist() == [True] * 10 + [False] * 100
+
+
 @pytest.mark.parametrize("labels", [[], [(9001, 0), (9004, 0)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     docs = documents(spark, odd_rows())
