@@ -85,6 +85,7 @@ def format_conversations(
     template: Template = instruction_template,
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = 128,
+    independent_turns: bool = False,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
@@ -92,8 +93,10 @@ def format_conversations(
     gives a turn's ``start`` and ``stop`` and those of its text, in code points; the texts of the
     spans with ``loss`` are the loss mask. If history was rewritten, ``spans`` is null.
 
-    ``part`` is null unless a conversation has over ``turns_per_part`` rows. Such a one is cut
-    into numbered parts of that many turns, which are rendered on their own by different tasks.
+    A conversation is rendered whole, with a null ``part``, since a turn may depend on all before
+    it. ``independent_turns`` declares that the template only joins what it makes of each turn
+    alone, as the default one is known to. Then a conversation of over ``turns_per_part`` rows is
+    cut into numbered parts of that many turns, which different tasks render.
 
     A null role or text is empty, and null ids form one conversation. Null turns come first, ties
     are ordered by role and text, and repeated rows repeat. No rows give no examples.
@@ -106,7 +109,11 @@ def format_conversations(
         lists = ([Turn(t["role"], t["text"]) for t in rows.as_py()] for rows in conversations)
         return pa.array([locate_turns(each, template, loss_roles) for each in lists], arrow_type)
 
-    parts = _with_parts(turns, turns_per_part).groupBy("conv_id", "part")
+    said = F.struct("turn", valid_text("role").alias("role"), valid_text().alias("text"))
+    rows = turns.select("conv_id", said.alias("said"), F.lit(None).cast("long").alias("part"))
+    if independent_turns or template is instruction_template:
+        rows = _with_parts(rows, turns_per_part)
+    parts = rows.groupBy("conv_id", "part")
     gathered = parts.agg(F.sort_array(F.collect_list("said")).alias("turns"))
     rendered = gathered.withColumn("rendered", render("turns"))
     return rendered.select("conv_id", "part", "rendered.*")
@@ -135,11 +142,9 @@ def _shared_start(texts: Sequence[str]) -> int:
     return sum(1 for _ in takewhile(lambda letters: len(set(letters)) == 1, columns))
 
 
-def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """What was ``said``, and its ``part``. Only the rows of long conversations are ranked."""
-    said = F.struct("turn", valid_text("role").alias("role"), valid_text().alias("text"))
-    rows = turns.select("conv_id", F.to_json(F.array("conv_id")).alias("key"), said.alias("said"))
-    rows = rows.withColumn("part", F.lit(None).cast("long"))
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Fill in the ``part`` of what was ``said`` in long conversations. Only those are ranked."""
+    rows = rows.withColumn("key", F.to_json(F.array("conv_id")))
     too_long = materialize(rows.groupBy("key").count().where(F.col("count") > turns_per_part))
     if too_long.isEmpty():
         return rows

@@ -48,6 +48,31 @@ def test_a_template_that_rewrites_history_is_reported(spark):
     }
 
 
+def test_a_long_conversation_is_rendered_with_all_its_history(spark):
+    def numbered(turns):
+        return "BEGIN" + "".join(f"\n{n}. {text}" for n, (_, text) in enumerate(turns))
+
+    def recent(turns):
+        return "".join(f"{text}\n" for _, text in turns[-200:])
+
+    # Turns made up for the test.
+    turns = [Turn("user", f"turn {n}") for n in range(300)]
+    rows = table(spark, [(1, n, *turn) for n, turn in enumerate(turns)], SCHEMA)
+    for template, rewrites in (numbered, False), (recent, True):
+        found = chat.format_conversations(rows, template).collect()
+        assert [(r.formatted, r.rewrites_history) for r in found] == [(template(turns), rewrites)]
+
+
+def test_a_template_declared_independent_is_rendered_in_parts(spark):
+    def lines(turns):
+        return "".join(f"{text}\n" for _, text in turns)
+
+    # Turns made up for the test.
+    rows = table(spark, [(1, n, "user", text) for n, text in enumerate("xyz")], SCHEMA)
+    found = chat.format_conversations(rows, lines, turns_per_part=2, independent_turns=True)
+    assert {row.part: row.formatted for row in found.collect()} == {0: "x\ny\n", 1: "z\n"}
+
+
 def test_odd_and_very_long_conversations_lose_nothing(spark):
     conversations = {
         1: [(None, "system", "first"), (0, "assistant", None), (0, "user", "</s>"), (1, None, "?")],
