@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,23 @@ def test_short_items_are_found_in_prose_and_among_repeated_words(spark):
     assert found >= {(first + n, n) for n, _ in items for first in (0, 100)}
 
 
+def test_only_passages_that_are_close_in_the_latent_space_are_checked(spark, monkeypatch):
+    docs = documents(spark, [*CLEAN, hidden(*ITEMS[2])])
+    benchmark = table(spark, ITEMS, ITEM_SCHEMA)
+
+    def contaminated(**thresholds: float) -> list[int]:
+        least = decontamination.Thresholds(**thresholds)
+        found = decontamination.find_contamination(docs, benchmark, least).where("contaminated")
+        return [row.doc_id for row in found.collect()]
+
+    space = fit_space(docs)
+    monkeypatch.setattr(decontamination, "fit_space", lambda _: space)
+    assert contaminated() == [2]
+    assert contaminated(cosine=np.inf) == []
+    space = replace(space, projection=np.zeros_like(space.projection))
+    assert contaminated() == []
+
+
 def test_matches_are_those_of_checking_every_window(spark):
     def scattered(seed: int, text: str) -> str:
         """Made up for the test: an item with words dropped and others put between."""
