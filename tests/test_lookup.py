@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countwise.operators.count_model import CountModel
 from countwise.operators.lookup import LookupTable, row_bytes
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 N_KEYS = 1000
 
@@ -104,3 +104,30 @@ def test_only_the_position_with_a_long_tail_is_divided(model, limit_broadcasts):
     lookup = model.lookup(F.col("counts"))
     assert lookup.divided == [1]
     assert_same_rows(lookup.table.head.where("pos = 1").select("value"), [("common",)])
+
+
+def test_positions_stay_whole_while_they_fit_together(spark, limit_broadcasts):
+    features = "array('a', 'b', string(id % 100), string(id)) AS features"
+    model = CountModel.fit(spark.range(600).selectExpr(features, "'yes' AS label"))
+    limit_broadcasts(40_000)
+    assert model.lookup(F.col("counts")).divided == [3]
+
+
+def test_common_values_are_broadcast_even_beside_a_dominant_one(spark, limit_broadcasts):
+    value = "CASE WHEN id < 500 THEN id WHEN id < 1000 THEN 500 + id % 50 ELSE -1 END"
+    records = spark.range(9000).selectExpr(f"array(string({value})) AS features", "'yes' AS label")
+    limit_broadcasts(20_000)
+    assert CountModel.fit(records).lookup(F.col("counts")).table.head.count() == 51
+
+
+def test_records_are_shuffled_once_however_many_positions_are_divided(spark, limit_broadcasts):
+    features = "transform(sequence(2, 7), n -> if(id % n = 0, string(id), 'common')) AS features"
+    records = spark.range(600).selectExpr("id", features, "string(id % 2) AS label")
+    model = CountModel.fit(records.where("id < 500"))
+    broadcast_whole = sorted(model.lookup(F.col("counts")).gather(records).collect())
+    limit_broadcasts(5000)
+    lookup = model.lookup(F.col("counts"))
+    gathered = lookup.gather(records)
+    assert len(lookup.divided) == 6
+    assert physical_plan(gathered).count("SortMergeJoin") == 3
+    assert sorted(gathered.collect()) == broadcast_whole
