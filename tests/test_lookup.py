@@ -131,3 +131,15 @@ def test_records_are_shuffled_once_however_many_positions_are_divided(spark, lim
     assert len(lookup.divided) == 6
     assert physical_plan(gathered).count("SortMergeJoin") == 3
     assert sorted(gathered.collect()) == broadcast_whole
+
+
+def test_a_large_position_is_broadcast_apart_from_the_small_ones(spark, limit_broadcasts):
+    features = "array('a', string(id), string(id % 3), 'b') AS features"
+    records = spark.range(600).selectExpr("id", features, "'yes' AS label")
+    model = CountModel.fit(records)
+    in_one_table = sorted(model.lookup(F.col("counts")).gather(records).collect())
+    limit_broadcasts(100_000)
+    lookup = model.lookup(F.col("counts"))
+    assert physical_plan(lookup.gather(records)).count("+- BroadcastExchange") == 2
+    assert [sorted(group) for group in lookup.groups] == [[0, 2, 3], [1]]
+    assert sorted(lookup.gather(records).collect()) == in_one_table
