@@ -9,6 +9,7 @@ from countwise.operators.smoothed_rule import SmoothedClassifier
 from countwise.plans.variants import find_clusters, train_tree
 from countwise.queries import inputs, smoothing, variants
 from countwise.sources.model_files import load_model
+from countwise.sources.scratch import ScratchTables
 from tests import brute_force, made_up
 from tests.brute_force import Record, Smoothed
 from tests.comparing import assert_same_rows
@@ -93,6 +94,21 @@ def test_a_first_model_that_ends_boosting_decides_alone(spark, texts, prediction
     assert boosted.predict(made_up.records(spark, "a ?")).first().prediction == prediction
 
 
+def test_boosting_recounts_only_the_cells_of_mispredicted_records(spark, monkeypatch):
+    write, recounted = ScratchTables.write, []
+
+    def watched(scratch, rows):
+        table = write(scratch, rows)
+        if "correct" in table.columns:
+            recounted.append({(row.correct, row.value) for row in table.collect() if row.pos >= 0})
+        return table
+
+    monkeypatch.setattr(ScratchTables, "write", watched)
+    records = made_up.records(spark, "a yes", "a yes", "a yes", "a no", "b no", "b no")
+    BoostedClassifier.fit(records, n_models=2)
+    assert recounted == [{(False, "a")}, set()]
+
+
 def test_tree_predictions(spark, awkward_dir, train, held_out):
     expected = brute_force.tree_predictions(train, held_out)
     assert_same_rows(variants.tree_augmented_predictions(spark, awkward_dir), expected)
