one_dependence_predictions: add up a record's terms in place

Symptom: Predicting from 0.064 GB of input wrote and read 916 MB of shuffle.
Evidence: 645 MB of it were per-class terms, shuffled by record and parent (383 MB) and then again by record (262 MB).
Fix: Partition the records by id before they fan out into cells and pairs, so the sums and the window need no shuffle. Only pairs outside the broadcast still travel alone, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1997 -> 1454 s, shuffle 8.88 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 48 -> 22 s, peak JVM execution memory of a task 1013 -> 540 MB; at 6 GB of input CPU 8445 -> 8728 s, shuffle 52.99 -> 15.51 GB, spill 21.55 -> 0.00 GB, read 5.86 -> 5.86 GB, longest task 86 -> 51 s, peak JVM execution memory of a task 2360 -> 780 MB; with hot keys, at 1 GB of input CPU 1560 -> 1865 s, shuffle 8.88 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 1013 -> 540 MB.

@@ -1,6 +1,6 @@
 """Classifiers that let an attribute depend on one other attribute besides the class."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from countwise.operators import association
 from countwise.operators.association import PAIR_KEY
 from countwise.operators.count_model import CountModel
 from countwise.operators.counting import labeled
-from countwise.operators.lookup import LookupTable
+from countwise.operators.lookup import LookupTable, salted_join
 from countwise.operators.records import cells
 from countwise.operators.smoothed_rule import decide
 from countwise.sources.scratch import materialize
@@ -44,11 +44,15 @@ class OneDependenceClassifier:
         return cls(model, pairs)
 
     def predict(self, records: DataFrame, record_id: str) -> DataFrame:
-        """The ``prediction`` and its ``posterior`` for each value of the unique ``record_id``."""
+        """The ``prediction`` and its ``posterior`` for each value of the unique ``record_id``.
+
+        Records are shuffled before they fan out into terms, which are then added up in place.
+        """
         classes = self.model.classes
         records = records.select(F.col(record_id).alias("record"), "features")
         gathered = self.model.lookup(F.col("counts")).gather(records)
-        terms = self._cell_terms(gathered).unionByName(self._pair_terms(gathered))
+        of_cells = self._cell_terms(_by_record(gathered))
+        terms = of_cells.unionByName(self._pair_terms(records, gathered))
         scored = (
             terms.groupBy("record", "parent")
             .agg(classes.sums("term[k]").alias("estimate"))
@@ -80,13 +84,35 @@ class OneDependenceClassifier:
             .select("record", "parent", "term")
         )
 
-    def _pair_terms(self, gathered: DataFrame) -> DataFrame:
+    def _pair_terms(self, records: DataFrame, gathered: DataFrame) -> DataFrame:
         """The log count of each known pair, once with either of its cells as ``parent``."""
-        known = F.zip_with("features", "_entries", lambda value, n: F.when(n.isNotNull(), value))
-        pairs = association.cell_pairs(gathered.withColumn("features", known), "record")
-        found = self.pairs.attach(pairs, "term")
+        pairs = self._with_common_terms(_by_record(records))
+        found = pairs.where(F.col("term").isNotNull())
+        if self.pairs.tail is not None:
+            found = found.unionByName(_by_record(self._rare_pairs(gathered)))
         either = F.explode(F.array("pos_a", "pos_b")).alias("parent")
-        return found.where(F.col("term").isNotNull()).select("record", either, "term")
+        return found.select("record", either, "term")
+
+    def _with_common_terms(self, records: DataFrame) -> DataFrame:
+        """The records' pairs of cells, with a ``term`` where the broadcast head has one."""
+        head = replace(self.pairs, tail=None)
+        return head.attach(association.cell_pairs(records, "record"), "term")
+
+    def _rare_pairs(self, gathered: DataFrame) -> DataFrame:
+        """The pairs whose ``term`` is in the tail. Only pairs of known cells are asked for."""
+        known = F.zip_with("features", "_entries", lambda value, n: F.when(n.isNotNull(), value))
+        pairs = self._with_common_terms(gathered.withColumn("features", known))
+        missed = pairs.where(F.col("term").isNull()).drop("term")
+        return salted_join(missed, self.pairs.tail.toDF(*PAIR_KEY, "term"), list(PAIR_KEY), "inner")
+
+
+def _by_record(rows: DataFrame) -> DataFrame:
+    """Rows partitioned by ``record``. A union of such rows is grouped by it without a shuffle.
+
+    The number of partitions is stated, or Spark would merge them by their size before they fan out.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, "record")
 
 
 class Link(NamedTuple):
