one_dependence_predictions: count pairs in one shuffle

Symptom: Training still caused half of the 369 MB shuffled for 0.064 GB of input.
Evidence: Pair counts were shuffled by pair and label (113 MB), and again by pair (69 MB) only to put the classes side by side.
Fix: pair_counts takes the model's classes and counts them side by side from the start. With more than eight classes, whose counters would outweigh a pair's key, it still counts by label first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1997 -> 1454 s, shuffle 8.88 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 48 -> 22 s, peak JVM execution memory of a task 1013 -> 540 MB; at 6 GB of input CPU 8445 -> 8728 s, shuffle 52.99 -> 15.51 GB, spill 21.55 -> 0.00 GB, read 5.86 -> 5.86 GB, longest task 86 -> 51 s, peak JVM execution memory of a task 2360 -> 780 MB; with hot keys, at 1 GB of input CPU 1560 -> 1865 s, shuffle 8.88 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 1013 -> 540 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.functions import constants
+from countwise.functions.classes import Classes
 from countwise.operators.count_model import CountModel
 from countwise.operators.counting import labeled
 from countwise.operators.records import cells
@@ -14,6 +15,9 @@ PAIR_KEY = ("pos_a", "value_a", "pos_b", "value_b")
 NEGLIGIBLE_BITS = 1e-12
 # Ratios are compared at this many decimals, so that rounding noise splits no tie.
 RATIO_DECIMALS = 9
+# Up to this many counters in a pair's row take less room than a second row for that pair would.
+# More classes are counted by label first, which takes another shuffle.
+MOST_COUNTERS = 8
 
 
 def attribute_relevance(model: CountModel) -> DataFrame:
@@ -85,10 +89,19 @@ def cell_pairs(records: DataFrame, *keep: str) -> DataFrame:
     return both.withColumn("pos", F.expr("pos_a + 1 + pos")).toDF(*keep, *PAIR_KEY)
 
 
-def pair_counts(records: DataFrame) -> DataFrame:
-    """Records per class and pair of cells."""
-    pairs = cell_pairs(labeled(records), "label")
-    return pairs.groupBy(*PAIR_KEY, "label").agg(F.count("*").alias("n"))
+def pair_counts(records: DataFrame, classes: Classes | None = None) -> DataFrame:
+    """Records per class and pair of cells, as a row with ``label`` and ``n`` for each.
+
+    With ``classes``, a pair has one row with their ``counts`` side by side instead.
+    """
+    if classes is None:
+        pairs = cell_pairs(labeled(records), "label")
+        return pairs.groupBy(*PAIR_KEY, "label").agg(F.count("*").alias("n"))
+    if len(classes) <= MOST_COUNTERS:
+        parts = cell_pairs(classes.with_counts(labeled(records), "1"), "counts")
+    else:
+        parts = classes.with_counts(pair_counts(records), "n")
+    return parts.groupBy(*PAIR_KEY).agg(classes.sums("counts[k]").alias("counts"))
 
 
 def conditional_information(pairs: DataFrame) -> DataFrame:

@@ -35,12 +35,9 @@ class OneDependenceClassifier:
     def fit(cls, records: DataFrame) -> "OneDependenceClassifier":
         """Count the cells, and the pairs of cells, of labeled records."""
         model = CountModel.fit(records)
-        logs = (
-            model.classes.with_counts(association.pair_counts(records), "log1p(n)")
-            .groupBy(*PAIR_KEY)
-            .agg(model.classes.sums("counts[k]").alias("logs"), F.sum("n").alias("n"))
-        )
-        pairs = LookupTable.measure(logs, PAIR_KEY, F.col("logs"), F.col("n"), ["pos_a", "pos_b"])
+        counts = association.pair_counts(records, model.classes)
+        logs = model.classes.each("log1p(counts[k])")
+        pairs = LookupTable.measure(counts, PAIR_KEY, logs, model.value_total, ["pos_a", "pos_b"])
         return cls(model, pairs)
 
     def predict(self, records: DataFrame, record_id: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
+from countwise.operators import association
+from countwise.operators.association import pair_counts
+from countwise.operators.count_model import find_classes
 from countwise.operators.dependence_models import OneDependenceClassifier
 from tests.comparing import assert_same_rows, physical_plan
 
@@ -91,3 +95,23 @@ def test_one_dependence_adds_up_terms_in_place(train, unseen, limit_broadcasts,
     assert (classifier.pairs.tail is None) == (budget == ALL_PAIRS_FIT)
     plan = physical_plan(classifier.predict(unseen, "id"))
     assert not re.search(r"Exchange hashpartitioning\(record.*ENSURE_REQUIREMENTS", plan)
+
+
+@pytest.mark.parametrize("most_counters", [0, association.MOST_COUNTERS])
+def test_pairs_are_counted_alike_with_few_classes_or_many(train, monkeypatch, most_counters):
+    monkeypatch.setattr(association, "MOST_COUNTERS", most_counters)
+    counts = Counter(
+        (*a, *b, label)
+        for features, label in TRAIN
+        if label is not None
+        for a, b in combinations(sorted(cells_of(features)), 2)
+    )
+    assert_same_rows(pair_counts(train), [(*key, n) for key, n in counts.items()])
+    classes, pairs = find_classes(train), {key[:-1] for key in counts}
+    side_by_side = [(*pair, [float(counts[(*pair, c)]) for c in classes.labels]) for pair in pairs]
+    assert_same_rows(pair_counts(train, classes), side_by_side)
+
+
+def test_the_counts_of_a_pair_meet_after_one_shuffle(train):
+    plan = physical_plan(pair_counts(train, find_classes(train)))
+    assert plan.count("Exchange hashpartitioning") == 1
