attribute_dependence: count the pairs of cells only once

Symptom: The query took 1,749 CPU seconds per GB of input.
Evidence: Two equal stages, 83 of 92 CPU seconds, each scanned, paired and counted all records: the counts fed both sides of a union, and Spark did not reuse their shuffle.
Fix: conditional_information carries the pairs' own n log n through the margins, so it reads the counts once, and takes the class totals from one margin instead of a third grouping set.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 621 s, shuffle 1.92 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5538 -> 2565 s, shuffle 10.90 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.98 GB, longest task 73 -> 70 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 991 -> 648 s, shuffle 1.92 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -108,24 +108,27 @@ def conditional_information(pairs: DataFrame) -> DataFrame:
     """Per two positions, their mutual ``information`` given the label, in bits, from pair counts.
 
     It is a signed sum of ``n log n`` over the counts and their three margins. Written that way it
-    takes aggregations only, and no join on a common value.
+    takes aggregations only, and no join on a common value. Each hands its part of the sum on to the
+    next, since Spark would count the ``pairs`` anew for a second use.
     """
     per_class = ["pos_a", "pos_b", "label"]
-    margins = pairs.groupingSets(
-        [[*per_class, "value_a"], [*per_class, "value_b"], per_class],
-        *per_class,
-        "value_a",
-        "value_b",
-    ).agg(F.sum("n").alias("n"))
-    has_a, has_b = F.col("value_a").isNotNull(), F.col("value_b").isNotNull()
-    sign = F.when(has_a == has_b, 1.0).otherwise(-1.0)
+    n_log_n = F.col("n") * F.log2("n")
+    either_value = F.posexplode(F.array("value_a", "value_b")).alias("side", "value")
+    margins = (
+        pairs.select(*per_class, "n", either_value)
+        .groupBy(*per_class, "side", "value")
+        .agg(F.sum("n").alias("n"), F.sum(n_log_n).alias("joint"))
+    )
+    # Both sides hold every pair, so the pairs' own sums are taken from the first alone.
+    once = (F.col("side") == 0).cast("int")
     sums = (
-        pairs.unionByName(margins)
-        .groupBy("pos_a", "pos_b")
+        margins.groupBy(*per_class)
         .agg(
-            F.sum(F.when(has_a & has_b, F.col("n"))).alias("n"),
-            F.sum(sign * F.col("n") * F.log2("n")).alias("bits"),
+            F.sum(once * F.col("n")).alias("n"),
+            F.sum(once * F.col("joint") - n_log_n).alias("bits"),
         )
+        .groupBy("pos_a", "pos_b")
+        .agg(F.sum("n").alias("n"), F.sum(F.col("bits") + n_log_n).alias("bits"))
     )
     information = F.col("bits") / F.col("n")
     reported = F.when(information < NEGLIGIBLE_BITS, 0.0).otherwise(information)

@@ -7,8 +7,9 @@ from itertools import combinations
 
 import pytest
 
+from countwise import queries
 from countwise.operators import association
-from countwise.operators.association import pair_counts
+from countwise.operators.association import conditional_information, pair_counts
 from countwise.operators.count_model import find_classes
 from countwise.operators.dependence_models import OneDependenceClassifier
 from tests.comparing import assert_same_rows, physical_plan
@@ -115,3 +116,25 @@ def test_pairs_are_counted_alike_with_few_classes_or_many(train, monkeypatch, mo
 def test_the_counts_of_a_pair_meet_after_one_shuffle(train):
     plan = physical_plan(pair_counts(train, find_classes(train)))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def information(pos_a, pos_b):
+    """The records that have both positions, and the bits that these share within the classes."""
+    by_position = [(dict(cells_of(row)), label) for row, label in TRAIN if label is not None]
+    rows = [(at[pos_a], at[pos_b], c) for at, c in by_position if pos_a in at and pos_b in at]
+    n_ac, n_bc = Counter((a, c) for a, _, c in rows), Counter((b, c) for _, b, c in rows)
+    n_abc, n_c = Counter(rows), Counter(c for _, _, c in rows)
+    bits = sum(math.log2(n_abc[a, b, c] * n_c[c] / (n_ac[a, c] * n_bc[b, c])) for a, b, c in rows)
+    return len(rows), bits / len(rows)
+
+
+def test_information_on_awkward_records(train):
+    expected = [(*at, *information(*at)) for at in [(0, 1), (0, 2), (0, 3), (1, 2), (2, 3)]]
+    assert_same_rows(conditional_information(pair_counts(train)), expected)
+    assert_same_rows(conditional_information(pair_counts(train.where("label IS NULL"))), [])
+
+
+def test_information_pairs_the_records_only_once(spark, sample_dir):
+    plan = physical_plan(queries.find("attribute_dependence")(spark, sample_dir))
+    assert plan.count("FileScan") == 1
+    assert "Union" not in plan and "ReusedExchange" not in plan
