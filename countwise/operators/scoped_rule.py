@@ -16,7 +16,8 @@ from countwise.layout import is_class_row
 from countwise.operators import product_rule
 from countwise.operators.cell_lookup import CellLookup
 from countwise.operators.count_model import CountModel
-from countwise.operators.lookup import LookupTable
+from countwise.operators.lookup import NUMBER_BYTES, LookupTable, broadcast_budget
+from countwise.sources.scratch import materialize
 
 # Makes a scope's training count from its own count and the window over all scopes.
 Pooling = Callable[[Column, WindowSpec], Column]
@@ -77,8 +78,12 @@ class ScopedClassifier:
         sizes = LookupTable.measure(totals, ["scope"], size, weight=n_records)
         pooled = model.values.withColumn("pooled", _pooled(classes, pooling, "pos", "value"))
         likelihoods = product_rule.likelihoods(F.col("pooled"), F.col("size.cells"))
-        with_sizes = replace(model, rows=sizes.attach(pooled, "size"))
-        return cls(model, sizes, with_sizes.lookup(likelihoods, scope="scope"))
+        rows = sizes.attach(pooled, "size").select(*model.rows.columns, likelihoods.alias("p"))
+        if pooling is not own_scope and _exceeds_budget(model):
+            # Dividing a large model reads it three times, and each would repeat the window.
+            rows = materialize(rows)
+        factors = replace(model, rows=rows).lookup(F.col("p"), scope="scope")
+        return cls(model, sizes, replace(factors, table=_without_blanks(factors.table)))
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``prediction``, and ``n_train``, the number of records that its model was made of."""
@@ -98,6 +103,25 @@ class ScopedClassifier:
         )
 
 
+def _exceeds_budget(model: CountModel) -> bool:
+    """Whether the model's likelihoods are too many to broadcast whole."""
+    entry_bytes = NUMBER_BYTES * len(model.classes)
+    n_bytes = sum(at.key_bytes + at.n_values * entry_bytes for at in model.positions.values())
+    return n_bytes > broadcast_budget(model.rows.sparkSession)
+
+
+def _without_blanks(table: LookupTable) -> LookupTable:
+    """Leave out the values that their scope never trained on, as most rare ones are.
+
+    They score like absent values. The head of a divided table keeps them, since there they spare
+    their records a shuffle.
+    """
+    has_likelihood = F.array_max("entry").isNotNull()
+    if table.tail is None:
+        return replace(table, head=table.head.where(has_likelihood))
+    return replace(table, tail=table.tail.where(has_likelihood))
+
+
 def _pooled(classes: Classes, pooling: Pooling, *key: str) -> Column:
     """A row's ``counts`` pooled with those of the other scopes' rows of the same ``key``."""
     scopes = Window.partitionBy(*key)
