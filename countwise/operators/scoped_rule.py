@@ -95,11 +95,19 @@ class ScopedClassifier:
             .withColumn("_priors", classes.each("try_divide(_size.records[k], n_train)"))
             .drop("_size")
         )
+        # Without training there is no prediction, so those records' cells are not looked up. This
+        # also keeps Spark from filtering cells at the scan, where it would split every line again.
+        trained = F.col("n_train") > 0
+        cells = {
+            "features": F.when(trained, F.col("features")),
+            "_skipped": F.when(~trained, F.col("features")),
+        }
         return (
-            self.factors.gather(with_priors)
+            self.factors.gather(with_priors.withColumns(cells))
+            .withColumn("features", F.coalesce("features", "_skipped"))
             .withColumn("scores", self.model.multiply("_priors[k]"))
             .withColumn("prediction", product_rule.winner(classes))
-            .drop("_entries", "_priors", "scores")
+            .drop("_entries", "_priors", "_skipped", "scores")
         )
 
 

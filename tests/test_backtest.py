@@ -1,11 +1,15 @@
 """Backtests give the same rows at any model size, and move only what their scores need."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from countwise import parse_records
+from countwise.operators import cell_lookup
 from countwise.operators.counting import count_table
+from countwise.operators.lookup import with_salt
 from countwise.operators.scoped_rule import ScopedClassifier, earlier_scopes
 from countwise.operators.validation import monthly_backtest
 from countwise.sources.scratch import materialize
@@ -52,3 +56,23 @@ def test_pooled_likelihoods_are_computed_once_and_blanks_stay_put(spark, limit_b
         assert_same_rows(head, [(0, "common"), (1, "common"), (2, "common")])
         assert_same_rows(table.tail.select("scope", "value"), [(1, "twice")])
         assert "Window" not in physical_plan(classifier.predict(records))
+
+
+def test_only_records_with_a_model_wait_for_rare_values(spark, limit_broadcasts, monkeypatch):
+    set_aside = []
+
+    def noting_rows(rows):
+        set_aside.append(rows)
+        return with_salt(rows)
+
+    monkeypatch.setattr(cell_lookup, "with_salt", noting_rows)
+    lines = spark.range(300).selectExpr("int(id % 3) AS scope", "concat(id, '\tyes') AS line")
+    records = parse_records(lines)
+    limit_broadcasts(10_000)
+    counts = materialize(count_table(records, by=["scope"]))
+    predicted = ScopedClassifier.from_counts(counts, earlier_scopes(3)).predict(records)
+    (waiting,) = set_aside
+    assert {row.scope for row in waiting.collect()} == {1, 2}
+    assert not re.search(r"Filter .*split\(", physical_plan(waiting))
+    expected = [(n % 3, [str(n)], "yes", n % 3 * 100, "yes" if n % 3 else None) for n in range(300)]
+    assert_same_rows(predicted, expected)
